@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from farelake.periods import Period, TimeRange
 
-MINUTE = 60
 HOUR = 3600
 
 
@@ -43,8 +42,10 @@ def on_days(column: str, days: Iterable[date]) -> Column:
 
 
 def seconds_between(start: str, end: str) -> Column:
-    """Seconds from one time column to another, fractions included."""
-    return F.expr(f"DOUBLE(CAST({end} - {start} AS DECIMAL(18, 6)))")
+    """Seconds from one time column to another, fractions included. Avoids slow decimals."""
+    elapsed = f"({end} - {start})"
+    fraction = f"({elapsed} - CAST(BIGINT({elapsed}) AS INTERVAL SECOND))"
+    return F.expr(f"(BIGINT({elapsed}) * 1000000 + BIGINT({fraction} * 1000000)) / 1E6")
 
 
 def slot(column: str, seconds: int) -> Column:

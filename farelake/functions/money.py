@@ -26,7 +26,7 @@ def _sum_in_cents_sql(amount: str) -> str:
 
 
 def rounded_sum_sql(amount: str) -> str:
-    """Aggregate, as SQL text: the sum to 2 decimals, halves away from zero; null without values."""
+    """Aggregate, as SQL: the sum to 2 decimals, halves away from zero; null without values."""
     return f"round({_sum_in_cents_sql(amount)}) / 100"
 
 
@@ -35,7 +35,7 @@ def rounded_sum(amount: str) -> Column:
 
 
 def rounded_mean_sql(amount: str) -> str:
-    """Aggregate, as SQL text: the mean to 2 decimals, halves away from zero; null without values."""
+    """Aggregate, as SQL: the mean to 2 decimals, halves away from zero; null without values."""
     return f"round(try_divide({_sum_in_cents_sql(amount)}, count({amount}))) / 100"
 
 

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import seconds_between
+from farelake.operators.frames import long_form
 from farelake.operators.joins import lookup
+from farelake.operators.ordered import exact_percentiles
 from farelake.schema import DROPOFF, PICKUP, ROUTE, SILVER_COLUMNS
 from farelake.sources.scratch import materialize
 
-# On a log scale these are roughly normal. The constants keep zeros finite and stand for the part
+# On a log scale these are roughly normal. The constants keep zeros finite, and stand for the part
 # of a trip's time and price that does not depend on its length.
 TRAITS = {
     "distance": "ln(abs(trip_distance) + 0.1)",
@@ -18,11 +20,13 @@ TRAITS = {
     "price_per_mile": "ln(abs(total_amount) + 1) - ln(abs(trip_distance) + 2)",
 }
 
-# A route's own spread outweighs the city's once it has this many trips.
-_PRIOR_TRIPS = 10
-_MIN_SPREAD = 0.1
 _NORMAL_IQR = 1.349
+_MIN_CITY_SPREAD = 0.1
+# The rest are in units of the city's spread. Values beyond the fence are not learned from.
 _LEARNING_FENCE = 4
+_MIN_ROUTE_SPREAD = 0.25
+# A route's own spread outweighs the city's once it has this many trips.
+_PRIOR_TRIPS = 10
 
 
 def score_trips(trips: DataFrame, threshold: float = 5.0) -> DataFrame:
@@ -36,33 +40,31 @@ def score_trips(trips: DataFrame, threshold: float = 5.0) -> DataFrame:
         *SILVER_COLUMNS, *[f"{formula} AS {trait}" for trait, formula in TRAITS.items()]
     )
     standardized = _standardized(measured)
-    deviations = [
-        f"abs({trait} - {trait}_mean) / {trait}_spread AS {trait}" for trait in TRAITS
-    ]
-    scored = lookup(standardized, materialize(_route_norms(standardized)), ROUTE).selectExpr(
-        *SILVER_COLUMNS, *deviations
-    )
+    with_norms = lookup(standardized, materialize(_route_norms(standardized)), ROUTE)
+    deviations = [f"abs({trait} - {trait}_mean) / {trait}_spread AS {trait}" for trait in TRAITS]
     main_trait = " ".join(f"WHEN {trait} THEN '{trait}'" for trait in TRAITS)
-    return scored.withColumn("anomaly_score", F.greatest(*TRAITS)).selectExpr(
-        *SILVER_COLUMNS,
-        "anomaly_score",
-        f"CASE anomaly_score {main_trait} END AS main_trait",
-        f"anomaly_score > {threshold} AS is_anomaly",
+    return (
+        with_norms.selectExpr(*SILVER_COLUMNS, *deviations)
+        .withColumn("anomaly_score", F.greatest(*TRAITS))
+        .selectExpr(
+            *SILVER_COLUMNS,
+            "anomaly_score",
+            f"CASE anomaly_score {main_trait} END AS main_trait",
+            f"anomaly_score > {threshold} AS is_anomaly",
+        )
     )
 
 
 def _standardized(measured: DataFrame) -> DataFrame:
     """Each trait in robust standard deviations from the whole city's median."""
-    quartiles = measured.selectExpr(
-        *[
-            f"percentile_approx(IF(abs({trait}) < 1E3, {trait}, NULL), array(0.25, 0.5, 0.75), 500)"
-            for trait in TRAITS
-        ]
-    ).first()
+    coarse = long_form(measured, [], list(TRAITS)).selectExpr(
+        "column_name", "rint(value * 100) / 100 AS value"
+    )
+    percents = {"q1": 25, "median": 50, "q3": 75}
     scaled = {}
-    for trait, values in zip(TRAITS, quartiles):
-        low, median, high = values or (0.0, 0.0, 0.0)
-        scaled[trait] = (F.col(trait) - median) / max((high - low) / _NORMAL_IQR, _MIN_SPREAD)
+    for trait in exact_percentiles(coarse, ["column_name"], "value", percents).collect():
+        spread = max((trait.q3 - trait.q1) / _NORMAL_IQR, _MIN_CITY_SPREAD)
+        scaled[trait.column_name] = (F.col(trait.column_name) - trait.median) / spread
     return measured.withColumns(scaled)
 
 
@@ -70,9 +72,11 @@ def _route_norms(standardized: DataFrame) -> DataFrame:
     """Mean and spread per route and trait, shrunk toward the city's, which are 0 and 1."""
     norms = []
     for trait in TRAITS:
-        usual = f"IF(abs({trait}) <= {_LEARNING_FENCE}, {trait}, NULL)"
-        n, sum_, squares = (f"coalesce({a}, 0)" for a in (f"count({usual})", f"sum({usual})", f"sum(pow({usual}, 2))"))
-        variance = f"({squares} - pow({sum_}, 2) / ({n} + 1) + {_PRIOR_TRIPS}) / ({n} + {_PRIOR_TRIPS})"
-        norms.append(F.expr(f"{sum_} / ({n} + 1) AS {trait}_mean"))
-        norms.append(F.expr(f"greatest(sqrt({variance}), 0.25D) AS {trait}_spread"))
+        usual = f"abs({trait}) <= {_LEARNING_FENCE}"
+        count, total = f"count_if({usual})", f"sum(IF({usual}, {trait}, 0))"
+        mean = f"{total} / ({count} + 1)"
+        squares = f"sum(IF({usual}, {trait} * {trait}, 0)) - {total} * {mean}"
+        spread = f"sqrt(({squares} + {_PRIOR_TRIPS}) / ({count} + {_PRIOR_TRIPS}))"
+        norms.append(F.expr(f"{mean} AS {trait}_mean"))
+        norms.append(F.expr(f"greatest({spread}, {_MIN_ROUTE_SPREAD}D) AS {trait}_spread"))
     return standardized.groupBy(*ROUTE).agg(*norms)

@@ -31,7 +31,8 @@ def forecast_zone_trips(
     )
     known_days = (first_day - window.first_day).days
     city = np.zeros(known_days)
-    for day_no, count in daily.where(f"day_no < {known_days}").groupBy("day_no").sum("trips").collect():
+    city_totals = daily.where(f"day_no < {known_days}").groupBy("day_no").sum("trips")
+    for day_no, count in city_totals.collect():
         city[day_no] = count
     usual, expected = city_calendar(city, (window.last_day - window.first_day).days + 1)
 
@@ -54,7 +55,7 @@ def forecast_zone_trips(
 
 
 def city_calendar(counts: np.ndarray, days: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each of `days` days, whether it is a usual one among those counted, and its expected trips.
+    """For each of `days` days, whether it was counted and is usual, and its expected trips.
 
     The expectation is a level per weekday times a linear trend, both fitted to the usual days.
     """

@@ -16,7 +16,7 @@ _RIDGE = 1e-3
 
 @dataclass(frozen=True)
 class FittedRegression:
-    """A linear formula as SQL text, and a table with the `offset` of each group seen in training."""
+    """A linear formula as SQL text, and the `offset` of each group seen in training."""
 
     formula: str
     group: Sequence[str]
@@ -54,7 +54,8 @@ class Regression:
                 residual = f"({self.label} - {formula})"
             residual = f"least(greatest({residual}, -{limit}D), {limit}D)"
         offset = F.expr(f"sum({residual}) / (count(*) + {self.prior_rows}D) AS offset")
-        return FittedRegression(formula, self.group, materialize(rows.groupBy(*self.group).agg(offset)))
+        offsets = materialize(rows.groupBy(*self.group).agg(offset))
+        return FittedRegression(formula, self.group, offsets)
 
     def _least_squares(self, rows: DataFrame, weight: str) -> str:
         terms = ["1D", *self.features]

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import HOUR, seconds_between, slot
+from farelake.functions.counts import rows_where
 from farelake.functions.money import cents
 from farelake.operators.joins import join_null_safe, lookup
 from farelake.operators.ordered import exact_percentiles
@@ -33,7 +34,7 @@ def match_refunds(trips: DataFrame) -> DataFrame:
 
 
 def near_duplicates(trips: DataFrame, max_shift_seconds: int = 60) -> DataFrame:
-    """Groups of trips that agree in vendor, zones, amount and distance, and start in quick succession.
+    """Groups of trips that agree in vendor, zones, amount and distance, and start close together.
 
     Trips in one time slot as long as the allowed shift are linked for certain, so they are merged
     by an aggregate first. The window that links neighbouring slots then sees at most one row per
@@ -45,18 +46,22 @@ def near_duplicates(trips: DataFrame, max_shift_seconds: int = 60) -> DataFrame:
         F.count("*").alias("trips"),
     )
     in_time = Window.partitionBy(*_SAME_RIDE).orderBy("slot")
-    pause = F.col("first_pickup") - F.lag("last_pickup").over(in_time)
+    max_shift = F.expr(f"INTERVAL {max_shift_seconds} SECONDS")
+    links = {
+        "follows": F.col("first_pickup") - F.lag("last_pickup").over(in_time) <= max_shift,
+        "precedes": F.lead("first_pickup").over(in_time) - F.col("last_pickup") <= max_shift,
+    }
     so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)
     return (
-        slots.withColumn("is_break", pause > F.expr(f"INTERVAL {max_shift_seconds} SECONDS"))
-        .withColumn("group_no", F.count_if("is_break").over(so_far))
+        slots.withColumns(links)
+        .where("trips > 1 OR follows OR precedes")
+        .withColumn("group_no", rows_where("follows IS NOT TRUE").over(so_far))
         .groupBy(*_SAME_RIDE, "group_no")
         .agg(
             F.min("first_pickup").alias("first_pickup"),
             F.max("last_pickup").alias("last_pickup"),
             F.sum("trips").alias("trips"),
         )
-        .where("trips > 1")
         .drop("group_no")
     )
 

@@ -82,7 +82,7 @@ def clipped_distances(trips: DataFrame, deviations: float = 4.0) -> DataFrame:
     """
     histogram = materialize(
         trips.where("trip_distance IS NOT NULL")
-        .groupBy(month_number(*PICKUP_MONTH).alias("month_no"), F.col("trip_distance").alias("miles"))
+        .groupBy(month_number(*PICKUP_MONTH).alias("month_no"), F.expr("trip_distance AS miles"))
         .agg(F.count("*").alias("n"))
     )
     modes = histogram.groupBy("month_no").agg(F.expr("max_by(miles, struct(n, -abs(miles)))"))

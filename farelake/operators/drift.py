@@ -1,7 +1,4 @@
-"""Checks of sources as they were published, before anything is converted or filled in.
-
-Each takes the sources by name and reads each source once, in one aggregate.
-"""
+"""Checks of sources as they were published, before anything is converted or filled in."""
 
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -18,7 +15,7 @@ from farelake.schema import REQUIRED_COLUMNS, TRIP_COLUMNS
 def schema_drift(
     sources: Mapping[str, DataFrame], canonical: Mapping[str, str] = TRIP_COLUMNS
 ) -> DataFrame:
-    """Per source and column: its spelling and type against the canonical ones, and how full it is."""
+    """Per source and column: its spelling, its type against the canonical one, and its fill."""
 
     def describe(name: str, field: StructField | None) -> dict[str, str]:
         source_type = field and field.dataType.simpleString()
@@ -43,22 +40,35 @@ def cast_failures(
     sources: Mapping[str, DataFrame], canonical: Mapping[str, str] = TRIP_COLUMNS
 ) -> DataFrame:
     """Per source and canonical column that it has: the values that conforming turns into null."""
-
-    def describe(name: str, field: StructField | None) -> dict[str, str]:
-        value = quoted(field.name) if field else "NULL"
-        failed = f"{value} IS NOT NULL AND {convert_sql(field, canonical[name])} IS NULL"
-        return {
-            "column_name": text_sql(field and name),
-            "non_null_rows": f"count({value})",
-            "failed_rows": f"count_if({failed})",
-            "smallest_failure": f"min(IF({failed}, STRING({value}), NULL))",
-        }
-
-    reports = []
+    parts = []
     for source, rows in sources.items():
-        fields = fields_by_name(rows)
-        reports.append(_report(source, rows, [describe(n, fields.get(n)) for n in canonical]))
-    return union_all(reports).where("column_name IS NOT NULL")
+        fields = {name: f for name, f in fields_by_name(rows).items() if name in canonical}
+        filled = [
+            {"column_name": text_sql(name), "filled": f"count({quoted(field.name)})"}
+            for name, field in fields.items()
+        ]
+        attempts = [
+            {
+                "column_name": text_sql(name),
+                "failure": f"IF({converted} IS NULL, STRING({quoted(field.name)}), NULL)",
+            }
+            for name, field in fields.items()
+            if (converted := convert_sql(field, canonical[name])) != quoted(field.name)
+        ]
+        if filled:
+            parts.append(_report(source, rows, filled).selectExpr("*", "STRING(NULL) AS failure"))
+        if attempts:
+            tried = rows.select(F.lit(source).alias("source"), as_rows(attempts))
+            parts.append(tried.where("failure IS NOT NULL").withColumn("filled", F.lit(0)))
+    return (
+        union_all(parts)
+        .groupBy("source", "column_name")
+        .agg(
+            F.sum("filled").alias("non_null_rows"),
+            F.count("failure").alias("failed_rows"),
+            F.min("failure").alias("smallest_failure"),
+        )
+    )
 
 
 def required_column_report(

@@ -21,7 +21,7 @@ def monthly_quantiles(
     percents: Sequence[int] = (1, 25, 50, 75, 99),
     rank_error: float = 0.0004,
 ) -> DataFrame:
-    """Per month and column, occurring values whose rank is within `rank_error` of each percentile."""
+    """Per month and column, occurring values within `rank_error` of each percentile's rank."""
     fractions = ", ".join(f"{percent / 100}D" for percent in percents)
     accuracy = math.ceil(1 / rank_error)
     lines = as_rows(
@@ -58,7 +58,8 @@ def daily_route_sketches(rows: DataFrame) -> DataFrame:
 def distinct_routes(sketches: DataFrame) -> DataFrame:
     """From `daily_route_sketches` alone, the routes and route-hours of each month and of 'all'."""
     estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("routes", "route_hours")
+        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name)
+        for name in ("routes", "route_hours")
     ]
     months = sketches.groupBy(month_label(*PICKUP_MONTH).alias("pickup_period")).agg(*estimates)
     return months.unionByName(sketches.agg(F.lit("all").alias("pickup_period"), *estimates))

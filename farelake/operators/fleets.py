@@ -25,7 +25,7 @@ FLEET_TIME_COLUMNS = {
 def clean_fleet_trips(
     published: Mapping[str, DataFrame], rules: QualityRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The clean trips of the fleets ({fleet: its rows}). Equal trips of different fleets all stay."""
+    """The clean trips of some fleets ({fleet: its rows}), deduplicated within each fleet."""
     fleets = [
         valid_rows(_as_trip_records(rows, fleet), rules).select(F.lit(fleet).alias("fleet"), "*")
         for fleet, rows in published.items()

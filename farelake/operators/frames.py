@@ -10,7 +10,7 @@ from farelake.periods import Period
 
 
 def one_row(spark: SparkSession) -> DataFrame:
-    """A single row to select constants from. Unlike `createDataFrame`, it needs no Python worker."""
+    """A row to select constants from. Unlike `createDataFrame`, it needs no Python worker."""
     return spark.range(1, numPartitions=1)
 
 
@@ -27,7 +27,7 @@ def text_sql(value: str | None) -> str:
 
 
 def as_rows(rows: Iterable[Mapping[str, str]]) -> Column:
-    """A generator that turns each input row into several, given as {column name: SQL expression}."""
+    """A generator that turns each input row into several, given as {column: SQL expression}."""
     structs = [
         "struct(" + ", ".join(f"{value} AS {name}" for name, value in row.items()) + ")"
         for row in rows

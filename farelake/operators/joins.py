@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.functions.counts import total
 from farelake.sources.scratch import materialize
 
-MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 32 << 20
+HOT_KEYS = 20_000
 
 
 def join_null_safe(
@@ -20,20 +22,23 @@ def join_null_safe(
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Run a job that tells whether the rows are few enough to send to every executor."""
-    return rows.count() <= MAX_BROADCAST_ROWS
+    """Run a job that tells whether rows of numbers, times and text fit in a broadcast."""
+    fixed_bytes = 8 * (len(rows.columns) + 2)
+    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
+    size = rows.agg(total(" + ".join([f"{fixed_bytes}L", *texts]))).first()[0]
+    return size <= MAX_BROADCAST_BYTES
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """`join_null_safe` with a table that has one row per key, however skewed `rows` are.
 
-    The table is counted, and broadcast if it is small. Otherwise only its entries for the most
-    frequent keys are, and the other rows are shuffled: none of their keys can hold more than one
-    in `MAX_BROADCAST_ROWS` of all rows.
+    The table is measured, and broadcast if it is small. Otherwise only its entries for the
+    `HOT_KEYS` most frequent keys are, and the other rows are shuffled: none of their keys can hold
+    more than one in `HOT_KEYS` of all rows.
     """
     if fits_broadcast(table):
         return join_null_safe(rows, F.broadcast(table), keys, how)
-    busiest = rows.groupBy(*keys).count().orderBy(F.desc("count"), *keys).limit(MAX_BROADCAST_ROWS)
+    busiest = rows.groupBy(*keys).count().orderBy(F.desc("count"), *keys).limit(HOT_KEYS)
     hot_keys = F.broadcast(materialize(busiest.select(*keys)))
     hot_entries = F.broadcast(join_null_safe(table, hot_keys, keys, "semi"))
     hot = join_null_safe(join_null_safe(rows, hot_keys, keys, "semi"), hot_entries, keys, how)

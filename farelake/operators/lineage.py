@@ -1,18 +1,30 @@
 """Accounting between bronze and consumption: where each trip came from and where each row went.
 
-Everything here is built from aggregates, which merge a much-repeated row or a huge file on the map
+The work is done by aggregates, which merge a much-repeated row or a huge file on the map
 side. No step gathers the copies of a trip or the rows of a file in one task.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import month_label
-from farelake.functions.counts import rows_where, total
+from farelake.functions.counts import percent, rows_where, total
 from farelake.functions.money import cents
 from farelake.operators.cleaning import tally_copies, trip_values, valid_rows, with_pickup_parts
+from farelake.operators.frames import as_rows
+from farelake.operators.joins import lookup
 from farelake.operators.rules import DEFAULT_RULES, QualityRules
-from farelake.schema import INGESTED_AT, PICKUP_MONTH, SILVER_COLUMNS, SOURCE_FILE, TRIP_COLUMNS
+from farelake.schema import (
+    INGESTED_AT,
+    PICKUP,
+    PICKUP_MONTH,
+    SILVER_COLUMNS,
+    SOURCE_FILE,
+    TRIP_COLUMNS,
+)
+from farelake.sources.scratch import materialize
 
 # The bronze columns that a trip's own values do not determine: dropped or narrowed on the way.
 _KEPT_AS_STORED = {(name.lower(), kind) for name, kind in SILVER_COLUMNS.items()}
@@ -64,10 +76,15 @@ def duplicate_groups(bronze: DataFrame) -> DataFrame:
 
     `variants` counts the different bronze records in a set. More than one means that the rows
     disagree in something that the consumption table does not keep, such as the tip.
+
+    Most rows are alone, and a count of their 8-byte hashes rules them out cheaply. The rest are
+    grouped by their real values, so a hash collision cannot change the result.
     """
-    rows = trip_values(bronze.withColumn("detail", F.struct(*_LOST_DETAIL)), ["detail", SOURCE_FILE])
     trip = list(SILVER_COLUMNS)
-    variants_and_files = rows.groupingSets(
+    detailed = bronze.withColumn("detail", F.struct(*_LOST_DETAIL))
+    rows = trip_values(detailed, ["detail", SOURCE_FILE]).withColumn("hash", F.xxhash64(*trip))
+    repeated = materialize(rows.groupBy("hash").count().where("count > 1").select("hash"))
+    variants_and_files = lookup(rows, repeated, ["hash"], "semi").groupingSets(
         [[*trip, "detail"], [*trip, SOURCE_FILE]], *trip, "detail", SOURCE_FILE
     ).agg(F.count("*").alias("copies"))
     return (
@@ -101,3 +118,42 @@ def reconcile_layers(bronze: DataFrame, rules: QualityRules = DEFAULT_RULES) ->
         .agg(*[column.alias(name) for name, column in sums.items()])
         .select(period.alias("pickup_period"), *sums)
     )
+
+
+def reloaded_files(bronze: DataFrame) -> DataFrame:
+    """The files that bronze holds from several loads, and the rows left over from earlier ones."""
+    loads = bronze.groupBy(SOURCE_FILE, INGESTED_AT).count()
+    last_load_rows = F.max_by("count", INGESTED_AT)
+    return (
+        loads.groupBy(F.col(SOURCE_FILE).alias("source_file"))
+        .agg(
+            F.count("*").alias("loads"),
+            F.min(INGESTED_AT).alias("first_loaded_at"),
+            F.max(INGESTED_AT).alias("last_loaded_at"),
+            last_load_rows.alias("last_load_rows"),
+            (F.sum("count") - last_load_rows).alias("earlier_rows"),
+        )
+        .where("loads > 1")
+    )
+
+
+def month_completeness(
+    bronze: DataFrame,
+    days_after: Sequence[int] = (0, 1, 2, 3, 7, 14, 28),
+    rules: QualityRules = DEFAULT_RULES,
+) -> DataFrame:
+    """How many of each pickup month's trips had been loaded so many days after the month ended.
+
+    It tells how long to wait before a month's report can be called final.
+    """
+    first_loads = (
+        valid_rows(bronze, rules, keep=[INGESTED_AT])
+        .groupBy(*SILVER_COLUMNS)
+        .agg(F.expr(f"datediff(min({INGESTED_AT}), last_day({PICKUP})) AS delay"))
+    )
+    lines = as_rows(
+        {"days_after": str(days), "known_trips": f"count_if(delay <= {days})", "trips": "count(*)"}
+        for days in days_after
+    )
+    months = with_pickup_parts(first_loads).groupBy(*PICKUP_MONTH).agg(lines)
+    return months.withColumn("known_pct", percent("known_trips", "trips"))

@@ -7,8 +7,8 @@ and on a log with one row per attempt to load a file.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.clock import month_number, year_and_month
-from farelake.functions.counts import rows_where
+from farelake.functions.clock import month_number, seconds_between, year_and_month
+from farelake.functions.counts import rows_where, total
 from farelake.schema import FILE_PERIOD
 from farelake.sources.landing import PERIOD_FOLDER
 
@@ -48,16 +48,13 @@ def pending_files(listing: DataFrame, attempts: DataFrame) -> DataFrame:
         F.count("*").alias("attempts"), F.expr("bool_or(status = 'succeeded') AS loaded")
     )
     paths = versions.groupBy("path").agg(F.bool_or("loaded").alias("ever_loaded"))
+    reason = "CASE ever_loaded WHEN TRUE THEN 'changed' WHEN FALSE THEN 'retry' ELSE 'new' END"
     return (
         data_files(listing)
         .join(versions, FILE_VERSION, "left")
         .where("loaded IS NOT TRUE")
         .join(paths, "path", "left")
-        .selectExpr(
-            *FILE_VERSION,
-            "CASE ever_loaded WHEN TRUE THEN 'changed' WHEN FALSE THEN 'retry' ELSE 'new' END reason",
-            "coalesce(attempts, 0) AS attempts",
-        )
+        .selectExpr(*FILE_VERSION, f"{reason} AS reason", "coalesce(attempts, 0) AS attempts")
     )
 
 
@@ -73,14 +70,35 @@ def period_gaps(listing: DataFrame) -> DataFrame:
         )
     )
     next_landed = F.lead("landed_month").over(Window.partitionBy("dataset").orderBy("landed_month"))
-    months = landed.withColumn("last_month", F.coalesce(next_landed - 1, "landed_month")).withColumn(
-        "any_month", F.explode(F.sequence("landed_month", "last_month"))
-    )
+    until_next = F.sequence("landed_month", F.coalesce(next_landed - 1, "landed_month"))
+    months = landed.withColumn("months", until_next).withColumn("any_month", F.explode("months"))
     figures = [
         F.expr(f"IF(any_month = landed_month, {name}, 0) AS {name}")
         for name in ("file_count", "empty_files", "total_bytes")
     ]
-    status = "CASE file_count WHEN 0 THEN 'missing' WHEN empty_files THEN 'empty' ELSE 'present' END"
+    status = "IF(file_count = 0, 'missing', IF(file_count = empty_files, 'empty', 'present'))"
     return months.select("dataset", *year_and_month("any_month", FILE_PERIOD), *figures).withColumn(
         "status", F.expr(status)
     )
+
+
+def vanished_files(listing: DataFrame, attempts: DataFrame) -> DataFrame:
+    """The files that were loaded but are no longer listed: a rebuild of bronze would lose them."""
+    loaded = (
+        attempts.where("status = 'succeeded'")
+        .groupBy("path")
+        .agg(F.count("*").alias("loads"), F.max("started_at").alias("last_loaded_at"))
+    )
+    return loaded.join(listing, "path", "anti")
+
+
+def daily_reliability(attempts: DataFrame) -> DataFrame:
+    """Per day, how the load attempts that started on it ended, and the bytes that they loaded."""
+    return attempts.groupBy(F.col("started_at").cast("date").alias("run_date")).agg(
+        F.count("*").alias("attempts"),
+        rows_where("status = 'succeeded'").alias("succeeded"),
+        rows_where("status = 'failed'").alias("failed"),
+        rows_where("finished_at IS NULL").alias("never_ended"),
+        total("size_bytes", where="status = 'succeeded'").alias("bytes_loaded"),
+        F.max(seconds_between("started_at", "finished_at")).alias("longest_seconds"),
+    )

@@ -26,12 +26,11 @@ _TOTAL_TOLERANCE = 0.005
 
 def removal_funnel(bronze: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
     """The rows that deduplication and then each drop rule remove, and a last row with the total."""
-    labels = list(dict.fromkeys(rule.label for rule in rules.with_action("drop")))
     # What is left before the first stage and after each one.
     left = ["coalesce(sum(copies), 0L)", "count(*)"]
-    for label in labels:
+    for label in rules.labels:
         left.append(f"{left[-1]} - count_if(reason = {text_sql(label)})")
-    stages = [*zip(["duplicate", *labels], left, left[1:]), ("total", left[0], left[-1])]
+    stages = [*zip(["duplicate", *rules.labels], left, left[1:]), ("total", left[0], left[-1])]
     lines = as_rows(
         {
             "stage_no": str(number),
@@ -64,7 +63,7 @@ def check_expectations(bronze: DataFrame, expectations: Sequence[Rule]) -> DataF
 
 
 def discard_rates(bronze: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
-    """Per day of loading, taken alone: the rows loaded, the trips kept and the percent discarded."""
+    """Per day of loading, taken alone: rows loaded, trips kept and percent discarded."""
     runs = bronze.withColumn("run_date", F.col(INGESTED_AT).cast("date"))
     return (
         tally_copies(runs, rules, within=["run_date"])
@@ -104,7 +103,6 @@ def daily_outcomes(bronze: DataFrame, rules: QualityRules = DEFAULT_RULES) -> Da
     A row is late if it passes and was picked up before its file's period. Every figure is a plain
     count, so those of several batches add up.
     """
-    labels = dict.fromkeys(rule.label for rule in rules.with_action("drop"))
     late = month_number(*PICKUP_MONTH) < month_number(*FILE_PERIOD)
     return (
         with_pickup_parts(bronze)
@@ -112,7 +110,7 @@ def daily_outcomes(bronze: DataFrame, rules: QualityRules = DEFAULT_RULES) -> Da
         .groupBy(F.col(INGESTED_AT).cast("date").alias("run_date"))
         .agg(
             F.count("*").alias("rows_in"),
-            *[rows_where(f"reason = {text_sql(label)}").alias(label) for label in labels],
+            *[rows_where(f"reason = {text_sql(label)}").alias(label) for label in rules.labels],
             rows_where("reason IS NULL").alias("passed"),
             rows_where("reason IS NULL AND late").alias("late_rows"),
         )

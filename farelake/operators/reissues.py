@@ -25,7 +25,7 @@ def newest_issue_times(rows: DataFrame) -> DataFrame:
 
 
 def newest_issues(reissues: DataFrame, known_issues: DataFrame | None = None) -> DataFrame:
-    """The rows of each file's newest issue, judged among `known_issues` or else among themselves."""
+    """The rows of each file's newest issue, among `known_issues` or else among their own."""
     newest = newest_issue_times(reissues if known_issues is None else known_issues)
     return lookup(reissues, newest, [SOURCE_FILE, INGESTED_AT], "semi")
 

@@ -43,7 +43,7 @@ class Rule:
 class QualityRules:
     """The three time rules that every trip must meet, followed by any further rules.
 
-    A negative amount breaks no rule: it is a refund, and without refunds averages would be too high.
+    A negative amount breaks no rule: it is a refund, without which averages would be too high.
     """
 
     window: TimeRange = DEFAULT_WINDOW
@@ -59,12 +59,18 @@ class QualityRules:
             *self.extra,
         )
 
+    @property
+    def dropping(self) -> list[Rule]:
+        return [rule for rule in self.all if rule.action == "drop"]
+
+    @property
+    def labels(self) -> list[str]:
+        """The values that `reason` can take, in the order of the rules."""
+        return list(dict.fromkeys(rule.label for rule in self.dropping))
+
     def plus(self, *rules: Rule) -> QualityRules:
         return replace(self, extra=self.extra + tuple(r for r in rules if r not in self.all))
 
-    def with_action(self, action: Action) -> list[Rule]:
-        return [rule for rule in self.all if rule.action == action]
-
     def passes(self) -> Column:
         """True for rows that no rule drops.
 
@@ -76,9 +82,7 @@ class QualityRules:
 
     def reason(self) -> Column:
         """The label of the first rule that drops the row; null if the row passes."""
-        cases = [
-            f"WHEN {rule.violation} THEN {text_sql(rule.label)}" for rule in self.with_action("drop")
-        ]
+        cases = [f"WHEN {rule.violation} THEN {text_sql(rule.label)}" for rule in self.dropping]
         return F.expr(f"CASE {' '.join(cases)} END")
 
 

@@ -47,12 +47,11 @@ def load_files(lake: Lake, paths: Sequence[str]) -> None:
     New files are simply appended. If bronze has rows of any of them already, as after a stop in
     the middle of this job, those rows are replaced instead.
     """
-    period_by_path = {path: period_of(path.rpartition("/")[0]) for path in paths}
-    periods = {period for period in period_by_path.values() if period}
-    if not periods:
+    paths = [path for path in paths if period_of(path)]
+    if not paths:
         return
-    scans = lake.landing.scan_files(path for path, period in period_by_path.items() if period)
-    rows = bronze_rows(scans, _columns(lake))
+    periods = set(map(period_of, paths))
+    rows = bronze_rows(lake.landing.scan_files(paths), _columns(lake))
     lake.bronze.recover()
     stored = periods.intersection(lake.bronze.partitions())
     if stored and not rows_of_same_files(lake.bronze.read(stored), rows).isEmpty():
@@ -62,7 +61,7 @@ def load_files(lake: Lake, paths: Sequence[str]) -> None:
 
 
 def bronze_rows(scans: Sequence[DataFrame], columns: Mapping[str, str] = TRIP_COLUMNS) -> DataFrame:
-    """Conform the scans of a landing zone and stamp them with the present time. Needs no shuffle."""
+    """Conform a landing zone's scans and stamp them with the present time. Needs no shuffle."""
     for scan in scans:
         if missing := missing_columns(scan):
             log.warning("Some landed files lack %s; their rows get nulls", ", ".join(missing))

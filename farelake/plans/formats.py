@@ -10,6 +10,7 @@ from farelake.functions.money import rounded_sum_sql
 from farelake.lake import Lake
 from farelake.operators.frames import as_rows, text_sql, union_all
 from farelake.schema import DROPOFF, PICKUP, PICKUP_MONTH
+from farelake.sources.parallel import concurrently
 from farelake.sources.table import Table
 
 BUILT_IN_FORMATS = ("parquet", "orc", "json", "csv")
@@ -18,18 +19,16 @@ BUILT_IN_FORMATS = ("parquet", "orc", "json", "csv")
 def publish_copies(
     lake: Lake, trips: DataFrame, formats: Sequence[str] = BUILT_IN_FORMATS
 ) -> dict[str, Table]:
-    """Write the trips to one table per format. The catalog holds the types, so none are guessed."""
-    tables = {
-        name: Table(lake.spark, f"{lake.silver_table}_{name}", PICKUP_MONTH, storage_format=name)
-        for name in formats
-    }
-    trips.persist()
-    try:
-        for table in tables.values():
-            table.overwrite(trips)
-    finally:
-        trips.unpersist()
-    return tables
+    """Write the trips to one table per format. The catalog holds the types, so none are guessed.
+
+    The trips are computed once, for the first format, and the other tables are copied from that.
+    """
+    tables = [Table(lake.spark, f"{lake.silver_table}_{f}", PICKUP_MONTH, f) for f in formats]
+    first, *others = tables
+    first.overwrite(trips)
+    stored = first.read()
+    concurrently(lake.spark, lambda table: table.overwrite(stored), others)
+    return dict(zip(formats, tables))
 
 
 def verify_copies(trips: DataFrame, copies: Mapping[str, Table]) -> DataFrame:
@@ -38,10 +37,11 @@ def verify_copies(trips: DataFrame, copies: Mapping[str, Table]) -> DataFrame:
     The trips and all copies meet in a single aggregate, which counts each row in each of them.
     """
     sides = [trips, *[table.read() for table in copies.values()]]
+    copies_in = [rows_where(f"side = {no}").alias(f"in_{no}") for no in range(len(sides))]
     counted = (
         union_all(side.withColumn("side", F.lit(number)) for number, side in enumerate(sides))
         .groupBy(*trips.columns)
-        .agg(*[rows_where(f"side = {number}").alias(f"in_{number}") for number in range(len(sides))])
+        .agg(*copies_in)
     )
     lines = as_rows(_figures(name, f"in_{number}") for number, name in enumerate(copies, start=1))
     figures = counted.groupBy(*PICKUP_MONTH).agg(lines)

@@ -102,7 +102,8 @@ def run_with_metrics(lake: Lake, period: Period) -> None:
     )
     trips = tally.where(kept).select(*SILVER_COLUMNS, *FILE_PERIOD)
     run_trips(lake).replace_partitions(trips, [period])
-    run_metrics(lake).replace_partitions(_metrics_row(lake, period._asdict() | figures.get), [period])
+    entry = _metrics_row(lake, period._asdict() | figures.get)
+    run_metrics(lake).replace_partitions(entry, [period])
 
 
 def recorded_runs(lake: Lake) -> DataFrame:

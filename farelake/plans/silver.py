@@ -81,6 +81,17 @@ def rebuild_months(lake: Lake, months: Collection[Period]) -> None:
     log.info("Rebuilt %s of %s", ", ".join(map(str, months)), lake.silver_table)
 
 
+def align_with_window(lake: Lake) -> list[Period]:
+    """After the pickup window has moved by whole months, add and drop months to match; return them.
+
+    Bronze may already hold a new month's first trips, rejected so far as outside the window.
+    """
+    stored = {Period(*month) for month in lake.silver.partitions()}
+    months = sorted(stored.symmetric_difference(lake.rules.window.periods))
+    rebuild_months(lake, months)
+    return months
+
+
 def add_trips(lake: Lake, rows: DataFrame) -> list[Period]:
     """Append those of some `valid_rows` that the table lacks, and return the rows' pickup months.
 

@@ -31,10 +31,11 @@ _RIDE = "VendorID, PULocationID, DOLocationID, total_amount, trip_distance"
 NEAR_DUPLICATE_TRIPS_SQL = f"""
 WITH flagged AS (
     SELECT {_RIDE}, tpep_pickup_datetime AS pickup,
-           pickup > lag(pickup) OVER (PARTITION BY {_RIDE} ORDER BY pickup) + INTERVAL 60 SECONDS brk
-    FROM {CLEAN_TRIPS}),
+           pickup > lag(pickup) OVER ride + INTERVAL 60 SECONDS AS apart
+    FROM {CLEAN_TRIPS} WINDOW ride AS (PARTITION BY {_RIDE} ORDER BY pickup)),
 numbered AS (
-    SELECT *, count(*) FILTER (brk) OVER (PARTITION BY {_RIDE} ORDER BY pickup) AS no FROM flagged)
+    SELECT *, count(*) FILTER (apart) OVER (PARTITION BY {_RIDE} ORDER BY pickup) AS no
+    FROM flagged)
 SELECT {_RIDE}, min(pickup) AS first_pickup, max(pickup) AS last_pickup, count(*) AS trips
 FROM numbered GROUP BY {_RIDE}, no HAVING trips > 1
 """
@@ -65,7 +66,7 @@ def vendor_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 VENDOR_REPORTING_GAPS_SQL = f"""
 WITH gaps AS (
-    SELECT VendorID, lag(gap_end) OVER (PARTITION BY VendorID ORDER BY gap_end) AS gap_start, gap_end
+    SELECT *, lag(gap_end) OVER (PARTITION BY VendorID ORDER BY gap_end) AS gap_start
     FROM (SELECT DISTINCT VendorID, tpep_pickup_datetime AS gap_end FROM {CLEAN_TRIPS})),
 measured AS (
     SELECT *, (epoch_us(gap_end) - epoch_us(gap_start)) / 1E6 AS gap_seconds

@@ -44,7 +44,8 @@ def all_fleets_may_hourly_passengers(spark: SparkSession, data_dir: str) -> Data
 
 
 ALL_FLEETS_MAY_HOURLY_PASSENGERS_SQL = f"""
-SELECT pickup_hour AS hora_do_dia, count(*) AS qtd_corridas, count(passenger_count) AS counted_trips,
+SELECT pickup_hour AS hora_do_dia, count(*) AS qtd_corridas,
+       count(passenger_count) AS counted_trips,
        {rounded_mean("passenger_count")} AS media_passenger_count
 FROM ({MULTI_FLEET_CONSUMPTION_BUILD_SQL}) WHERE pickup_month = 5 GROUP BY ALL ORDER BY ALL
 """
@@ -57,7 +58,8 @@ def fleet_share_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FLEET_SHARE_BY_ZONE_SQL = f"""
 SELECT pickup_year, pickup_month, PULocationID, count(*) FILTER (fleet = 'yellow') AS yellow_count,
-       count(*) FILTER (fleet = 'green') AS green_count, count(*) FILTER (fleet = 'fhv') AS fhv_count,
+       count(*) FILTER (fleet = 'green') AS green_count,
+       count(*) FILTER (fleet = 'fhv') AS fhv_count,
        100 * yellow_count / count(*) AS yellow_share_pct
 FROM ({MULTI_FLEET_CONSUMPTION_BUILD_SQL}) GROUP BY pickup_year, pickup_month, PULocationID
 """

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from farelake.operators.cleaning import clean_trips
 from farelake.operators.frames import text_sql
 from farelake.periods import DEFAULT_WINDOW, Period
 from farelake.plans.silver import build_silver
+from farelake.sources.parallel import concurrently
 from farelake.sources.scratch import scratch_folder
 from farelake.sources.storage import escape_glob
 
@@ -23,6 +25,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(escape_glob(f"{data_dir}/{name}.parquet"))
 
 
+def read_tables(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
+    return dict(zip(names, concurrently(spark, partial(read_table, spark, data_dir), names)))
+
+
 def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "yellow_trips")
 

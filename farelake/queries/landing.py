@@ -11,6 +11,7 @@ from farelake.queries.inputs import (
     land,
     published_table,
     read_table,
+    read_tables,
 )
 from farelake.queries.sql_parts import converted
 from farelake.schema import FILE_PERIOD, REQUIRED_COLUMNS, TRIP_COLUMNS
@@ -102,13 +103,42 @@ GROUP BY dataset, no
 """
 
 
+def vanished_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that were loaded but are no longer in the landing zone."""
+    files = read_table(spark, data_dir, "landing_files")
+    return listing.vanished_files(files, read_table(spark, data_dir, "ingest_log"))
+
+
+VANISHED_LANDING_FILES_SQL = """
+SELECT path, count(*) AS loads, max(started_at) AS last_loaded_at
+FROM ingest_log WHERE status = 'succeeded' AND path NOT IN (SELECT path FROM landing_files)
+GROUP BY path
+"""
+
+
+def daily_load_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's load attempts by outcome, with the bytes loaded and the longest attempt."""
+    return listing.daily_reliability(read_table(spark, data_dir, "ingest_log"))
+
+
+DAILY_LOAD_RELIABILITY_SQL = """
+SELECT started_at::DATE AS run_date, count(*) AS attempts,
+       count(*) FILTER (status = 'succeeded') AS succeeded,
+       count(*) FILTER (status = 'failed') AS failed, count(*) - count(finished_at) AS never_ended,
+       sum(IF(status = 'succeeded', size_bytes, 0))::BIGINT AS bytes_loaded,
+       max(epoch_us(finished_at) - epoch_us(started_at)) / 1E6 AS longest_seconds
+FROM ingest_log GROUP BY ALL
+"""
+
+
 def _columns_sql(tables: list[str]) -> str:
     """A subquery with each table's columns, their types and the table's number of rows."""
     described = [
         f"""SELECT '{table}' AS source, lower(d.column_name) AS column_name,
                    d.column_name AS source_name,
                    CASE column_type WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string'
-                        WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(column_type) END source_type,
+                        WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(column_type)
+                   END AS source_type,
                    (SELECT count(*) FROM {table}) AS row_count
             FROM (DESCRIBE {table}) d"""
         for table in tables
@@ -131,7 +161,7 @@ _CANONICAL = f"(VALUES {', '.join(map(str, TRIP_COLUMNS.items()))}) c(column_nam
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each monthly file's columns depart from the canonical schema."""
-    return drift.schema_drift({name: read_table(spark, data_dir, name) for name in _MONTHLY_TABLES})
+    return drift.schema_drift(read_tables(spark, data_dir, _MONTHLY_TABLES))
 
 
 SCHEMA_DRIFT_REPORT_SQL = f"""
@@ -149,7 +179,7 @@ LEFT JOIN (
 
 def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values of each monthly file that are lost in conversion to the canonical types."""
-    return drift.cast_failures({name: read_table(spark, data_dir, name) for name in _MONTHLY_TABLES})
+    return drift.cast_failures(read_tables(spark, data_dir, _MONTHLY_TABLES))
 
 
 CAST_FAILURE_REPORT_SQL = f"""
@@ -167,9 +197,8 @@ FROM cells GROUP BY ALL
 
 
 def required_columns_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which sources have the columns that the consumption table requires, and what the rest lack."""
-    sources = {name: read_table(spark, data_dir, name) for name in _INCOMING_TABLES}
-    return drift.required_column_report(sources)
+    """Which sources have the consumption table's required columns, and what the rest lack."""
+    return drift.required_column_report(read_tables(spark, data_dir, _INCOMING_TABLES))
 
 
 REQUIRED_COLUMNS_CHECK_SQL = f"""

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.operators import lineage
 from farelake.queries.inputs import read_bronze
-from farelake.queries.sql_parts import CENTS, PASSES, RECORD, TRIP, TRIP_VALUES
+from farelake.queries.sql_parts import CENTS, PASSES, PICKUP_PARTS, RECORD, TRIP, TRIP_VALUES
 
 _NUMBERED_COPIES = f"""(
     SELECT *, {PASSES} AS passes,
-           row_number() OVER (PARTITION BY {TRIP} ORDER BY _ingestion_timestamp, _source_file) copy_no
+           row_number() OVER (PARTITION BY {TRIP} ORDER BY _ingestion_timestamp, _source_file)
+               AS copy_no
     FROM (SELECT {TRIP_VALUES}, _source_file, _ingestion_timestamp FROM yellow_trips))"""
 
 
@@ -61,7 +62,8 @@ LAYER_RECONCILIATION_SQL = f"""
 WITH classed AS (
     SELECT coalesce(strftime(tpep_pickup_datetime, '%Y-%m'), 'unknown') AS pickup_period,
            {CENTS} AS cents,
-           CASE WHEN NOT passes THEN 'rejected' WHEN copy_no > 1 THEN 'duplicate' ELSE 'silver' END fate
+           CASE WHEN NOT passes THEN 'rejected' WHEN copy_no > 1 THEN 'duplicate'
+                ELSE 'silver' END AS fate
     FROM {_NUMBERED_COPIES})
 SELECT pickup_period, count(*) AS bronze_rows, sum(cents)::BIGINT AS bronze_cents,
        count(*) FILTER (fate = 'rejected') AS rejected_rows,
@@ -72,3 +74,35 @@ SELECT pickup_period, count(*) AS bronze_rows, sum(cents)::BIGINT AS bronze_cent
        sum(IF(fate = 'silver', cents, 0))::BIGINT AS silver_cents
 FROM classed GROUP BY ALL
 """
+
+
+def reloaded_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that were loaded into bronze more than once."""
+    return lineage.reloaded_files(read_bronze(spark, data_dir))
+
+
+RELOADED_SOURCE_FILES_SQL = """
+SELECT _source_file AS source_file, count(DISTINCT _ingestion_timestamp) AS loads,
+       min(_ingestion_timestamp) AS first_loaded_at, max(_ingestion_timestamp) AS last_loaded_at,
+       count(*) FILTER (age = 1) AS last_load_rows, count(*) FILTER (age > 1) AS earlier_rows
+FROM (SELECT *, rank() OVER (PARTITION BY _source_file ORDER BY _ingestion_timestamp DESC) AS age
+      FROM yellow_trips)
+GROUP BY ALL HAVING loads > 1
+"""
+
+
+def month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each month's trips that was known at its end, and up to four weeks later."""
+    return lineage.month_completeness(read_bronze(spark, data_dir))
+
+
+MONTH_COMPLETENESS_SQL = f"""
+SELECT pickup_year, pickup_month, days_after,
+       count(*) FILTER (
+           _ingestion_timestamp < make_date(pickup_year, pickup_month + 1, 1) + days_after
+       ) AS known_trips,
+       count(*) AS trips, 100 * known_trips / trips AS known_pct
+FROM (SELECT {PICKUP_PARTS}, _ingestion_timestamp, unnest([0, 1, 2, 3, 7, 14, 28]) AS days_after
+      FROM {_NUMBERED_COPIES} WHERE passes AND copy_no = 1)
+GROUP BY pickup_year, pickup_month, days_after
+"""

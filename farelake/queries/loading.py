@@ -37,6 +37,10 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.bronze_rows()
 
 
+# All but the last two columns, which differ from run to run.
+BRONZE_WITHOUT_ORIGIN_SQL = f"FROM {landed()}"
+
+
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the consumption table from the bronze rows, and return it."""
     return built_lake(spark, data_dir).trips()

@@ -55,13 +55,15 @@ def quality_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
 QUALITY_EXPECTATIONS_SQL = """
 WITH checks AS (
     SELECT unnest(['times_present', 'duration_not_negative', 'pickup_in_window',
-                   'passenger_count_present', 'total_not_negative', 'source_file_present']) expectation,
+                   'passenger_count_present', 'total_not_negative', 'source_file_present'])
+               AS expectation,
            unnest(['drop', 'drop', 'drop', 'warn', 'warn', 'fail']) AS action,
            count(*) AS checked_rows,
            unnest([
                count(*) FILTER (tpep_pickup_datetime IS NULL OR tpep_dropoff_datetime IS NULL),
                count(*) FILTER (tpep_dropoff_datetime < tpep_pickup_datetime),
-               count(*) FILTER (tpep_pickup_datetime::DATE NOT BETWEEN '2023-01-01' AND '2023-05-31'),
+               count(*) FILTER (
+                   tpep_pickup_datetime::DATE NOT BETWEEN '2023-01-01' AND '2023-05-31'),
                count(*) FILTER (passenger_count IS NULL),
                count(*) FILTER (total_amount < 0),
                count(*) FILTER (coalesce(_source_file, '') = '')]) AS violations
@@ -138,6 +140,7 @@ def vendor_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.vendor_scorecard(read_bronze(spark, data_dir), read_zones(spark, data_dir))
 
 
+_CHARGES = " + ".join(f"coalesce({name}, 0)" for name in CHARGE_COLUMNS)
 VENDOR_QUALITY_SCORECARD_SQL = f"""
 SELECT vendorid, year, month, count(*) AS row_count,
        count(*) FILTER (tpep_pickup_datetime IS NULL OR tpep_dropoff_datetime IS NULL) AS null_time,
@@ -145,9 +148,7 @@ SELECT vendorid, year, month, count(*) AS row_count,
        count(*) FILTER (passenger_count IS NULL) AS null_passengers,
        count(*) FILTER (trip_distance = 0) AS zero_distance,
        count(*) FILTER (origin.locationid IS NULL OR destination.locationid IS NULL) unlisted_zone,
-       count(*) FILTER (
-           abs(total_amount - ({" + ".join(f"coalesce({name}, 0)" for name in CHARGE_COLUMNS)})) > 0.005
-       ) AS total_mismatch
+       count(*) FILTER (abs(total_amount - ({_CHARGES})) > 0.005) AS total_mismatch
 FROM yellow_trips
 LEFT JOIN taxi_zones origin ON origin.locationid = pulocationid
 LEFT JOIN taxi_zones destination ON destination.locationid = dolocationid

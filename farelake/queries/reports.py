@@ -21,7 +21,7 @@ FROM {CLEAN_TRIPS} GROUP BY ALL ORDER BY ALL
 
 
 def may_hourly_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the consumption table and report May's trips and mean passengers per hour of the day."""
+    """Build the consumption table and report May's trips and mean passengers per hour."""
     return hourly_report(built_lake(spark, data_dir), MAY)
 
 
@@ -124,7 +124,7 @@ FROM daily WINDOW zone AS (PARTITION BY PULocationID ORDER BY pickup_date)
 
 
 def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's largest number of trips under way at once, a lower bound on the cabs in service."""
+    """Each day's largest number of trips under way at once: at least so many cabs were out."""
     return demand.daily_peaks(read_trips(spark, data_dir))
 
 

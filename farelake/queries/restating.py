@@ -12,13 +12,15 @@ from farelake.operators import reissues
 from farelake.operators.cleaning import clean_trips, pickup_months
 from farelake.operators.frames import periods_in
 from farelake.operators.profile import before_and_after, monthly_trips
-from farelake.operators.rules import Rule
+from farelake.operators.rules import QualityRules, Rule
+from farelake.periods import TimeRange
 from farelake.plans.restate import apply_reissues, refresh_republished
-from farelake.plans.silver import build_silver, merge_corrections, rebuild_months
+from farelake.plans.silver import align_with_window, build_silver, merge_corrections, rebuild_months
 from farelake.plans.summaries import MONTHLY_REPORT
 from farelake.queries.inputs import (
     FEBRUARY,
     MARCH,
+    MAY,
     built_lake,
     empty_lake,
     lake_holding,
@@ -33,7 +35,9 @@ from farelake.queries.sql_parts import (
     CENTS,
     CLEAN_TRIPS,
     PASSES,
+    PICKUP_PARTS,
     RECORD,
+    TRIP_VALUES,
     cleaned,
     rounded_mean,
     same,
@@ -92,6 +96,24 @@ FROM final GROUP BY pickup_year, pickup_month
 """
 
 
+def silver_move_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the consumption table's window on by a month, and show each month's trips."""
+    lake = built_lake(spark, data_dir)
+    before = materialize(monthly_trips(lake.trips()))
+    moved = QualityRules(TimeRange.months(FEBRUARY, MAY.following))
+    align_with_window(replace(lake, rules=moved))
+    return before_and_after(before, monthly_trips(lake.trips()))
+
+
+SILVER_MOVE_WINDOW_SQL = f"""
+SELECT pickup_year, pickup_month, count(*) FILTER (pickup_month <= 5) AS trips_before,
+       count(*) FILTER (pickup_month >= 2) AS trips_after
+FROM (SELECT DISTINCT {TRIP_VALUES}, {PICKUP_PARTS} FROM yellow_trips)
+WHERE tpep_dropoff_datetime >= tpep_pickup_datetime AND pickup_year = 2023 AND pickup_month <= 6
+GROUP BY ALL
+"""
+
+
 def republished_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry a republished March through both tables, and return the consumption table."""
     lake = lake_holding(read_bronze(spark, data_dir))
@@ -119,13 +141,15 @@ SELECT t.* FROM {CLEAN_TRIPS} t ANTI JOIN newest ON {same(TRIP_KEY, "t", "newest
 UNION ALL FROM {cleaned("newest")}
 """
 
-_LAST_ISSUE = "QUALIFY rank() OVER (PARTITION BY _source_file ORDER BY _ingestion_timestamp DESC) = 1"
+_LAST_ISSUE = """
+    QUALIFY rank() OVER (PARTITION BY _source_file ORDER BY _ingestion_timestamp DESC) = 1"""
 
 
 def _reissued_bronze_sql(known: str = "TRUE") -> str:
     return f"""(
         FROM yellow_trips
-        WHERE {known} AND _source_file NOT IN (SELECT _source_file FROM yellow_reissues WHERE {known})
+        WHERE {known}
+          AND _source_file NOT IN (SELECT _source_file FROM yellow_reissues WHERE {known})
         UNION ALL BY NAME (FROM yellow_reissues WHERE {known} {_LAST_ISSUE}))"""
 
 
@@ -141,7 +165,7 @@ SILVER_REPLACE_REISSUED_FILES_SQL = f"FROM {cleaned(_reissued_bronze_sql())}"
 
 
 def monthly_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the monthly report, refresh the months that reissues touch, and show the restatement."""
+    """Store the monthly report, refresh the months that reissues touch, and show the change."""
     bronze, lake = read_bronze(spark, data_dir), empty_lake(spark)
     MONTHLY_REPORT.refresh(lake, trips=clean_trips(bronze))
     before = materialize(MONTHLY_REPORT.table(lake).read())

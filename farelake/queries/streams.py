@@ -35,7 +35,7 @@ _RESTART = datetime(2023, 4, 15)
 
 
 def replay(rows: DataFrame, first: Column, job: Callable[[DataFrame, str], StreamingQuery]) -> None:
-    """Feed bronze rows to a streaming job: those that meet `first`, and after a restart the rest."""
+    """Feed bronze rows to a stream: those that meet `first`, and after a restart the rest."""
     folder = scratch_folder(rows.sparkSession, "replay")
     inbox = folder / "inbox"
     for delivery in (rows.where(first), rows.where(~first.eqNullSafe(True))):
@@ -122,6 +122,7 @@ SELECT _ingestion_timestamp::DATE AS run_date, count(*) AS rows_in,
        count(*) FILTER (reason = 'negative_duration') AS negative_duration,
        count(*) FILTER (reason = 'outside_window') AS outside_window,
        count(*) FILTER (reason IS NULL) AS passed,
-       count(*) FILTER (reason IS NULL AND tpep_pickup_datetime < make_date(year, month, 1)) late_rows
+       count(*) FILTER (reason IS NULL AND tpep_pickup_datetime < make_date(year, month, 1))
+           AS late_rows
 FROM (SELECT *, {REASON} AS reason FROM yellow_trips) GROUP BY ALL
 """

@@ -1,6 +1,7 @@
 """What the session's catalog knows about a table, and where it keeps the table's files."""
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -37,7 +38,7 @@ def leftover_folder(spark: SparkSession, name: str) -> Location | None:
     home = spark.catalog.getDatabase(create_namespace(spark, name)).locationUri
     if not home:
         return None
-    folder = Location(spark, home) / name.rpartition(".")[2].lower()
+    folder = Location(spark, unquote(home)) / name.rpartition(".")[2].lower()
     return folder if folder.exists() else None
 
 

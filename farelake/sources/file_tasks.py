@@ -18,7 +18,7 @@ _COPY_CHUNK_BYTES = 8 << 20
 
 
 def copy_files(files: Iterable[Row]) -> None:
-    """Copy each row's `path` to its `target`, byte for byte. Safe to retry or to run twice at once."""
+    """Copy each row's `path` to its `target`, byte for byte. Safe to retry or to speculate."""
     for file in files:
         source_fs, source = _open(file.path)
         target_fs, target = _open(file.target)

@@ -6,6 +6,7 @@ from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 from farelake.periods import Period
 from farelake.schema import FILE_PERIOD, LINEAGE_COLUMNS, SOURCE_FILE
 from farelake.sources import file_tasks
+from farelake.sources.parallel import concurrently
 from farelake.sources.storage import Location, escape_glob
 
 log = logging.getLogger(__name__)
@@ -65,8 +67,8 @@ class LandingZone:
         absent = sorted(set(periods or ()) - {period for period, _ in folders})
         if absent or not folders:
             wanted = ", ".join(map(str, absent)) or "any period"
-            raise FileNotFoundError(f"The landing zone {self.path} has no parquet file for {wanted}")
-        return self._scan_groups([folder.pattern] for _, folder in folders)
+            raise FileNotFoundError(f"No parquet file has landed in {self.path} for {wanted}")
+        return self._scan_groups([_data_pattern(folder)] for _, folder in folders)
 
     def scan_files(self, paths: Iterable[str]) -> list[DataFrame]:
         """Like `scan`, for single files of this landing zone."""
@@ -115,9 +117,8 @@ class LandingZone:
     def _scan_groups(self, groups: Iterable[list[str]]) -> list[DataFrame]:
         """One scan per distinct schema, so that the plan does not grow with the number of files."""
         paths_by_schema = defaultdict(list)
-        for group in groups:
-            for schema, paths in self._layouts(group):
-                paths_by_schema[schema].extend(paths)
+        for schema, paths in chain.from_iterable(concurrently(self.spark, self._layouts, groups)):
+            paths_by_schema[schema].extend(paths)
         return [self._scan(schema, paths) for schema, paths in paths_by_schema.items()]
 
     def _layouts(self, paths: list[str]) -> list[tuple[StructType, list[str]]]:
@@ -149,12 +150,17 @@ class LandingZone:
         return rows.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
 
 
-def period_of(folder: str) -> Period | None:
-    """The period of a landing folder, with or without a zero-padded month."""
-    match = re.search(f"/{PERIOD_FOLDER}$", folder)
+def period_of(path: str) -> Period | None:
+    """The period of a landing folder, of a data file in one, or of a part of such a file."""
+    match = re.search(rf"/{PERIOD_FOLDER}(/[^/]+\.parquet){{0,2}}\Z", path)
     return Period(int(match[1]), int(match[2])) if match else None
 
 
+def _data_pattern(folder: Location) -> str:
+    """Spark lists a whole folder fastest, but would then read its stray subfolders too."""
+    return f"{folder.pattern}/{_DATA_FILES}" if folder.holds("*/*") else folder.pattern
+
+
 def _copy(published: Mapping[Period, DataFrame], destination: Location) -> None:
     file_name = F.substring_index("path", "/", -1)
     root = destination.qualified()

@@ -4,14 +4,12 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import cached_property
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-# What Spark's binaryFile source gives. As long as content is not selected, it is a file listing.
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def escape_glob(path: str) -> str:
     """Spark's readers take every path as a pattern; make this one match only itself."""
@@ -39,10 +37,10 @@ class Location:
 
     def qualified(self) -> str:
         """The absolute path with its scheme, which means the same on every executor."""
-        return self._fs().makeQualified(self._path()).toString()
+        return self._fs.makeQualified(self._path).toString()
 
     def exists(self) -> bool:
-        return self._fs().exists(self._path())
+        return self._fs.exists(self._path)
 
     def holds(self, pattern: str) -> bool:
         return len(self._matches(pattern)) > 0
@@ -55,14 +53,14 @@ class Location:
         """Rename to a path that is still free."""
         if target.exists():
             raise FileExistsError(target.path)
-        self._fs().mkdirs(target.parent._path())
-        if not self._fs().rename(self._path(), target._path()):
+        self._fs.mkdirs(target.parent._path)
+        if not self._fs.rename(self._path, target._path):
             raise OSError(f"Could not move {self.path} to {target.path}")
 
     def write_text(self, text: str) -> None:
         """Create a small file, which appears whole or not at all."""
         draft = self.parent / f".draft-{uuid4().hex}"
-        stream = self._fs().create(draft._path(), False)
+        stream = self._fs.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
@@ -70,7 +68,7 @@ class Location:
         draft.move_to(self)
 
     def read_text(self) -> str:
-        stream = self._fs().open(self._path())
+        stream = self._fs.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -79,25 +77,27 @@ class Location:
     def new_folder(self, label: str) -> OwnFolder:
         """Create a subfolder with a name that nothing else uses."""
         folder = OwnFolder(self.spark, (self / f"{label}-{uuid4().hex}").path)
-        self._fs().mkdirs(folder._path())
+        self._fs.mkdirs(folder._path)
         return folder
 
     def _matches(self, pattern: str) -> list[JavaObject]:
         wanted = Location(self.spark, f"{self.pattern}/{pattern}")
-        return self._fs().globStatus(wanted._path()) or []
+        return self._fs.globStatus(wanted._path) or []
 
+    @cached_property
     def _path(self) -> JavaObject:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
+    @cached_property
     def _fs(self) -> JavaObject:
-        return self._path().getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
 class OwnFolder(Location):
     """A folder made by `Location.new_folder` in this run: the only kind that can be removed."""
 
     def remove(self) -> None:
-        self._fs().delete(self._path(), True)
+        self._fs.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
-        self._fs().deleteOnExit(self._path())
+        self._fs.deleteOnExit(self._path)

@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 Partition = tuple[int | str, ...]
 Transform = Callable[[DataFrame], DataFrame]
 
-# By default the text formats cut times to milliseconds, and CSV trims and splits text.
+# By default the text formats cut times to milliseconds, and CSV alters padded or empty text.
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _FORMAT_OPTIONS = {
     "json": _MICROSECONDS,
@@ -30,6 +30,7 @@ _FORMAT_OPTIONS = {
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "multiLine": "true",
+        "nullValue": r"\N",
     },
     "delta": {"overwriteSchema": "true"},
 }
@@ -109,7 +110,7 @@ class Table:
         self._insert(f"INTO {self.name}", rows)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
-        """Replace every partition that `rows` fall in, and drop those of `partitions` that get none.
+        """Replace each partition that `rows` fall in; drop those of `partitions` that get none.
 
         `rows` must come from elsewhere, so that a rerun can compute them again. To derive them from
         the table itself, use `rewrite_partitions`.

@@ -5,9 +5,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farelake.lake import Lake
 from farelake.plans.bronze import load_files
-from farelake.sources.storage import BINARY_FILE_SCHEMA
 from farelake.streaming.runner import DEFAULT_FILES_PER_BATCH, new_files, start
 
+# What Spark's binaryFile source gives. As long as content is not selected, no file is opened.
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def watch_landing_zone(
     lake: Lake,
@@ -21,7 +23,7 @@ def watch_landing_zone(
     most `files_per_batch` at a time, and each batch reads its files by their own layouts.
     """
     pattern = f"{lake.landing.root.pattern}/year=*/month=*/*.parquet"
-    files = new_files(lake.spark, files_per_batch).load(pattern, "binaryFile", BINARY_FILE_SCHEMA)
+    files = new_files(lake.spark, files_per_batch).load(pattern, "binaryFile", _FILE_SCHEMA)
 
     def load(batch: DataFrame, _: int) -> None:
         load_files(lake, [path for (path,) in batch.collect()])

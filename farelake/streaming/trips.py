@@ -19,7 +19,7 @@ def follow_bronze(
     summaries: Sequence[Summary] = (),
     every: str | None = None,
 ) -> StreamingQuery:
-    """Add each batch's new trips, and refresh the summaries for the months that the batch touches."""
+    """Add each batch's new trips, and refresh the summaries of the months that it touches."""
 
     def add(batch: DataFrame, _: int) -> None:
         months = add_trips(lake, batch)
