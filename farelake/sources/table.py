@@ -157,14 +157,16 @@ class Table:
             log.warning("Finished an interrupted rewrite; %s is no longer needed", note.parent.path)
 
     def drop_partitions(self, partitions: Collection[Partition]) -> None:
-        if not partitions:
+        """Remove partitions and their rows. Those that the table does not have are ignored."""
+        stored = set(partitions).intersection(self.partitions()) if partitions else ()
+        if not stored:
             return
+        # An external table would keep the files, and the rows would return when it is reopened.
         keeps_files = catalog.describe(self.spark, self.name)["Type"] == "EXTERNAL"
-        for values in partitions:
+        for values in stored:
             spec = f"PARTITION ({', '.join(_assignments(self.partition_by, values))})"
             if keeps_files:
-                no_rows = self.read([]).drop(*self.partition_by)
-                self._insert(self._overwrite_clause("static") + spec, no_rows)
+                self._insert(self._overwrite_clause("static") + spec, self._no_rows())
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {spec}")
 
     def add_columns(self, fields: Sequence[StructField]) -> None:
@@ -193,6 +195,9 @@ class Table:
         rows.sparkSession.sql(f"INSERT {clause} BY NAME SELECT * FROM {{rows}}", rows=rows)
         self.spark.catalog.refreshTable(self.name)
 
+    def _no_rows(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.read().drop(*self.partition_by).schema)
+
     def _has_layout_of(self, rows: DataFrame) -> bool:
         if not self.spark.catalog.tableExists(self.name):
             return False
