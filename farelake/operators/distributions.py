@@ -2,9 +2,9 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import month_number, year_and_month
@@ -14,6 +14,9 @@ from farelake.operators.ordered import exact_percentiles, with_running_totals
 from farelake.schema import MEASURES, PICKUP_MONTH
 from farelake.sources.scratch import materialize
 
+# In standard deviations. Squares summed around a point farther from the mean lose too many digits.
+_MAX_PIVOT_DISTANCE = 10
+
 
 def amount_percentiles(trips: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Exact percentiles of the total amount per pickup month and zone."""
@@ -69,8 +72,15 @@ class _Clipping:
     high: float = math.inf
     cuts: int = 0
 
-    def narrowed(self, low: float, high: float) -> "_Clipping":
-        return _Clipping(self.pivot, max(self.low, low), min(self.high, high), self.cuts + 1)
+    def next_step(self, kept: Row, deviations: float) -> "_Clipping":
+        """Given the kept distances' statistics: a better pivot, the next cut, or no change."""
+        mean, spread = kept.mean_distance, kept.stddev_distance or 0.0
+        if abs(mean - self.pivot) > _MAX_PIVOT_DISTANCE * spread:
+            return replace(self, pivot=mean)
+        low, high = mean - deviations * spread, mean + deviations * spread
+        if spread and (kept.min_distance < low or kept.max_distance > high):
+            return _Clipping(self.pivot, max(self.low, low), min(self.high, high), self.cuts + 1)
+        return self
 
 
 def clipped_distances(trips: DataFrame, deviations: float = 4.0) -> DataFrame:
@@ -89,16 +99,14 @@ def clipped_distances(trips: DataFrame, deviations: float = 4.0) -> DataFrame:
     months = {month: _Clipping(pivot) for month, pivot in modes.collect()}
     while True:
         summary = _clipped_summary(histogram, months)
-        narrowed = {}
-        for month in summary.where("stddev_distance > 0").collect():
-            reach = deviations * month.stddev_distance
-            low, high = month.mean_distance - reach, month.mean_distance + reach
-            if month.min_distance < low or month.max_distance > high:
-                narrowed[month.month_no] = months[month.month_no].narrowed(low, high)
-        if not narrowed:
+        following = {
+            kept.month_no: months[kept.month_no].next_step(kept, deviations)
+            for kept in summary.where("kept > 0").collect()
+        }
+        if following.items() <= months.items():
             dated = summary.select(*year_and_month("month_no", PICKUP_MONTH), "*")
             return dated.drop("month_no", "min_distance")
-        months |= narrowed
+        months |= following
 
 
 def _clipped_summary(histogram: DataFrame, months: Mapping[int, _Clipping]) -> DataFrame:

@@ -86,4 +86,5 @@ def test_clipping_the_tables_equals_clipping_by_hand(spark, folder):
 )
 def test_clipping_copes_with_odd_months(spark, months):
     rows = [(2023, month, value) for month, values in months.items() for value in values]
-    assert_same_rows(clipped_distances(table_of(spark, DISTANCES, *rows)).collect(), clip_by_hand(rows))
+    clipped = clipped_distances(table_of(spark, DISTANCES, *rows))
+    assert_same_rows(clipped.collect(), clip_by_hand(rows))
