@@ -6,28 +6,40 @@ import logging
 import pkgutil
 from collections.abc import Callable, Iterable, Sequence
 from importlib import import_module
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake import queries
 from farelake.lake import Lake
-from farelake.operators.rules import QualityRules, Rule
+from farelake.operators.rules import Action, QualityRules, Rule
 from farelake.periods import DEFAULT_WINDOW, Period, TimeRange
-from farelake.plans import layout, load, quality, reports, restate, silver
-from farelake.plans.bronze import build_bronze
+from farelake.plans import bronze, layout, load, quality, restate, silver
+from farelake.plans.fleets import build_fleets, fleet_table
+from farelake.plans.reports import MONTH_REPORTS, TABLE_REPORTS
+from farelake.plans.summaries import SUMMARIES
+from farelake.schema import FLEET_TIME_COLUMNS
 from farelake.session import session_builder
+from farelake.streaming import monitor
 from farelake.streaming.landing import watch_landing_zone
+from farelake.streaming.runner import bronze_stream
+from farelake.streaming.trips import follow_bronze, follow_corrections
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+STREAM_JOBS = {
+    "trips": follow_bronze,
+    "corrections": follow_corrections,
+    "outcomes": monitor.count_outcomes,
+    "rejects": monitor.quarantine_rejects,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("farelake").setLevel(logging.INFO)
-    rules = QualityRules(TimeRange.months(*args.window), tuple(Rule(*rule) for rule in args.drop))
-    spark = session_builder().getOrCreate()
-    _run(Lake(spark, args.landing, args.bronze, args.silver, args.format, rules), args)
+    _run(_lake(session_builder().getOrCreate(), args), args)
 
 
 def ready_made_queries() -> dict[str, Query]:
@@ -44,23 +56,52 @@ def ready_made_queries() -> dict[str, Query]:
     }
 
 
+def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
+    rules = [Rule(*rule, action) for action in get_args(Action) for rule in getattr(args, action)]
+    return Lake(
+        spark,
+        landing_path=args.landing,
+        bronze_table=args.bronze or f"bronze.{args.fleet}_tripdata",
+        silver_table=args.silver or f"consumo.{args.fleet}_tripdata",
+        storage_format=args.format,
+        rules=QualityRules(TimeRange.months(*args.window)).plus(*rules),
+        fleet=args.fleet,
+        summaries=tuple(SUMMARIES[name] for name in args.summary),
+        zones_table=args.zones,
+    )
+
+
 def _run(lake: Lake, args: argparse.Namespace) -> None:
-    window_months = lake.rules.window.periods
     match args.command:
         case "land":
-            _tell("Landed", lake.landing.land(args.source, args.months or window_months))
+            months = args.months or lake.rules.window.periods
+            _tell("Landed", lake.landing.land(args.source, months))
         case "load":
             print(load.load_everything(lake))
         case "bronze":
-            print(f"{build_bronze(lake)} rows read")
+            print(f"{bronze.build_bronze(lake)} rows read")
+        case "reload":
+            print(f"{bronze.load_periods(lake, args.months, args.evolve)} rows read")
         case "silver":
-            print((quality.build_with_quarantine if args.quarantine else silver.build_silver)(lake))
+            build = quality.build_with_quarantine if args.quarantine else silver.build_silver
+            print(build(lake))
+        case "check":
+            published = quality.build_if_expected(lake)
+            _deliver(quality.expectation_results(lake).read(), args)
+            if not published:
+                raise SystemExit("Nothing was published")
+        case "fleets":
+            build_fleets(lake, {lake.fleet: lake.bronze.read()})
+            print(f"Published {lake.fleet} in {fleet_table(lake).name}")
         case "backfill":
             _tell("Loaded", load.backfill(lake, args.months or lake.landing.periods()))
         case "increment":
             _tell("Loaded", load.load_newest_period(lake))
         case "watch":
             watch_landing_zone(lake, args.checkpoint, args.every).awaitTermination()
+        case "follow":
+            rows = bronze_stream(lake.spark, args.path)
+            STREAM_JOBS[args.job](lake, rows, args.checkpoint, args.every).awaitTermination()
         case "reprocess":
             silver.rebuild_months(lake, args.months)
             _tell("Rebuilt", args.months)
@@ -76,92 +117,111 @@ def _run(lake: Lake, args: argparse.Namespace) -> None:
             _tell("Compacted", layout.compact(lake, args.file_mb << 20))
         case "cluster":
             _tell("Clustered", layout.cluster(lake, args.months or None, args.file_mb << 20))
-        case "profile":
-            reports.profile_report(lake).show(args.rows, truncate=False)
-        case "monthly":
-            reports.monthly_report(lake).show(args.rows, truncate=False)
-        case "hourly":
-            month = args.month or window_months[-1]
-            reports.hourly_report(lake, month).show(args.rows, truncate=False)
+        case "report" if args.name in MONTH_REPORTS:
+            month = args.month or lake.rules.window.periods[-1]
+            _deliver(MONTH_REPORTS[args.name](lake, month), args)
+        case "report":
+            _deliver(TABLE_REPORTS[args.name](lake), args)
         case "run":
-            result = ready_made_queries()[args.name](lake.spark, args.data_dir)
-            if args.output:
-                result.write.parquet(args.output)
-            else:
-                result.show(args.rows, truncate=False)
+            _deliver(ready_made_queries()[args.name](lake.spark, args.data_dir), args)
 
 
 def _tell(verb: str, months: Iterable[Period]) -> None:
     print(verb, ", ".join(map(str, months)) or "nothing")
 
 
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows, truncate=False)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("farelake", description="Load and report on taxi trips.")
-    option = parser.add_argument
-    option("--landing", metavar="PATH", help="root of the year=YYYY/month=MM folders")
-    option("--bronze", default=Lake.bronze_table, metavar="TABLE", help="default: %(default)s")
-    option("--silver", default=Lake.silver_table, metavar="TABLE", help="default: %(default)s")
-    option("--format", default=Lake.storage_format, help="of both tables; default: %(default)s")
-    option(
-        "--window",
-        nargs=2,
-        type=Period.parse,
-        default=(DEFAULT_WINDOW.periods[0], DEFAULT_WINDOW.periods[-1]),
-        metavar=("FIRST", "LAST"),
-        help="the pickup months to keep, as YYYY-MM",
-    )
-    option(
-        "--drop",
-        nargs=2,
-        action="append",
-        default=[],
-        metavar=("NAME", "SQL"),
-        help="one more rule: drop the bronze rows that meet the condition",
-    )
-    option("--rows", type=int, default=100, help="the most rows to print; default: %(default)s")
-    _add_commands(parser)
+    _add_settings(parser.add_argument)
+    command = parser.add_subparsers(dest="command", required=True, metavar="COMMAND").add_parser
+    _add_loads(command)
+    _add_changes(command)
+    _add_reports(command)
     return parser
 
 
-def _add_commands(parser: argparse.ArgumentParser) -> None:
-    command = parser.add_subparsers(dest="command", required=True, metavar="COMMAND").add_parser
-    month = {"type": Period.parse, "metavar": "YYYY-MM"}
-    file_size = {"type": int, "default": layout.DEFAULT_FILE_BYTES >> 20}
+_MONTH = {"type": Period.parse, "metavar": "YYYY-MM"}
+
+
+def _add_settings(option: Callable[..., object]) -> None:
+    option("--landing", metavar="PATH", help="root of the year=YYYY/month=MM folders")
+    option("--fleet", choices=FLEET_TIME_COLUMNS, default=Lake.fleet, help="default: %(default)s")
+    option("--bronze", metavar="TABLE", help="default: bronze.FLEET_tripdata")
+    option("--silver", metavar="TABLE", help="default: consumo.FLEET_tripdata")
+    option("--zones", metavar="TABLE", default=Lake.zones_table, help="default: %(default)s")
+    option("--format", default=Lake.storage_format, help="of both tables; default: %(default)s")
+    window = DEFAULT_WINDOW.periods[0], DEFAULT_WINDOW.periods[-1]
+    option("--window", nargs=2, default=window, help="first and last pickup month kept", **_MONTH)
+    rule = {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "SQL")}
+    option("--warn", help="a rule: count the bronze rows that meet the condition", **rule)
+    option("--drop", help="a rule: leave such rows out", **rule)
+    option("--fail", help="a rule: publish nothing if there is such a row", **rule)
+    option("--summary", choices=SUMMARIES, action="append", default=[], help="one to keep current")
+
 
+def _add_loads(command: Callable[..., argparse.ArgumentParser]) -> None:
     land = command("land", help="copy published months into the landing zone")
     land.add_argument("source", help="a path with {year} and {month:02d} in it")
-    land.add_argument("months", nargs="*", **month)
+    land.add_argument("months", nargs="*", help="default: those of --window", **_MONTH)
     command("load", help="rebuild bronze and then the consumption table")
     command("bronze", help="rebuild bronze from the landing zone")
+    reload = command("reload", help="load some periods into bronze again")
+    reload.add_argument("months", nargs="+", **_MONTH)
+    reload.add_argument("--evolve", action="store_true", help="keep columns that bronze lacks")
     rebuild = command("silver", help="rebuild the consumption table from bronze")
     rebuild.add_argument("--quarantine", action="store_true", help="keep the rejected rows")
+    _add_output(command("check", help="like silver, but count and show every rule's violations"))
+    command("fleets", help="publish this fleet's trips in the table of all fleets")
     backfill = command("backfill", help="load the periods that are not finished yet, one by one")
-    backfill.add_argument("months", nargs="*", **month)
+    backfill.add_argument("months", nargs="*", help="default: all that have landed", **_MONTH)
     command("increment", help="load the newest landed period, if it is new")
+
     watch = command("watch", help="stream new landing files into bronze")
-    watch.add_argument("checkpoint", help="a shared folder for the stream's progress")
-    watch.add_argument("--every", help="such as '10 minutes'; default: stop when caught up")
+    follow = command("follow", help="run a job on a stream of bronze rows")
+    follow.add_argument("job", choices=STREAM_JOBS)
+    follow.add_argument("path", help="the folder in which their parquet files appear")
+    for stream in (watch, follow):
+        stream.add_argument("checkpoint", help="a shared folder for the stream's progress")
+        stream.add_argument("--every", help="such as '10 minutes'; default: stop when caught up")
+
 
+def _add_changes(command: Callable[..., argparse.ArgumentParser]) -> None:
     reprocess = command("reprocess", help="rebuild pickup months from bronze")
-    reprocess.add_argument("months", nargs="+", **month)
+    reprocess.add_argument("months", nargs="+", **_MONTH)
     command("align", help="add and drop pickup months after --window has moved")
     republish = command("republish", help="replace a period by what --landing holds for it")
-    republish.add_argument("month", **month)
+    republish.add_argument("month", **_MONTH)
     reissue = command("reissue", help="replace files by their newest issues")
     reissue.add_argument("path", help="parquet files with the reissued bronze rows")
     merge = command("merge", help="upsert corrected trips by trip key")
     merge.add_argument("path", help="parquet files with the corrected bronze rows")
 
-    command("compact", help="merge small files").add_argument("--file-mb", **file_size)
+    compact = command("compact", help="merge small files")
     cluster = command("cluster", help="arrange files by pickup time and zone")
-    cluster.add_argument("months", nargs="*", **month)
-    cluster.add_argument("--file-mb", **file_size)
+    cluster.add_argument("months", nargs="*", help="default: all", **_MONTH)
+    for rewrite in (compact, cluster):
+        rewrite.add_argument("--file-mb", type=int, default=layout.DEFAULT_FILE_BYTES >> 20)
+
 
-    command("profile", help="volume, statistics, nulls and payment types")
-    command("monthly", help="trips and mean amount per month")
-    hourly = command("hourly", help="trips and mean passengers per hour in a month")
-    hourly.add_argument("month", nargs="?", **month)
+def _add_reports(command: Callable[..., argparse.ArgumentParser]) -> None:
+    name = {"metavar": "NAME", "help": "%(choices)s"}
+    report = command("report", help="a report on the stored tables")
+    report.add_argument("name", choices=[*TABLE_REPORTS, *MONTH_REPORTS], **name)
+    report.add_argument("--month", help="if it is about one; default: the window's last", **_MONTH)
+    _add_output(report)
     run = command("run", help="a ready-made query over a folder of parquet tables")
-    run.add_argument("name", choices=ready_made_queries(), metavar="NAME", help="%(choices)s")
+    run.add_argument("name", choices=ready_made_queries(), **name)
     run.add_argument("data_dir")
-    run.add_argument("--output", metavar="PATH", help="a new folder for the whole result")
+    _add_output(run)
+
+
+def _add_output(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--rows", type=int, default=100, help="to print; default: %(default)s")
+    command.add_argument("--output", metavar="PATH", help="a new folder for the whole result")

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from farelake.periods import Period, TimeRange
 
-HOUR = 3600
+MINUTE = 60
+HOUR = 60 * MINUTE
 
 
 def timestamp_sql(moment: datetime) -> str:

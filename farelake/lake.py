@@ -1,16 +1,31 @@
 """The settings of one dataset's three layers, which every job takes as its first argument."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.functions.casts import quoted
 from farelake.operators.rules import DEFAULT_RULES, QualityRules
-from farelake.schema import BRONZE_COLUMNS, CONSUMPTION_COLUMNS, FILE_PERIOD, PICKUP_MONTH
+from farelake.schema import (
+    BRONZE_COLUMNS,
+    CONSUMPTION_COLUMNS,
+    FILE_PERIOD,
+    FLEET_TIME_COLUMNS,
+    PICKUP_MONTH,
+)
 from farelake.sources.landing import LandingZone
 from farelake.sources.table import Table
 
 
+@dataclass(frozen=True)
+class Summary:
+    """A stored aggregate in which each pickup month depends on that month's trips alone."""
+
+    name: str
+    summarize: Callable[[DataFrame], DataFrame]
+
+
 @dataclass(frozen=True)
 class Lake:
     """Where the layers are, how they are stored, and which rules a trip must meet.
@@ -18,6 +33,9 @@ class Lake:
     * landing: the files as published, by the period that they were published for;
     * bronze: all their rows in one schema, with lineage, partitioned by that period;
     * silver, the consumption table: the clean trips, partitioned by the month of their pickup.
+
+    `fleet` tells what the published files call their times. Every job that changes the consumption
+    table also brings the `summaries` up to date.
     """
 
     spark: SparkSession
@@ -26,6 +44,13 @@ class Lake:
     silver_table: str = "consumo.yellow_tripdata"
     storage_format: str = "parquet"
     rules: QualityRules = DEFAULT_RULES
+    fleet: str = "yellow"
+    summaries: tuple[Summary, ...] = ()
+    zones_table: str = "taxi_zones"
+
+    def __post_init__(self) -> None:
+        if self.fleet not in FLEET_TIME_COLUMNS:
+            raise ValueError(f"The fleet must be one of {', '.join(FLEET_TIME_COLUMNS)}")
 
     @property
     def landing(self) -> LandingZone:
@@ -45,6 +70,9 @@ class Lake:
         """A table that a job keeps beside the consumption table, named after it."""
         return Table(self.spark, f"{self.silver_table}_{suffix}", partition_by)
 
+    def summary_table(self, summary: Summary) -> Table:
+        return self.side_table(summary.name, PICKUP_MONTH)
+
     def bronze_rows(self) -> DataFrame:
         """Bronze in its declared column order; the catalog would put partition columns last."""
         rows = self.bronze.read()
@@ -54,3 +82,7 @@ class Lake:
     def trips(self) -> DataFrame:
         """The consumption table in its declared column order."""
         return self.silver.read().select(*CONSUMPTION_COLUMNS)
+
+    def zones(self) -> DataFrame:
+        """The zone list, with locationid, district and zone_name. It is only ever read."""
+        return self.spark.table(self.zones_table)

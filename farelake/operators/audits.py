@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.clock import HOUR, seconds_between, slot
+from farelake.functions.clock import MINUTE, seconds_between, slot
 from farelake.functions.counts import rows_where
 from farelake.functions.money import cents
 from farelake.operators.joins import join_null_safe, lookup
@@ -66,20 +66,22 @@ def near_duplicates(trips: DataFrame, max_shift_seconds: int = 60) -> DataFrame:
     )
 
 
-def overcharged_trips(trips: DataFrame, min_route_trips: int = 5, spreads: int = 3) -> DataFrame:
-    """Trips charged more than `spreads` interquartile ranges above their route's upper quartile."""
-    charged = (
-        trips.where("total_amount > 0")
-        .dropna(subset=ROUTE)
-        .withColumn("cents", cents("total_amount"))
-    )
-    quartiles = (
-        exact_percentiles(charged, ROUTE, "cents", {"q1_cents": 25, "q3_cents": 75})
+def route_quartiles(trips: DataFrame, min_route_trips: int = 5) -> DataFrame:
+    """For each route with enough charged trips, their number and their amounts' exact quartiles."""
+    return (
+        exact_percentiles(_charged(trips), ROUTE, "cents", {"q1_cents": 25, "q3_cents": 75})
         .withColumnRenamed("value_count", "route_trips")
         .where(F.col("route_trips") >= min_route_trips)
     )
+
+
+def overcharged_trips(trips: DataFrame, quartiles: DataFrame, spreads: int = 3) -> DataFrame:
+    """Trips charged more than `spreads` interquartile ranges above their route's upper quartile.
+
+    The `route_quartiles` may come from other trips, such as those of earlier months.
+    """
     return (
-        lookup(charged, materialize(quartiles), ROUTE)
+        lookup(_charged(trips), materialize(quartiles), ROUTE)
         .where(f"cents - q3_cents > {spreads} * (q3_cents - q1_cents)")
         .select(*SILVER_COLUMNS, "route_trips", "q1_cents", "q3_cents")
     )
@@ -88,28 +90,28 @@ def overcharged_trips(trips: DataFrame, min_route_trips: int = 5, spreads: int =
 def longest_silences(trips: DataFrame, top: int = 5) -> DataFrame:
     """Each vendor's `top` longest gaps between consecutive pickups; ties go to the earlier gap.
 
-    There are few vendors, so their pickups are never sorted as a whole. Gaps within an hour are
-    found hour by hour, and those between hours from each hour's first and last pickup.
+    There are few vendors, so their pickups are never sorted as a whole. Gaps within a minute are
+    found minute by minute, and those between minutes from each minute's first and last pickup.
     """
     pickups = (
         trips.where("VendorID IS NOT NULL")
         .select("VendorID", PICKUP)
         .distinct()
-        .withColumn("hour", slot(PICKUP, HOUR))
+        .withColumn("minute", slot(PICKUP, MINUTE))
     )
-    in_hour = Window.partitionBy("VendorID", "hour").orderBy(PICKUP)
-    within_hours = pickups.select(
-        "VendorID", F.lag(PICKUP).over(in_hour).alias("gap_start"), F.col(PICKUP).alias("gap_end")
+    in_minute = Window.partitionBy("VendorID", "minute").orderBy(PICKUP)
+    within_minutes = pickups.select(
+        "VendorID", F.lag(PICKUP).over(in_minute).alias("gap_start"), F.col(PICKUP).alias("gap_end")
     )
-    by_hour = Window.partitionBy("VendorID").orderBy("hour")
-    between_hours = (
-        pickups.groupBy("VendorID", "hour")
+    by_minute = Window.partitionBy("VendorID").orderBy("minute")
+    between_minutes = (
+        pickups.groupBy("VendorID", "minute")
         .agg(F.min(PICKUP).alias("gap_end"), F.max(PICKUP).alias("last_pickup"))
-        .select("VendorID", F.lag("last_pickup").over(by_hour).alias("gap_start"), "gap_end")
+        .select("VendorID", F.lag("last_pickup").over(by_minute).alias("gap_start"), "gap_end")
     )
     longest_first = Window.partitionBy("VendorID").orderBy(F.desc("length"), "gap_start")
     return (
-        within_hours.unionByName(between_hours)
+        within_minutes.unionByName(between_minutes)
         .where("gap_start IS NOT NULL")
         .withColumn("length", F.col("gap_end") - F.col("gap_start"))
         .withColumn("gap_rank", F.row_number().over(longest_first))
@@ -117,3 +119,8 @@ def longest_silences(trips: DataFrame, top: int = 5) -> DataFrame:
         .select("VendorID", "gap_rank", "gap_start", "gap_end")
         .withColumn("gap_seconds", seconds_between("gap_start", "gap_end"))
     )
+
+
+def _charged(trips: DataFrame) -> DataFrame:
+    on_a_route = trips.where("total_amount > 0").dropna(subset=ROUTE)
+    return on_a_route.withColumn("cents", cents("total_amount"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField
 
 from farelake.functions.casts import convert_sql, quoted
-from farelake.schema import REQUIRED_COLUMNS
+from farelake.schema import DROPOFF, FLEET_TIME_COLUMNS, PICKUP, REQUIRED_COLUMNS
 
 
 def fields_by_name(rows: DataFrame) -> dict[str, StructField]:
@@ -32,6 +32,12 @@ def conform(rows: DataFrame, columns: Mapping[str, str], keep: Sequence[str] = (
     return rows.selectExpr(*converted, *map(quoted, keep))
 
 
+def with_canonical_times(rows: DataFrame, fleet: str) -> DataFrame:
+    """Give a fleet's pickup and dropoff columns the names that they have in bronze."""
+    fields, renames = fields_by_name(rows), zip(FLEET_TIME_COLUMNS[fleet], (PICKUP, DROPOFF))
+    return rows.withColumnsRenamed({fields[old].name: new for old, new in renames if old in fields})
+
+
 def missing_columns(rows: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> list[str]:
     fields = fields_by_name(rows)
     return [name for name in required if name.lower() not in fields]

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import (
-    HOUR,
+    MINUTE,
     each_day,
     hour_start,
     iso_weekday,
     seconds_between,
     slot,
-    timestamp,
     within,
 )
 from farelake.functions.counts import total
@@ -73,11 +72,11 @@ def daily_zone_trips(trips: DataFrame, window: TimeRange = DEFAULT_WINDOW) -> Da
     )
 
 
-def with_weekly_trend(daily: DataFrame) -> DataFrame:
-    """Add to `daily_zone_trips` the seven-day mean and the change from a week before."""
+def zone_trend(trips: DataFrame, window: TimeRange = DEFAULT_WINDOW) -> DataFrame:
+    """`daily_zone_trips` with the seven-day mean and the change from a week before."""
     by_day = Window.partitionBy("PULocationID").orderBy("pickup_date")
     week = by_day.rowsBetween(-6, 0)
-    return daily.withColumns(
+    return daily_zone_trips(trips, window).withColumns(
         {
             "mean_7_days": F.when(F.count("*").over(week) == 7, F.avg("trips").over(week)),
             "change_from_last_week": F.col("trips") - F.lag("trips", 7).over(by_day),
@@ -88,44 +87,56 @@ def with_weekly_trend(daily: DataFrame) -> DataFrame:
 def daily_peaks(trips: DataFrame, window: TimeRange = DEFAULT_WINDOW) -> DataFrame:
     """Per day, the most trips under way at once and the first instant with that many.
 
-    The number under way is a running sum of pickups less dropoffs. It is taken within each hour in
-    parallel; then one row per hour is enough to carry the level from hour to hour.
+    The number under way is a running sum of pickups less dropoffs. It is taken within each minute
+    in parallel; then one row per minute is enough to carry the level through the day.
     """
-    from_hour_start = (
-        Window.partitionBy("hour").orderBy("instant").rowsBetween(Window.unboundedPreceding, 0)
-    )
-    hours = (
+    in_minute = Window.partitionBy("minute").orderBy("instant")
+    rise = F.sum("change").over(in_minute.rowsBetween(Window.unboundedPreceding, 0))
+    minutes = (
         _level_changes(trips, window)
-        .withColumn("hour", slot("instant", HOUR))
-        .withColumn("rise", F.sum("change").over(from_hour_start))
-        .groupBy("hour")
+        .withColumn("minute", slot("instant", MINUTE))
+        .withColumn("rise", rise)
+        .groupBy("minute")
         .agg(
             F.sum("change").alias("change"),
             F.max("rise").alias("rise"),
             F.expr("min_by(instant, struct(-rise, instant)) AS instant"),
         )
+        .withColumn("service_date", F.col("instant").cast("date"))
     )
-    earlier_hours = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.coalesce(F.sum("change").over(earlier_hours), F.lit(0))
+    in_day = Window.partitionBy("service_date").orderBy("minute")
+    level_after = F.sum("change").over(in_day.rowsBetween(Window.unboundedPreceding, 0))
     return (
-        hours.withColumn("level", carried + F.col("rise"))
-        .groupBy(F.col("instant").cast("date").alias("service_date"))
+        minutes.withColumn("level", level_after - F.col("change") + F.col("rise"))
+        .groupBy("service_date")
         .agg(
             F.max("level").alias("peak_trips"),
             F.expr("min_by(instant, struct(-level, instant)) AS peak_at"),
         )
-        .where(F.col("service_date") >= window.first_day)
     )
 
 
 def _level_changes(trips: DataFrame, window: TimeRange) -> DataFrame:
-    """The net change in trips under way at each instant that has one, and at every midnight."""
-    ends = as_rows([{"instant": PICKUP, "change": "1"}, {"instant": DROPOFF, "change": "-1"}])
-    driven = trips.where("total_amount IS NULL OR total_amount >= 0")
-    events = driven.select(ends).where(F.col("instant") < timestamp(window.end))
-    midnights = (
-        one_row(trips.sparkSession)
-        .select(each_day(window).alias("day"))
-        .selectExpr("CAST(day AS TIMESTAMP_NTZ) AS instant", "0 AS change")
+    """The net change in trips under way at each instant that has one, and at every midnight.
+
+    Each day counts from zero: a trip that runs over midnight starts anew there.
+    """
+    first_day = F.greatest(F.col(PICKUP).cast("date"), F.lit(window.first_day))
+    last_day = F.least(F.col(DROPOFF).cast("date"), F.lit(window.last_day))
+    trip_days = (
+        trips.where("total_amount IS NULL OR total_amount >= 0")
+        .where(first_day <= last_day)
+        .withColumn("day_no", F.explode(F.sequence(F.lit(0), F.datediff(last_day, first_day))))
+        .withColumn("day", F.date_add(first_day, "day_no"))
+    )
+    midnight = "CAST(day AS TIMESTAMP_NTZ)"
+    ends = as_rows(
+        [
+            {"instant": f"greatest({PICKUP}, {midnight})", "change": "1"},
+            {"instant": f"IF(DATE({DROPOFF}) = day, {DROPOFF}, NULL)", "change": "-1"},
+        ]
     )
+    events = trip_days.select(ends).where("instant IS NOT NULL")
+    days = one_row(trips.sparkSession).select(each_day(window).alias("day"))
+    midnights = days.selectExpr(f"{midnight} AS instant", "0 AS change")
     return events.unionByName(midnights).groupBy("instant").agg(F.sum("change").alias("change"))

@@ -8,27 +8,29 @@ from pyspark.sql import functions as F
 from farelake.functions.counts import percent, rows_where
 from farelake.functions.money import rounded_mean
 from farelake.operators.cleaning import valid_rows, with_pickup_parts
-from farelake.operators.conform import conform, require_columns
+from farelake.operators.conform import conform, require_columns, with_canonical_times
 from farelake.operators.frames import text_sql, union_all
 from farelake.operators.rules import DEFAULT_RULES, QualityRules
 from farelake.periods import Period
-from farelake.schema import DROPOFF, PICKUP, PICKUP_MONTH, TRIP_COLUMNS
+from farelake.schema import FLEET_TIME_COLUMNS, PICKUP_MONTH, TRIP_COLUMNS
 
-# What each fleet calls its pickup and dropoff time. Other columns match by name.
-FLEET_TIME_COLUMNS = {
-    "yellow": ("tpep_pickup_datetime", "tpep_dropoff_datetime"),
-    "green": ("lpep_pickup_datetime", "lpep_dropoff_datetime"),
-    "fhv": ("pickup_datetime", "dropoff_datetime"),
-}
+
+def as_trip_records(published: DataFrame, fleet: str) -> DataFrame:
+    """A fleet's rows in the canonical schema. Only the two times must be there."""
+    require_columns(published, FLEET_TIME_COLUMNS[fleet])
+    return conform(with_canonical_times(published, fleet), TRIP_COLUMNS)
 
 
 def clean_fleet_trips(
-    published: Mapping[str, DataFrame], rules: QualityRules = DEFAULT_RULES
+    records: Mapping[str, DataFrame], rules: QualityRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The clean trips of some fleets ({fleet: its rows}), deduplicated within each fleet."""
+    """The clean trips of some fleets, deduplicated within each fleet.
+
+    `records` has for each fleet its bronze rows, or its published rows `as_trip_records`.
+    """
     fleets = [
-        valid_rows(_as_trip_records(rows, fleet), rules).select(F.lit(fleet).alias("fleet"), "*")
-        for fleet, rows in published.items()
+        valid_rows(rows, rules).select(F.lit(fleet).alias("fleet"), "*")
+        for fleet, rows in records.items()
     ]
     return with_pickup_parts(union_all(fleets).distinct())
 
@@ -56,11 +58,3 @@ def zone_shares(trips: DataFrame) -> DataFrame:
         *[rows_where(f"fleet = {text_sql(f)}").alias(f"{f}_count") for f in FLEET_TIME_COLUMNS],
         percent("count_if(fleet = 'yellow')", "count(*)").alias("yellow_share_pct"),
     )
-
-
-def _as_trip_records(rows: DataFrame, fleet: str) -> DataFrame:
-    pickup, dropoff = FLEET_TIME_COLUMNS[fleet]
-    require_columns(rows, (pickup, dropoff))
-    canonical_names = {pickup: PICKUP, dropoff: DROPOFF}
-    renamed = rows.toDF(*[canonical_names.get(name.lower(), name) for name in rows.columns])
-    return conform(renamed, TRIP_COLUMNS)

@@ -84,9 +84,11 @@ def duplicate_groups(bronze: DataFrame) -> DataFrame:
     detailed = bronze.withColumn("detail", F.struct(*_LOST_DETAIL))
     rows = trip_values(detailed, ["detail", SOURCE_FILE]).withColumn("hash", F.xxhash64(*trip))
     repeated = materialize(rows.groupBy("hash").count().where("count > 1").select("hash"))
-    variants_and_files = lookup(rows, repeated, ["hash"], "semi").groupingSets(
-        [[*trip, "detail"], [*trip, SOURCE_FILE]], *trip, "detail", SOURCE_FILE
-    ).agg(F.count("*").alias("copies"))
+    variants_and_files = (
+        lookup(rows, repeated, ["hash"], "semi")
+        .groupingSets([[*trip, "detail"], [*trip, SOURCE_FILE]], *trip, "detail", SOURCE_FILE)
+        .agg(F.count("*").alias("copies"))
+    )
     return (
         variants_and_files.groupBy(*trip)
         .agg(
@@ -139,8 +141,8 @@ def reloaded_files(bronze: DataFrame) -> DataFrame:
 
 def month_completeness(
     bronze: DataFrame,
-    days_after: Sequence[int] = (0, 1, 2, 3, 7, 14, 28),
     rules: QualityRules = DEFAULT_RULES,
+    days_after: Sequence[int] = (0, 1, 2, 3, 7, 14, 28),
 ) -> DataFrame:
     """How many of each pickup month's trips had been loaded so many days after the month ended.
 

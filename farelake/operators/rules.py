@@ -22,7 +22,7 @@ class Rule:
 
     `violation` is a SQL condition on bronze columns. A row for which it is null breaks no rule.
     A violating row is only counted (warn), is left out of the consumption table (drop), or stops
-    the publication (fail). `reason` labels dropped rows, if that should differ from `name`.
+    any job that would publish it (fail). `reason` labels dropped rows, if not by `name`.
     """
 
     name: str
@@ -63,6 +63,10 @@ class QualityRules:
     def dropping(self) -> list[Rule]:
         return [rule for rule in self.all if rule.action == "drop"]
 
+    @property
+    def failing(self) -> list[Rule]:
+        return [rule for rule in self.all if rule.action == "fail"]
+
     @property
     def labels(self) -> list[str]:
         """The values that `reason` can take, in the order of the rules."""

@@ -1,7 +1,7 @@
 """From the landing zone to bronze: every delivered row, in one schema, with its origin."""
 
 import logging
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Observation
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.clock import timestamp
 from farelake.lake import Lake
-from farelake.operators.conform import conform, missing_columns
+from farelake.operators.conform import conform, missing_columns, with_canonical_times
 from farelake.operators.frames import union_all
 from farelake.operators.reissues import replace_files, rows_of_same_files
 from farelake.periods import Period
@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 
 def build_bronze(lake: Lake) -> int:
     """Overwrite bronze with all landed files, and return the number of rows read."""
-    rows, counter = _counted(bronze_rows(lake.landing.scan()))
+    rows, counter = _counted(bronze_rows(lake.landing.scan(), lake.fleet))
     lake.bronze.overwrite(rows)
     return _report(lake, counter)
 
@@ -32,8 +32,10 @@ def load_periods(lake: Lake, periods: Collection[Period], evolve_schema: bool =
     With `evolve_schema`, the table gains the columns that it does not know instead of dropping
     them. Other periods' files are left as they are either way.
     """
-    scans = lake.landing.scan(periods)
-    rows, counter = _counted(bronze_rows(scans, _columns(lake, scans if evolve_schema else [])))
+    scans, columns = lake.landing.scan(periods), _stored_columns(lake)
+    if evolve_schema:
+        columns = _extended(columns, (with_canonical_times(scan, lake.fleet) for scan in scans))
+    rows, counter = _counted(bronze_rows(scans, lake.fleet, columns))
     if evolve_schema and lake.bronze.exists():
         known = lake.bronze.read().columns
         lake.bronze.add_columns([field for field in rows.schema if field.name not in known])
@@ -51,7 +53,7 @@ def load_files(lake: Lake, paths: Sequence[str]) -> None:
     if not paths:
         return
     periods = set(map(period_of, paths))
-    rows = bronze_rows(lake.landing.scan_files(paths), _columns(lake))
+    rows = bronze_rows(lake.landing.scan_files(paths), lake.fleet, _stored_columns(lake))
     lake.bronze.recover()
     stored = periods.intersection(lake.bronze.partitions())
     if stored and not rows_of_same_files(lake.bronze.read(stored), rows).isEmpty():
@@ -60,8 +62,11 @@ def load_files(lake: Lake, paths: Sequence[str]) -> None:
         lake.bronze.append(rows)
 
 
-def bronze_rows(scans: Sequence[DataFrame], columns: Mapping[str, str] = TRIP_COLUMNS) -> DataFrame:
+def bronze_rows(
+    scans: Iterable[DataFrame], fleet: str, columns: Mapping[str, str] = TRIP_COLUMNS
+) -> DataFrame:
     """Conform a landing zone's scans and stamp them with the present time. Needs no shuffle."""
+    scans = [with_canonical_times(scan, fleet) for scan in scans]
     for scan in scans:
         if missing := missing_columns(scan):
             log.warning("Some landed files lack %s; their rows get nulls", ", ".join(missing))
@@ -74,15 +79,18 @@ def ingestion_time() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
-def _columns(lake: Lake, new_sources: Sequence[DataFrame] = ()) -> dict[str, str]:
-    """The canonical columns, then those that bronze has gained, then those of `new_sources`."""
-    stored = [lake.bronze.read()] if lake.bronze.exists() else []
-    columns = dict(TRIP_COLUMNS)
-    for source in [*stored, *new_sources]:
+def _stored_columns(lake: Lake) -> dict[str, str]:
+    """The canonical columns, then those that bronze has gained."""
+    return _extended(TRIP_COLUMNS, [lake.bronze.read()] if lake.bronze.exists() else [])
+
+
+def _extended(columns: Mapping[str, str], sources: Iterable[DataFrame]) -> dict[str, str]:
+    extended = dict(columns)
+    for source in sources:
         for name, kind in source.dtypes:
             if name not in LINEAGE_COLUMNS:
-                columns.setdefault(name.lower(), kind)
-    return columns
+                extended.setdefault(name.lower(), kind)
+    return extended
 
 
 def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:

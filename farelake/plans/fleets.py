@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from farelake.lake import Lake
+from farelake.operators.expectations import require_no_failures
 from farelake.operators.fleets import clean_fleet_trips
 from farelake.schema import PICKUP_MONTH
 from farelake.sources.table import Table
@@ -17,8 +18,13 @@ def fleet_table(lake: Lake) -> Table:
     return Table(lake.spark, name, ("fleet", *PICKUP_MONTH), lake.storage_format)
 
 
-def build_fleets(lake: Lake, published: Mapping[str, DataFrame]) -> None:
-    """Replace the trips of the given fleets ({fleet: its rows}). Other fleets stay as they are."""
+def build_fleets(lake: Lake, records: Mapping[str, DataFrame]) -> None:
+    """Replace the given fleets' trips in `fleet_table`. Other fleets stay as they are.
+
+    `records` has for each fleet its bronze rows, or its published rows `as_trip_records`.
+    """
+    for rows in records.values():
+        require_no_failures(rows, lake.rules)
     table = fleet_table(lake)
-    stored = [partition for partition in table.partitions() if partition[0] in published]
-    table.replace_partitions(clean_fleet_trips(published, lake.rules), stored)
+    stored = [partition for partition in table.partitions() if partition[0] in records]
+    table.replace_partitions(clean_fleet_trips(records, lake.rules), stored)

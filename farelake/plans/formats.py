@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.counts import rows_where
-from farelake.functions.money import rounded_sum_sql
+from farelake.functions.money import rounded_sum
 from farelake.lake import Lake
-from farelake.operators.frames import as_rows, text_sql, union_all
+from farelake.operators.frames import periods_in, text_sql, union_all
 from farelake.schema import DROPOFF, PICKUP, PICKUP_MONTH
 from farelake.sources.parallel import concurrently
-from farelake.sources.table import Table
+from farelake.sources.scratch import materialize
+from farelake.sources.table import Table, in_partitions
 
 BUILT_IN_FORMATS = ("parquet", "orc", "json", "csv")
+_ORIGINAL = "original"
 
 
 def publish_copies(
@@ -34,27 +36,50 @@ def publish_copies(
 def verify_copies(trips: DataFrame, copies: Mapping[str, Table]) -> DataFrame:
     """Per format and pickup month, figures of the rows read back and the number that differ.
 
-    The trips and all copies meet in a single aggregate, which counts each row in each of them.
+    Each side is reduced to a count and a checksum per month, which needs no shuffle of its rows.
+    Only the months in which a copy disagrees with the trips are then compared row by row.
     """
-    sides = [trips, *[table.read() for table in copies.values()]]
-    copies_in = [rows_where(f"side = {no}").alias(f"in_{no}") for no in range(len(sides))]
-    counted = (
-        union_all(side.withColumn("side", F.lit(number)) for number, side in enumerate(sides))
-        .groupBy(*trips.columns)
-        .agg(*copies_in)
+    sides = {_ORIGINAL: trips} | {name: table.read() for name, table in copies.items()}
+    rows = union_all(side.withColumn("storage_format", F.lit(name)) for name, side in sides.items())
+    figures = materialize(_monthly_figures(rows, trips.columns))
+    disputed = (
+        figures.groupBy(*PICKUP_MONTH, "trips", "checksum")
+        .count()
+        .where(F.col("count") < len(sides))
+    )
+    suspects = rows.where(in_partitions(PICKUP_MONTH, periods_in(disputed, PICKUP_MONTH)))
+    return (
+        figures.where(F.col("storage_format") != _ORIGINAL)
+        .join(_differences(suspects, list(copies)), ["storage_format", *PICKUP_MONTH], "full")
+        .drop("checksum")
+        .fillna(0, ["trips", "null_passengers", "differing_rows"])
+    )
+
+
+def _monthly_figures(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    # The hash skips nulls, so it is also told which values are null.
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
+    return rows.groupBy("storage_format", *PICKUP_MONTH).agg(
+        F.count("*").alias("trips"),
+        rounded_sum("total_amount").alias("total_amount_sum"),
+        rows_where("passenger_count IS NULL").alias("null_passengers"),
+        F.min(PICKUP).alias("first_pickup"),
+        F.max(DROPOFF).alias("last_dropoff"),
+        F.bit_xor(row_hash).alias("checksum"),
+    )
+
+
+def _differences(rows: DataFrame, formats: Sequence[str]) -> DataFrame:
+    """Per format and month, the rows that only the copy or only the original has."""
+    surplus = [
+        rows_where(f"storage_format = {text_sql(name)}")
+        - rows_where(f"storage_format = {text_sql(_ORIGINAL)}")
+        for name in formats
+    ]
+    return (
+        rows.groupBy(*rows.drop("storage_format").columns)
+        .agg(*[count.alias(name) for name, count in zip(formats, surplus)])
+        .unpivot(list(PICKUP_MONTH), list(formats), "storage_format", "surplus")
+        .groupBy("storage_format", *PICKUP_MONTH)
+        .agg(F.sum(F.abs("surplus")).alias("differing_rows"))
     )
-    lines = as_rows(_figures(name, f"in_{number}") for number, name in enumerate(copies, start=1))
-    figures = counted.groupBy(*PICKUP_MONTH).agg(lines)
-    return figures.select("storage_format", *figures.drop("storage_format").columns)
-
-
-def _figures(storage_format: str, copies: str) -> dict[str, str]:
-    return {
-        "storage_format": text_sql(storage_format),
-        "trips": f"sum({copies})",
-        "total_amount_sum": rounded_sum_sql(f"(total_amount * nullif({copies}, 0))"),
-        "null_passengers": f"sum(IF(passenger_count IS NULL, {copies}, 0))",
-        "first_pickup": f"min(IF({copies} > 0, {PICKUP}, NULL))",
-        "last_dropoff": f"max(IF({copies} > 0, {DROPOFF}, NULL))",
-        "differing_rows": f"sum(abs({copies} - in_0))",
-    }

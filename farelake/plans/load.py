@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from farelake.functions.clock import timestamp
 from farelake.lake import Lake
-from farelake.operators.cleaning import valid_rows
 from farelake.operators.frames import as_rows, one_row
 from farelake.operators.profile import monthly_trips
 from farelake.periods import Period
@@ -38,7 +37,7 @@ def backfill(lake: Lake, periods: Iterable[Period]) -> list[Period]:
     attempt = _next_attempt(lake)
     for period in pending:
         load_periods(lake, [period])
-        add_trips(lake, valid_rows(lake.bronze.read([period]), lake.rules))
+        add_trips(lake, lake.bronze.read([period]))
         _record(lake, [period], attempt)
     return pending
 

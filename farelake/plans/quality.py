@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from farelake.functions.counts import percent, rows_where, total
 from farelake.lake import Lake
 from farelake.operators.cleaning import rejected_rows, tally_copies
+from farelake.operators.expectations import check_expectations, describe_failures
 from farelake.operators.frames import one_row
-from farelake.operators.monitoring import check_expectations
-from farelake.operators.rules import Rule
+from farelake.operators.rules import QualityRules, Rule
 from farelake.periods import Period
 from farelake.plans.silver import BuildReport, build_silver
 from farelake.schema import FILE_PERIOD, PICKUP, SILVER_COLUMNS, SOURCE_FILE
@@ -65,22 +65,20 @@ def build_with_quarantine(lake: Lake) -> BuildReport:
     return build_silver(lake)
 
 
-def build_if_expected(lake: Lake, expectations: Sequence[Rule]) -> bool:
+def build_if_expected(lake: Lake, expectations: Sequence[Rule] = ()) -> bool:
     """Check bronze against the lake's rules and `expectations`; tell whether it was published.
 
     The outcome of every check goes to `expectation_results`. The consumption table is built,
     without the rows that violate a drop expectation, only if no fail expectation is violated.
     """
-    lake = replace(lake, rules=lake.rules.plus(*expectations))
+    rules, results = lake.rules.plus(*expectations), expectation_results(lake)
     lake.bronze.recover()
-    results = expectation_results(lake)
-    results.overwrite(check_expectations(lake.bronze.read(), lake.rules.all))
-    failures = results.read().where("action = 'fail' AND NOT passed").collect()
-    for failure in failures:
-        log.error("Not published: %d rows violate %s", failure.violations, failure.expectation)
-    if not failures:
-        build_silver(lake)
-    return not failures
+    results.overwrite(check_expectations(lake.bronze.read(), rules.all))
+    if failures := describe_failures(results.read()):
+        log.error("Not published: %s", failures)
+        return False
+    build_silver(replace(lake, rules=QualityRules(rules.window).plus(*rules.dropping)))
+    return True
 
 
 def run_with_metrics(lake: Lake, period: Period) -> None:

@@ -1,11 +1,33 @@
-"""The standard reports, read from the registered tables as any SQL user could."""
+"""Reports on a lake's stored tables. They change nothing."""
+
+from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
 from farelake.functions.money import rounded_mean_sql
 from farelake.lake import Lake
-from farelake.operators.profile import consumption_profile
-from farelake.periods import Period
+from farelake.models.anomalies import score_trips
+from farelake.models.clusters import cluster_zones
+from farelake.models.fares import predict_totals
+from farelake.models.forecast import forecast_zone_trips
+from farelake.models.passengers import fill_passengers
+from farelake.operators import (
+    audits,
+    demand,
+    distributions,
+    estimates,
+    fleets,
+    lineage,
+    monitoring,
+    profile,
+    revenue,
+)
+from farelake.periods import Period, TimeRange
+from farelake.plans.fleets import fleet_table
+from farelake.plans.load import load_status
+
+FORECAST_HORIZON = timedelta(weeks=2)
 
 MONTHLY_REPORT_QUERY = f"""
 SELECT pickup_year AS ano, pickup_month AS mes, count(*) AS qtd_corridas,
@@ -37,9 +59,78 @@ def hourly_report(lake: Lake, month: Period) -> DataFrame:
 
 def profile_report(lake: Lake) -> DataFrame:
     """Volume, months, statistics, null shares and payment types of the consumption table."""
-    return consumption_profile(lake.bronze.read(), lake.silver.read())
+    return profile.consumption_profile(lake.bronze.read(), lake.silver.read())
+
+
+def discard_report(lake: Lake) -> DataFrame:
+    """Each load day's share of discarded rows, with an alert where it leaves its history."""
+    return monitoring.discard_alerts(monitoring.discard_rates(lake.bronze.read(), lake.rules))
+
+
+def overcharge_report(lake: Lake) -> DataFrame:
+    """The trips charged far more than is usual on their route."""
+    return audits.overcharged_trips(lake.trips(), audits.route_quartiles(lake.trips()))
+
+
+def demand_outlook(lake: Lake, month: Period) -> DataFrame:
+    """The daily trips to expect per pickup zone in the two weeks after a month."""
+    start = month.following.start
+    span = TimeRange(lake.rules.window.start, start + FORECAST_HORIZON)
+    return forecast_zone_trips(lake.trips(), start.date(), span)
+
+
+def fleet_hourly_report(lake: Lake, month: Period) -> DataFrame:
+    """Like `hourly_report`, over all fleets together."""
+    return fleets.pooled_hourly_passengers(fleet_table(lake).read(), month)
 
 
 def _query(lake: Lake, sql: str, **parameters: int) -> DataFrame:
     lake.silver.require()
     return lake.spark.sql(sql, args={"trips": lake.silver_table, **parameters})
+
+
+# The reports on whole tables, by the names that the command line knows them under.
+TABLE_REPORTS: dict[str, Callable[[Lake], DataFrame]] = {
+    "profile": profile_report,
+    "monthly": monthly_report,
+    "load-status": load_status,
+    "funnel": lambda lake: monitoring.removal_funnel(lake.bronze.read(), lake.rules),
+    "discards": discard_report,
+    "late-rows": lambda lake: monitoring.pickup_spread(lake.bronze.read()),
+    "vendors": lambda lake: monitoring.vendor_scorecard(lake.bronze.read(), lake.zones()),
+    "columns": lambda lake: profile.column_profile(lake.bronze.read()),
+    "lineage": lambda lake: lineage.trip_origins(lake.bronze.read(), lake.rules),
+    "files": lambda lake: lineage.file_accounts(lake.bronze.read(), lake.rules),
+    "reloads": lambda lake: lineage.reloaded_files(lake.bronze.read()),
+    "duplicates": lambda lake: lineage.duplicate_groups(lake.bronze.read()),
+    "reconciliation": lambda lake: lineage.reconcile_layers(lake.bronze.read(), lake.rules),
+    "completeness": lambda lake: lineage.month_completeness(lake.bronze.read(), lake.rules),
+    "refund-effect": lambda lake: revenue.refund_effect(lake.trips()),
+    "refunds": lambda lake: audits.match_refunds(lake.trips()),
+    "near-duplicates": lambda lake: audits.near_duplicates(lake.trips()),
+    "overcharges": overcharge_report,
+    "outages": lambda lake: audits.longest_silences(lake.trips()),
+    "anomalies": lambda lake: score_trips(lake.trips()),
+    "revenue": lambda lake: revenue.revenue_rollup(lake.trips(), lake.zones()),
+    "top-routes": lambda lake: revenue.busiest_routes(lake.trips(), lake.zones()),
+    "weekly-pattern": lambda lake: demand.weekly_pattern(lake.trips(), lake.rules.window),
+    "zone-trend": lambda lake: demand.zone_trend(lake.trips(), lake.rules.window),
+    "peaks": lambda lake: demand.daily_peaks(lake.trips(), lake.rules.window),
+    "zone-clusters": lambda lake: cluster_zones(lake.trips()),
+    "fleet-shares": lambda lake: fleets.zone_shares(fleet_table(lake).read()),
+    "percentiles": lambda lake: distributions.amount_percentiles(lake.trips()),
+    "shift": lambda lake: distributions.monthly_shift(lake.trips()),
+    "distances": lambda lake: distributions.clipped_distances(lake.trips()),
+    "quantiles": lambda lake: estimates.monthly_quantiles(lake.trips()),
+    "frequent-routes": lambda lake: estimates.frequent_routes(lake.trips()),
+    "preview": lambda lake: estimates.monthly_preview(lake.trips()),
+}
+
+# The reports that are about one month.
+MONTH_REPORTS: dict[str, Callable[[Lake, Period], DataFrame]] = {
+    "hourly": hourly_report,
+    "fleet-hourly": fleet_hourly_report,
+    "expected-amounts": lambda lake, month: predict_totals(lake.trips(), month),
+    "filled-passengers": lambda lake, month: fill_passengers(lake.trips(), month),
+    "outlook": demand_outlook,
+}

@@ -8,8 +8,8 @@ stops, the marks are still there for the next one.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.lake import Lake
-from farelake.operators.cleaning import pickup_months
+from farelake.lake import Lake, Summary
+from farelake.operators.cleaning import clean_trips, pickup_months
 from farelake.operators.frames import periods_in
 from farelake.operators.reissues import (
     affected_rows,
@@ -20,6 +20,7 @@ from farelake.operators.reissues import (
 from farelake.periods import Period
 from farelake.plans.bronze import bronze_rows, load_periods
 from farelake.plans.silver import rebuild_months
+from farelake.plans.summaries import store_summary
 from farelake.schema import FILE_PERIOD, PICKUP_MONTH
 from farelake.sources.table import Table
 
@@ -27,7 +28,7 @@ from farelake.sources.table import Table
 def refresh_republished(lake: Lake, period: Period) -> list[Period]:
     """Replace a period by what has now landed for it; return the pickup months rebuilt."""
     lake.bronze.recover()
-    old, new = lake.bronze.read([period]), bronze_rows(lake.landing.scan([period]))
+    old, new = lake.bronze.read([period]), bronze_rows(lake.landing.scan([period]), lake.fleet)
     _mark_stale(lake, old.unionByName(new, allowMissingColumns=True))
     load_periods(lake, [period])
     return rebuild_stale_months(lake)
@@ -48,6 +49,18 @@ def apply_reissues(lake: Lake, reissues: DataFrame) -> list[Period]:
     return rebuild_stale_months(lake)
 
 
+def restate_summary(lake: Lake, summary: Summary, reissues: DataFrame) -> list[Period]:
+    """Update a stored summary for all reissues not applied yet; return the pickup months updated.
+
+    Neither table is rewritten, so a report can be corrected long before `apply_reissues` has run.
+    """
+    lake.bronze.recover()
+    bronze, new = lake.bronze.read(), newest_issues(reissues)
+    months = periods_in(pickup_months(affected_rows(bronze, new), lake.rules), PICKUP_MONTH)
+    store_summary(lake, summary, clean_trips(replace_files(bronze, new), lake.rules), months)
+    return months
+
+
 def rebuild_stale_months(lake: Lake) -> list[Period]:
     """Rebuild the months that are marked as stale, clear the marks and return the months."""
     marks = stale_months(lake)

@@ -2,6 +2,8 @@
 
 The table holds the clean trips of bronze, overlaid with the corrections that were merged into it.
 Corrections are kept in a log of their own, so that rebuilding the table does not undo them.
+
+Each job first checks its rows against the lake's fail rules, and last refreshes its summaries.
 """
 
 import logging
@@ -13,14 +15,23 @@ from pyspark.sql import DataFrame, Observation
 from farelake.functions.clock import on_days, within, within_months
 from farelake.functions.counts import rows_where, total
 from farelake.lake import Lake
-from farelake.operators.cleaning import clean_trips, pickup_months, tally_copies, with_pickup_parts
+from farelake.operators.cleaning import (
+    clean_trips,
+    pickup_months,
+    tally_copies,
+    valid_rows,
+    with_pickup_parts,
+)
 from farelake.operators.conform import conform
 from farelake.operators.corrections import as_corrections, upsert_trips
+from farelake.operators.expectations import require_no_failures
 from farelake.operators.frames import periods_in
 from farelake.operators.joins import join_null_safe
 from farelake.periods import Period, TimeRange
+from farelake.plans.summaries import refresh_summaries
 from farelake.schema import (
     BRONZE_COLUMNS,
+    CONSUMPTION_COLUMNS,
     FILE_PERIOD,
     PICKUP,
     PICKUP_MONTH,
@@ -31,6 +42,10 @@ from farelake.sources.table import Table, in_partitions
 
 log = logging.getLogger(__name__)
 
+# After deduplication every task holds trips of every month, and writes a file for each. Beyond so
+# many months, those files get so small that a second shuffle is the lesser cost.
+MAX_FILES_PER_TASK = 12
+
 
 @dataclass(frozen=True)
 class BuildReport:
@@ -54,12 +69,15 @@ def build_silver(lake: Lake) -> BuildReport:
     once, so the report stays right when executors are lost and earlier stages run again.
     """
     lake.bronze.recover()
-    counts = Observation()
-    tally = tally_copies(lake.bronze.read(), lake.rules).observe(
+    bronze, counts = lake.bronze.read(), Observation()
+    require_no_failures(bronze, lake.rules)
+    tally = with_pickup_parts(tally_copies(bronze, lake.rules))
+    counted = _regrouped(tally, lake.rules.window.periods).observe(
         counts, total("copies").alias("rows_read"), rows_where("reason IS NULL").alias("rows_kept")
     )
-    trips = with_pickup_parts(tally.where("reason IS NULL").select(*SILVER_COLUMNS))
+    trips = counted.where("reason IS NULL").select(*CONSUMPTION_COLUMNS)
     lake.silver.overwrite(_corrected(lake, trips))
+    refresh_summaries(lake)
     report = BuildReport(**counts.get)
     log.info("Built %s: %s", lake.silver_table, report)
     return report
@@ -76,8 +94,11 @@ def rebuild_months(lake: Lake, months: Collection[Period]) -> None:
     lake.bronze.recover()
     picked_up_then = within_months(PICKUP, months)
     periods = periods_in(lake.bronze.read().where(picked_up_then), FILE_PERIOD)
-    trips = clean_trips(lake.bronze.read(periods).where(picked_up_then), lake.rules)
+    bronze = lake.bronze.read(periods).where(picked_up_then)
+    require_no_failures(bronze, lake.rules)
+    trips = _regrouped(clean_trips(bronze, lake.rules), months)
     lake.silver.replace_partitions(_corrected(lake, trips, months), months)
+    refresh_summaries(lake, months)
     log.info("Rebuilt %s of %s", ", ".join(map(str, months)), lake.silver_table)
 
 
@@ -92,12 +113,14 @@ def align_with_window(lake: Lake) -> list[Period]:
     return months
 
 
-def add_trips(lake: Lake, rows: DataFrame) -> list[Period]:
-    """Append those of some `valid_rows` that the table lacks, and return the rows' pickup months.
+def add_trips(lake: Lake, bronze: DataFrame) -> list[Period]:
+    """Append the trips of some bronze rows that the table lacks; return the rows' pickup months.
 
     No stored file is rewritten, and only the stored trips of the rows' own pickup days are
     compared. Adding the same rows again, in full or after a stop, adds nothing twice.
     """
+    require_no_failures(bronze, lake.rules)
+    rows = valid_rows(bronze, lake.rules)
     days = [day for (day,) in rows.selectExpr(f"DATE({PICKUP})").distinct().collect()]
     months = sorted({Period.of(day) for day in days})
     new = rows.distinct()
@@ -109,7 +132,8 @@ def add_trips(lake: Lake, rows: DataFrame) -> list[Period]:
         new = join_null_safe(new, stored, list(SILVER_COLUMNS), "anti")
     if (corrections := _logged_corrections(lake, months)) is not None:
         new = join_null_safe(new, corrections.select(*TRIP_KEY).distinct(), TRIP_KEY, "anti")
-    lake.silver.append(with_pickup_parts(new))
+    lake.silver.append(_regrouped(with_pickup_parts(new), months))
+    refresh_summaries(lake, months)
     return months
 
 
@@ -119,12 +143,14 @@ def merge_corrections(lake: Lake, corrections: DataFrame) -> list[Period]:
     The newest corrections of a key win among all that were ever merged, so calls may come in any
     order and may be repeated.
     """
+    require_no_failures(corrections, lake.rules)
     months = periods_in(pickup_months(corrections, lake.rules), PICKUP_MONTH)
     if not months:
         return []
     valid = conform(corrections, BRONZE_COLUMNS).where(lake.rules.passes())
     corrections_log(lake).append(with_pickup_parts(valid))
     lake.silver.rewrite_partitions(months, lambda trips: _corrected(lake, trips, months))
+    refresh_summaries(lake, months)
     log.info("Merged corrections into %s of %s", ", ".join(map(str, months)), lake.silver_table)
     return months
 
@@ -138,6 +164,11 @@ def corrections_log(lake: Lake) -> Table:
     return lake.side_table("corrections", PICKUP_MONTH)
 
 
+def _regrouped(trips: DataFrame, months: Collection[Period]) -> DataFrame:
+    """Gather the trips of many months by month. Spark splits a large month over several tasks."""
+    return trips.hint("rebalance", *PICKUP_MONTH) if len(months) > MAX_FILES_PER_TASK else trips
+
+
 def _logged_corrections(lake: Lake, months: Collection[Period] | None) -> DataFrame | None:
     table = corrections_log(lake)
     logged = [month for month in table.partitions() if months is None or month in months]

@@ -1,45 +1,37 @@
 """Stored aggregates of the consumption table, kept current month by month."""
 
 from collections.abc import Collection
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from farelake.lake import Lake
+from farelake.lake import Lake, Summary
 from farelake.operators.demand import hourly_zone_totals
 from farelake.operators.estimates import daily_route_sketches
 from farelake.operators.revenue import monthly_averages
 from farelake.periods import Period
 from farelake.schema import PICKUP_MONTH
-from farelake.sources.table import Table, Transform, in_partitions
+from farelake.sources.table import in_partitions
 
+MONTHLY_REPORT = Summary("monthly", monthly_averages)
+HOURLY_TOTALS = Summary("hourly", hourly_zone_totals)
+ROUTE_SKETCHES = Summary("route_sketches", daily_route_sketches)
 
-@dataclass(frozen=True)
-class Summary:
-    """An aggregate in which each pickup month depends on that month's trips alone."""
-
-    name: str
-    summarize: Transform
-
-    def table(self, lake: Lake) -> Table:
-        return lake.side_table(self.name, PICKUP_MONTH)
+SUMMARIES = {summary.name: summary for summary in (MONTHLY_REPORT, HOURLY_TOTALS, ROUTE_SKETCHES)}
 
-    def refresh(
-        self, lake: Lake, months: Collection[Period] | None = None, trips: DataFrame | None = None
-    ) -> None:
-        """Recompute the given months, or all, from the consumption table or from `trips`.
 
-        The jobs that change the consumption table return the months to pass here.
-        """
-        table = self.table(lake)
-        trips = lake.silver.read() if trips is None else trips
-        if months is None or not table.exists():
-            table.overwrite(self.summarize(trips))
-        elif months:
-            changed = trips.where(in_partitions(PICKUP_MONTH, months))
-            table.replace_partitions(self.summarize(changed), months)
+def refresh_summaries(lake: Lake, months: Collection[Period] | None = None) -> None:
+    """Recompute the given months, or all, of the lake's summaries from the consumption table."""
+    for summary in lake.summaries:
+        store_summary(lake, summary, lake.silver.read(), months)
 
 
-MONTHLY_REPORT = Summary("monthly", monthly_averages)
-HOURLY_TOTALS = Summary("hourly", hourly_zone_totals)
-ROUTE_SKETCHES = Summary("route_sketches", daily_route_sketches)
+def store_summary(
+    lake: Lake, summary: Summary, trips: DataFrame, months: Collection[Period] | None = None
+) -> None:
+    """Store the summary of all trips; if it is stored already, optionally of some months only."""
+    table = lake.summary_table(summary)
+    if months is None or not table.exists():
+        table.overwrite(summary.summarize(trips))
+    elif months:
+        changed = trips.where(in_partitions(PICKUP_MONTH, months))
+        table.replace_partitions(summary.summarize(changed), months)

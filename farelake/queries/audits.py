@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.operators import audits
-from farelake.queries.inputs import read_trips
+from farelake.operators.cleaning import valid_rows
+from farelake.queries.inputs import read_bronze, read_trips
 from farelake.queries.sql_parts import CENTS, CLEAN_TRIPS, TRIP, same
 from farelake.schema import TRIP_KEY
 
@@ -43,7 +44,8 @@ FROM numbered GROUP BY {_RIDE}, no HAVING trips > 1
 
 def route_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips charged far more than is usual on their route."""
-    return audits.overcharged_trips(read_trips(spark, data_dir))
+    rows = valid_rows(read_bronze(spark, data_dir))
+    return audits.overcharged_trips(rows, audits.route_quartiles(rows.distinct())).distinct()
 
 
 ROUTE_AMOUNT_OUTLIERS_SQL = f"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.operators import distributions, estimates
 from farelake.operators.cleaning import valid_rows
-from farelake.plans.summaries import ROUTE_SKETCHES
+from farelake.plans.summaries import ROUTE_SKETCHES, store_summary
 from farelake.queries.inputs import empty_lake, read_bronze, read_trips
 from farelake.queries.sql_parts import CLEAN_TRIPS
 
@@ -62,8 +62,8 @@ def approx_profile_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per day; estimate from those the distinct routes per month and overall."""
     lake = empty_lake(spark)
-    ROUTE_SKETCHES.refresh(lake, trips=valid_rows(read_bronze(spark, data_dir)))
-    return estimates.distinct_routes(ROUTE_SKETCHES.table(lake).read())
+    store_summary(lake, ROUTE_SKETCHES, valid_rows(read_bronze(spark, data_dir)))
+    return estimates.distinct_routes(lake.summary_table(ROUTE_SKETCHES).read())
 
 
 def approx_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:

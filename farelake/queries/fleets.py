@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.operators import fleets
 from farelake.plans.fleets import build_fleets, fleet_table
-from farelake.queries.inputs import MAY, empty_lake, read_table
+from farelake.queries.inputs import MAY, empty_lake, read_tables
 from farelake.queries.sql_parts import CLEAN_TRIPS, cleaned, rounded_mean
-from farelake.schema import CONSUMPTION_COLUMNS
+from farelake.schema import CONSUMPTION_COLUMNS, FLEET_TIME_COLUMNS
 
 _GREEN = """(
     SELECT *, lpep_pickup_datetime AS tpep_pickup_datetime,
@@ -19,14 +19,18 @@ _FOR_HIRE = """(
     FROM fhv_trips UNION ALL BY NAME FROM yellow_trips WHERE FALSE)"""
 
 
-def _published(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {f: read_table(spark, data_dir, f"{f}_trips") for f in fleets.FLEET_TIME_COLUMNS}
+def _records(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    tables = read_tables(spark, data_dir, [f"{fleet}_trips" for fleet in FLEET_TIME_COLUMNS])
+    return {
+        fleet: fleets.as_trip_records(rows, fleet)
+        for fleet, rows in zip(FLEET_TIME_COLUMNS, tables.values())
+    }
 
 
 def multi_fleet_consumption_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the three fleets by the same rules into one table, and return it."""
     lake = empty_lake(spark)
-    build_fleets(lake, _published(spark, data_dir))
+    build_fleets(lake, _records(spark, data_dir))
     return fleet_table(lake).read().select("fleet", *CONSUMPTION_COLUMNS)
 
 
@@ -39,7 +43,7 @@ UNION ALL SELECT 'fhv', * FROM {cleaned(_FOR_HIRE)}
 
 def all_fleets_may_hourly_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """May's trips and mean passengers per hour of the day, pooled over the fleets."""
-    trips = fleets.clean_fleet_trips(_published(spark, data_dir))
+    trips = fleets.clean_fleet_trips(_records(spark, data_dir))
     return fleets.pooled_hourly_passengers(trips, MAY)
 
 
@@ -53,7 +57,7 @@ FROM ({MULTI_FLEET_CONSUMPTION_BUILD_SQL}) WHERE pickup_month = 5 GROUP BY ALL O
 
 def fleet_share_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three fleets' trips per month and pickup zone."""
-    return fleets.zone_shares(fleets.clean_fleet_trips(_published(spark, data_dir)))
+    return fleets.zone_shares(fleets.clean_fleet_trips(_records(spark, data_dir)))
 
 
 FLEET_SHARE_BY_ZONE_SQL = f"""

@@ -103,7 +103,7 @@ GROUP BY calendar.weekday, pickup_hour, days
 
 def daily_zone_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's gap-free daily trips, their seven-day mean and the change from a week before."""
-    return demand.with_weekly_trend(demand.daily_zone_trips(read_trips(spark, data_dir)))
+    return demand.zone_trend(read_trips(spark, data_dir))
 
 
 DAILY_ZONE_TREND_SQL = f"""

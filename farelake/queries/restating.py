@@ -9,20 +9,18 @@ from pyspark.sql import functions as F
 from farelake.functions.clock import timestamp
 from farelake.functions.money import rounded_sum
 from farelake.operators import reissues
-from farelake.operators.cleaning import clean_trips, pickup_months
-from farelake.operators.frames import periods_in
+from farelake.operators.cleaning import clean_trips
 from farelake.operators.profile import before_and_after, monthly_trips
 from farelake.operators.rules import QualityRules, Rule
 from farelake.periods import TimeRange
-from farelake.plans.restate import apply_reissues, refresh_republished
+from farelake.plans.restate import apply_reissues, refresh_republished, restate_summary
 from farelake.plans.silver import align_with_window, build_silver, merge_corrections, rebuild_months
-from farelake.plans.summaries import MONTHLY_REPORT
+from farelake.plans.summaries import MONTHLY_REPORT, store_summary
 from farelake.queries.inputs import (
     FEBRUARY,
     MARCH,
     MAY,
     built_lake,
-    empty_lake,
     lake_holding,
     lake_reading,
     land,
@@ -166,14 +164,12 @@ SILVER_REPLACE_REISSUED_FILES_SQL = f"FROM {cleaned(_reissued_bronze_sql())}"
 
 def monthly_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the monthly report, refresh the months that reissues touch, and show the change."""
-    bronze, lake = read_bronze(spark, data_dir), empty_lake(spark)
-    MONTHLY_REPORT.refresh(lake, trips=clean_trips(bronze))
-    before = materialize(MONTHLY_REPORT.table(lake).read())
-
-    newest = reissues.newest_issues(read_reissues(spark, data_dir))
-    touched = periods_in(pickup_months(reissues.affected_rows(bronze, newest)), PICKUP_MONTH)
-    MONTHLY_REPORT.refresh(lake, touched, clean_trips(reissues.replace_files(bronze, newest)))
-    return before_and_after(before, MONTHLY_REPORT.table(lake).read()).withColumnsRenamed(
+    lake = lake_reading(read_bronze(spark, data_dir))
+    report = lake.summary_table(MONTHLY_REPORT)
+    store_summary(lake, MONTHLY_REPORT, clean_trips(lake.bronze.read()))
+    before = materialize(report.read())
+    restate_summary(lake, MONTHLY_REPORT, read_reissues(spark, data_dir))
+    return before_and_after(before, report.read()).withColumnsRenamed(
         {"mean_total_before": "mean_before", "mean_total_after": "mean_after"}
     )
 

@@ -1,17 +1,17 @@
 """The streaming jobs, run over stored rows with a stop and a restart on the way."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farelake.functions.clock import timestamp
-from farelake.lake import Lake
+from farelake.lake import Lake, Summary
 from farelake.plans.bronze import ingestion_time
-from farelake.plans.summaries import HOURLY_TOTALS, MONTHLY_REPORT, Summary
+from farelake.plans.summaries import HOURLY_TOTALS, MONTHLY_REPORT
 from farelake.queries.inputs import (
     PUBLISHED_PERIODS,
     built_lake,
@@ -27,28 +27,35 @@ from farelake.queries.sql_parts import CLEAN_TRIPS, REASON, landed
 from farelake.schema import FILE_PERIOD, INGESTED_AT, PICKUP_MONTH, TRIP_COLUMNS
 from farelake.sources.scratch import scratch_folder
 from farelake.streaming.landing import watch_landing_zone
-from farelake.streaming.monitor import daily_metrics, monitor_quality
+from farelake.streaming.monitor import count_outcomes, daily_metrics, quarantine_rejects
 from farelake.streaming.runner import bronze_stream
 from farelake.streaming.trips import follow_bronze, follow_corrections
 
+StreamJob = Callable[[Lake, DataFrame, str], StreamingQuery]
+
 _RESTART = datetime(2023, 4, 15)
 
 
-def replay(rows: DataFrame, first: Column, job: Callable[[DataFrame, str], StreamingQuery]) -> None:
-    """Feed bronze rows to a stream: those that meet `first`, and after a restart the rest."""
-    folder = scratch_folder(rows.sparkSession, "replay")
+def replay(lake: Lake, rows: DataFrame, first: Column, *jobs: StreamJob) -> None:
+    """Feed bronze rows to streams: those that meet `first`, and after a restart the rest."""
+    folder = scratch_folder(lake.spark, "replay")
     inbox = folder / "inbox"
     for delivery in (rows.where(first), rows.where(~first.eqNullSafe(True))):
         delivery.write.parquet(inbox.path, mode="append")
-        stream = bronze_stream(rows.sparkSession, inbox.pattern)
-        job(stream, (folder / "checkpoint").path).awaitTermination()
+        stream = bronze_stream(lake.spark, inbox.pattern)
+        for running in [job(lake, stream, (folder / job.__name__).path) for job in jobs]:
+            running.awaitTermination()
 
 
-def _followed_lake(spark: SparkSession, data_dir: str, summaries: Sequence[Summary] = ()) -> Lake:
-    lake = empty_lake(spark)
-    job = partial(follow_bronze, lake, summaries=summaries)
-    replay(read_bronze(spark, data_dir), F.col(INGESTED_AT) < timestamp(_RESTART), job)
-    return lake
+def _replay_bronze(lake: Lake, data_dir: str, *jobs: StreamJob) -> None:
+    earlier = F.col(INGESTED_AT) < timestamp(_RESTART)
+    replay(lake, read_bronze(lake.spark, data_dir), earlier, *jobs)
+
+
+def _streamed_summary(spark: SparkSession, data_dir: str, summary: Summary) -> DataFrame:
+    lake = replace(empty_lake(spark), summaries=(summary,))
+    _replay_bronze(lake, data_dir, follow_bronze)
+    return lake.summary_table(summary).read()
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +74,9 @@ STREAM_BRONZE_INGEST_SQL = f"SELECT *, IF(month <= 2, 1, 3) AS load_run FROM {la
 
 def stream_silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the bronze rows into a new consumption table, and return it."""
-    return _followed_lake(spark, data_dir).trips()
+    lake = empty_lake(spark)
+    _replay_bronze(lake, data_dir, follow_bronze)
+    return lake.trips()
 
 
 STREAM_SILVER_BUILD_SQL = SILVER_BUILD_SQL
@@ -77,7 +86,7 @@ def stream_merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the reissued rows into the consumption table, the newer ones first, and return it."""
     lake = built_lake(spark, data_dir)
     newer = F.col(INGESTED_AT) >= timestamp(_RESTART)
-    replay(read_reissues(spark, data_dir), newer, partial(follow_corrections, lake))
+    replay(lake, read_reissues(spark, data_dir), newer, follow_corrections)
     return lake.trips()
 
 
@@ -86,8 +95,8 @@ STREAM_MERGE_CORRECTIONS_SQL = SILVER_MERGE_CORRECTIONS_SQL
 
 def stream_monthly_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the bronze rows while keeping the stored monthly report current, and return it."""
-    lake = _followed_lake(spark, data_dir, [MONTHLY_REPORT])
-    report = MONTHLY_REPORT.table(lake).read().select(*PICKUP_MONTH, "trips", "mean_total")
+    stored = _streamed_summary(spark, data_dir, MONTHLY_REPORT)
+    report = stored.select(*PICKUP_MONTH, "trips", "mean_total")
     return report.toDF("ano", "mes", "qtd_corridas", "media_total_amount").orderBy("ano", "mes")
 
 
@@ -96,8 +105,7 @@ STREAM_MONTHLY_AVERAGE_SQL = MONTHLY_AVERAGE_TOTAL_SQL
 
 def stream_hourly_zone_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the bronze rows while keeping totals per hour and zone current, and return them."""
-    lake = _followed_lake(spark, data_dir, [HOURLY_TOTALS])
-    return HOURLY_TOTALS.table(lake).read().drop(*PICKUP_MONTH)
+    return _streamed_summary(spark, data_dir, HOURLY_TOTALS).drop(*PICKUP_MONTH)
 
 
 STREAM_HOURLY_ZONE_PASSENGERS_SQL = f"""
@@ -111,8 +119,7 @@ FROM {CLEAN_TRIPS} GROUP BY ALL
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the bronze rows through the quality monitor, and return its counts per load day."""
     lake = empty_lake(spark)
-    earlier = F.col(INGESTED_AT) < timestamp(_RESTART)
-    replay(read_bronze(spark, data_dir), earlier, partial(monitor_quality, lake))
+    _replay_bronze(lake, data_dir, count_outcomes, quarantine_rejects)
     return daily_metrics(lake).read()
 
 

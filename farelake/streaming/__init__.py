@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep a lake's tables current.
 
-Rows may arrive or repeat weeks late, so no watermark would be safe, and without one Spark's state
-would come to hold every trip. These streams keep no state but their progress instead: each batch
-is checked against the stored tables, by jobs that may be repeated without effect.
+Rows may arrive or repeat weeks late, so no watermark would be safe, and without one the state of a
+streaming deduplication would come to hold every trip. Each batch is checked against the stored
+tables instead, by jobs that may be repeated without effect. Only small totals are kept as state.
 """

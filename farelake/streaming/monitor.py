@@ -1,4 +1,7 @@
-"""Watch the quality of bronze rows as they arrive."""
+"""Watch the quality of bronze rows as they arrive.
+
+The two streams are independent, and each needs a checkpoint of its own.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,25 +22,30 @@ def batch_quarantine(lake: Lake) -> Table:
     return lake.side_table("batch_quarantine", ("batch_id",))
 
 
-def monitor_quality(
+def count_outcomes(
+    lake: Lake, bronze: DataFrame, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Keep `daily_metrics` current. The totals are Spark's own state, of one row per load day."""
+    totals = daily_outcomes(bronze, lake.rules)
+    return start(totals, lambda days, _: _store_totals(lake, days), checkpoint, every, "complete")
+
+
+def quarantine_rejects(
     lake: Lake, bronze: DataFrame, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `daily_metrics` current and put rejected rows into `batch_quarantine`.
+    """Put the rejected rows into `batch_quarantine`, with their reason.
 
-    The tables are keyed by batch number, so they belong to this one checkpoint.
+    They are stored under their batch's number, so that a repeated batch replaces them. The table
+    therefore belongs to this one checkpoint.
     """
-    return start(bronze, lambda batch, number: record_batch(lake, batch, number), checkpoint, every)
+    rejected = rejected_rows(bronze, lake.rules)
+    return start(rejected, lambda rows, no: _store_rejects(lake, rows, no), checkpoint, every)
 
 
-def record_batch(lake: Lake, batch: DataFrame, batch_id: int) -> None:
-    """Store a batch's rejects and counts under its number, so that a repeat replaces them."""
-    partition, number = [(batch_id,)], F.lit(batch_id)
-    rejected = rejected_rows(batch, lake.rules).hint("rebalance")
-    batch_quarantine(lake).replace_partitions(rejected.withColumn("batch_id", number), partition)
+def _store_totals(lake: Lake, totals: DataFrame) -> None:
+    daily_metrics(lake).overwrite(totals.hint("rebalance"))
 
-    batch_metrics = lake.side_table("batch_outcomes", ("batch_id",))
-    outcomes = daily_outcomes(batch, lake.rules)
-    batch_metrics.replace_partitions(outcomes.withColumn("batch_id", number), partition)
 
-    totals = [F.sum(name).alias(name) for name in outcomes.drop("run_date").columns]
-    daily_metrics(lake).overwrite(batch_metrics.read().groupBy("run_date").agg(*totals))
+def _store_rejects(lake: Lake, rejected: DataFrame, batch_id: int) -> None:
+    numbered = rejected.hint("rebalance").withColumn("batch_id", F.lit(batch_id))
+    batch_quarantine(lake).replace_partitions(numbered, [(batch_id,)])

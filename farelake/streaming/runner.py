@@ -26,9 +26,13 @@ def bronze_stream(
 
 
 def start(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, every: str | None
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], object],
+    checkpoint: str,
+    every: str | None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Handle batches at an interval such as "10 minutes", or else until the stream is caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    return writer.trigger(**trigger).start()
+    return writer.outputMode(output_mode).trigger(**trigger).start()

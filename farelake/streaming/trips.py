@@ -1,46 +1,25 @@
-"""Keep the consumption table and its summaries current from streams of bronze rows."""
-
-from collections.abc import Sequence
+"""Keep the consumption table, and with it the lake's summaries, current from streams."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from farelake.lake import Lake
-from farelake.operators.cleaning import valid_rows
 from farelake.plans.silver import add_trips, merge_corrections
-from farelake.plans.summaries import Summary
+from farelake.schema import SILVER_COLUMNS
 from farelake.streaming.runner import start
 
 
 def follow_bronze(
-    lake: Lake,
-    bronze: DataFrame,
-    checkpoint: str,
-    summaries: Sequence[Summary] = (),
-    every: str | None = None,
+    lake: Lake, bronze: DataFrame, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Add each batch's new trips, and refresh the summaries of the months that it touches."""
-
-    def add(batch: DataFrame, _: int) -> None:
-        months = add_trips(lake, batch)
-        for summary in summaries:
-            summary.refresh(lake, months)
-
-    return start(valid_rows(bronze, lake.rules), add, checkpoint, every)
+    """Add each batch's new trips. A repeat is dropped however long after its first copy."""
+    # Spark prunes no columns once a batch is handed over, and only extra rules can need the others.
+    needed = bronze if lake.rules.extra else bronze.select(*SILVER_COLUMNS)
+    return start(needed, lambda batch, _: add_trips(lake, batch), checkpoint, every)
 
 
 def follow_corrections(
-    lake: Lake,
-    corrections: DataFrame,
-    checkpoint: str,
-    summaries: Sequence[Summary] = (),
-    every: str | None = None,
+    lake: Lake, corrections: DataFrame, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Merge each batch of corrected bronze rows. A stale correction never displaces a newer one."""
-
-    def merge(batch: DataFrame, _: int) -> None:
-        months = merge_corrections(lake, batch)
-        for summary in summaries:
-            summary.refresh(lake, months)
-
-    return start(corrections, merge, checkpoint, every)
+    return start(corrections, lambda batch, _: merge_corrections(lake, batch), checkpoint, every)

@@ -36,14 +36,14 @@ def test_near_duplicates_are_the_connected_groups(spark, records):
         ]
         groups = [group for group in groups if group not in linked] + [sum(linked, [trip])]
     expected = [
-        (1, 10, 20, group[0].total_amount, min(times), max(times), len(times))
+        (1, 10, 20, group[0].total_amount, 2.0, min(times), max(times), len(times))
         for group in groups
         if len(times := [trip.tpep_pickup_datetime for trip in group]) > 1
     ]
     assert_same_rows(near_duplicates(trips).collect(), expected)
 
 
-def test_gaps_are_found_within_and_between_hours(spark, records):
+def test_gaps_are_found_within_and_between_minutes(spark, records):
     times = sorted({record["tpep_pickup_datetime"] for record in records})
     gaps = sorted(zip(times, times[1:]), key=lambda gap: (gap[0] - gap[1], gap[0]))
     expected = [
@@ -77,5 +77,5 @@ def test_one_original_may_serve_several_refunds(spark):
     )
     assert_same_rows(
         match_refunds(trips).select("VendorID", "total_amount", "originals", "matched").collect(),
-        [(None, -9.0, 2, True), (None, -9.0, 2, True), (None, -9.01, 0, False), (2, -9.0, 0, False)],
+        [*[(None, -9.0, 2, True)] * 2, (None, -9.01, 0, False), (2, -9.0, 0, False)],
     )

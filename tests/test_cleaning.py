@@ -35,7 +35,8 @@ def test_a_row_is_kept_or_rejected_for_its_first_reason(spark, record, reason):
 def test_a_trip_is_typed_and_dated_by_its_wall_clock_pickup(spark):
     record = row("03-12 02:30", passenger_count=2.9, payment_type=2**40, total_amount=-3.0, month=5)
     times = (at("03-12 02:30"), at("03-12 02:40"))
-    assert trips_of(spark, record).collect() == [(1, *times, 2, -3.0, 2.0, 10, 20, None, 2023, 3, 2)]
+    (trip,) = trips_of(spark, record).collect()
+    assert trip == (1, *times, 2, -3.0, 2.0, 10, 20, None, 2023, 3, 2)
 
 
 def test_rows_are_compared_after_the_projection(spark):

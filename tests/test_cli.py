@@ -1,8 +1,12 @@
+from uuid import uuid4
+
 import pytest
 
 from farelake.cli import main
-from tests.lakes import column
-from tests.rows import FEBRUARY, arrow_table, land_rows, row, write_file
+from farelake.plans.summaries import MONTHLY_REPORT
+from farelake.streaming import monitor
+from tests.lakes import column, fill
+from tests.rows import FEBRUARY, arrow_table, land_rows, row, table_of, write_file
 
 
 @pytest.fixture
@@ -17,15 +21,21 @@ def run(lake, capsys):
     return command
 
 
+def unpadded(table: str) -> str:
+    return table.replace(" ", "")
+
+
 def test_a_dataset_is_landed_loaded_and_reported(run, tmp_path):
-    rows = [row("05-05 14:30"), row("05-06 14:00", total_amount=5.0, passenger_count=2.0), row(None)]
-    write_file(tmp_path / "2023_05.parquet", arrow_table(rows))
+    cheap = row("05-06 14:00", total_amount=5.0, passenger_count=2.0)
+    write_file(tmp_path / "2023_05.parquet", arrow_table([row("05-05 14:30"), cheap, row(None)]))
     assert run("land", f"{tmp_path}/{{year}}_{{month:02d}}.parquet", "2023-05") == "Landed 2023-05"
     assert run("load") == "3 rows read, 2 kept, 33.33% removed"
     assert run("increment") == run("backfill") == "Loaded nothing"
-    assert "|2023|5|2|7.5|" in run("monthly").replace(" ", "")
-    assert "|14|2|1.5|" in run("hourly").replace(" ", "")
-    assert "|volume|all|removed_rows|1.0|" in run("profile").replace(" ", "")
+    assert run("reload", "2023-05") == "3 rows read"
+    assert "|2023|5|2|7.5|" in unpadded(run("report", "monthly"))
+    assert "|14|2|1.5|" in unpadded(run("report", "hourly"))
+    assert "|14|" not in unpadded(run("report", "hourly", "--month", "2023-04"))
+    assert "|volume|all|removed_rows|1.0|" in unpadded(run("report", "profile"))
     assert "1 kept" in run("--drop", "cheap", "total_amount < 6", "silver", "--quarantine")
 
 
@@ -47,6 +57,31 @@ def test_loaded_data_is_corrected_and_maintained(run, lake, tmp_path):
     assert run("--window", "2023-03", "2023-03", "align") == "Added or dropped 2023-02"
 
 
+def test_a_check_shows_the_violations_and_fails_if_nothing_was_published(run, lake):
+    fill(lake, row(total_amount=-1.0))
+    rule = ("charged", "total_amount < 0")
+    assert "|charged|warn|1|1|100.0|false|" in unpadded(run("--warn", *rule, "check"))
+    with pytest.raises(SystemExit, match="Nothing was published"):
+        run("--fail", *rule, "check")
+
+
+def test_reports_can_use_the_zone_list_and_the_table_of_all_fleets(spark, run, lake):
+    fill(lake, row(pulocationid=10))
+    zones = f"zones_{uuid4().hex}"
+    table_of(spark, "locationid bigint, district string", (10, "Harbour")).createTempView(zones)
+    assert "|2|2023|1|Harbour|NULL|1|1000|" in unpadded(run("--zones", zones, "report", "revenue"))
+    assert run("fleets").endswith(".all_fleets")
+    assert "|2023|1|10|1|0|0|100.0|" in unpadded(run("report", "fleet-shares"))
+
+
+def test_streams_of_bronze_rows_are_followed(run, lake, tmp_path):
+    inbox = str(write_file(tmp_path / "in" / "a.parquet", arrow_table([row(), row(None)])).parent)
+    run("--summary", "monthly", "follow", "trips", inbox, str(tmp_path / "trips"))
+    run("follow", "rejects", inbox, str(tmp_path / "rejects"))
+    assert lake.summary_table(MONTHLY_REPORT).read().collect() == [(1, 10.0, 2023, 1)]
+    assert column(monitor.batch_quarantine(lake).read(), "reason") == ["null_time"]
+
+
 def test_a_ready_made_query_writes_its_whole_result(spark, run, ordinary_folder, tmp_path):
     run("run", "weekday_hour_demand", ordinary_folder, "--output", str(tmp_path / "result"))
     assert spark.read.parquet(str(tmp_path / "result")).count() == 168

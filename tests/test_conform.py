@@ -49,7 +49,8 @@ def test_all_absent_required_columns_are_named(spark):
 
 
 def test_drift_is_reported_per_column(spark):
-    source = table_of(spark, "ID bigint, fee double, it's new string", (1, None, ""), (2, 1.0, None))
+    rows = [(1, None, ""), (2, 1.0, None)]
+    source = table_of(spark, "ID bigint, fee double, it's new string", *rows)
     report = schema_drift({"may": source}, {"id": "int", "fee": "double", "flag": "string"})
     assert_same_rows(
         report.drop("source").collect(),
@@ -64,7 +65,8 @@ def test_drift_is_reported_per_column(spark):
 
 def test_cast_failures_are_the_values_that_conforming_loses(spark):
     rows = [(2**31, " 2.0 "), (10**10, "N/A"), (1, "$9"), (None, None)]
-    sources = {"may": table_of(spark, "Id bigint, fee string", *rows), "odd": spark.range(1).toDF("x")}
+    may = table_of(spark, "Id bigint, fee string", *rows)
+    sources = {"may": may, "odd": spark.range(1).toDF("x")}
     assert_same_rows(
         cast_failures(sources, {"id": "int", "fee": "double", "flag": "string"}).collect(),
         [("may", "id", 3, 2, "10000000000"), ("may", "fee", 3, 2, "$9")],

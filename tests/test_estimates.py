@@ -15,7 +15,8 @@ ROUTED = f"(FROM {CLEAN_TRIPS} WHERE PULocationID IS NOT NULL AND DOLocationID I
 def assert_frequent(reported: list, exact: dict[tuple, int]) -> None:
     all_trips = sum(exact.values())
     routes = {route[:2] for route in reported}
-    assert routes >= {route for route, trips in exact.items() if trips >= 0.002 * all_trips} != set()
+    frequent = {route for route, trips in exact.items() if trips >= 0.002 * all_trips}
+    assert frequent and routes >= frequent
     for route in reported:
         assert route.all_trips == all_trips
         assert exact[route[:2]] >= 0.001 * all_trips
@@ -23,7 +24,8 @@ def assert_frequent(reported: list, exact: dict[tuple, int]) -> None:
 
 
 def test_quantiles_have_nearly_the_right_rank(spark, folder):
-    estimates = distributions.approx_profile_quantiles(spark, folder).orderBy("percentile").collect()
+    quantiles = distributions.approx_profile_quantiles(spark, folder)
+    estimates = quantiles.orderBy("percentile").collect()
     for name in ("total_amount", "trip_distance"):
         sql = f"SELECT pickup_month, list({name} ORDER BY {name}) FROM {CLEAN_TRIPS}"
         for month, values in sql_rows(folder, f"{sql} WHERE {name} IS NOT NULL GROUP BY 1"):
@@ -58,7 +60,8 @@ def test_no_trips_serve_no_routes(spark, empty_folder):
 
 
 def test_frequent_routes_are_all_found(spark, folder):
-    counts = sql_rows(folder, f"SELECT PULocationID, DOLocationID, count(*) FROM {ROUTED} GROUP BY ALL")
+    by_route = f"SELECT PULocationID, DOLocationID, count(*) FROM {ROUTED} GROUP BY ALL"
+    counts = sql_rows(folder, by_route)
     reported = distributions.approx_frequent_routes(spark, folder).collect()
     assert_frequent(reported, {route[:2]: route[2] for route in counts})
 

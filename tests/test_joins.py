@@ -55,5 +55,5 @@ def test_long_text_counts_against_a_broadcast(spark, monkeypatch):
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
-def test_queries_stay_right_when_their_tables_outgrow_a_broadcast(spark, awkward_folder, query, sql):
+def test_queries_stay_right_when_tables_outgrow_a_broadcast(spark, awkward_folder, query, sql):
     assert_matches_sql(query(spark, awkward_folder), awkward_folder, sql)

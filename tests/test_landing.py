@@ -25,7 +25,8 @@ def published(tmp_path) -> str:
 
 
 def contents(folder: Path | str) -> dict[str, bytes]:
-    return {path.name: path.read_bytes() for path in Path(folder).rglob("*.parquet") if path.is_file()}
+    paths = Path(folder).rglob("*.parquet")
+    return {path.name: path.read_bytes() for path in paths if path.is_file()}
 
 
 def test_files_land_byte_for_byte_in_their_period_folders(lake, published):
@@ -122,7 +123,7 @@ def test_a_version_is_pending_until_it_has_succeeded_once(spark):
     )
     assert_same_rows(
         listing.pending_files(files, attempts).collect(),
-        [(*version(name), name, tries) for name, tries in [("new", 0), ("retry", 2), ("changed", 1)]],
+        [(*version(name), name, n) for name, n in [("new", 0), ("retry", 2), ("changed", 1)]],
     )
 
 

@@ -3,7 +3,6 @@ from pyspark.sql import functions as F
 
 from farelake import TimeRange
 from farelake.functions.clock import within
-from farelake.operators.cleaning import valid_rows
 from farelake.plans import layout
 from farelake.plans.formats import publish_copies, verify_copies
 from farelake.plans.silver import add_trips, read_pickup_range
@@ -19,7 +18,8 @@ from tests.rows import FEBRUARY, JANUARY, MARCH, at, bronze_of, row, trips_of
 @pytest.fixture
 def stored_trips(spark, lake, ordinary_folder) -> list:
     """Fill the lake with January to March in six files each, and give its rows."""
-    lake.silver.overwrite(read_trips(spark, ordinary_folder).where("pickup_month <= 3").repartition(6))
+    first_quarter = read_trips(spark, ordinary_folder).where("pickup_month <= 3")
+    lake.silver.overwrite(first_quarter.repartition(6))
     return lake.trips().collect()
 
 
@@ -53,7 +53,7 @@ def test_filters_on_time_or_zone_skip_most_clustered_files(spark, lake, stored_t
     assert files_of(lake.silver, JANUARY) == january
     assert_same_rows(lake.trips().collect(), stored_trips)
 
-    add_trips(lake, valid_rows(bronze_of(spark, row("03-12 02:30", pulocationid=139))))
+    add_trips(lake, bronze_of(spark, row("03-12 02:30", pulocationid=139)))
     one_day, march = TimeRange(at("03-12"), at("03-13")), TimeRange.months(MARCH, MARCH)
     for span, zone in [(one_day, None), (march, 139)]:
         wanted = within(PICKUP, span) & (F.lit(zone is None) | (F.col("PULocationID") == zone))
@@ -85,4 +85,13 @@ def test_a_copy_that_differs_is_found_out(spark, lake):
     altered = trips_of(spark, row("01-05"), row("01-06", total_amount=10.01))
     copies["json"].replace_partitions(altered, [JANUARY, FEBRUARY])
     report = verify_copies(trips, copies).select("storage_format", "pickup_month", "differing_rows")
-    assert_same_rows(report.collect(), [("orc", 1, 0), ("orc", 2, 0), ("json", 1, 2), ("json", 2, 1)])
+    expected = [("orc", 1, 0), ("orc", 2, 0), ("json", 1, 2), ("json", 2, 1)]
+    assert_same_rows(report.collect(), expected)
+
+
+def test_a_value_that_slipped_into_the_next_column_is_found_out(spark, lake):
+    slipped = trips_of(spark, row(pulocationid=None, dolocationid=7))
+    copies = publish_copies(lake, slipped, ["parquet"])
+    original = trips_of(spark, row(pulocationid=7, dolocationid=None))
+    (month,) = verify_copies(original, copies).collect()
+    assert (month.trips, month.differing_rows) == (1, 2)

@@ -4,6 +4,7 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 
+from farelake import Period, QualityRules, TimeRange
 from farelake.plans import load
 from farelake.plans.bronze import build_bronze, ingestion_time, load_periods
 from farelake.plans.silver import BuildReport, build_silver
@@ -11,7 +12,7 @@ from farelake.queries.loading import BRONZE_WITHOUT_ORIGIN_SQL, bronze_ingest
 from farelake.schema import BRONZE_COLUMNS, INGESTED_AT, SOURCE_FILE
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.lakes import assert_silver_follows_bronze, column, files_of, fill, stop_at
-from tests.rows import FEBRUARY, JANUARY, MARCH, bronze_of, land_rows, row, write_file
+from tests.rows import FEBRUARY, JANUARY, MARCH, at, bronze_of, land_rows, row, write_file
 
 
 def land_table(lake, relative_path: str, **columns: list) -> None:
@@ -76,6 +77,32 @@ def test_the_whole_load_reports_its_counts_and_can_be_repeated(lake, storage_for
     assert load.load_newest_period(lake) == []
 
 
+@pytest.mark.parametrize(("fleet", "prefix"), [("green", "lpep_"), ("fhv", "")])
+def test_other_fleets_are_loaded_by_their_own_time_columns(lake, fleet, prefix):
+    lake = replace(lake, fleet=fleet)
+    times = {f"{prefix}pickup_datetime": [at("01-05")], f"{prefix}dropOff_datetime": [at("01-06")]}
+    land_table(lake, f"{JANUARY.folder}/a.parquet", PUlocationID=[7], SR_Flag=[1], **times)
+    load.load_everything(lake)
+    assert lake.trips().collect() == [
+        (None, at("01-05"), at("01-06"), None, None, None, 7, None, None, 2023, 1, 0)
+    ]
+    load_periods(lake, [JANUARY], evolve_schema=True)
+    assert lake.bronze_rows().columns == [*BRONZE_COLUMNS, "sr_flag"]
+    with pytest.raises(ValueError, match="yellow, green, fhv"):
+        replace(lake, fleet="blue")
+
+
+def test_a_long_window_is_not_written_as_a_file_per_task_and_month(settings, lake):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    window = TimeRange.months(Period(2022, 1), JANUARY)
+    lake = replace(lake, rules=QualityRules(window))
+    rows = [row(f"{month}-{day}", month=1) for month in window.periods for day in range(10, 20)]
+    lake.bronze.overwrite(bronze_of(lake.spark, *rows, rows[0], row(None)))
+    assert build_silver(lake) == BuildReport(132, 130)
+    assert len(files_of(lake.silver)) == len(window.periods)
+    assert_silver_follows_bronze(lake)
+
+
 def test_no_rows_means_no_percent_removed(spark, lake):
     lake.bronze.overwrite(bronze_of(spark))
     report = build_silver(lake)
@@ -133,6 +160,5 @@ def test_a_backfill_resumes_where_it_stopped(lake, last_step):
         load.backfill(lake, quarter)
     assert load.backfill(lake, quarter) == [FEBRUARY, MARCH]
     assert_silver_follows_bronze(lake)
-    assert_same_rows(
-        load.load_status(lake).collect(), [(2023, 1, 1, 3, 3), (2023, 2, 2, 3, 2), (2023, 3, 2, 3, 1)]
-    )
+    expected = [(2023, 1, 1, 3, 3), (2023, 2, 2, 3, 2), (2023, 3, 2, 3, 1)]
+    assert_same_rows(load.load_status(lake).collect(), expected)

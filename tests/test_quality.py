@@ -1,10 +1,12 @@
+from dataclasses import replace
 from datetime import date, timedelta
 
 import pytest
 
-from farelake import Rule
+from farelake import Rule, RuleViolationError
+from farelake.operators.fleets import as_trip_records
 from farelake.operators.monitoring import discard_alerts
-from farelake.plans import quality
+from farelake.plans import quality, silver
 from farelake.plans.fleets import build_fleets, fleet_table
 from tests.comparison import assert_same_rows
 from tests.lakes import column, files_of, fill
@@ -39,6 +41,26 @@ def test_nothing_is_published_if_a_fail_expectation_is_violated(spark, lake):
     assert_same_rows(failed, [("source_file_present", "fail", 3, 1, 100 / 3, False)])
 
 
+def test_no_job_publishes_rows_that_violate_a_fail_rule(spark, lake):
+    strict = replace(lake, rules=lake.rules.plus(Rule("taxed", "mta_tax < 0", "fail")))
+    fill(strict, row(mta_tax=None))
+    before = files_of(lake.silver)
+    arrived = bronze_of(spark, row("01-11"), row(minutes=-1, mta_tax=-1.0))
+    lake.bronze.append(arrived)
+    jobs = [
+        lambda: silver.build_silver(strict),
+        lambda: silver.rebuild_months(strict, [JANUARY]),
+        lambda: silver.add_trips(strict, arrived),
+        lambda: silver.merge_corrections(strict, arrived),
+        lambda: build_fleets(strict, {"yellow": arrived}),
+    ]
+    for job in jobs:
+        with pytest.raises(RuleViolationError, match="1 rows violate taxed"):
+            job()
+    assert files_of(lake.silver) == before
+    assert not fleet_table(lake).exists()
+
+
 def test_a_repeated_run_replaces_its_metrics(spark, lake):
     skipped_hour = row("03-12 02:30", month=1, total_amount=-1.0, passenger_count=3e10)
     lake.bronze.overwrite(bronze_of(spark, row(), row(), row(), skipped_hour, row(None, month=2)))
@@ -76,9 +98,10 @@ def test_fleets_are_deduplicated_and_replaced_each_on_its_own(spark, lake):
     times = (at("01-10 08:00"), at("01-10 08:10"))
     schema = "{0}pickup_datetime timestamp_ntz, {0}dropOff_datetime timestamp_ntz"
     green, fhv = (table_of(spark, schema.format(prefix), times, times) for prefix in ("lpep_", ""))
-    build_fleets(lake, {"green": green, "fhv": fhv})
+    records = {"green": as_trip_records(green, "green"), "fhv": as_trip_records(fhv, "fhv")}
+    build_fleets(lake, records)
     assert column(spark.table(fleet_table(lake).name), "fleet") == ["fhv", "green"]
-    build_fleets(lake, {"yellow": bronze_of(spark, row()), "green": green.limit(0)})
+    build_fleets(lake, {"yellow": bronze_of(spark, row()), "green": records["green"].limit(0)})
     assert fleet_table(lake).partitions() == [("fhv", 2023, 1), ("yellow", 2023, 1)]
     with pytest.raises(ValueError, match="lpep_pickup_datetime"):
-        build_fleets(lake, {"green": fhv})
+        as_trip_records(fhv, "green")

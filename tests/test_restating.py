@@ -4,15 +4,19 @@ from datetime import date, timedelta
 import pytest
 
 from farelake import QualityRules, TimeRange
-from farelake.operators.cleaning import valid_rows
 from farelake.operators.reissues import monthly_history
 from farelake.plans import restate, silver
-from farelake.plans.summaries import MONTHLY_REPORT
+from farelake.plans.summaries import MONTHLY_REPORT, store_summary
 from tests.comparison import assert_same_rows
 from tests.lakes import assert_silver_follows_bronze, column, files_of, fill, stop_at, stop_mid_swap
 from tests.rows import APRIL, FEBRUARY, JANUARY, MARCH, MAY, bronze_of, land_rows, row
 
 
+def stored_means(lake) -> dict[int, float]:
+    report = lake.summary_table(MONTHLY_REPORT).read()
+    return dict(report.select("pickup_month", "mean_total").collect())
+
+
 def test_a_reprocessed_month_picks_up_late_rows_from_any_period(spark, lake):
     fill(lake, row("01-05"), row("02-05"))
     january = files_of(lake.silver, JANUARY)
@@ -108,7 +112,7 @@ def test_later_jobs_do_not_undo_a_correction(spark, lake):
     silver.merge_corrections(lake, bronze_of(spark, row(total_amount=3.0, loaded="07-03")))
     later_jobs = [
         lambda: silver.merge_corrections(lake, bronze_of(spark, row(loaded="07-02"))),
-        lambda: silver.add_trips(lake, valid_rows(lake.bronze.read())),
+        lambda: silver.add_trips(lake, lake.bronze.read()),
         lambda: silver.rebuild_months(lake, [JANUARY]),
         lambda: silver.build_silver(lake),
     ]
@@ -119,16 +123,52 @@ def test_later_jobs_do_not_undo_a_correction(spark, lake):
 
 def test_a_summary_is_refreshed_only_for_the_given_months(spark, lake):
     fill(lake, row("01-05"), row("02-05"), row("03-05"))
-    report = MONTHLY_REPORT.table(lake)
-    MONTHLY_REPORT.refresh(lake)
+    report = lake.summary_table(MONTHLY_REPORT)
+    store_summary(lake, MONTHLY_REPORT, lake.trips())
     january = files_of(report, JANUARY)
-    added = silver.add_trips(lake, valid_rows(bronze_of(spark, row("02-06", total_amount=10.01))))
+    added = silver.add_trips(lake, bronze_of(spark, row("02-06", total_amount=10.01)))
     lake.silver.drop_partitions([MARCH])
-    MONTHLY_REPORT.refresh(lake, [*added, MARCH])
+    store_summary(lake, MONTHLY_REPORT, lake.trips(), [*added, MARCH])
     assert_same_rows(report.read().collect(), [(1, 10.0, 2023, 1), (2, 10.01, 2023, 2)])
     assert files_of(report, JANUARY) == january
 
 
+def test_every_job_that_changes_trips_keeps_the_lakes_summaries_current(spark, lake):
+    lake = replace(lake, summaries=(MONTHLY_REPORT,))
+    land_rows(lake.landing_path, FEBRUARY, row("03-01", total_amount=4.0))
+    jobs = [
+        lambda: fill(lake, row("01-05"), row("02-05")),
+        lambda: silver.add_trips(lake, bronze_of(spark, row("04-05", total_amount=2.0))),
+        lambda: silver.merge_corrections(lake, bronze_of(spark, row("01-05", total_amount=3.0))),
+        lambda: restate.refresh_republished(lake, FEBRUARY),
+    ]
+    expected = [{1: 10, 2: 10}, {1: 10, 2: 10, 4: 2}, {1: 3, 2: 10, 4: 2}, {1: 3, 3: 4, 4: 2}]
+    for job, means in zip(jobs, expected):
+        job()
+        assert stored_means(lake) == means
+
+
+def test_a_stop_before_the_summaries_are_refreshed_is_made_up_for(spark, lake):
+    lake = replace(lake, summaries=(MONTHLY_REPORT,))
+    fill(lake, row("02-27", month=3), row("03-05"))
+    reissues = bronze_of(spark, row("03-05", total_amount=3.0, loaded="07-02"))
+    with stop_at(silver, "refresh_summaries"):
+        restate.apply_reissues(lake, reissues)
+    restate.apply_reissues(lake, reissues)
+    assert stored_means(lake) == {3: 3.0}
+
+
+def test_a_summary_can_be_restated_before_the_tables_are(spark, lake):
+    lake = replace(lake, summaries=(MONTHLY_REPORT,))
+    fill(lake, row("01-05", file="january"), row("02-27", month=3), row("03-05"))
+    report = lake.summary_table(MONTHLY_REPORT)
+    untouched = files_of(lake.bronze) | files_of(lake.silver) | files_of(report, JANUARY)
+    reissues = bronze_of(spark, row("03-05", total_amount=3.0, loaded="07-02"))
+    assert restate.restate_summary(lake, MONTHLY_REPORT, reissues) == [FEBRUARY, MARCH]
+    assert stored_means(lake) == {1: 10.0, 3: 3.0}
+    assert files_of(lake.bronze) | files_of(lake.silver) | files_of(report, JANUARY) == untouched
+
+
 def test_history_follows_the_issues_known_at_each_of_many_cutoffs(spark):
     bronze = bronze_of(spark, row(total_amount=1.0, loaded="02-01 00:00"))
     reissues = bronze_of(
