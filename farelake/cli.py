@@ -5,6 +5,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Iterable, Sequence
+from datetime import datetime
 from importlib import import_module
 from typing import get_args
 
@@ -111,6 +112,10 @@ def _run(lake: Lake, args: argparse.Namespace) -> None:
             _tell("Rebuilt", restate.refresh_republished(lake, args.month))
         case "reissue":
             _tell("Rebuilt", restate.apply_reissues(lake, lake.spark.read.parquet(args.path)))
+        case "tidy":
+            _tell("Rebuilt", restate.drop_superseded_loads(lake))
+        case "undo":
+            _tell("Rebuilt", restate.undo_loads(lake, args.since))
         case "merge":
             _tell("Rewrote", silver.merge_corrections(lake, lake.spark.read.parquet(args.path)))
         case "compact":
@@ -200,6 +205,9 @@ def _add_changes(command: Callable[..., argparse.ArgumentParser]) -> None:
     republish.add_argument("month", **_MONTH)
     reissue = command("reissue", help="replace files by their newest issues")
     reissue.add_argument("path", help="parquet files with the reissued bronze rows")
+    command("tidy", help="keep only the last load of each file")
+    undo = command("undo", help="take out the rows that were loaded from a time on")
+    undo.add_argument("since", type=datetime.fromisoformat, help="an ingestion time, in UTC")
     merge = command("merge", help="upsert corrected trips by trip key")
     merge.add_argument("path", help="parquet files with the corrected bronze rows")
 

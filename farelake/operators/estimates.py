@@ -12,6 +12,7 @@ from farelake.schema import PICKUP, PICKUP_MONTH, ROUTE, SILVER_COLUMNS
 
 # HyperLogLog sketches with 2^14 registers have a relative standard error of 0.8 percent.
 _SKETCH_BITS = 14
+_SKETCHES_PER_MERGE = 256
 _HASH_RANGE = 2**64
 
 
@@ -68,13 +69,22 @@ def distinct_routes(sketches: DataFrame) -> DataFrame:
 def frequent_routes(trips: DataFrame, min_share: float = 0.002) -> DataFrame:
     """Every route with at least `min_share` of the trips, and none with less than half of that.
 
-    One frequent-items sketch per task is all that is shuffled. It tracks enough routes for its
-    counts to be off by less than a fifth of the threshold.
+    One frequent-items sketch per task is all that is shuffled, and the sketches are merged in two
+    steps so that no task gets them all. They track enough routes for their counts to be off by
+    less than a fifth of the threshold.
     """
     reported, tracked = math.ceil(2 / min_share), math.ceil(20 / min_share)
     route = "shiftleft(BIGINT(PULocationID), 32) | (DOLocationID & 4294967295)"
-    summary = trips.dropna(subset=ROUTE).selectExpr(
-        f"approx_top_k({route}, {reported}, {tracked}) AS busiest", "count(*) AS all_trips"
+    sketches = (
+        trips.dropna(subset=ROUTE)
+        .selectExpr(f"{route} AS route", f"spark_partition_id() DIV {_SKETCHES_PER_MERGE} AS part")
+        .groupBy("part")
+        .agg(F.expr(f"approx_top_k_accumulate(route, {tracked}) sketch"), F.expr("count(*) trips"))
+    )
+    busiest = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})"
+    # Without a grouping, Spark would also combine a partition that has no sketch, and fail on it.
+    summary = sketches.groupBy(F.lit("all")).agg(
+        F.expr(busiest).alias("busiest"), F.sum("trips").alias("all_trips")
     )
     return (
         summary.select(F.inline("busiest"), "all_trips")

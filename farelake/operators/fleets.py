@@ -10,6 +10,7 @@ from farelake.functions.money import rounded_mean
 from farelake.operators.cleaning import valid_rows, with_pickup_parts
 from farelake.operators.conform import conform, require_columns, with_canonical_times
 from farelake.operators.frames import text_sql, union_all
+from farelake.operators.monitoring import removal_funnel
 from farelake.operators.rules import DEFAULT_RULES, QualityRules
 from farelake.periods import Period
 from farelake.schema import FLEET_TIME_COLUMNS, PICKUP_MONTH, TRIP_COLUMNS
@@ -35,6 +36,16 @@ def clean_fleet_trips(
     return with_pickup_parts(union_all(fleets).distinct())
 
 
+def fleet_funnels(
+    records: Mapping[str, DataFrame], rules: QualityRules = DEFAULT_RULES
+) -> DataFrame:
+    """Each fleet's `removal_funnel`, which shows whether the shared rules suit it."""
+    return union_all(
+        removal_funnel(rows, rules).select(F.lit(fleet).alias("fleet"), "*")
+        for fleet, rows in records.items()
+    )
+
+
 def pooled_hourly_passengers(trips: DataFrame, month: Period) -> DataFrame:
     """Trips and mean passengers per hour of the day in one month, over all fleets together.
 

@@ -29,16 +29,25 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= MAX_BROADCAST_BYTES
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    key_counts: DataFrame | None = None,
+) -> DataFrame:
     """`join_null_safe` with a table that has one row per key, however skewed `rows` are.
 
     The table is measured, and broadcast if it is small. Otherwise only its entries for the
     `HOT_KEYS` most frequent keys are, and the other rows are shuffled: none of their keys can hold
-    more than one in `HOT_KEYS` of all rows.
+    more than one in `HOT_KEYS` of all rows. A caller that already has the `count` of the repeated
+    keys in `rows` saves a pass by giving those as `key_counts`.
     """
     if fits_broadcast(table):
         return join_null_safe(rows, F.broadcast(table), keys, how)
-    busiest = rows.groupBy(*keys).count().orderBy(F.desc("count"), *keys).limit(HOT_KEYS)
+    if key_counts is None:
+        key_counts = rows.groupBy(*keys).count()
+    busiest = key_counts.orderBy(F.desc("count"), *keys).limit(HOT_KEYS)
     hot_keys = F.broadcast(materialize(busiest.select(*keys)))
     hot_entries = F.broadcast(join_null_safe(table, hot_keys, keys, "semi"))
     hot = join_null_safe(join_null_safe(rows, hot_keys, keys, "semi"), hot_entries, keys, how)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.clock import month_label
 from farelake.functions.counts import percent, rows_where, total
+from farelake.functions.hashes import row_hash
 from farelake.functions.money import cents
 from farelake.operators.cleaning import tally_copies, trip_values, valid_rows, with_pickup_parts
 from farelake.operators.frames import as_rows
@@ -82,10 +83,10 @@ def duplicate_groups(bronze: DataFrame) -> DataFrame:
     """
     trip = list(SILVER_COLUMNS)
     detailed = bronze.withColumn("detail", F.struct(*_LOST_DETAIL))
-    rows = trip_values(detailed, ["detail", SOURCE_FILE]).withColumn("hash", F.xxhash64(*trip))
-    repeated = materialize(rows.groupBy("hash").count().where("count > 1").select("hash"))
+    rows = trip_values(detailed, ["detail", SOURCE_FILE]).withColumn("hash", row_hash(trip))
+    repeated = materialize(rows.groupBy("hash").count().where("count > 1"))
     variants_and_files = (
-        lookup(rows, repeated, ["hash"], "semi")
+        lookup(rows, repeated, ["hash"], "semi", key_counts=repeated)
         .groupingSets([[*trip, "detail"], [*trip, SOURCE_FILE]], *trip, "detail", SOURCE_FILE)
         .agg(F.count("*").alias("copies"))
     )

@@ -135,3 +135,25 @@ def vendor_scorecard(bronze: DataFrame, zones: DataFrame) -> DataFrame:
         F.count("*").alias("row_count"),
         *[rows_where(condition).alias(name) for name, condition in defects.items()],
     )
+
+
+def unlisted_zones(bronze: DataFrame, zones: DataFrame) -> DataFrame:
+    """The zone ids that the zone list lacks, with how often and since when they are delivered."""
+    ends = as_rows(
+        [
+            {"locationid": "pulocationid", "is_pickup": "TRUE"},
+            {"locationid": "dolocationid", "is_pickup": "FALSE"},
+        ]
+    )
+    return (
+        bronze.select(INGESTED_AT, ends)
+        .where("locationid IS NOT NULL")
+        .groupBy("locationid")
+        .agg(
+            rows_where("is_pickup").alias("pickups"),
+            rows_where("NOT is_pickup").alias("dropoffs"),
+            F.min(INGESTED_AT).alias("first_loaded_at"),
+            F.max(INGESTED_AT).alias("last_loaded_at"),
+        )
+        .join(zones, "locationid", "anti")
+    )

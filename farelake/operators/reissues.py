@@ -6,14 +6,23 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.clock import timestamp_sql
+from farelake.functions.clock import on_days, timestamp_sql
 from farelake.functions.counts import rows_where, total
 from farelake.functions.money import cents
 from farelake.operators.cleaning import valid_rows, with_pickup_parts
+from farelake.operators.differences import rows_per_day
 from farelake.operators.frames import as_rows, union_all
 from farelake.operators.joins import lookup
 from farelake.operators.rules import DEFAULT_RULES, QualityRules
-from farelake.schema import INGESTED_AT, PICKUP_MONTH, SILVER_COLUMNS, SOURCE_FILE, TRIP_COLUMNS
+from farelake.schema import (
+    FILE_LOAD,
+    INGESTED_AT,
+    PICKUP,
+    PICKUP_MONTH,
+    SILVER_COLUMNS,
+    SOURCE_FILE,
+    TRIP_COLUMNS,
+)
 from farelake.sources.scratch import materialize
 
 _CUTOFFS_PER_PASS = 63
@@ -27,7 +36,13 @@ def newest_issue_times(rows: DataFrame) -> DataFrame:
 def newest_issues(reissues: DataFrame, known_issues: DataFrame | None = None) -> DataFrame:
     """The rows of each file's newest issue, among `known_issues` or else among their own."""
     newest = newest_issue_times(reissues if known_issues is None else known_issues)
-    return lookup(reissues, newest, [SOURCE_FILE, INGESTED_AT], "semi")
+    return lookup(reissues, newest, FILE_LOAD, "semi")
+
+
+def superseded_loads(bronze: DataFrame) -> DataFrame:
+    """The loads after which the same file was loaded again, as happens when one breaks off."""
+    loads = materialize(bronze.select(*FILE_LOAD).distinct())
+    return loads.join(newest_issue_times(loads), list(FILE_LOAD), "anti")
 
 
 def rows_of_same_files(bronze: DataFrame, replacements: DataFrame) -> DataFrame:
@@ -75,6 +90,29 @@ def reissue_changes(bronze: DataFrame, reissues: DataFrame) -> DataFrame:
     )
 
 
+def trip_changes(
+    bronze: DataFrame, reissues: DataFrame, rules: QualityRules = DEFAULT_RULES
+) -> DataFrame:
+    """The trips that applying the reissues would add ('insert') or take away ('delete').
+
+    A trip that another file holds too does not change. Only the pickup days concerned are compared.
+    """
+    new = newest_issues(reissues)
+    days = rows_per_day(valid_rows(affected_rows(bronze, new), rules))
+    files = reissues.select(SOURCE_FILE).distinct().withColumn("replaced", F.lit(True))
+    rows = lookup(_with_origin(bronze, new), files, [SOURCE_FILE], "left")
+    return (
+        valid_rows(rows.where(on_days(PICKUP, days)), rules, keep=["reissued", "replaced"])
+        .groupBy(*SILVER_COLUMNS)
+        .agg(
+            F.expr("bool_or(NOT reissued) AS held_before"),
+            F.expr("bool_or(reissued OR replaced IS NULL) AS held_after"),
+        )
+        .where("held_before != held_after")
+        .selectExpr("IF(held_after, 'insert', 'delete') AS change", *SILVER_COLUMNS)
+    )
+
+
 def monthly_history(
     bronze: DataFrame,
     reissues: DataFrame,

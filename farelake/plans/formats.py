@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.counts import rows_where
+from farelake.functions.hashes import checksum
 from farelake.functions.money import rounded_sum
 from farelake.lake import Lake
 from farelake.operators.frames import periods_in, text_sql, union_all
@@ -57,15 +58,13 @@ def verify_copies(trips: DataFrame, copies: Mapping[str, Table]) -> DataFrame:
 
 
 def _monthly_figures(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    # The hash skips nulls, so it is also told which values are null.
-    row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
     return rows.groupBy("storage_format", *PICKUP_MONTH).agg(
         F.count("*").alias("trips"),
         rounded_sum("total_amount").alias("total_amount_sum"),
         rows_where("passenger_count IS NULL").alias("null_passengers"),
         F.min(PICKUP).alias("first_pickup"),
         F.max(DROPOFF).alias("last_dropoff"),
-        F.bit_xor(row_hash).alias("checksum"),
+        checksum(columns).alias("checksum"),
     )
 
 

@@ -26,6 +26,7 @@ from farelake.operators import (
 from farelake.periods import Period, TimeRange
 from farelake.plans.fleets import fleet_table
 from farelake.plans.load import load_status
+from farelake.plans.silver import freshness
 
 FORECAST_HORIZON = timedelta(weeks=2)
 
@@ -94,10 +95,12 @@ TABLE_REPORTS: dict[str, Callable[[Lake], DataFrame]] = {
     "profile": profile_report,
     "monthly": monthly_report,
     "load-status": load_status,
+    "freshness": freshness,
     "funnel": lambda lake: monitoring.removal_funnel(lake.bronze.read(), lake.rules),
     "discards": discard_report,
     "late-rows": lambda lake: monitoring.pickup_spread(lake.bronze.read()),
     "vendors": lambda lake: monitoring.vendor_scorecard(lake.bronze.read(), lake.zones()),
+    "unlisted-zones": lambda lake: monitoring.unlisted_zones(lake.bronze.read(), lake.zones()),
     "columns": lambda lake: profile.column_profile(lake.bronze.read()),
     "lineage": lambda lake: lineage.trip_origins(lake.bronze.read(), lake.rules),
     "files": lambda lake: lineage.file_accounts(lake.bronze.read(), lake.rules),

@@ -5,23 +5,29 @@ mark the months as stale, then change bronze, then rebuild every marked month. W
 stops, the marks are still there for the next one.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.functions.clock import timestamp
 from farelake.lake import Lake, Summary
 from farelake.operators.cleaning import clean_trips, pickup_months
 from farelake.operators.frames import periods_in
+from farelake.operators.joins import lookup
 from farelake.operators.reissues import (
     affected_rows,
     newest_issue_times,
     newest_issues,
     replace_files,
+    superseded_loads,
 )
 from farelake.periods import Period
 from farelake.plans.bronze import bronze_rows, load_periods
 from farelake.plans.silver import rebuild_months
 from farelake.plans.summaries import store_summary
-from farelake.schema import FILE_PERIOD, PICKUP_MONTH
+from farelake.schema import FILE_LOAD, FILE_PERIOD, INGESTED_AT, PICKUP_MONTH
+from farelake.sources.scratch import materialize
 from farelake.sources.table import Table
 
 
@@ -49,6 +55,21 @@ def apply_reissues(lake: Lake, reissues: DataFrame) -> list[Period]:
     return rebuild_stale_months(lake)
 
 
+def drop_superseded_loads(lake: Lake) -> list[Period]:
+    """Keep only the last load of each file; return the pickup months rebuilt."""
+    lake.bronze.recover()
+    return _withdraw(lake, superseded_loads(lake.bronze.read()))
+
+
+def undo_loads(lake: Lake, since: datetime) -> list[Period]:
+    """Take out the rows that were loaded from a time on; return the pickup months rebuilt.
+
+    Rows that those loads replaced do not come back. `refresh_republished` loads a period anew.
+    """
+    lake.bronze.recover()
+    return _withdraw(lake, lake.bronze.read().where(F.col(INGESTED_AT) >= timestamp(since)))
+
+
 def restate_summary(lake: Lake, summary: Summary, reissues: DataFrame) -> list[Period]:
     """Update a stored summary for all reissues not applied yet; return the pickup months updated.
 
@@ -75,6 +96,14 @@ def stale_months(lake: Lake) -> Table:
     return lake.side_table("stale_months", PICKUP_MONTH)
 
 
+def _withdraw(lake: Lake, loads: DataFrame) -> list[Period]:
+    loads = materialize(loads.select(*FILE_LOAD).distinct())
+    periods = periods_in(lookup(lake.bronze.read(), loads, FILE_LOAD, "semi"), FILE_PERIOD)
+    _mark_stale(lake, lookup(lake.bronze.read(periods), loads, FILE_LOAD, "semi"))
+    lake.bronze.rewrite_partitions(periods, lambda old: lookup(old, loads, FILE_LOAD, "anti"))
+    return rebuild_stale_months(lake)
+
+
 def _mark_stale(lake: Lake, changing_rows: DataFrame) -> None:
     months = pickup_months(changing_rows, lake.rules)
     stale_months(lake).append(months.withColumn("marked_at", F.current_timestamp()))

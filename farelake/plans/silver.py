@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 
-from farelake.functions.clock import on_days, within, within_months
+from farelake.functions.clock import within, within_months
 from farelake.functions.counts import rows_where, total
 from farelake.lake import Lake
 from farelake.operators.cleaning import (
@@ -24,6 +24,7 @@ from farelake.operators.cleaning import (
 )
 from farelake.operators.conform import conform
 from farelake.operators.corrections import as_corrections, upsert_trips
+from farelake.operators.differences import compare_months, rows_per_day, unseen_trips
 from farelake.operators.expectations import require_no_failures
 from farelake.operators.frames import periods_in
 from farelake.operators.joins import join_null_safe
@@ -35,7 +36,6 @@ from farelake.schema import (
     FILE_PERIOD,
     PICKUP,
     PICKUP_MONTH,
-    SILVER_COLUMNS,
     TRIP_KEY,
 )
 from farelake.sources.table import Table, in_partitions
@@ -116,20 +116,19 @@ def align_with_window(lake: Lake) -> list[Period]:
 def add_trips(lake: Lake, bronze: DataFrame) -> list[Period]:
     """Append the trips of some bronze rows that the table lacks; return the rows' pickup months.
 
-    No stored file is rewritten, and only the stored trips of the rows' own pickup days are
-    compared. Adding the same rows again, in full or after a stop, adds nothing twice.
+    No stored file is rewritten. Adding the same rows again, in full or after a stop, adds nothing
+    twice.
     """
     require_no_failures(bronze, lake.rules)
     rows = valid_rows(bronze, lake.rules)
-    days = [day for (day,) in rows.selectExpr(f"DATE({PICKUP})").distinct().collect()]
-    months = sorted({Period.of(day) for day in days})
+    per_day = rows_per_day(rows)
+    months = sorted({Period.of(day) for day in per_day})
     new = rows.distinct()
     if lake.silver.exists():
-        if not days:
+        if not months:
             return []
         lake.silver.recover()
-        stored = lake.silver.read(months).where(on_days(PICKUP, days)).select(*SILVER_COLUMNS)
-        new = join_null_safe(new, stored, list(SILVER_COLUMNS), "anti")
+        new = unseen_trips(rows, lake.silver.read(months), per_day)
     if (corrections := _logged_corrections(lake, months)) is not None:
         new = join_null_safe(new, corrections.select(*TRIP_KEY).distinct(), TRIP_KEY, "anti")
     lake.silver.append(_regrouped(with_pickup_parts(new), months))
@@ -155,6 +154,12 @@ def merge_corrections(lake: Lake, corrections: DataFrame) -> list[Period]:
     return months
 
 
+def freshness(lake: Lake) -> DataFrame:
+    """Per pickup month, whether the table holds what a rebuild would give now. Changes nothing."""
+    expected = _corrected(lake, clean_trips(lake.bronze.read(), lake.rules))
+    return compare_months(lake.trips(), expected)
+
+
 def read_pickup_range(lake: Lake, span: TimeRange) -> DataFrame:
     """The trips picked up in a range. A filter on the time alone would read every month."""
     return lake.trips().where(in_partitions(PICKUP_MONTH, span.periods) & within(PICKUP, span))

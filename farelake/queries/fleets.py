@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farelake.operators import fleets
 from farelake.plans.fleets import build_fleets, fleet_table
 from farelake.queries.inputs import MAY, empty_lake, read_tables
-from farelake.queries.sql_parts import CLEAN_TRIPS, cleaned, rounded_mean
+from farelake.queries.sql_parts import CLEAN_TRIPS, cleaned, funnel, rounded_mean
 from farelake.schema import CONSUMPTION_COLUMNS, FLEET_TIME_COLUMNS
 
 _GREEN = """(
@@ -67,3 +67,15 @@ SELECT pickup_year, pickup_month, PULocationID, count(*) FILTER (fleet = 'yellow
        100 * yellow_count / count(*) AS yellow_share_pct
 FROM ({MULTI_FLEET_CONSUMPTION_BUILD_SQL}) GROUP BY pickup_year, pickup_month, PULocationID
 """
+
+
+def fleet_quality_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that deduplication and each rule remove from each of the three fleets."""
+    return fleets.fleet_funnels(_records(spark, data_dir))
+
+
+FLEET_QUALITY_FUNNEL_SQL = f"""
+SELECT 'yellow' AS fleet, * FROM ({funnel("yellow_trips")})
+UNION ALL SELECT 'green', * FROM ({funnel(_GREEN)})
+UNION ALL SELECT 'fhv', * FROM ({funnel(_FOR_HIRE)})
+"""

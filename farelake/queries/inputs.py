@@ -82,3 +82,10 @@ def built_lake(spark: SparkSession, data_dir: str) -> Lake:
     lake = lake_reading(read_bronze(spark, data_dir))
     build_silver(lake)
     return lake
+
+
+def stored_lake(spark: SparkSession, data_dir: str) -> Lake:
+    """Like `built_lake`, with a bronze table of its own that jobs may change."""
+    lake = lake_holding(read_bronze(spark, data_dir))
+    build_silver(lake)
+    return lake

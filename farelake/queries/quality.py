@@ -6,7 +6,7 @@ from farelake.operators import monitoring
 from farelake.operators.frames import periods_in
 from farelake.plans import quality
 from farelake.queries.inputs import lake_reading, read_bronze, read_zones
-from farelake.queries.sql_parts import PASSES, PICKUP_PARTS, REASON, TRIP_VALUES
+from farelake.queries.sql_parts import PASSES, PICKUP_PARTS, REASON, TRIP_VALUES, funnel
 from farelake.schema import BRONZE_COLUMNS, CHARGE_COLUMNS, FILE_PERIOD
 
 
@@ -15,24 +15,7 @@ def quality_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.removal_funnel(read_bronze(spark, data_dir))
 
 
-QUALITY_FUNNEL_SQL = f"""
-WITH trips AS (SELECT {REASON} AS reason FROM (SELECT DISTINCT {TRIP_VALUES} FROM yellow_trips)),
-counts AS (
-    SELECT (SELECT count(*) FROM yellow_trips) AS loaded, count(*) AS once,
-           once - count(*) FILTER (reason = 'null_time') AS timed,
-           timed - count(*) FILTER (reason = 'negative_duration') AS forward,
-           count(*) FILTER (reason IS NULL) AS kept
-    FROM trips),
-stages AS (
-    SELECT unnest([1, 2, 3, 4, 5]) AS stage_no,
-           unnest(['duplicate', 'null_time', 'negative_duration', 'outside_window', 'total']) stage,
-           unnest([loaded, once, timed, forward, loaded]) AS rows_in,
-           unnest([once, timed, forward, kept, kept]) AS rows_out, loaded
-    FROM counts)
-SELECT stage_no, stage, rows_in, rows_in - rows_out AS rows_removed, rows_out,
-       IF(loaded = 0, 0, 100 * rows_removed / loaded) AS removed_pct
-FROM stages
-"""
+QUALITY_FUNNEL_SQL = funnel("yellow_trips")
 
 
 def quality_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,3 +137,19 @@ LEFT JOIN taxi_zones origin ON origin.locationid = pulocationid
 LEFT JOIN taxi_zones destination ON destination.locationid = dolocationid
 GROUP BY ALL
 """
+
+
+def unlisted_zone_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone ids that occur in bronze but not in the zone list, which may be out of date."""
+    return monitoring.unlisted_zones(read_bronze(spark, data_dir), read_zones(spark, data_dir))
+
+
+UNLISTED_ZONE_IDS_SQL = """
+WITH ends AS (
+    SELECT pulocationid AS locationid, TRUE AS is_pickup, _ingestion_timestamp FROM yellow_trips
+    UNION ALL SELECT dolocationid, FALSE, _ingestion_timestamp FROM yellow_trips)
+SELECT locationid, count(*) FILTER (is_pickup) AS pickups,
+       count(*) FILTER (NOT is_pickup) AS dropoffs,
+       min(_ingestion_timestamp) AS first_loaded_at, max(_ingestion_timestamp) AS last_loaded_at
+FROM ends ANTI JOIN taxi_zones USING (locationid) WHERE locationid IS NOT NULL GROUP BY ALL
+"""

@@ -13,7 +13,7 @@ from farelake.operators.cleaning import clean_trips
 from farelake.operators.profile import before_and_after, monthly_trips
 from farelake.operators.rules import QualityRules, Rule
 from farelake.periods import TimeRange
-from farelake.plans.restate import apply_reissues, refresh_republished, restate_summary
+from farelake.plans import restate
 from farelake.plans.silver import align_with_window, build_silver, merge_corrections, rebuild_months
 from farelake.plans.summaries import MONTHLY_REPORT, store_summary
 from farelake.queries.inputs import (
@@ -21,11 +21,11 @@ from farelake.queries.inputs import (
     MARCH,
     MAY,
     built_lake,
-    lake_holding,
     lake_reading,
     land,
     read_bronze,
     read_reissues,
+    stored_lake,
 )
 from farelake.queries.loading import REPUBLISHED_BRONZE_SQL
 from farelake.queries.sql_parts import (
@@ -35,6 +35,7 @@ from farelake.queries.sql_parts import (
     PASSES,
     PICKUP_PARTS,
     RECORD,
+    TRIP,
     TRIP_VALUES,
     cleaned,
     rounded_mean,
@@ -114,10 +115,9 @@ GROUP BY ALL
 
 def republished_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry a republished March through both tables, and return the consumption table."""
-    lake = lake_holding(read_bronze(spark, data_dir))
-    build_silver(lake)
+    lake = stored_lake(spark, data_dir)
     land(lake, data_dir, [MARCH])
-    refresh_republished(lake, MARCH)
+    restate.refresh_republished(lake, MARCH)
     return lake.trips()
 
 
@@ -153,9 +153,8 @@ def _reissued_bronze_sql(known: str = "TRUE") -> str:
 
 def silver_replace_reissued_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply each reissued file's newest issue to both tables; return the consumption table."""
-    lake = lake_holding(read_bronze(spark, data_dir))
-    build_silver(lake)
-    apply_reissues(lake, read_reissues(spark, data_dir))
+    lake = stored_lake(spark, data_dir)
+    restate.apply_reissues(lake, read_reissues(spark, data_dir))
     return lake.trips()
 
 
@@ -168,7 +167,7 @@ def monthly_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     report = lake.summary_table(MONTHLY_REPORT)
     store_summary(lake, MONTHLY_REPORT, clean_trips(lake.bronze.read()))
     before = materialize(report.read())
-    restate_summary(lake, MONTHLY_REPORT, read_reissues(spark, data_dir))
+    restate.restate_summary(lake, MONTHLY_REPORT, read_reissues(spark, data_dir))
     return before_and_after(before, report.read()).withColumnsRenamed(
         {"mean_total_before": "mean_before", "mean_total_after": "mean_after"}
     )
@@ -219,3 +218,39 @@ SELECT source_file, count(*) FILTER (side = -1) AS old_rows, count(*) FILTER (si
        new_rows - unchanged_rows AS added_rows, sum(side * {CENTS})::BIGINT AS change_cents
 FROM sides GROUP BY source_file HAVING new_rows > 0
 """
+
+
+def reissue_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inserts and deletes by which a copy of the consumption table can follow the reissues."""
+    return reissues.trip_changes(read_bronze(spark, data_dir), read_reissues(spark, data_dir))
+
+
+REISSUE_CHANGE_FEED_SQL = f"""
+WITH earlier AS (SELECT {TRIP} FROM {CLEAN_TRIPS}),
+later AS (SELECT {TRIP} FROM {cleaned(_reissued_bronze_sql())})
+SELECT 'insert' AS change, * FROM (FROM later EXCEPT FROM earlier)
+UNION ALL SELECT 'delete', * FROM (FROM earlier EXCEPT FROM later)
+"""
+
+
+def superseded_load_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take all but each file's last load out of both tables, and return the bronze table."""
+    lake = stored_lake(spark, data_dir)
+    restate.drop_superseded_loads(lake)
+    return lake.bronze_rows()
+
+
+SUPERSEDED_LOAD_CLEANUP_SQL = f"FROM yellow_trips {_LAST_ISSUE}"
+
+
+def load_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undo the loads from 15 May on in both tables, and return the consumption table."""
+    lake = stored_lake(spark, data_dir)
+    restate.undo_loads(lake, since=datetime(2023, 5, 15))
+    return lake.trips()
+
+
+LOAD_ROLLBACK_SQL = f"""
+WITH known AS (FROM yellow_trips WHERE _ingestion_timestamp < TIMESTAMP '2023-05-15')
+FROM {cleaned("known")}
+"""

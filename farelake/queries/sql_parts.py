@@ -44,6 +44,28 @@ def cleaned(bronze: str = "yellow_trips") -> str:
     return f"(SELECT DISTINCT {TRIP_VALUES}, {PICKUP_PARTS} FROM {bronze} WHERE {PASSES})"
 
 
+def funnel(bronze: str) -> str:
+    """A query for the rows that each stage of cleaning removes from a table or subquery."""
+    return f"""
+WITH trips AS (SELECT {REASON} AS reason FROM (SELECT DISTINCT {TRIP_VALUES} FROM {bronze})),
+counts AS (
+    SELECT (SELECT count(*) FROM {bronze}) AS loaded, count(*) AS once,
+           once - count(*) FILTER (reason = 'null_time') AS timed,
+           timed - count(*) FILTER (reason = 'negative_duration') AS forward,
+           count(*) FILTER (reason IS NULL) AS kept
+    FROM trips),
+stages AS (
+    SELECT unnest([1, 2, 3, 4, 5]) AS stage_no,
+           unnest(['duplicate', 'null_time', 'negative_duration', 'outside_window', 'total']) stage,
+           unnest([loaded, once, timed, forward, loaded]) AS rows_in,
+           unnest([once, timed, forward, kept, kept]) AS rows_out, loaded
+    FROM counts)
+SELECT stage_no, stage, rows_in, rows_in - rows_out AS rows_removed, rows_out,
+       IF(loaded = 0, 0, 100 * rows_removed / loaded) AS removed_pct
+FROM stages
+"""
+
+
 def converted(column: str, kind: str) -> str:
     """A published value as the canonical type; text must be a decimal number to become a number."""
     if kind in ("string", "timestamp_ntz"):

@@ -86,6 +86,9 @@ ROUTE = ("PULocationID", "DOLocationID")
 # What a correction or a refund has in common with the trip it concerns. Not unique.
 TRIP_KEY = ("VendorID", PICKUP, DROPOFF, *ROUTE)
 
+# One load of one file: a file that is loaded or issued again gets a new ingestion time.
+FILE_LOAD = (SOURCE_FILE, INGESTED_AT)
+
 # Bronze is partitioned by the period of the file, silver by the month of the pickup.
 FILE_PERIOD = ("year", "month")
 PICKUP_MONTH = ("pickup_year", "pickup_month")

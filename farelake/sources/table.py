@@ -29,7 +29,6 @@ _FORMAT_OPTIONS = {
         **_MICROSECONDS,
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
-        "multiLine": "true",
         "nullValue": r"\N",
     },
     "delta": {"overwriteSchema": "true"},
@@ -97,6 +96,9 @@ class Table:
         catalog.create_namespace(self.spark, self.name)
         writer = rows.write.format(self.storage_format).partitionBy(*self.partition_by)
         writer = writer.options(**_FORMAT_OPTIONS.get(self.storage_format, {}))
+        if self.storage_format == "csv":
+            # Only text can hold line breaks, and allowing for them keeps files from being split.
+            writer = writer.option("multiLine", any(kind == "string" for _, kind in rows.dtypes))
         if folder := self._unmanaged_folder():
             writer = writer.options(path=folder.path, partitionOverwriteMode="static")
         writer.saveAsTable(self.name, mode="overwrite")

@@ -51,6 +51,7 @@ def test_loaded_data_is_corrected_and_maintained(run, lake, tmp_path):
     assert run("--landing", str(tmp_path / "again"), "republish", "2023-02") == "Rebuilt 2023-02"
     assert run("reissue", corrected(3.0)) == "Rebuilt 2023-03"
     assert run("merge", corrected(4.0)) == "Rewrote 2023-03"
+    assert run("tidy") == run("undo", "2999-01-01") == "Rebuilt nothing"
     assert run("compact") == "Compacted nothing"
     assert run("cluster", "2023-03") == "Clustered 2023-03"
     assert column(lake.trips()) == [2.0, 4.0]

@@ -57,6 +57,7 @@ def test_distinct_routes_are_within_five_percent(spark, folder):
 
 def test_no_trips_serve_no_routes(spark, empty_folder):
     assert distributions.approx_distinct_routes(spark, empty_folder).collect() == [("all", 0, 0)]
+    assert distributions.approx_frequent_routes(spark, empty_folder).collect() == []
 
 
 def test_frequent_routes_are_all_found(spark, folder):

@@ -9,7 +9,7 @@ from farelake.plans import restate, silver
 from farelake.plans.summaries import MONTHLY_REPORT, store_summary
 from tests.comparison import assert_same_rows
 from tests.lakes import assert_silver_follows_bronze, column, files_of, fill, stop_at, stop_mid_swap
-from tests.rows import APRIL, FEBRUARY, JANUARY, MARCH, MAY, bronze_of, land_rows, row
+from tests.rows import APRIL, FEBRUARY, JANUARY, MARCH, MAY, at, bronze_of, land_rows, row
 
 
 def stored_means(lake) -> dict[int, float]:
@@ -83,6 +83,40 @@ def test_an_issue_that_arrives_after_a_newer_one_is_ignored(spark, lake):
     assert column(lake.trips()) == [3.0]
 
 
+def test_the_rows_of_a_broken_load_are_taken_out_of_both_tables(lake):
+    fill(
+        lake,
+        row("01-05", file="january", total_amount=1.0),
+        row("02-05", loaded="03-01", total_amount=2.0),
+        row("03-01", loaded="03-01", total_amount=99.0, month=2),
+        *[row("02-05", loaded="03-02", total_amount=amount) for amount in (2.0, 3.0)],
+    )
+    january = files_of(lake.silver, JANUARY) | files_of(lake.bronze, JANUARY)
+    assert restate.drop_superseded_loads(lake) == [FEBRUARY, MARCH]
+    assert column(lake.bronze.read()) == column(lake.trips()) == [1.0, 2.0, 3.0]
+    assert files_of(lake.silver, JANUARY) | files_of(lake.bronze, JANUARY) == january
+
+
+def test_a_stopped_undo_is_completed_by_the_next_one(lake):
+    also_known_earlier = row("02-05", loaded="03-01")
+    fill(lake, row("02-05", loaded="02-28 23:59"), also_known_earlier, row("03-01", loaded="03-02"))
+    with stop_mid_swap(lake.bronze):
+        restate.undo_loads(lake, at("03-01"))
+    assert restate.undo_loads(lake, at("03-01")) == [FEBRUARY, MARCH]
+    assert column(lake.bronze.read(), "month") == column(lake.trips(), "pickup_month") == [2]
+
+
+def test_months_that_a_rebuild_would_change_are_reported(spark, lake):
+    fill(lake, row("01-05"), row("02-05"), row("03-05"))
+    silver.merge_corrections(lake, bronze_of(spark, row("01-05", total_amount=1.0)))
+    now_in_bronze = [row("01-05"), row("02-05", total_amount=2.0), row("04-05")]
+    lake.bronze.overwrite(bronze_of(spark, *now_in_bronze))
+    assert_same_rows(
+        silver.freshness(lake).drop("pickup_year").collect(),
+        [(1, 1, 1, True), (2, 1, 1, False), (3, 1, 0, False), (4, 0, 1, False)],
+    )
+
+
 def test_the_newest_corrections_of_a_key_replace_all_its_trips(spark, lake):
     fill(
         lake,
