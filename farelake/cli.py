@@ -20,7 +20,8 @@ from farelake.plans.fleets import build_fleets, fleet_table
 from farelake.plans.reports import MONTH_REPORTS, TABLE_REPORTS
 from farelake.plans.summaries import SUMMARIES
 from farelake.schema import FLEET_TIME_COLUMNS
-from farelake.session import session_builder
+from farelake.session import session_builder, size_shuffles
+from farelake.sources.storage import Location
 from farelake.streaming import monitor
 from farelake.streaming.landing import watch_landing_zone
 from farelake.streaming.runner import bronze_stream
@@ -40,7 +41,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("farelake").setLevel(logging.INFO)
-    _run(_lake(session_builder().getOrCreate(), args), args)
+    lake = _lake(session_builder().getOrCreate(), args)
+    size_shuffles(lake.spark, _input_bytes(lake, args))
+    _run(lake, args)
 
 
 def ready_made_queries() -> dict[str, Query]:
@@ -72,6 +75,14 @@ def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
     )
 
 
+def _input_bytes(lake: Lake, args: argparse.Namespace) -> int:
+    """About the most that the command may read."""
+    folder = args.data_dir if args.command == "run" else args.landing
+    if folder:
+        return Location(lake.spark, folder).size()
+    return lake.bronze.location().size() if lake.bronze.exists() else 0
+
+
 def _run(lake: Lake, args: argparse.Namespace) -> None:
     match args.command:
         case "land":

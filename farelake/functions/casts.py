@@ -2,6 +2,8 @@
 
 from pyspark.sql import types as T
 
+from farelake.functions.quoting import quoted
+
 # Spark's own cast also takes NaN, Infinity, hexadecimal and suffixed numbers such as 1d.
 _DECIMAL_NUMBER = r"^ *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]{1,2})? *\z"
 
@@ -9,11 +11,6 @@ _INTEGER_TYPES = ("int", "bigint")
 _TIME_TYPES = (T.TimestampNTZType, T.TimestampType, T.DateType)
 
 
-def quoted(name: str) -> str:
-    """A column name as SQL text, whatever characters it has."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def convert_sql(field: T.StructField | None, target: str) -> str:
     """SQL text that reads a source column as the target type, with or without ANSI mode.
 

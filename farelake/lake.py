@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.functions.casts import quoted
+from farelake.functions.quoting import quoted
 from farelake.operators.rules import DEFAULT_RULES, QualityRules
 from farelake.schema import (
     BRONZE_COLUMNS,

@@ -25,10 +25,13 @@ FARE_MODEL = Regression(
         "IF(payment_type = 1, 1, 0)",  # only tips paid by card are in the total
         "IF(payment_type = 1, miles, 0)",
         "IF(pickup_hour BETWEEN 6 AND 15, 0, 1)",
+        "IF(is_older, 1, 0)",  # tariffs change, and the last month shows the present one
+        "IF(is_older, miles, 0)",
     ),
     group=ROUTE,
     prior_rows=5,
     outlier_limit=5.0,
+    reweightings=1,
 )
 
 
@@ -39,6 +42,7 @@ def predict_totals(trips: DataFrame, month: Period) -> DataFrame:
         {
             "miles": F.expr(f"IF(trip_distance BETWEEN 0 AND {MAX_MILES}, trip_distance, 0D)"),
             "minutes": F.when(minutes <= MAX_MINUTES, minutes).otherwise(0.0),
+            "is_older": month_number(*PICKUP_MONTH) < month.number - 1,
         }
     )
     model = FARE_MODEL.fit(charged.where(month_number(*PICKUP_MONTH) < month.number))

@@ -3,7 +3,8 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from farelake.operators.joins import lookup
 from farelake.sources.scratch import materialize
 
 # Just enough to keep the equations solvable when a feature is constant or repeats another.
-_RIDGE = 1e-3
+_RIDGE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,8 @@ class Regression:
     """What to learn: `label` from `features`, which are SQL expressions that are always finite.
 
     A group's offset is its mean residual, shrunk as if it had `prior_rows` more rows with none.
-    If `outlier_limit` is set, residuals beyond it count only that much (Huber's loss).
+    If `outlier_limit` is set, residuals beyond it count only that much (Huber's loss). That takes
+    one more pass per reweighting, where MLlib's own Huber solver would take dozens.
     """
 
     label: str
@@ -45,7 +47,7 @@ class Regression:
     reweightings: int = 2
 
     def fit(self, rows: DataFrame) -> FittedRegression:
-        """Fit in a few aggregates over the rows; each returns only a matrix of sums."""
+        """Fit the formula by least squares, and then the offsets to what it leaves."""
         formula = self._least_squares(rows, weight="1D")
         residual = f"({self.label} - {formula})"
         if limit := self.outlier_limit:
@@ -58,15 +60,14 @@ class Regression:
         return FittedRegression(formula, self.group, offsets)
 
     def _least_squares(self, rows: DataFrame, weight: str) -> str:
-        terms = ["1D", *self.features]
-        size = len(terms)
-        columns = [f"DOUBLE({term}) AS x{i}" for i, term in enumerate([*terms, self.label])]
-        # The upper triangle of X'WX, with X'Wy as one more column.
-        cells = np.triu_indices(size, m=size + 1)
-        products = [f"coalesce(sum(weight * x{i} * x{j}), 0D)" for i, j in zip(*cells)]
-        sums = np.zeros((size, size + 1))
-        sums[cells] = rows.selectExpr(*columns, f"{weight} AS weight").selectExpr(*products).first()
-        upper, target = sums[:, :size], sums[:, size]
-        gram = upper + np.triu(upper, 1).T + _RIDGE * np.eye(size)
-        coefficients = np.linalg.lstsq(gram, target)[0]
-        return "(" + " + ".join(f"{c:.17e} * ({t})" for c, t in zip(coefficients, terms)) + ")"
+        if rows.isEmpty():
+            return "0D"
+        features = F.expr(f"CAST(array({', '.join(self.features)}) AS ARRAY<DOUBLE>)")
+        examples = rows.select(
+            array_to_vector(features).alias("features"),
+            F.expr(self.label).alias("label"),
+            F.expr(weight).alias("weight"),
+        )
+        model = GeneralizedLinearRegression(weightCol="weight", regParam=_RIDGE).fit(examples)
+        terms = zip([model.intercept, *model.coefficients], ["1", *self.features], strict=True)
+        return "(" + " + ".join(f"{factor:.17e} * ({term})" for factor, term in terms) + ")"

@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField
 
-from farelake.functions.casts import convert_sql, quoted
+from farelake.functions.casts import convert_sql
+from farelake.functions.quoting import quoted
 from farelake.schema import DROPOFF, FLEET_TIME_COLUMNS, PICKUP, REQUIRED_COLUMNS
 
 

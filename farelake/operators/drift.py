@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from farelake.functions.casts import convert_sql, quoted
+from farelake.functions.casts import convert_sql
+from farelake.functions.quoting import quoted, text_sql
 from farelake.operators.conform import fields_by_name, missing_columns
-from farelake.operators.frames import as_rows, text_sql, union_all
+from farelake.operators.frames import as_rows, union_all
 from farelake.schema import REQUIRED_COLUMNS, TRIP_COLUMNS
 
 

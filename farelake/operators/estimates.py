@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import month_label
-from farelake.operators.frames import as_rows, text_sql
+from farelake.functions.quoting import text_sql
+from farelake.operators.frames import as_rows
 from farelake.schema import PICKUP, PICKUP_MONTH, ROUTE, SILVER_COLUMNS
 
 # HyperLogLog sketches with 2^14 registers have a relative standard error of 0.8 percent.

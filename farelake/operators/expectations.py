@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.counts import percent
-from farelake.operators.frames import as_rows, text_sql
+from farelake.functions.quoting import text_sql
+from farelake.operators.frames import as_rows
 from farelake.operators.rules import QualityRules, Rule
 
 

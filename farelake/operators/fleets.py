@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from farelake.functions.counts import percent, rows_where
 from farelake.functions.money import rounded_mean
+from farelake.functions.quoting import text_sql
 from farelake.operators.cleaning import valid_rows, with_pickup_parts
 from farelake.operators.conform import conform, require_columns, with_canonical_times
-from farelake.operators.frames import text_sql, union_all
+from farelake.operators.frames import union_all
 from farelake.operators.monitoring import removal_funnel
 from farelake.operators.rules import DEFAULT_RULES, QualityRules
 from farelake.periods import Period

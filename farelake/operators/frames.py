@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.functions.quoting import text_sql
 from farelake.periods import Period
 
 
@@ -19,13 +20,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def text_sql(value: str | None) -> str:
-    """A string, or a null string, as SQL text."""
-    if value is None:
-        return "STRING(NULL)"
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def as_rows(rows: Iterable[Mapping[str, str]]) -> Column:
     """A generator that turns each input row into several, given as {column: SQL expression}."""
     structs = [

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from farelake.functions.clock import month_number
 from farelake.functions.counts import percent, rows_where, total
+from farelake.functions.quoting import text_sql
 from farelake.operators.cleaning import tally_copies, with_pickup_parts
-from farelake.operators.frames import as_rows, text_sql
+from farelake.operators.frames import as_rows
 from farelake.operators.joins import lookup
 from farelake.operators.rules import DEFAULT_RULES, QualityRules
 from farelake.schema import (

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from farelake.functions.clock import month_label
 from farelake.functions.counts import percent, total
-from farelake.operators.frames import as_rows, text_sql, union_all
+from farelake.functions.quoting import text_sql
+from farelake.operators.frames import as_rows, union_all
 from farelake.schema import FILE_PERIOD, MEASURES, PICKUP_MONTH, REQUIRED_COLUMNS, TRIP_COLUMNS
 
 _NUMERIC_TYPES = ("int", "bigint", "double")

@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import within_sql
-from farelake.operators.frames import text_sql
+from farelake.functions.quoting import text_sql
 from farelake.periods import DEFAULT_WINDOW, TimeRange
 from farelake.schema import DROPOFF, PICKUP
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from farelake.functions.counts import rows_where
 from farelake.functions.hashes import checksum
 from farelake.functions.money import rounded_sum
+from farelake.functions.quoting import text_sql
 from farelake.lake import Lake
-from farelake.operators.frames import periods_in, text_sql, union_all
+from farelake.operators.frames import periods_in, union_all
 from farelake.schema import DROPOFF, PICKUP, PICKUP_MONTH
 from farelake.sources.parallel import concurrently
 from farelake.sources.scratch import materialize

@@ -7,9 +7,9 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farelake.functions.quoting import text_sql
 from farelake.lake import Lake
 from farelake.operators.cleaning import clean_trips
-from farelake.operators.frames import text_sql
 from farelake.periods import DEFAULT_WINDOW, Period
 from farelake.plans.silver import build_silver
 from farelake.sources.parallel import concurrently

@@ -2,6 +2,12 @@
 
 from pyspark.sql import SparkSession
 
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+# Trips take about four times as much room in a shuffle as in parquet files.
+_FILE_BYTES_PER_PARTITION = 64 << 20
+_MAX_PARTITIONS = 200_000
+
 
 def session_builder(app_name: str = "farelake") -> SparkSession.Builder:
     """A builder that leaves master, memory and partitions to spark-submit or to the caller."""
@@ -13,3 +19,14 @@ def session_builder(app_name: str = "farelake") -> SparkSession.Builder:
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
+
+
+def size_shuffles(spark: SparkSession, file_bytes: int) -> None:
+    """Start shuffles with enough partitions for so much input, unless their number is set already.
+
+    Adaptive execution merges partitions that turn out small, but never splits an aggregate's.
+    """
+    needed = min(file_bytes // _FILE_BYTES_PER_PARTITION, _MAX_PARTITIONS)
+    is_set = spark.conf.get(_INITIAL_PARTITIONS, None) is not None
+    if not is_set and needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(_INITIAL_PARTITIONS, needed)

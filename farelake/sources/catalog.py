@@ -42,20 +42,20 @@ def leftover_folder(spark: SparkSession, name: str) -> Location | None:
     return folder if folder.exists() else None
 
 
-def reattach(spark: SparkSession, name: str, storage_format: str) -> bool:
-    """Register a table that an earlier application wrote; tell whether there is one.
+def forgotten_folder(spark: SparkSession, name: str) -> Location | None:
+    """The folder of a table that an earlier application wrote and the catalog no longer knows.
 
     Without a metastore, Spark forgets its tables when the application ends although their files
     stay in the warehouse. An incremental job must not take such a table for a new one.
     """
     if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
-        return False
+        return None
     folder = leftover_folder(spark, name)
-    if folder is None or not (folder.holds("_SUCCESS") and folder.holds("[^._]*")):
-        return False
+    return folder if folder and folder.holds("_SUCCESS") else None
+
+
+def stored_schema(folder: Location, storage_format: str) -> str:
+    """The columns of a table's files, as DDL."""
     if storage_format not in _SELF_DESCRIBING_FORMATS:
-        raise RuntimeError(f"Reopening the {storage_format} table {name} needs a metastore")
-    spark.catalog.createTable(name, folder.path, storage_format, mergeSchema="true")
-    if folder.holds("*=*"):
-        spark.catalog.recoverPartitions(name)
-    return True
+        raise RuntimeError(f"Reopening the {storage_format} table {folder.path} needs a metastore")
+    return folder.spark.read.load(folder.pattern, storage_format, mergeSchema=True).schema.toDDL()

@@ -42,6 +42,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files under the path; 0 if there is nothing."""
+        return self._fs.getContentSummary(self._path).getLength() if self.exists() else 0
+
     def holds(self, pattern: str) -> bool:
         return len(self._matches(pattern)) > 0
 

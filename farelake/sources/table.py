@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from farelake.functions.quoting import text_sql
 from farelake.sources import catalog
 from farelake.sources.storage import Location
 
@@ -21,6 +22,8 @@ log = logging.getLogger(__name__)
 Partition = tuple[int | str, ...]
 Transform = Callable[[DataFrame], DataFrame]
 
+_PENDING_REWRITES = "_staging/*/pending.json"
+
 # By default the text formats cut times to milliseconds, and CSV alters padded or empty text.
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _FORMAT_OPTIONS = {
@@ -58,9 +61,7 @@ class Table:
         catalog.check_name(self.name)
 
     def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.name) or catalog.reattach(
-            self.spark, self.name, self.storage_format
-        )
+        return self.spark.catalog.tableExists(self.name) or self._reattach()
 
     def require(self) -> None:
         if not self.exists():
@@ -87,8 +88,8 @@ class Table:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the table and its schema, creating it and its namespace if need be.
 
-        While the layout stays the same, the old rows remain readable until the new ones are
-        written, and survive if the write fails.
+        If the catalog knows the table with the same partitions and columns, the old rows remain
+        readable until the new ones are written, and survive if the write fails.
         """
         if self.partition_by and self._has_layout_of(rows):
             self.replace_partitions(rows, self.partitions())
@@ -154,7 +155,7 @@ class Table:
         folder = self.exists() and catalog.describe(self.spark, self.name).get("Location")
         if not folder:
             return
-        for note in Location(self.spark, folder).glob("_staging/*/pending.json"):
+        for note in Location(self.spark, folder).glob(_PENDING_REWRITES):
             self._apply_staged(note.parent, layout=lambda rows: rows)
             log.warning("Finished an interrupted rewrite; %s is no longer needed", note.parent.path)
 
@@ -176,6 +177,24 @@ class Table:
         if fields:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(fields).toDDL()})")
 
+    def _reattach(self) -> bool:
+        """Register the table if an earlier application left it behind; tell whether one did."""
+        folder = catalog.forgotten_folder(self.spark, self.name)
+        if folder and folder.holds("[^._]*"):
+            schema = catalog.stored_schema(folder, self.storage_format)
+        elif folder and (notes := folder.glob(_PENDING_REWRITES)):
+            schema = json.loads(notes[0].read_text())["schema"]
+        else:
+            return False
+        layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE {self.name} ({schema}) USING {self.storage_format} {layout} "
+            f"LOCATION {text_sql(folder.path)}"
+        )
+        if self.partition_by:
+            self.spark.catalog.recoverPartitions(self.name)
+        return True
+
     def _apply_staged(self, stage: Location, layout: Transform) -> None:
         note = json.loads((stage / "pending.json").read_text())
         staged = self.spark.read.schema(note["schema"]).parquet((stage / "rows").pattern)

@@ -22,8 +22,12 @@ def watch_landing_zone(
     A stream has one schema and the files have several. So the stream carries only their paths, at
     most `files_per_batch` at a time, and each batch reads its files by their own layouts.
     """
-    pattern = f"{lake.landing.root.pattern}/year=*/month=*/*.parquet"
-    files = new_files(lake.spark, files_per_batch).load(pattern, "binaryFile", _FILE_SCHEMA)
+    # A pattern of folders takes one listing per folder; a pattern of files, one per file.
+    files = (
+        new_files(lake.spark, files_per_batch)
+        .options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        .load(f"{lake.landing.root.pattern}/year=*/month=*", "binaryFile", _FILE_SCHEMA)
+    )
 
     def load(batch: DataFrame, _: int) -> None:
         load_files(lake, [path for (path,) in batch.collect()])

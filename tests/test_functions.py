@@ -6,7 +6,7 @@ import pytest
 
 from farelake.functions import clock, money
 from farelake.functions.counts import percent, total
-from farelake.operators.frames import text_sql
+from farelake.functions.quoting import text_sql
 from tests.rows import at, table_of
 
 

@@ -75,6 +75,15 @@ def test_the_next_write_finishes_an_interrupted_rewrite_once(spark, table):
     assert column(table.read(), "value") == [11, 12, 20, 30]
 
 
+@pytest.mark.parametrize("table", ["reattached"], indirect=True)
+def test_a_later_application_finishes_a_rewrite_that_left_no_partition(spark, table):
+    with stop_mid_swap(table):
+        table.rewrite_partitions(table.partitions())
+    spark.sql(f"DROP TABLE {table.name}")
+    table.append(table_of(spark, SCHEMA, (12, 1)))
+    assert column(table.read(), "value") == [10, 12, 20, 30]
+
+
 @pytest.mark.parametrize("storage_format", ["parquet", "orc", "json", "csv"])
 def test_every_format_keeps_times_numbers_and_text_exactly(spark, lake, storage_format):
     schema = "moment timestamp_ntz, amount double, note string, part int"
