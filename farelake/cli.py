@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake import queries
 from farelake.lake import Lake
+from farelake.operators.expectations import RuleViolationError
 from farelake.operators.rules import Action, QualityRules, Rule
 from farelake.periods import DEFAULT_WINDOW, Period, TimeRange
 from farelake.plans import bronze, layout, load, quality, restate, silver
@@ -22,6 +23,7 @@ from farelake.plans.summaries import SUMMARIES
 from farelake.schema import FLEET_TIME_COLUMNS
 from farelake.session import session_builder, size_shuffles
 from farelake.sources.storage import Location
+from farelake.sources.table import TableNotBuiltError
 from farelake.streaming import monitor
 from farelake.streaming.landing import watch_landing_zone
 from farelake.streaming.runner import bronze_stream
@@ -43,7 +45,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("farelake").setLevel(logging.INFO)
     lake = _lake(session_builder().getOrCreate(), args)
     size_shuffles(lake.spark, _input_bytes(lake, args))
-    _run(lake, args)
+    try:
+        _run(lake, args)
+    except (FileNotFoundError, RuleViolationError, TableNotBuiltError) as refusal:
+        raise SystemExit(str(refusal)) from refusal
 
 
 def ready_made_queries() -> dict[str, Query]:

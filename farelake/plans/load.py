@@ -1,13 +1,14 @@
 """Loads that go through both tables: all periods at once, a backfill, or the newest month."""
 
 from collections.abc import Collection, Iterable
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import timestamp
 from farelake.lake import Lake
-from farelake.operators.frames import as_rows, one_row
+from farelake.operators.frames import as_rows, one_row, periods_in
 from farelake.operators.profile import monthly_trips
 from farelake.periods import Period
 from farelake.plans.bronze import build_bronze, ingestion_time, load_periods
@@ -52,6 +53,14 @@ def finished_periods(lake: Lake) -> Table:
     return lake.side_table("finished_periods", FILE_PERIOD)
 
 
+def reopen_periods(lake: Lake, since: datetime) -> None:
+    """Strike the periods finished from a time on off the record, so that they load again."""
+    record = finished_periods(lake)
+    if record.exists():
+        recent = record.read().where(F.col("finished_at") >= timestamp(since))
+        record.drop_partitions(periods_in(recent, FILE_PERIOD))
+
+
 def load_status(lake: Lake) -> DataFrame:
     """Each finished period with its attempt, its bronze rows and the trips picked up in it."""
     period = list(FILE_PERIOD)

@@ -24,6 +24,7 @@ from farelake.operators.reissues import (
 )
 from farelake.periods import Period
 from farelake.plans.bronze import bronze_rows, load_periods
+from farelake.plans.load import reopen_periods
 from farelake.plans.silver import rebuild_months
 from farelake.plans.summaries import store_summary
 from farelake.schema import FILE_LOAD, FILE_PERIOD, INGESTED_AT, PICKUP_MONTH
@@ -64,8 +65,9 @@ def drop_superseded_loads(lake: Lake) -> list[Period]:
 def undo_loads(lake: Lake, since: datetime) -> list[Period]:
     """Take out the rows that were loaded from a time on; return the pickup months rebuilt.
 
-    Rows that those loads replaced do not come back. `refresh_republished` loads a period anew.
+    Rows that those loads replaced do not come back. A backfill loads their periods anew.
     """
+    reopen_periods(lake, since)
     lake.bronze.recover()
     return _withdraw(lake, lake.bronze.read().where(F.col(INGESTED_AT) >= timestamp(since)))
 

@@ -17,14 +17,11 @@ def check_name(name: str) -> None:
         raise ValueError(f"Expected a table name like [catalog.][namespace.]table, got {name!r}")
 
 
-def create_namespace(spark: SparkSession, name: str) -> str:
-    """Create the namespace of a table if it is absent, and return its name."""
+def create_namespace(spark: SparkSession, name: str) -> None:
+    """Create the namespace of a table if it is absent."""
     namespace = name.rpartition(".")[0]
-    if not namespace:
-        return spark.catalog.currentDatabase()
-    if not spark.catalog.databaseExists(namespace):
+    if namespace and not spark.catalog.databaseExists(namespace):
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
-    return namespace
 
 
 def describe(spark: SparkSession, name: str) -> dict[str, str]:
@@ -35,11 +32,14 @@ def describe(spark: SparkSession, name: str) -> dict[str, str]:
 
 def leftover_folder(spark: SparkSession, name: str) -> Location | None:
     """The folder that the catalog assigns to the table, if an earlier application created it."""
-    home = spark.catalog.getDatabase(create_namespace(spark, name)).locationUri
-    if not home:
-        return None
-    folder = Location(spark, unquote(home)) / name.rpartition(".")[2].lower()
-    return folder if folder.exists() else None
+    namespace, _, table = name.lower().rpartition(".")
+    namespace = namespace or spark.catalog.currentDatabase()
+    if spark.catalog.databaseExists(namespace):
+        home = unquote(spark.catalog.getDatabase(namespace).locationUri or "")
+    else:
+        home = f"{spark.conf.get('spark.sql.warehouse.dir')}/{namespace.rpartition('.')[2]}.db"
+    folder = Location(spark, home) / table
+    return folder if home and folder.exists() else None
 
 
 def forgotten_folder(spark: SparkSession, name: str) -> Location | None:

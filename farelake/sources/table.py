@@ -38,6 +38,10 @@ _FORMAT_OPTIONS = {
 }
 
 
+class TableNotBuiltError(LookupError):
+    """A job needs a table that no job has written yet."""
+
+
 def in_partitions(columns: Sequence[str], partitions: Iterable[Partition]) -> Column:
     """A filter on partition columns, in a form that Spark uses to skip the other partitions."""
     tests = [f"({' AND '.join(_assignments(columns, values))})" for values in partitions]
@@ -65,7 +69,7 @@ class Table:
 
     def require(self) -> None:
         if not self.exists():
-            raise LookupError(f"The table {self.name} has not been built yet")
+            raise TableNotBuiltError(f"The table {self.name} has not been built yet")
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """All rows, or those of the given partitions."""
@@ -180,12 +184,13 @@ class Table:
     def _reattach(self) -> bool:
         """Register the table if an earlier application left it behind; tell whether one did."""
         folder = catalog.forgotten_folder(self.spark, self.name)
-        if folder and folder.holds("[^._]*"):
+        if folder and folder.holds("*=*/" * len(self.partition_by) + "[^._]*"):
             schema = catalog.stored_schema(folder, self.storage_format)
         elif folder and (notes := folder.glob(_PENDING_REWRITES)):
             schema = json.loads(notes[0].read_text())["schema"]
         else:
             return False
+        catalog.create_namespace(self.spark, self.name)
         layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
         self.spark.sql(
             f"CREATE TABLE {self.name} ({schema}) USING {self.storage_format} {layout} "

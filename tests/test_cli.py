@@ -66,6 +66,13 @@ def test_a_check_shows_the_violations_and_fails_if_nothing_was_published(run, la
         run("--fail", *rule, "check")
 
 
+def test_a_job_without_its_input_ends_with_a_plain_message(run):
+    with pytest.raises(SystemExit, match="No parquet file"):
+        run("load")
+    with pytest.raises(SystemExit, match="not been built"):
+        run("report", "monthly")
+
+
 def test_reports_can_use_the_zone_list_and_the_table_of_all_fleets(spark, run, lake):
     fill(lake, row(pulocationid=10))
     zones = f"zones_{uuid4().hex}"

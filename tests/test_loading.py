@@ -7,6 +7,7 @@ import pytest
 from farelake import Period, QualityRules, TimeRange
 from farelake.plans import load
 from farelake.plans.bronze import build_bronze, ingestion_time, load_periods
+from farelake.plans.restate import undo_loads
 from farelake.plans.silver import BuildReport, build_silver
 from farelake.queries.loading import BRONZE_WITHOUT_ORIGIN_SQL, bronze_ingest
 from farelake.schema import BRONZE_COLUMNS, INGESTED_AT, SOURCE_FILE
@@ -152,6 +153,17 @@ def test_the_increment_reads_only_the_newest_month_and_rewrites_nothing(lake):
     assert before.items() <= (files_of(lake.bronze) | files_of(lake.silver)).items()
 
 
+def test_an_increment_that_was_undone_is_loaded_again(lake):
+    land_rows(lake.landing_path, JANUARY, row("01-05"))
+    load.load_everything(lake)
+    land_rows(lake.landing_path, FEBRUARY, row("02-05"), row("01-31"))
+    before_increment = ingestion_time()
+    load.load_newest_period(lake)
+    assert undo_loads(lake, before_increment) == [JANUARY, FEBRUARY]
+    assert lake.trips().count() == 1
+    assert load.backfill(lake, [JANUARY, FEBRUARY]) == [FEBRUARY]
+
+
 @pytest.mark.parametrize("last_step", ["load_periods", "add_trips"])
 def test_a_backfill_resumes_where_it_stopped(lake, last_step):
     land_quarter(lake)

@@ -1,4 +1,5 @@
 from dataclasses import replace
+from pathlib import Path
 from uuid import uuid4
 
 import pytest
@@ -28,6 +29,11 @@ def table(request, spark, tmp_path) -> Table:
     return table
 
 
+def warehouse_folder(table: Table) -> Path:
+    warehouse = table.spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:")
+    return Path(warehouse, table.name.replace(".", ".db/"))
+
+
 def failing(rows):
     return rows.withColumn("value", F.expr("IF(value > 0, raise_error('lost'), value)"))
 
@@ -84,6 +90,18 @@ def test_a_later_application_finishes_a_rewrite_that_left_no_partition(spark, ta
     assert column(table.read(), "value") == [10, 12, 20, 30]
 
 
+def test_a_later_application_finds_tables_in_the_warehouse_even_if_emptied(spark):
+    table = Table(spark, f"space_{uuid4().hex}.marks", ("year", "month"))
+    folder = warehouse_folder(table)
+    marks = table_of(spark, "value int, year int, month int", (1, 2023, 1))
+    marks.write.partitionBy("year", "month").parquet(str(folder))
+    table.drop_partitions([(2023, 1)])
+    assert [path.name for path in folder.rglob("[!._]*")] == ["year=2023"]
+    spark.sql(f"DROP TABLE {table.name}")
+    table.append(marks.replace(1, 2))
+    assert table.read().collect() == [(2, 2023, 2)]
+
+
 @pytest.mark.parametrize("storage_format", ["parquet", "orc", "json", "csv"])
 def test_every_format_keeps_times_numbers_and_text_exactly(spark, lake, storage_format):
     schema = "moment timestamp_ntz, amount double, note string, part int"
@@ -112,3 +130,4 @@ def test_odd_names_and_absent_tables_are_refused(spark, lake):
         Table(spark, "trips; DROP TABLE other")
     with pytest.raises(LookupError, match="not been built"):
         lake.silver.read()
+    assert not warehouse_folder(lake.silver).parent.exists()
