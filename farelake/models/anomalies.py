@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.clock import seconds_between
 from farelake.operators.frames import long_form
-from farelake.operators.joins import lookup
+from farelake.operators.joins import Lookup
 from farelake.operators.ordered import exact_percentiles
 from farelake.schema import DROPOFF, PICKUP, ROUTE, SILVER_COLUMNS
 from farelake.sources.scratch import materialize
@@ -40,7 +40,7 @@ def score_trips(trips: DataFrame, threshold: float = 5.0) -> DataFrame:
         *SILVER_COLUMNS, *[f"{formula} AS {trait}" for trait, formula in TRAITS.items()]
     )
     standardized = _standardized(measured)
-    with_norms = lookup(standardized, materialize(_route_norms(standardized)), ROUTE)
+    with_norms = Lookup(materialize(_route_norms(standardized)), ROUTE).join(standardized)
     deviations = [f"abs({trait} - {trait}_mean) / {trait}_spread AS {trait}" for trait in TRAITS]
     main_trait = " ".join(f"WHEN {trait} THEN '{trait}'" for trait in TRAITS)
     return (

@@ -8,7 +8,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.joins import lookup
+from farelake.operators.joins import Lookup
 from farelake.sources.scratch import materialize
 
 # Just enough to keep the equations solvable when a feature is constant or repeats another.
@@ -20,14 +20,12 @@ class FittedRegression:
     """A linear formula as SQL text, and the `offset` of each group seen in training."""
 
     formula: str
-    group: Sequence[str]
-    offsets: DataFrame
+    offsets: Lookup
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the prediction as a column. A group not seen in training has no offset."""
         prediction = F.expr(f"{self.formula} + coalesce(offset, 0D)")
-        with_offsets = lookup(rows, self.offsets, self.group, "left")
-        return with_offsets.withColumn(name, prediction).drop("offset")
+        return self.offsets.join(rows, "left").withColumn(name, prediction).drop("offset")
 
 
 @dataclass(frozen=True)
@@ -57,7 +55,7 @@ class Regression:
             residual = f"least(greatest({residual}, -{limit}D), {limit}D)"
         offset = F.expr(f"sum({residual}) / (count(*) + {self.prior_rows}D) AS offset")
         offsets = materialize(rows.groupBy(*self.group).agg(offset))
-        return FittedRegression(formula, self.group, offsets)
+        return FittedRegression(formula, Lookup(offsets, self.group))
 
     def _least_squares(self, rows: DataFrame, weight: str) -> str:
         if rows.isEmpty():

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from farelake.functions.clock import MINUTE, seconds_between, slot
 from farelake.functions.counts import rows_where
 from farelake.functions.money import cents
-from farelake.operators.joins import join_null_safe, lookup
+from farelake.operators.joins import Lookup, join_null_safe
 from farelake.operators.ordered import exact_percentiles
 from farelake.schema import PICKUP, ROUTE, SILVER_COLUMNS, TRIP_KEY
 from farelake.sources.scratch import materialize
@@ -81,7 +81,8 @@ def overcharged_trips(trips: DataFrame, quartiles: DataFrame, spreads: int = 3)
     The `route_quartiles` may come from other trips, such as those of earlier months.
     """
     return (
-        lookup(_charged(trips), materialize(quartiles), ROUTE)
+        Lookup(materialize(quartiles), ROUTE)
+        .join(_charged(trips))
         .where(f"cents - q3_cents > {spreads} * (q3_cents - q1_cents)")
         .select(*SILVER_COLUMNS, "route_trips", "q1_cents", "q3_cents")
     )

@@ -1,6 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,27 +31,37 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= MAX_BROADCAST_BYTES
 
 
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    key_counts: DataFrame | None = None,
-) -> DataFrame:
-    """`join_null_safe` with a table that has one row per key, however skewed `rows` are.
+@dataclass(frozen=True)
+class Lookup:
+    """A table with one row per key, for joins with rows that may be skewed to any degree.
 
-    The table is measured, and broadcast if it is small. Otherwise only its entries for the
+    The table is measured once, and broadcast if it is small. Otherwise only its entries for the
     `HOT_KEYS` most frequent keys are, and the other rows are shuffled: none of their keys can hold
-    more than one in `HOT_KEYS` of all rows. A caller that already has the `count` of the repeated
-    keys in `rows` saves a pass by giving those as `key_counts`.
+    more than one in `HOT_KEYS` of all rows.
     """
-    if fits_broadcast(table):
-        return join_null_safe(rows, F.broadcast(table), keys, how)
-    if key_counts is None:
-        key_counts = rows.groupBy(*keys).count()
-    busiest = key_counts.orderBy(F.desc("count"), *keys).limit(HOT_KEYS)
-    hot_keys = F.broadcast(materialize(busiest.select(*keys)))
-    hot_entries = F.broadcast(join_null_safe(table, hot_keys, keys, "semi"))
-    hot = join_null_safe(join_null_safe(rows, hot_keys, keys, "semi"), hot_entries, keys, how)
-    others = join_null_safe(join_null_safe(rows, hot_keys, keys, "anti"), table, keys, how)
-    return hot.unionByName(others)
+
+    table: DataFrame
+    keys: Sequence[str]
+
+    @cached_property
+    def is_small(self) -> bool:
+        return fits_broadcast(self.table)
+
+    def join(
+        self, rows: DataFrame, how: str = "inner", key_counts: DataFrame | None = None
+    ) -> DataFrame:
+        """`join_null_safe` of the rows with the table.
+
+        `key_counts`, the `count` of each repeated key in `rows`, saves a pass if it is at hand.
+        """
+        join = partial(join_null_safe, keys=self.keys)
+        if self.is_small:
+            return join(rows, F.broadcast(self.table), how=how)
+        if key_counts is None:
+            key_counts = rows.groupBy(*self.keys).count()
+        busiest = key_counts.orderBy(F.desc("count"), *self.keys).limit(HOT_KEYS)
+        hot_keys = F.broadcast(materialize(busiest.select(*self.keys)))
+        hot_entries = F.broadcast(join(self.table, hot_keys, how="semi"))
+        hot = join(join(rows, hot_keys, how="semi"), hot_entries, how=how)
+        others = join(join(rows, hot_keys, how="anti"), self.table, how=how)
+        return hot.unionByName(others)

@@ -15,7 +15,7 @@ from farelake.functions.hashes import row_hash
 from farelake.functions.money import cents
 from farelake.operators.cleaning import tally_copies, trip_values, valid_rows, with_pickup_parts
 from farelake.operators.frames import as_rows
-from farelake.operators.joins import lookup
+from farelake.operators.joins import Lookup
 from farelake.operators.rules import DEFAULT_RULES, QualityRules
 from farelake.schema import (
     INGESTED_AT,
@@ -86,7 +86,8 @@ def duplicate_groups(bronze: DataFrame) -> DataFrame:
     rows = trip_values(detailed, ["detail", SOURCE_FILE]).withColumn("hash", row_hash(trip))
     repeated = materialize(rows.groupBy("hash").count().where("count > 1"))
     variants_and_files = (
-        lookup(rows, repeated, ["hash"], "semi", key_counts=repeated)
+        Lookup(repeated, ["hash"])
+        .join(rows, "semi", key_counts=repeated)
         .groupingSets([[*trip, "detail"], [*trip, SOURCE_FILE]], *trip, "detail", SOURCE_FILE)
         .agg(F.count("*").alias("copies"))
     )

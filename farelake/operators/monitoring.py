@@ -8,7 +8,7 @@ from farelake.functions.counts import percent, rows_where, total
 from farelake.functions.quoting import text_sql
 from farelake.operators.cleaning import tally_copies, with_pickup_parts
 from farelake.operators.frames import as_rows
-from farelake.operators.joins import lookup
+from farelake.operators.joins import Lookup
 from farelake.operators.rules import DEFAULT_RULES, QualityRules
 from farelake.schema import (
     CHARGE_COLUMNS,
@@ -122,7 +122,7 @@ def vendor_scorecard(bronze: DataFrame, zones: DataFrame) -> DataFrame:
     rows = bronze
     for column in ("pulocationid", "dolocationid"):
         listed = zones.selectExpr(f"locationid AS {column}", f"TRUE AS {column}_listed")
-        rows = lookup(rows, listed, [column], "left")
+        rows = Lookup(listed, [column]).join(rows, "left")
     charges = " + ".join(f"coalesce({charge}, 0D)" for charge in CHARGE_COLUMNS)
     defects = {
         "null_time": f"{PICKUP} IS NULL OR {DROPOFF} IS NULL",

@@ -1,4 +1,4 @@
-"""Reissued files. An issue is a whole new copy of a file: all its rows of one ingestion time."""
+"""What reissued files mean for the rows, the trips and the reports, without applying them."""
 
 from collections.abc import Sequence
 from datetime import date, datetime, time
@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from farelake.functions.clock import on_days, timestamp_sql
 from farelake.functions.counts import rows_where, total
 from farelake.functions.money import cents
+from farelake.operators.changes import reissuing
 from farelake.operators.cleaning import valid_rows, with_pickup_parts
 from farelake.operators.differences import rows_per_day
 from farelake.operators.frames import as_rows, union_all
-from farelake.operators.joins import lookup
+from farelake.operators.joins import Lookup
 from farelake.operators.rules import DEFAULT_RULES, QualityRules
 from farelake.schema import (
-    FILE_LOAD,
     INGESTED_AT,
     PICKUP,
     PICKUP_MONTH,
@@ -28,40 +28,6 @@ from farelake.sources.scratch import materialize
 _CUTOFFS_PER_PASS = 63
 
 
-def newest_issue_times(rows: DataFrame) -> DataFrame:
-    """Each source file with its greatest ingestion time."""
-    return rows.groupBy(SOURCE_FILE).agg(F.max(INGESTED_AT).alias(INGESTED_AT))
-
-
-def newest_issues(reissues: DataFrame, known_issues: DataFrame | None = None) -> DataFrame:
-    """The rows of each file's newest issue, among `known_issues` or else among their own."""
-    newest = newest_issue_times(reissues if known_issues is None else known_issues)
-    return lookup(reissues, newest, FILE_LOAD, "semi")
-
-
-def superseded_loads(bronze: DataFrame) -> DataFrame:
-    """The loads after which the same file was loaded again, as happens when one breaks off."""
-    loads = materialize(bronze.select(*FILE_LOAD).distinct())
-    return loads.join(newest_issue_times(loads), list(FILE_LOAD), "anti")
-
-
-def rows_of_same_files(bronze: DataFrame, replacements: DataFrame) -> DataFrame:
-    """The bronze rows that `replace_files` would take out."""
-    return lookup(bronze, replacements.select(SOURCE_FILE).distinct(), [SOURCE_FILE], "semi")
-
-
-def affected_rows(bronze: DataFrame, replacements: DataFrame) -> DataFrame:
-    """The rows that `replace_files` would take out or put in."""
-    outgoing = rows_of_same_files(bronze, replacements)
-    return outgoing.unionByName(replacements, allowMissingColumns=True)
-
-
-def replace_files(bronze: DataFrame, replacements: DataFrame) -> DataFrame:
-    """Bronze in which every file that occurs in `replacements` has exactly the rows given there."""
-    others = lookup(bronze, replacements.select(SOURCE_FILE).distinct(), [SOURCE_FILE], "anti")
-    return others.unionByName(replacements, allowMissingColumns=True)
-
-
 def reissue_changes(bronze: DataFrame, reissues: DataFrame) -> DataFrame:
     """Per reissued file, what its newest issue changes against the file's last load.
 
@@ -74,7 +40,8 @@ def reissue_changes(bronze: DataFrame, reissues: DataFrame) -> DataFrame:
         F.expr(f"max({INGESTED_AT}) FILTER (WHERE reissued) AS reissued_at"),
     )
     records = (
-        lookup(both, materialize(last_loads.where("reissued_at IS NOT NULL")), [SOURCE_FILE])
+        Lookup(materialize(last_loads.where("reissued_at IS NOT NULL")), [SOURCE_FILE])
+        .join(both)
         .where(f"{INGESTED_AT} = IF(reissued, reissued_at, loaded_at)")
         .groupBy(SOURCE_FILE, *TRIP_COLUMNS)
         .agg(rows_where("NOT reissued").alias("old"), rows_where("reissued").alias("new"))
@@ -97,16 +64,15 @@ def trip_changes(
 
     A trip that another file holds too does not change. Only the pickup days concerned are compared.
     """
-    new = newest_issues(reissues)
-    days = rows_per_day(valid_rows(affected_rows(bronze, new), rules))
-    files = reissues.select(SOURCE_FILE).distinct().withColumn("replaced", F.lit(True))
-    rows = lookup(_with_origin(bronze, new), files, [SOURCE_FILE], "left")
+    change = reissuing(reissues)
+    days = rows_per_day(valid_rows(change.affected_rows(bronze), rules))
+    rows = change.withdrawn.join(_with_origin(bronze, change.new_rows), "left")
     return (
-        valid_rows(rows.where(on_days(PICKUP, days)), rules, keep=["reissued", "replaced"])
+        valid_rows(rows.where(on_days(PICKUP, days)), rules, keep=["reissued", "issued_at"])
         .groupBy(*SILVER_COLUMNS)
         .agg(
             F.expr("bool_or(NOT reissued) AS held_before"),
-            F.expr("bool_or(reissued OR replaced IS NULL) AS held_after"),
+            F.expr("bool_or(reissued OR issued_at IS NULL) AS held_after"),
         )
         .where("held_before != held_after")
         .selectExpr("IF(held_after, 'insert', 'delete') AS change", *SILVER_COLUMNS)
@@ -169,7 +135,7 @@ def _with_cutoff_bits(bronze: DataFrame, reissues: DataFrame, cutoffs: Sequence[
         stands = f"IF(reissued, {INGESTED_AT} = issue_{bit}, {known} AND issue_{bit} IS NULL)"
         bits.append(f"IF({stands}, {1 << bit}L, 0L)")
     issues = reissues.groupBy(SOURCE_FILE).agg(*issue_then)
-    rows = lookup(_with_origin(bronze, reissues), issues, [SOURCE_FILE], "left")
+    rows = Lookup(issues, [SOURCE_FILE]).join(_with_origin(bronze, reissues), "left")
     return rows.withColumn("in_force", F.expr(" | ".join(bits)))
 
 

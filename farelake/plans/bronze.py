@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from farelake.functions.clock import timestamp
 from farelake.lake import Lake
+from farelake.operators.changes import replacing_files
 from farelake.operators.conform import conform, missing_columns, with_canonical_times
 from farelake.operators.frames import union_all
-from farelake.operators.reissues import replace_files, rows_of_same_files
 from farelake.periods import Period
 from farelake.schema import FILE_PERIOD, INGESTED_AT, LINEAGE_COLUMNS, SOURCE_FILE, TRIP_COLUMNS
 from farelake.sources.landing import period_of
@@ -56,8 +56,9 @@ def load_files(lake: Lake, paths: Sequence[str]) -> None:
     rows = bronze_rows(lake.landing.scan_files(paths), lake.fleet, _stored_columns(lake))
     lake.bronze.recover()
     stored = periods.intersection(lake.bronze.partitions())
-    if stored and not rows_of_same_files(lake.bronze.read(stored), rows).isEmpty():
-        lake.bronze.rewrite_partitions(periods, lambda old: replace_files(old, rows))
+    change = replacing_files(rows)
+    if stored and not change.withdrawn.join(lake.bronze.read(stored), "semi").isEmpty():
+        lake.bronze.rewrite_partitions(periods, change.apply)
     else:
         lake.bronze.append(rows)
 

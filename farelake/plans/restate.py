@@ -12,23 +12,21 @@ from pyspark.sql import functions as F
 
 from farelake.functions.clock import timestamp
 from farelake.lake import Lake, Summary
-from farelake.operators.cleaning import clean_trips, pickup_months
-from farelake.operators.frames import periods_in
-from farelake.operators.joins import lookup
-from farelake.operators.reissues import (
-    affected_rows,
-    newest_issue_times,
-    newest_issues,
-    replace_files,
+from farelake.operators.changes import (
+    BronzeChange,
+    last_loads,
+    reissuing,
     superseded_loads,
+    withdrawing,
 )
+from farelake.operators.cleaning import pickup_months
+from farelake.operators.frames import periods_in
 from farelake.periods import Period
 from farelake.plans.bronze import bronze_rows, load_periods
 from farelake.plans.load import reopen_periods
-from farelake.plans.silver import rebuild_months
+from farelake.plans.silver import corrected_trips, rebuild_months
 from farelake.plans.summaries import store_summary
-from farelake.schema import FILE_LOAD, FILE_PERIOD, INGESTED_AT, PICKUP_MONTH
-from farelake.sources.scratch import materialize
+from farelake.schema import FILE_PERIOD, INGESTED_AT, PICKUP_MONTH
 from farelake.sources.table import Table
 
 
@@ -48,18 +46,14 @@ def apply_reissues(lake: Lake, reissues: DataFrame) -> list[Period]:
     """
     lake.bronze.recover()
     known_issues = lake.side_table("issues")
-    known_issues.append(newest_issue_times(reissues))
-    new = newest_issues(reissues, known_issues.read())
-    periods = periods_in(affected_rows(lake.bronze.read(), new), FILE_PERIOD)
-    _mark_stale(lake, affected_rows(lake.bronze.read(periods), new))
-    lake.bronze.rewrite_partitions(periods, lambda old: replace_files(old, new))
-    return rebuild_stale_months(lake)
+    known_issues.append(last_loads(reissues))
+    return _carry_out(lake, reissuing(reissues, known_issues.read()))
 
 
 def drop_superseded_loads(lake: Lake) -> list[Period]:
     """Keep only the last load of each file; return the pickup months rebuilt."""
     lake.bronze.recover()
-    return _withdraw(lake, superseded_loads(lake.bronze.read()))
+    return _carry_out(lake, withdrawing(superseded_loads(lake.bronze.read())))
 
 
 def undo_loads(lake: Lake, since: datetime) -> list[Period]:
@@ -69,7 +63,8 @@ def undo_loads(lake: Lake, since: datetime) -> list[Period]:
     """
     reopen_periods(lake, since)
     lake.bronze.recover()
-    return _withdraw(lake, lake.bronze.read().where(F.col(INGESTED_AT) >= timestamp(since)))
+    recent = lake.bronze.read().where(F.col(INGESTED_AT) >= timestamp(since))
+    return _carry_out(lake, withdrawing(recent))
 
 
 def restate_summary(lake: Lake, summary: Summary, reissues: DataFrame) -> list[Period]:
@@ -78,9 +73,9 @@ def restate_summary(lake: Lake, summary: Summary, reissues: DataFrame) -> list[P
     Neither table is rewritten, so a report can be corrected long before `apply_reissues` has run.
     """
     lake.bronze.recover()
-    bronze, new = lake.bronze.read(), newest_issues(reissues)
-    months = periods_in(pickup_months(affected_rows(bronze, new), lake.rules), PICKUP_MONTH)
-    store_summary(lake, summary, clean_trips(replace_files(bronze, new), lake.rules), months)
+    bronze, change = lake.bronze.read(), reissuing(reissues)
+    months = periods_in(pickup_months(change.affected_rows(bronze), lake.rules), PICKUP_MONTH)
+    store_summary(lake, summary, corrected_trips(lake, change.apply(bronze)), months)
     return months
 
 
@@ -98,11 +93,11 @@ def stale_months(lake: Lake) -> Table:
     return lake.side_table("stale_months", PICKUP_MONTH)
 
 
-def _withdraw(lake: Lake, loads: DataFrame) -> list[Period]:
-    loads = materialize(loads.select(*FILE_LOAD).distinct())
-    periods = periods_in(lookup(lake.bronze.read(), loads, FILE_LOAD, "semi"), FILE_PERIOD)
-    _mark_stale(lake, lookup(lake.bronze.read(periods), loads, FILE_LOAD, "semi"))
-    lake.bronze.rewrite_partitions(periods, lambda old: lookup(old, loads, FILE_LOAD, "anti"))
+def _carry_out(lake: Lake, change: BronzeChange) -> list[Period]:
+    """Only the lineage columns of all of bronze are read, to find the periods that change."""
+    periods = periods_in(change.affected_rows(lake.bronze.read()), FILE_PERIOD)
+    _mark_stale(lake, change.affected_rows(lake.bronze.read(periods)))
+    lake.bronze.rewrite_partitions(periods, change.apply)
     return rebuild_stale_months(lake)
 
 

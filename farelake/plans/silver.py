@@ -154,10 +154,14 @@ def merge_corrections(lake: Lake, corrections: DataFrame) -> list[Period]:
     return months
 
 
+def corrected_trips(lake: Lake, bronze: DataFrame) -> DataFrame:
+    """What the consumption table would hold if it were built from the given bronze rows."""
+    return _corrected(lake, clean_trips(bronze, lake.rules))
+
+
 def freshness(lake: Lake) -> DataFrame:
     """Per pickup month, whether the table holds what a rebuild would give now. Changes nothing."""
-    expected = _corrected(lake, clean_trips(lake.bronze.read(), lake.rules))
-    return compare_months(lake.trips(), expected)
+    return compare_months(lake.trips(), corrected_trips(lake, lake.bronze.read()))
 
 
 def read_pickup_range(lake: Lake, span: TimeRange) -> DataFrame:

@@ -8,6 +8,9 @@ _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum
 _FILE_BYTES_PER_PARTITION = 64 << 20
 _MAX_PARTITIONS = 200_000
 
+# A task that may keep a file open for each of its months need not sort its rows before writing.
+_OPEN_FILES_PER_TASK = 6
+
 
 def session_builder(app_name: str = "farelake") -> SparkSession.Builder:
     """A builder that leaves master, memory and partitions to spark-submit or to the caller."""
@@ -17,6 +20,7 @@ def session_builder(app_name: str = "farelake") -> SparkSession.Builder:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES_PER_TASK)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 

@@ -33,7 +33,7 @@ def test_a_lookup_gives_the_same_rows_at_any_table_size(request, spark, is_large
         request.getfixturevalue("nothing_fits")
     rows = table_of(spark, "key string", *[(key,) for key in KEYS])
     table = table_of(spark, "key string, value int", *ENTRIES.items())
-    joined = joins.lookup(rows, table, ["key"], how)
+    joined = joins.Lookup(table, ["key"]).join(rows, how)
     assert ("SortMergeJoin" in physical_plan(joined)) == is_large
     assert_same_rows(joined.collect(), expected)
 
