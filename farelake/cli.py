@@ -20,6 +20,7 @@ from farelake.plans import bronze, layout, load, quality, restate, silver
 from farelake.plans.fleets import build_fleets, fleet_table
 from farelake.plans.reports import MONTH_REPORTS, TABLE_REPORTS
 from farelake.plans.summaries import SUMMARIES
+from farelake.queries.inputs import drop_throwaway_lakes
 from farelake.schema import FLEET_TIME_COLUMNS
 from farelake.session import session_builder, size_shuffles
 from farelake.sources.storage import Location
@@ -144,7 +145,10 @@ def _run(lake: Lake, args: argparse.Namespace) -> None:
         case "report":
             _deliver(TABLE_REPORTS[args.name](lake), args)
         case "run":
-            _deliver(ready_made_queries()[args.name](lake.spark, args.data_dir), args)
+            try:
+                _deliver(ready_made_queries()[args.name](lake.spark, args.data_dir), args)
+            finally:
+                drop_throwaway_lakes(lake.spark)
 
 
 def _tell(verb: str, months: Iterable[Period]) -> None:

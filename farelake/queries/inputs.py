@@ -20,6 +20,9 @@ PUBLISHED_PERIODS = DEFAULT_WINDOW.periods
 JANUARY, FEBRUARY, MARCH, APRIL, MAY = PUBLISHED_PERIODS
 _PUBLISHED_TABLE = "landing_{year}_{month:02d}"
 
+# What the names of this process's throwaway namespaces begin with.
+_THROWAWAY = f"lake_{uuid4().hex}"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(escape_glob(f"{data_dir}/{name}.parquet"))
@@ -58,11 +61,17 @@ def land(lake: Lake, data_dir: str, periods: Sequence[Period] = PUBLISHED_PERIOD
 
 def empty_lake(spark: SparkSession) -> Lake:
     """A lake with a namespace of its own, kept in the shared scratch space."""
-    folder, namespace = scratch_folder(spark, "lake"), f"lake_{uuid4().hex}"
+    folder, namespace = scratch_folder(spark, "lake"), f"{_THROWAWAY}_{uuid4().hex}"
     spark.sql(f"CREATE NAMESPACE {namespace} LOCATION {text_sql((folder / 'tables').qualified())}")
     return Lake(spark, (folder / "landing").path, f"{namespace}.bronze", f"{namespace}.trips")
 
 
+def drop_throwaway_lakes(spark: SparkSession) -> None:
+    """Drop the namespaces that `empty_lake` has made in this process, which a metastore keeps."""
+    for namespace in spark.catalog.listDatabases(f"{_THROWAWAY}_*"):
+        spark.sql(f"DROP NAMESPACE {namespace.name} CASCADE")
+
+
 def lake_reading(bronze: DataFrame) -> Lake:
     """A lake whose bronze table is a read-only view of the given rows, which are not copied."""
     view = f"bronze_{uuid4().hex}"

@@ -207,6 +207,7 @@ class Table:
         (stage / "pending.json").move_to(stage / "applied.json")
 
     def _swap(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
+        """A dynamic overwrite leaves a partition that gets no row as it was, so note which do."""
         seen = Observation()
         watched = rows.observe(seen, F.collect_set(F.struct(*self.partition_by)).alias("written"))
         self._insert(self._overwrite_clause("dynamic"), watched)

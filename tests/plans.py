@@ -27,3 +27,12 @@ def files_read(rows: DataFrame) -> int:
     fresh.collect()
     scan = fresh._jdf.queryExecution().executedPlan().collectLeaves().head()
     return scan.metrics().apply("numFiles").value()
+
+
+def rows_shuffled(rows: DataFrame) -> int:
+    """Run a query without joins or adaptive execution, and count the rows of its last shuffle."""
+    rows.collect()
+    step = rows._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "Exchange":
+        step = step.children().head()
+    return step.metrics().apply("shuffleRecordsWritten").value()

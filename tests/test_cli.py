@@ -6,7 +6,7 @@ from farelake.cli import main
 from farelake.plans.summaries import MONTHLY_REPORT
 from farelake.streaming import monitor
 from tests.lakes import column, fill
-from tests.rows import FEBRUARY, arrow_table, land_rows, row, table_of, write_file
+from tests.rows import FEBRUARY, arrow_table, bronze_of, land_rows, row, table_of, write_file
 
 
 @pytest.fixture
@@ -95,3 +95,11 @@ def test_a_ready_made_query_writes_its_whole_result(spark, run, ordinary_folder,
     assert spark.read.parquet(str(tmp_path / "result")).count() == 168
     with pytest.raises(SystemExit):
         run("run", "read_bronze", ordinary_folder)
+
+
+def test_a_ready_made_job_leaves_no_table_of_its_own_behind(spark, run, lake, awkward_folder):
+    lake.bronze.overwrite(bronze_of(spark, row()))
+    before = set(spark.sql("SHOW NAMESPACES").collect())
+    assert "qtd_corridas" in run("run", "monthly_average_total", awkward_folder)
+    assert set(spark.sql("SHOW NAMESPACES").collect()) <= before
+    assert lake.bronze.read().count() == 1

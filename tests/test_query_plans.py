@@ -3,14 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from farelake import clean_trips
 from farelake.plans.reports import hourly_report
 from farelake.queries import audits, distributions, lineage, profiles, quality, reports, restating
 from farelake.queries.inputs import read_trips
 from farelake.schema import SILVER_COLUMNS
-from tests.lakes import fill
-from tests.plans import physical_plan, scanned_columns, shuffles
-from tests.rows import MAY, row
+from tests.lakes import column, fill
+from tests.plans import physical_plan, rows_shuffled, scanned_columns, shuffles
+from tests.rows import MAY, bronze_of, row
 
 
 def test_cleaning_reads_nine_columns_with_pushed_filters_and_shuffles_once(spark, ordinary_folder):
@@ -64,3 +66,29 @@ def test_bronze_is_scanned_once(spark, ordinary_folder, query):
 def test_no_rows_are_paired_at_large_or_handed_to_python(spark, ordinary_folder, query):
     plan = physical_plan(query(spark, ordinary_folder))
     assert not re.search("Cartesian|NestedLoop|Python|collect_list|collect_set", plan)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        audits.near_duplicate_trips,
+        audits.vendor_reporting_gaps,
+        distributions.monthly_distribution_shift,
+        distributions.zone_amount_percentiles,
+        reports.daily_zone_trend,
+        reports.peak_concurrent_trips,
+        reports.top_routes_per_month,
+    ],
+)
+def test_ordered_work_is_never_gathered_in_one_partition(spark, ordinary_folder, query):
+    assert set(shuffles(query(spark, ordinary_folder))) == {"hashpartitioning"}
+
+
+def test_neither_a_repeated_row_nor_a_busy_route_weighs_on_one_task(spark, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    numbered = bronze_of(spark, row()).withColumn("no", F.expr("explode(sequence(1, 30000))"))
+    amount = F.expr("IF(no % 3 = 0, 10D, no + 0.5D)")
+    trips = clean_trips(numbered.withColumn("total_amount", amount))
+    per_task = column(trips.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(per_task) < 1.1 * sum(per_task) / 8
+    assert rows_shuffled(trips) == sum(per_task) == 20_001
