@@ -33,7 +33,7 @@ FORECAST_HORIZON = timedelta(weeks=2)
 MONTHLY_REPORT_QUERY = f"""
 SELECT pickup_year AS ano, pickup_month AS mes, count(*) AS qtd_corridas,
        {rounded_mean_sql("total_amount")} AS media_total_amount
-FROM IDENTIFIER(:trips)
+FROM {{table}}
 GROUP BY ALL
 ORDER BY ano, mes
 """
@@ -41,8 +41,8 @@ ORDER BY ano, mes
 HOURLY_REPORT_QUERY = f"""
 SELECT pickup_hour AS hora_do_dia, count(*) AS qtd_corridas,
        {rounded_mean_sql("passenger_count")} AS media_passenger_count
-FROM IDENTIFIER(:trips)
-WHERE pickup_year = :year AND pickup_month = :month
+FROM {{table}}
+WHERE pickup_year = {{year:d}} AND pickup_month = {{month:d}}
 GROUP BY ALL
 ORDER BY hora_do_dia
 """
@@ -87,7 +87,7 @@ def fleet_hourly_report(lake: Lake, month: Period) -> DataFrame:
 
 def _query(lake: Lake, sql: str, **parameters: int) -> DataFrame:
     lake.silver.require()
-    return lake.spark.sql(sql, args={"trips": lake.silver_table, **parameters})
+    return lake.spark.sql(sql.format(table=lake.silver.name, **parameters))
 
 
 # The reports on whole tables, by the names that the command line knows them under.
