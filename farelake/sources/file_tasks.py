@@ -17,6 +17,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _COPY_CHUNK_BYTES = 8 << 20
 
 
+def can_reach(path: str) -> bool:
+    """Whether PyArrow, which has file systems and credentials of its own, finds a path."""
+    try:
+        filesystem, name = _open(path)
+        return filesystem.get_file_info(name).type != pyarrow.fs.FileType.NotFound
+    except (OSError, pa.ArrowException):
+        return False
+
+
 def copy_files(files: Iterable[Row]) -> None:
     """Copy each row's `path` to its `target`, byte for byte. Safe to retry or to speculate."""
     for file in files:

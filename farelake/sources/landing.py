@@ -21,6 +21,9 @@ from farelake.sources.storage import Location, escape_glob
 
 log = logging.getLogger(__name__)
 
+# A schema, and the paths that can be read with it.
+Layout = tuple[StructType, list[str]]
+
 PERIOD_FOLDER = "year=([0-9]{4})/month=(0?[1-9]|1[0-2])"
 _DATA_FILES = "[^._]*.parquet"
 
@@ -46,14 +49,20 @@ class LandingZone:
         `source_pattern` names a month's file or folder of files, for example
         ``/published/trips_{year}-{month:02d}.parquet``. Executors copy into a hidden folder, and a
         month appears only once it is complete, so a stopped run is never taken for a landed month.
+
+        Files are copied byte for byte. On storage that only Spark can reach they are written anew
+        instead, with the same rows, column names and types.
         """
         absent = sorted(set(periods) - {period for period, _ in self._folders(periods)})
         if not absent:
             return []
-        published = {period: self._published_files(source_pattern, period) for period in absent}
+        published = {period: self._source_of(source_pattern, period) for period in absent}
         incoming = self.root.new_folder("_incoming")
         try:
-            _copy(published, incoming)
+            places = [incoming, *published.values()]
+            as_bytes = all(file_tasks.can_reach(place.qualified()) for place in places)
+            copy = self._copy_bytes if as_bytes else self._copy_rows
+            copy(published, incoming)
             for period in absent:
                 _move_folder(incoming / period.folder, self.root / period.folder)
         finally:
@@ -102,13 +111,27 @@ class LandingZone:
             if period and (periods is None or period in periods) and folder.holds(_DATA_FILES)
         ]
 
-    def _published_files(self, source_pattern: str, period: Period) -> DataFrame:
+    def _source_of(self, source_pattern: str, period: Period) -> Location:
         source = Location(self.spark, source_pattern.format(**period._asdict()))
-        if source.exists():
-            files = self._list_files([source.pattern])
-            if files.inputFiles():
-                return files
-        raise FileNotFoundError(f"Nothing is published for {period} at {source.path}")
+        if not (source.exists() and self._list_files([source.pattern]).inputFiles()):
+            raise FileNotFoundError(f"Nothing is published for {period} at {source.path}")
+        return source
+
+    def _copy_bytes(self, published: Mapping[Period, Location], destination: Location) -> None:
+        copies = []
+        for period, source in published.items():
+            folder = F.lit((destination / period.folder).qualified())
+            target = F.concat_ws("/", folder, F.substring_index("path", "/", -1))
+            copies.append(self._list_files([source.pattern]).withColumn("target", target))
+        reduce(DataFrame.unionByName, copies).foreachPartition(file_tasks.copy_files)
+
+    def _copy_rows(self, published: Mapping[Period, Location], destination: Location) -> None:
+        def copy_month(period: Period) -> None:
+            for schema, paths in self._layouts([published[period].pattern]):
+                rows = self.spark.read.schema(schema).parquet(*paths, pathGlobFilter="*.parquet")
+                rows.write.parquet((destination / period.folder).path, mode="append")
+
+        concurrently(self.spark, copy_month, published)
 
     def _list_files(self, paths: Sequence[str]) -> DataFrame:
         files = self.spark.read.load(list(paths), "binaryFile", pathGlobFilter="*.parquet")
@@ -116,30 +139,26 @@ class LandingZone:
 
     def _scan_groups(self, groups: Iterable[list[str]]) -> list[DataFrame]:
         """One scan per distinct schema, so that the plan does not grow with the number of files."""
-        paths_by_schema = defaultdict(list)
-        for schema, paths in chain.from_iterable(concurrently(self.spark, self._layouts, groups)):
-            paths_by_schema[schema].extend(paths)
-        return [self._scan(schema, paths) for schema, paths in paths_by_schema.items()]
+        layouts = chain.from_iterable(concurrently(self.spark, self._layouts, groups))
+        return [self._scan(schema, paths) for schema, paths in _by_schema(layouts)]
 
-    def _layouts(self, paths: list[str]) -> list[tuple[StructType, list[str]]]:
+    def _layouts(self, paths: list[str]) -> list[Layout]:
         """Split the files of one folder into sets that can be read with one schema each.
 
         Footers are read by executors. Usually a month's files agree and Spark can merge their
         schemas; only when their types conflict are the files told apart one by one.
         """
         try:
-            merged = self.spark.read.parquet(*paths, mergeSchema=True, pathGlobFilter="*.parquet")
-            return [(merged.schema, paths)]
+            return [(self._schema_of(*paths), paths)]
         except Py4JJavaError as error:
             if "CANNOT_MERGE_SCHEMAS" not in str(error):
                 raise
-        footers = self._list_files(paths).mapInArrow(
-            file_tasks.read_layouts, "path string, layout string"
-        )
-        by_layout = defaultdict(list)
-        for path, layout in footers.select("path", F.sha2("layout", 256)).collect():
-            by_layout[layout].append(escape_glob(path))
-        return [(self.spark.read.parquet(files[0]).schema, files) for files in by_layout.values()]
+        sets = _alike_files(self._list_files(paths))
+        schemas = concurrently(self.spark, lambda files: self._schema_of(files[0]), sets)
+        return _by_schema(zip(schemas, sets))
+
+    def _schema_of(self, *paths: str) -> StructType:
+        return self.spark.read.parquet(*paths, mergeSchema=True, pathGlobFilter="*.parquet").schema
 
     def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
         published = StructType([f for f in schema if f.name.lower() not in LINEAGE_COLUMNS])
@@ -161,14 +180,22 @@ def _data_pattern(folder: Location) -> str:
     return f"{folder.pattern}/{_DATA_FILES}" if folder.holds("*/*") else folder.pattern
 
 
-def _copy(published: Mapping[Period, DataFrame], destination: Location) -> None:
-    file_name = F.substring_index("path", "/", -1)
-    root = destination.qualified()
-    copies = [
-        files.withColumn("target", F.concat(F.lit(f"{root}/{period.folder}/"), file_name))
-        for period, files in published.items()
-    ]
-    reduce(DataFrame.unionByName, copies).foreachPartition(file_tasks.copy_files)
+def _alike_files(files: DataFrame) -> list[list[str]]:
+    """Sets of files with equal footers; where PyArrow cannot read those, each file on its own."""
+    if not file_tasks.can_reach(files.first().path):
+        return [[escape_glob(path)] for (path,) in files.collect()]
+    footers = files.mapInArrow(file_tasks.read_layouts, "path string, layout string")
+    by_footer = defaultdict(list)
+    for path, digest in footers.select("path", F.sha2("layout", 256)).collect():
+        by_footer[digest].append(escape_glob(path))
+    return list(by_footer.values())
+
+
+def _by_schema(layouts: Iterable[Layout]) -> list[Layout]:
+    merged = defaultdict(list)
+    for schema, paths in layouts:
+        merged[schema].extend(paths)
+    return list(merged.items())
 
 
 def _move_folder(source: Location, target: Location) -> None:

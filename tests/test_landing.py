@@ -1,5 +1,6 @@
 from dataclasses import replace
 from pathlib import Path
+from uuid import uuid4
 
 import pyarrow as pa
 import pytest
@@ -24,6 +25,16 @@ def published(tmp_path) -> str:
     return f"{folder}/{{year}}-{{month:02d}}.parquet"
 
 
+@pytest.fixture
+def mount(spark, tmp_path) -> str:
+    """A folder on a file system that exists only in the session's Hadoop settings."""
+    name, folder = f"mount{uuid4().hex}", tmp_path / "mounted"
+    folder.mkdir()
+    link = f"fs.viewfs.mounttable.{name}.link./data"
+    spark._jsc.hadoopConfiguration().set(link, folder.as_uri())
+    return f"viewfs://{name}/data"
+
+
 def contents(folder: Path | str) -> dict[str, bytes]:
     paths = Path(folder).rglob("*.parquet")
     return {path.name: path.read_bytes() for path in paths if path.is_file()}
@@ -74,6 +85,18 @@ def test_the_landing_path_may_have_any_characters(lake, published, tmp_path):
     assert column(scan, "a") == [1.5, 2.5]
 
 
+def test_storage_that_only_spark_can_reach_gets_the_same_rows_and_types(lake, published, mount):
+    conflicting = Path(published).parent / "2023-02.parquet" / "three.parquet"
+    write_file(conflicting, pa.table({"a": ["N/A"]}))
+    zone = replace(lake, landing_path=f"{mount}/landing").landing
+    assert zone.land(published, [JANUARY, FEBRUARY]) == [JANUARY, FEBRUARY]
+    assert {scan.dtypes[0]: column(scan, "a") for scan in zone.scan()} == {
+        ("A", "bigint"): [1, 2, 2],
+        ("a", "double"): [1.5, 2.5],
+        ("a", "string"): ["N/A"],
+    }
+
+
 def test_months_with_one_layout_share_a_scan(lake):
     for period in (JANUARY, FEBRUARY):
         for name in ("a.parquet", "b.parquet"):
