@@ -46,17 +46,22 @@ class Regression:
 
     def fit(self, rows: DataFrame) -> FittedRegression:
         """Fit the formula by least squares, and then the offsets to what it leaves."""
-        formula = self._least_squares(rows, weight="1D")
+        limit = self.outlier_limit
+        formula = self._least_squares(rows, self._weight("0D"))
+        for _ in range(self.reweightings if limit else 0):
+            formula = self._least_squares(rows, self._weight(formula))
         residual = f"({self.label} - {formula})"
-        if limit := self.outlier_limit:
-            for _ in range(self.reweightings):
-                formula = self._least_squares(rows, f"{limit}D / greatest(abs{residual}, {limit}D)")
-                residual = f"({self.label} - {formula})"
+        if limit:
             residual = f"least(greatest({residual}, -{limit}D), {limit}D)"
         offset = F.expr(f"sum({residual}) / (count(*) + {self.prior_rows}D) AS offset")
         offsets = materialize(rows.groupBy(*self.group).agg(offset))
         return FittedRegression(formula, Lookup(offsets, self.group))
 
+    def _weight(self, formula: str) -> str:
+        """SQL for how much a row counts, given the last fit. Even the first pass is weighted."""
+        limit = self.outlier_limit
+        return f"{limit}D / greatest(abs({self.label} - {formula}), {limit}D)" if limit else "1D"
+
     def _least_squares(self, rows: DataFrame, weight: str) -> str:
         if rows.isEmpty():
             return "0D"

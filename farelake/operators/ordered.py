@@ -1,37 +1,42 @@
-"""Exact running totals and percentiles that never sort a whole group in one task."""
+"""Exact running totals and percentiles that never sort a large group in one task."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_BANDS_PER_DOUBLING = 16
-_OUTERMOST_BAND = 1_000_000
+from farelake.sources.scratch import materialize
+
+
+def in_bands(histogram: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Cut rows into equally large runs of consecutive groups and values, numbered by `band`.
+
+    With one row per group and value, no distribution of either can make a band large. The cuts
+    come from a sample, so the result is stored to keep them the same for every reader.
+    """
+    runs = histogram.repartitionByRange(*group, value)
+    return materialize(runs.withColumn("band", F.spark_partition_id()))
 
 
 def with_running_totals(
-    histogram: DataFrame,
-    group: Sequence[str],
-    value: str,
-    weights: Sequence[str],
-    only_bands: str = "TRUE",
+    histogram: DataFrame, group: Sequence[str], value: str, weights: Sequence[str]
 ) -> DataFrame:
     """Add for each weight w its sums `w_so_far`, up to the row's value, and `w_total` in the group.
 
-    `histogram` has one row per group and value. A group is cut into narrow bands of values, which
-    are accumulated in parallel; only the bands' subtotals meet in one task. `only_bands`, a
-    condition on `w_below`, `w_in_band` and `w_total`, picks the bands whose rows are wanted.
+    `histogram` has one row per group and value. A group's bands are accumulated in parallel; only
+    their subtotals meet in one task.
     """
-    rows = histogram.withColumn("cell", F.struct(*group, _band(value).alias("band")))
+    rows = in_bands(histogram, group, value).withColumn("cell", F.struct(*group, "band"))
     whole_group = Window.partitionBy(*[f"cell.{name}" for name in group])
     lower_bands = whole_group.orderBy("cell.band").rowsBetween(Window.unboundedPreceding, -1)
-    bands = rows.groupBy("cell").agg(*[F.sum(w).alias(f"{w}_in_band") for w in weights])
-    for w in weights:
-        subtotals = F.sum(f"{w}_in_band")
-        below = F.coalesce(subtotals.over(lower_bands), F.lit(0))
-        bands = bands.withColumns({f"{w}_below": below, f"{w}_total": subtotals.over(whole_group)})
+    subtotals = rows.groupBy("cell").agg(*[F.sum(w).alias(w) for w in weights])
+    offsets = subtotals.select(
+        "cell",
+        *[F.coalesce(F.sum(w).over(lower_bands), F.lit(0)).alias(f"{w}_below") for w in weights],
+        *[F.sum(w).over(whole_group).alias(f"{w}_total") for w in weights],
+    )
     in_band = Window.partitionBy("cell").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    return rows.join(bands.where(only_bands), "cell").select(
+    return rows.join(offsets, "cell").select(
         *histogram.columns,
         *[(F.col(f"{w}_below") + F.sum(w).over(in_band)).alias(f"{w}_so_far") for w in weights],
         *[f"{w}_total" for w in weights],
@@ -44,28 +49,17 @@ def exact_percentiles(
     """Per group, the `value_count` of non-null values and their percentiles ({name: percent}).
 
     A percentile is the smallest value that at least that percentage of the values do not exceed.
-    Spark's `percentile` would hold all of a group's distinct values in one task's memory. Here
-    only the bands in which a percentile falls are put in order.
+    Spark's `percentile` would hold all of a group's distinct values in one task's memory.
     """
     histogram = rows.where(f"{value} IS NOT NULL").groupBy(*group, value).agg(F.expr("count(*) n"))
-    holds_one = " OR ".join(
-        f"{percent} * n_total BETWEEN 100 * n_below AND 100 * (n_below + n_in_band)"
-        for percent in percentiles.values()
-    )
     return (
-        with_running_totals(histogram, group, value, ["n"], only_bands=holds_one)
+        with_running_totals(histogram, group, value, ["n"])
         .groupBy(*group)
         .agg(
-            F.max("n_total").alias("value_count"),
+            F.sum("n").alias("value_count"),
             *[
                 F.expr(f"min({value}) FILTER (WHERE 100 * n_so_far >= {percent} * n_total) {name}")
                 for name, percent in percentiles.items()
             ],
         )
     )
-
-
-def _band(value: str) -> Column:
-    """A band number that never falls as the value rises. Bands are about 4 percent wide."""
-    band = f"signum({value}) * rint(log2(1 + abs(DOUBLE({value}))) * {_BANDS_PER_DOUBLING})"
-    return F.expr(f"INT(least(greatest({band}, -{_OUTERMOST_BAND}), {_OUTERMOST_BAND}))")

@@ -8,10 +8,15 @@ from collections import defaultdict
 import pytest
 
 from farelake.operators.distributions import clipped_distances, monthly_shift
-from farelake.operators.ordered import exact_percentiles
-from farelake.queries.distributions import distance_outlier_clipping
+from farelake.operators.ordered import exact_percentiles, in_bands
+from farelake.queries.distributions import (
+    MONTHLY_DISTRIBUTION_SHIFT_SQL,
+    distance_outlier_clipping,
+    monthly_distribution_shift,
+)
 from farelake.queries.sql_parts import CLEAN_TRIPS
-from tests.comparison import assert_same_rows, sql_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, sql_rows
+from tests.lakes import column
 from tests.rows import table_of
 
 DISTANCES = "pickup_year int, pickup_month int, trip_distance double"
@@ -37,6 +42,26 @@ def clip_by_hand(rows: list[tuple]) -> list[tuple]:
     return summaries
 
 
+@pytest.fixture
+def many_bands(settings):
+    """Keep Spark from merging the bands of small tables into one."""
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.mark.usefixtures("many_bands")
+def test_a_large_group_of_nearly_equal_values_is_cut_into_even_bands(spark):
+    values = spark.range(9000).selectExpr("IF(id % 3 = 0, id, NULL) AS g", "25 + id / 1E9 AS x")
+    sizes = column(in_bands(values, ["g"], "x").groupBy("band").count(), "count")
+    assert sum(sizes) == 9000 and max(sizes) < 1.5 * 9000 / 8
+
+
+@pytest.mark.usefixtures("many_bands")
+def test_the_shift_is_exact_across_bands(spark, awkward_folder):
+    shift = monthly_distribution_shift(spark, awkward_folder)
+    assert_matches_sql(shift, awkward_folder, MONTHLY_DISTRIBUTION_SHIFT_SQL)
+
+
+@pytest.mark.usefixtures("many_bands")
 def test_percentiles_are_exact_across_signs_and_magnitudes(spark):
     draw = random.Random(4)
     wide = [draw.choice([-1, 1]) * 10 ** draw.uniform(-300, 300) for _ in range(300)]

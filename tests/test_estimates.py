@@ -2,10 +2,13 @@
 
 import math
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
+from statistics import fmean
 
-from farelake.operators.estimates import frequent_routes, monthly_preview
+from farelake import clean_trips
+from farelake.operators.estimates import frequent_routes, monthly_preview, sample_trips
 from farelake.queries import distributions
-from farelake.queries.inputs import read_trips
+from farelake.queries.inputs import read_bronze, read_trips
 from farelake.queries.sql_parts import CLEAN_TRIPS
 from tests.comparison import assert_same_rows, sql_rows
 
@@ -87,3 +90,14 @@ def test_the_sample_is_a_fair_tenth_and_the_same_every_time(spark, ordinary_fold
         assert abs(month.estimated_mean - mean) <= 6 * spread / math.sqrt(month.sample_size) + 0.01
     reshuffled = read_trips(spark, ordinary_folder).repartition(3)
     assert_same_rows(monthly_preview(reshuffled).collect(), preview)
+
+
+def test_the_preview_describes_the_drawn_trips_however_often_they_repeat(spark, awkward_folder):
+    drawn = sample_trips(read_trips(spark, awkward_folder)).dropna(subset="total_amount").collect()
+    amounts = defaultdict(list)
+    for trip in drawn:
+        amounts[trip.pickup_year, trip.pickup_month].append(trip.total_amount)
+    expected = [(*month, len(x), 10 * len(x), fmean(x)) for month, x in amounts.items()]
+    bronze = read_bronze(spark, awkward_folder)
+    assert expected
+    assert_same_rows(monthly_preview(clean_trips(bronze.union(bronze))).collect(), expected)

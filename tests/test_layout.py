@@ -62,6 +62,15 @@ def test_filters_on_time_or_zone_skip_most_clustered_files(spark, lake, stored_t
         assert 0 < files_read(found) < len(files_of(lake.silver, MARCH)) / 2
 
 
+def test_clustering_keeps_awkward_trips_as_they_are(spark, lake, awkward_folder):
+    trips = read_trips(spark, awkward_folder)
+    lake.silver.overwrite(trips)
+    layout.cluster(lake, min_files=4)
+    assert_same_rows(lake.trips().collect(), trips.collect())
+    in_zone = layout.read_clustered(lake, lake.rules.window, zone=-3).select(*trips.columns)
+    assert_same_rows(in_zone.collect(), trips.where("PULocationID = -3").collect())
+
+
 def test_the_clustering_report_shows_the_gain(spark, ordinary_folder):
     months = storage.silver_clustered_rewrite(spark, ordinary_folder).collect()
     assert len(months) == 5

@@ -51,6 +51,13 @@ def test_layouts_may_conflict_even_within_a_month(lake):
     )
 
 
+def test_the_files_of_a_month_may_spell_a_column_differently(lake):
+    land_table(lake, "year=2023/month=01/a.parquet", Airport_fee=[1.5])
+    land_table(lake, "year=2023/month=01/b.parquet", airport_fee=[2.5], extra=[1.0])
+    build_bronze(lake)
+    assert column(lake.bronze.read(), "airport_fee") == [1.5, 2.5]
+
+
 def test_stray_files_and_folders_are_not_loaded(lake):
     land_table(lake, "year=2023/month=01/a.parquet", vendorid=[1])
     for stray in ["01/a.parquet.tmp", "01/.b.parquet", "01/old/a.parquet", "unknown/a.parquet"]:

@@ -155,6 +155,14 @@ def test_later_jobs_do_not_undo_a_correction(spark, lake):
         assert column(lake.trips()) == [3.0]
 
 
+def test_corrections_outlive_the_last_bronze_row(spark, lake):
+    fill(lake, row(total_amount=1.0))
+    silver.merge_corrections(lake, bronze_of(spark, row(total_amount=3.0)))
+    lake.bronze.drop_partitions([JANUARY])
+    assert silver.build_silver(lake) == silver.BuildReport(0, 0)
+    assert column(lake.trips()) == [3.0]
+
+
 def test_a_summary_is_refreshed_only_for_the_given_months(spark, lake):
     fill(lake, row("01-05"), row("02-05"), row("03-05"))
     report = lake.summary_table(MONTHLY_REPORT)
