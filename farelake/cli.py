@@ -42,6 +42,10 @@ STREAM_JOBS = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
+    if args.command == "list":
+        docs = {name: inspect.getdoc(query) for name, query in ready_made_queries().items()}
+        print("\n".join(f"{name}: {doc.splitlines()[0]}" for name, doc in docs.items()))
+        return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("farelake").setLevel(logging.INFO)
     lake = _lake(session_builder().getOrCreate(), args)
@@ -144,6 +148,8 @@ def _run(lake: Lake, args: argparse.Namespace) -> None:
             _deliver(MONTH_REPORTS[args.name](lake, month), args)
         case "report":
             _deliver(TABLE_REPORTS[args.name](lake), args)
+        case "extract":
+            _deliver(silver.read_pickup_range(lake, TimeRange(args.start, args.end)), args)
         case "run":
             try:
                 _deliver(ready_made_queries()[args.name](lake.spark, args.data_dir), args)
@@ -239,13 +245,18 @@ def _add_changes(command: Callable[..., argparse.ArgumentParser]) -> None:
 
 
 def _add_reports(command: Callable[..., argparse.ArgumentParser]) -> None:
-    name = {"metavar": "NAME", "help": "%(choices)s"}
+    names = [*TABLE_REPORTS, *MONTH_REPORTS]
     report = command("report", help="a report on the stored tables")
-    report.add_argument("name", choices=[*TABLE_REPORTS, *MONTH_REPORTS], **name)
+    report.add_argument("name", choices=names, metavar="NAME", help="%(choices)s")
     report.add_argument("--month", help="if it is about one; default: the window's last", **_MONTH)
     _add_output(report)
+    extract = command("extract", help="the trips picked up from one time until before another")
+    for bound in ("start", "end"):
+        extract.add_argument(bound, type=datetime.fromisoformat)
+    _add_output(extract)
+    command("list", help="the ready-made queries, and what each does")
     run = command("run", help="a ready-made query over a folder of parquet tables")
-    run.add_argument("name", choices=ready_made_queries(), **name)
+    run.add_argument("name", choices=ready_made_queries(), metavar="NAME", help="see list")
     run.add_argument("data_dir")
     _add_output(run)
 

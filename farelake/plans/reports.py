@@ -16,6 +16,7 @@ from farelake.operators import (
     audits,
     demand,
     distributions,
+    drift,
     estimates,
     fleets,
     lineage,
@@ -27,6 +28,7 @@ from farelake.periods import Period, TimeRange
 from farelake.plans.fleets import fleet_table
 from farelake.plans.load import load_status
 from farelake.plans.silver import freshness
+from farelake.plans.summaries import ROUTE_SKETCHES
 
 FORECAST_HORIZON = timedelta(weeks=2)
 
@@ -73,6 +75,11 @@ def overcharge_report(lake: Lake) -> DataFrame:
     return audits.overcharged_trips(lake.trips(), audits.route_quartiles(lake.trips()))
 
 
+def distinct_routes_report(lake: Lake) -> DataFrame:
+    """The routes served per month and overall, from the stored `ROUTE_SKETCHES` summary alone."""
+    return estimates.distinct_routes(lake.summary_table(ROUTE_SKETCHES).read())
+
+
 def demand_outlook(lake: Lake, month: Period) -> DataFrame:
     """The daily trips to expect per pickup zone in the two weeks after a month."""
     start = month.following.start
@@ -96,6 +103,9 @@ TABLE_REPORTS: dict[str, Callable[[Lake], DataFrame]] = {
     "monthly": monthly_report,
     "load-status": load_status,
     "freshness": freshness,
+    "drift": lambda lake: drift.schema_drift(lake.landing.sources()),
+    "lost-values": lambda lake: drift.cast_failures(lake.landing.sources()),
+    "required-columns": lambda lake: drift.required_column_report(lake.landing.sources()),
     "funnel": lambda lake: monitoring.removal_funnel(lake.bronze.read(), lake.rules),
     "discards": discard_report,
     "late-rows": lambda lake: monitoring.pickup_spread(lake.bronze.read()),
@@ -125,6 +135,7 @@ TABLE_REPORTS: dict[str, Callable[[Lake], DataFrame]] = {
     "shift": lambda lake: distributions.monthly_shift(lake.trips()),
     "distances": lambda lake: distributions.clipped_distances(lake.trips()),
     "quantiles": lambda lake: estimates.monthly_quantiles(lake.trips()),
+    "distinct-routes": distinct_routes_report,
     "frequent-routes": lambda lake: estimates.frequent_routes(lake.trips()),
     "preview": lambda lake: estimates.monthly_preview(lake.trips()),
 }

@@ -86,6 +86,17 @@ class LandingZone:
             by_folder[path.rpartition("/")[0]].append(escape_glob(path))
         return self._scan_groups(by_folder.values())
 
+    def sources(self) -> dict[str, DataFrame]:
+        """The rows as published, by period; with a number for each further layout of a period."""
+        periods = self.periods()
+        if not periods:
+            raise FileNotFoundError(f"No parquet file has landed in {self.path}")
+        return {
+            f"{period} ({number})" if number > 1 else str(period): scan.drop(*LINEAGE_COLUMNS)
+            for period in periods
+            for number, scan in enumerate(self.scan([period]), start=1)
+        }
+
     def contents(self, periods: Iterable[Period]) -> DataFrame:
         """One row per period, with its folder and the numbers of rows and columns found there."""
         summaries = []

@@ -2,7 +2,7 @@ from uuid import uuid4
 
 import pytest
 
-from farelake.cli import main
+from farelake.cli import main, ready_made_queries
 from farelake.plans.summaries import MONTHLY_REPORT
 from farelake.streaming import monitor
 from tests.lakes import column, fill
@@ -36,6 +36,8 @@ def test_a_dataset_is_landed_loaded_and_reported(run, tmp_path):
     assert "|14|2|1.5|" in unpadded(run("report", "hourly"))
     assert "|14|" not in unpadded(run("report", "hourly", "--month", "2023-04"))
     assert "|volume|all|removed_rows|1.0|" in unpadded(run("report", "profile"))
+    extract = run("extract", "2023-05-06", "2023-05-06 14:01")
+    assert "2023-05-06 14:00" in extract and "2023-05-05" not in extract
     assert "1 kept" in run("--drop", "cheap", "total_amount < 6", "silver", "--quarantine")
 
 
@@ -90,6 +92,12 @@ def test_streams_of_bronze_rows_are_followed(run, lake, tmp_path):
     assert column(monitor.batch_quarantine(lake).read(), "reason") == ["null_time"]
 
 
+def test_every_ready_made_query_is_listed_with_its_purpose(run):
+    purposes = dict(line.split(": ", 1) for line in run("list").splitlines())
+    assert purposes.keys() == ready_made_queries().keys()
+    assert all(purpose.endswith(".") for purpose in purposes.values())
+
+
 def test_a_ready_made_query_writes_its_whole_result(spark, run, ordinary_folder, tmp_path):
     run("run", "weekday_hour_demand", ordinary_folder, "--output", str(tmp_path / "result"))
     assert spark.read.parquet(str(tmp_path / "result")).count() == 168

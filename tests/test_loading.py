@@ -44,6 +44,9 @@ def test_layouts_may_conflict_even_within_a_month(lake):
     land_table(lake, "year=2023/month=01/b [2].parquet", VENDORID=[" 3 ", "N/A"], year=[1999, 1999])
     land_table(lake, "year=2023/month=01/c.parquet", VendorID=[4], Airport_fee=[2.5])
     land_table(lake, "year=2023/month=1/d.parquet", vendorid=[5.0])
+    sources = lake.landing.sources()
+    assert list(sources) == ["2023-01", "2023-01 (2)", "2023-01 (3)"]
+    assert sources["2023-01 (3)"].columns == ["vendorid"]
     assert build_bronze(lake) == 6
     assert_same_rows(
         lake.bronze.read([JANUARY]).select("vendorid", "airport_fee").collect(),

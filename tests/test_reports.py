@@ -10,6 +10,7 @@ from farelake import Lake, Period, QualityRules, TimeRange
 from farelake.plans.fleets import build_fleets
 from farelake.plans.load import load_everything
 from farelake.plans.reports import MONTH_REPORTS, TABLE_REPORTS, demand_outlook, monthly_report
+from farelake.plans.summaries import ROUTE_SKETCHES
 from tests.lakes import column
 from tests.rows import bronze_of, land_rows, row, table_of
 
@@ -26,6 +27,7 @@ def new_year(spark, tmp_path_factory) -> Lake:
         f"{name}.bronze",
         f"{name}.trips",
         rules=QualityRules(TimeRange.months(DECEMBER, JANUARY)),
+        summaries=(ROUTE_SKETCHES,),
         zones_table=f"{name}_zones",
     )
     for month in (DECEMBER, JANUARY):
