@@ -57,12 +57,13 @@ def drop_shared_lines(
     positions = dropped.groupBy(*_ROW_KEY).agg(F.collect_set("position").alias("dropped"))
 
     text, untouched = F.col("text"), F.isnull("dropped")
-    return join_null_safe(rows, positions, _ROW_KEY, "left").select(
-        *carried.restored,
-        F.when(untouched, text).otherwise(_without(text, F.col("dropped"))).alias(text_col),
-        F.size(F.split(text, "\n")).cast("long").alias("n_lines"),
-        F.when(untouched, 0).otherwise(F.size("dropped")).cast("long").alias("n_dropped"),
-    )
+    results = {
+        "kept": F.when(untouched, text).otherwise(_without(text, F.col("dropped"))),
+        "n_lines": F.size(F.split(text, "\n")).cast("long"),
+        "n_dropped": F.when(untouched, 0).otherwise(F.size("dropped")).cast("long"),
+    }
+    cut = join_null_safe(rows, positions, _ROW_KEY, "left").withColumns(results)
+    return cut.select(*carried.restored, F.col("kept").alias(text_col), "n_lines", "n_dropped")
 
 
 def _hashed_lines(rows: DataFrame, min_length: int) -> DataFrame:
