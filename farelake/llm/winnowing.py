@@ -54,10 +54,10 @@ def add_fingerprints(
 ) -> DataFrame:
     """Add each whole text's `fingerprint`, without a shuffle and in time linear in its length.
 
-    Of equal least hashes in a window, the rightmost is picked. A text of fewer than k units is one
-    k-gram, and fewer hashes than a window are one window, so only null and blank texts have an
-    empty fingerprint. No other column is read, so repeated rows get equal results. An empty table
-    gives no rows.
+    Of equal least hashes in a window, the rightmost is picked. A text of fewer than k units is
+    padded to one k-gram, and fewer hashes than a window are one window, so only null and blank
+    texts have an empty fingerprint. No other column is read, so repeated rows get equal results. An
+    empty table gives no rows.
     """
     return docs.withColumn("fingerprint", winnowing.fingerprint(text_of(text_col)))
 
@@ -87,7 +87,7 @@ def as_text(fingerprint: Column) -> Column:
 
 def _roll(left: Column, right: Column, right_width: int) -> Column:
     """Continue the rolling hash `h = (h << 1) ^ unit` over the units that `right` stands for."""
-    return F.coalesce(F.shiftleft(left, right_width).bitwiseXOR(right), left)
+    return F.shiftleft(left, right_width).bitwiseXOR(F.coalesce(right, F.lit(0)))
 
 
 def _slide(values: Column, width: int, combine: Callable[[Column, Column, int], Column]) -> Column:
