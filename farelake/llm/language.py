@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from farelake.llm.arrays import offsets_of, row_sums, run_starts, text_slices, unpack
 from farelake.llm.columns import annotate, column, text_of
-from farelake.sources.scratch import materialize
+from farelake.llm.tasks import Tasks
 
 UNDETERMINED = "und"
 
@@ -150,7 +150,7 @@ def train_language_model(
     hashed = labelled.withColumn("text_hash", F.xxhash64("text"))
     place = F.row_number().over(Window.partitionBy("label").orderBy("text_hash"))
     picked = hashed.drop("text").distinct().withColumn("place", place)
-    picked = materialize(picked.where(F.col("place") <= sample_per_language))
+    picked = Tasks.for_rows(docs).store(picked.where(F.col("place") <= sample_per_language))
     language_bytes = 4 * centroids_per_language * ngrams.width + 64 * sample_per_language
     if picked.where("place = 1").count() * language_bytes > MAX_MODEL_BYTES:
         raise ValueError("Too many languages for this number of centroids, bits and sampled texts")

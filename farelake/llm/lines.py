@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.columns import WHITE_SPACE, Carried, bind, column, text_of
+from farelake.llm.tasks import Tasks
 from farelake.operators.joins import join_null_safe
 from farelake.sources.scratch import materialize
 
@@ -51,7 +52,7 @@ def drop_shared_lines(
         .agg(F.count("*").alias("documents"), F.min("doc").alias("first_doc"))
         .where(F.col("documents") >= min_documents)
     )
-    dropped = lines.join(shared, "line_hash")
+    dropped = Tasks.for_rows(lines).join(lines, shared, "line_hash")
     if keep_first:
         dropped = dropped.where("NOT doc <=> first_doc")
     positions = dropped.groupBy(*_ROW_KEY).agg(F.collect_set("position").alias("dropped"))

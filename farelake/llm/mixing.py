@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.llm.columns import Carried, column
+from farelake.llm.tasks import Tasks
 from farelake.operators.joins import Lookup, join_null_safe
 from farelake.sources.scratch import materialize
 
@@ -86,8 +87,9 @@ def mix_sources(
     rows = docs.select(
         source.alias("source"), size.alias("size"), draw.alias("draw"), *carried.hidden
     )
-    draws = materialize(rows.groupBy(*_CELL, "draw").count())
-    cells = materialize(draws.groupBy(*_CELL).agg(F.sum("count").alias("count")))
+    draws = materialize(rows.select(*_CELL, "draw"))
+    tasks = Tasks.for_rows(draws)
+    cells = tasks.store(draws.groupBy(*_CELL).count())
 
     sizes = _source_sizes(cells)
     weights = weights(list(sizes)) if callable(weights) else weights
@@ -98,7 +100,7 @@ def mix_sources(
     rated = _with_rates(cells, duals, max_copies)
     schema = rated.withColumn("rounded_up", F.col("count")).schema.toNullable()
     quotas = rated.groupBy("source").applyInArrow(_round_cells, schema)
-    plan = materialize(_with_last_draws(quotas, draws))
+    plan = tasks.store(_with_last_draws(tasks.run(quotas), draws, tasks))
     is_up = F.coalesce(F.col("draw") <= F.col("last_draw"), F.lit(False))
     mixed = Lookup(plan, _CELL).join(rows, key_counts=cells)
     return mixed.withColumn("copies", F.floor("rate") + is_up.cast("long")).select(
@@ -164,7 +166,7 @@ def _solve(cells: DataFrame, duals: dict[Source, _Dual], cap: int) -> None:
         tokens = F.col("rate") * F.col("count") * F.col("size")
         curvature = F.sum(F.when(F.col("rate") < cap, tokens * F.col("size")))
         sums = _with_rates(cells, unsolved, cap).groupBy("source").agg(F.sum(tokens), curvature)
-        for source, expected, curved in sums.collect():
+        for source, expected, curved in sums.coalesce(1).collect():
             duals[source].step(expected, curved)
     raise ArithmeticError(f"Entropy balancing did not converge in {_MAX_STEPS} steps")
 
@@ -206,17 +208,25 @@ def _round_cells(cells: pa.Table) -> pa.Table:
     return cells.append_column("rounded_up", pa.array(rounded_up))
 
 
-def _with_last_draws(quotas: DataFrame, draws: DataFrame) -> DataFrame:
-    """Turn each cell's quota into the last draw that is rounded up, or null if none is."""
+def _with_last_draws(quotas: DataFrame, draws: DataFrame, tasks: Tasks) -> DataFrame:
+    """Turn each cell's quota into the last draw that is rounded up, or null if none is.
+
+    Counts per range of draws tell in which range the quota runs out. Only that one is ranked.
+    """
     draws = draws.withColumn("range", F.shiftright("draw", 64 - _RANGE_BITS))
-    so_far = Window.partitionBy(*_CELL).orderBy("range")
-    spans = draws.groupBy(*_CELL, "range").agg(F.sum("count").alias("span"))
-    spans = spans.withColumn("before", F.sum("span").over(so_far) - F.col("span"))
-    in_range = Window.partitionBy(*_CELL, "range").orderBy("draw")
-    ranked = draws.withColumn("middle", F.sum("count").over(in_range) - F.col("count") / 2)
-    ranked = join_null_safe(ranked.drop("count"), spans, [*_CELL, "range"])
+    so_far = F.sum("count").over(Window.partitionBy(*_CELL).orderBy("range"))
+    spans = tasks.run(draws.groupBy(*_CELL, "range").count()).withColumn("so_far", so_far)
+    last_ranges = (
+        join_null_safe(tasks.run(spans), quotas.drop("count"), _CELL)
+        .where("greatest(rounded_up, 1) BETWEEN so_far - count + 1 AND so_far")
+        .withColumn("left", F.expr("rounded_up - (so_far - count)"))
+    )
+    ties = tasks.run(draws.groupBy(*_CELL, "range", "draw").agg(F.count("*").alias("ties")))
+    middle = F.sum("ties").over(Window.partitionBy(*_CELL).orderBy("draw")) - F.col("ties") / 2
+    before_range = f"IF(so_far > count, shiftleft(range, {64 - _RANGE_BITS}) - 1, NULL)"
     return (
-        join_null_safe(ranked, quotas, _CELL)
+        tasks.run(join_null_safe(ties, tasks.run(last_ranges), [*_CELL, "range"]))
+        .withColumn("middle", middle)
         .groupBy(*_CELL, "source_size", "target", "rate")
-        .agg(F.expr("max(IF(before + middle < rounded_up, draw, NULL)) AS last_draw"))
+        .agg(F.expr(f"max(IF(middle < left, draw, {before_range})) AS last_draw"))
     )

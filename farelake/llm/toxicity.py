@@ -28,9 +28,9 @@ from farelake.llm.arrays import (
     unpack,
 )
 from farelake.llm.columns import annotate, column, text_of
+from farelake.llm.tasks import Tasks
 from farelake.llm.words import Words, split_words
 from farelake.operators.frames import union_all
-from farelake.sources.scratch import materialize
 
 THRESHOLD = 0.5
 
@@ -110,8 +110,8 @@ def train_toxicity(
     any of their labels says so. Without both toxic and clean examples, as with empty tables, the
     model finds nothing toxic.
     """
-    sample = materialize(_sample(docs, labels, training, id_col, text_col, label_col))
-    n_toxic, n_clean = sample.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    sample = _sample(docs, labels, training, id_col, text_col, label_col)
+    n_toxic, n_clean = _toxic_and_clean(sample)
     features = _candidates(sample, n_toxic, n_clean, training) if n_toxic and n_clean else ()
     if not features:
         return ToxicityModel()
@@ -152,16 +152,21 @@ def _sample(
     marks = labels.select(column(id_col).alias("id"), column(label_col).cast("int").alias("label"))
     marks = marks.where("label IN (0, 1)").groupBy("id").agg(F.expr("max(label) = 1 AS toxic"))
     labelled = texts.drop("text").join(marks, "id").groupBy("text_hash")
-    labelled = materialize(labelled.agg(F.max("toxic").alias("toxic")))
-    counts, bound = dict(labelled.groupBy("toxic").count().collect()), training.sample_per_label
+    tasks, bound = Tasks.for_rows(labels), training.sample_per_label
+    labelled = tasks.store(labelled.agg(F.max("toxic").alias("toxic")))
     picked = union_all(
         labelled.where(F.col("toxic") == toxic)
         .orderBy("text_hash")
         .limit(bound)
-        .withColumn("weight", F.lit(max(counts.get(toxic, 0) / bound, 1.0)))
-        for toxic in (False, True)
+        .withColumn("weight", F.lit(max(count / bound, 1.0)))
+        for toxic, count in zip((True, False), _toxic_and_clean(labelled))
     )
-    return texts.drop("id").join(F.broadcast(picked), "text_hash").dropDuplicates(["text_hash"])
+    found = texts.drop("id").join(F.broadcast(picked), "text_hash")
+    return tasks.store(found.dropDuplicates(["text_hash"]))
+
+
+def _toxic_and_clean(texts: DataFrame) -> tuple[int, int]:
+    return texts.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
 
 
 def _candidates(
