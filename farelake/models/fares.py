@@ -1,6 +1,9 @@
 """What a trip should cost, as a check on what was charged."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+from math import inf
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import month_number, seconds_between
@@ -8,13 +11,30 @@ from farelake.models.regression import Regression
 from farelake.periods import Period
 from farelake.schema import DROPOFF, PICKUP, PICKUP_MONTH, ROUTE, SILVER_COLUMNS
 
-# Readings beyond these are meter faults, not trips, and are treated as unknown.
-MAX_MILES = 100
-MAX_MINUTES = 240
-MAX_AMOUNT = 10_000
+
+@dataclass(frozen=True)
+class Speeds:
+    """How far a trip's distance and duration may disagree. Neither is a fault by its size alone.
+
+    A distance that even `fastest_mph` would not cover is an odometer fault. A duration that even
+    `slowest_mph` would not fill is a meter left running. Both allow `slack_minutes` for stops and
+    for clocks that were started late.
+    """
+
+    slowest_mph: float = 2
+    fastest_mph: float = 80
+    slack_minutes: float = 60
+
+    def believed(self, miles: Column, minutes: Column) -> dict[str, Column]:
+        """Both readings, with 0 for one that is unknown or faulty."""
+        reach = self.fastest_mph * (minutes + self.slack_minutes) / 60
+        miles = F.when(miles.between(0, reach), miles).otherwise(0.0)
+        longest = 60 * miles / self.slowest_mph + self.slack_minutes
+        return {"miles": miles, "minutes": F.when(minutes <= longest, minutes).otherwise(0.0)}
+
 
 FARE_MODEL = Regression(
-    label=f"least(total_amount, {MAX_AMOUNT}D)",
+    label="total_amount",
     features=(
         "miles",
         "greatest(miles - 15, 0)",  # long trips are often at a flat fare
@@ -35,16 +55,12 @@ FARE_MODEL = Regression(
 )
 
 
-def predict_totals(trips: DataFrame, month: Period) -> DataFrame:
+def predict_totals(trips: DataFrame, month: Period, speeds: Speeds = Speeds()) -> DataFrame:
     """The charged trips of a month with a `predicted_total`, learned from earlier months only."""
-    minutes = seconds_between(PICKUP, DROPOFF) / 60
-    charged = trips.where("total_amount > 0").withColumns(
-        {
-            "miles": F.expr(f"IF(trip_distance BETWEEN 0 AND {MAX_MILES}, trip_distance, 0D)"),
-            "minutes": F.when(minutes <= MAX_MINUTES, minutes).otherwise(0.0),
-            "is_older": month_number(*PICKUP_MONTH) < month.number - 1,
-        }
-    )
-    model = FARE_MODEL.fit(charged.where(month_number(*PICKUP_MONTH) < month.number))
+    readings = speeds.believed(F.col("trip_distance"), seconds_between(PICKUP, DROPOFF) / 60)
+    is_older = month_number(*PICKUP_MONTH) < month.number - 1
+    charged = trips.where("total_amount > 0").withColumns(readings | {"is_older": is_older})
+    earlier = charged.where(month_number(*PICKUP_MONTH) < month.number)
+    model = FARE_MODEL.fit(earlier.where(F.col("total_amount") < inf))
     scored = model.predict(charged.where(month_number(*PICKUP_MONTH) == month.number), "estimate")
     return scored.selectExpr(*SILVER_COLUMNS, "greatest(estimate, 0D) AS predicted_total")

@@ -16,7 +16,7 @@ PARTY_SIZE_MODEL = Regression(
         "IF(pickup_hour BETWEEN 6 AND 19, 0, 1)",
         "sin(pickup_hour * pi() / 12)",
         "cos(pickup_hour * pi() / 12)",
-        "IF(trip_distance > 0, least(trip_distance, 20), 0)",
+        "IF(trip_distance > 0 AND trip_distance < DOUBLE('Infinity'), log1p(trip_distance), 0)",
     ),
     group=["PULocationID"],
     prior_rows=20,
