@@ -13,10 +13,24 @@ from pyspark.sql import functions as F
 _HALF_CENT = "0.5000001D"
 
 
+def cents_sql(amount: str) -> str:
+    """The amount in whole cents, halves away from zero; 0 if it is null or no finite number.
+
+    The result is a double, so that amounts of any size can be compared.
+    """
+    half_up = f"({amount} * 100D + signum({amount}) * {_HALF_CENT})"
+    return f"""CASE WHEN abs({amount}) < 1E13 THEN DOUBLE(BIGINT({half_up}))
+        WHEN abs({amount}) < DOUBLE('Infinity') THEN rint({amount} * 100D) ELSE 0D END"""
+
+
 def cents(amount: str) -> Column:
-    """The amount in whole cents, halves away from zero; 0 if it is null or no finite number."""
-    rounded = f"TRY_CAST({amount} * 100D + signum({amount}) * {_HALF_CENT} AS BIGINT)"
-    return F.expr(f"coalesce({rounded}, 0L)")
+    return F.expr(cents_sql(amount))
+
+
+def as_bigint_sql(whole_cents: str) -> str:
+    """Cents for a result column. Raises if they do not fit, with or without ANSI mode."""
+    refusal = f"raise_error(concat({whole_cents}, ' cents do not fit the result'))"
+    return f"IF(abs({whole_cents}) < {2**63}D, BIGINT({whole_cents}), {refusal})"
 
 
 def _sum_in_cents_sql(amount: str) -> str:

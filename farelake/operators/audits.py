@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.clock import MINUTE, seconds_between, slot
 from farelake.functions.counts import rows_where
-from farelake.functions.money import cents
+from farelake.functions.money import as_bigint_sql, cents
 from farelake.operators.joins import Lookup, join_null_safe
 from farelake.operators.ordered import exact_percentiles
 from farelake.schema import PICKUP, ROUTE, SILVER_COLUMNS, TRIP_KEY
@@ -84,6 +84,7 @@ def overcharged_trips(trips: DataFrame, quartiles: DataFrame, spreads: int = 3)
         Lookup(materialize(quartiles), ROUTE)
         .join(_charged(trips))
         .where(f"cents - q3_cents > {spreads} * (q3_cents - q1_cents)")
+        .withColumns({name: F.expr(as_bigint_sql(name)) for name in ("q1_cents", "q3_cents")})
         .select(*SILVER_COLUMNS, "route_trips", "q1_cents", "q3_cents")
     )
 

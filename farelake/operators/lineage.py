@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from farelake.functions.clock import month_label
 from farelake.functions.counts import percent, rows_where, total
 from farelake.functions.hashes import row_hash
-from farelake.functions.money import cents
+from farelake.functions.money import as_bigint_sql, cents
 from farelake.operators.cleaning import tally_copies, trip_values, valid_rows, with_pickup_parts
 from farelake.operators.frames import as_rows
 from farelake.operators.joins import Lookup
@@ -113,7 +113,7 @@ def reconcile_layers(bronze: DataFrame, rules: QualityRules = DEFAULT_RULES) ->
     sums = {}
     for group, rows in rows_of_group.items():
         sums[f"{group}_rows"] = total(rows)
-        sums[f"{group}_cents"] = total(f"{rows} * cents")
+        sums[f"{group}_cents"] = total(as_bigint_sql(f"{rows} * cents"))
     period = F.coalesce(month_label(*PICKUP_MONTH), F.lit("unknown"))
     return (
         with_pickup_parts(tally_copies(bronze, rules))

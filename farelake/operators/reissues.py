@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.clock import on_days, timestamp_sql
 from farelake.functions.counts import rows_where, total
-from farelake.functions.money import cents
+from farelake.functions.money import as_bigint_sql, cents
 from farelake.operators.changes import reissuing
 from farelake.operators.cleaning import valid_rows, with_pickup_parts
 from farelake.operators.differences import rows_per_day
@@ -53,7 +53,7 @@ def reissue_changes(bronze: DataFrame, reissues: DataFrame) -> DataFrame:
         total("least(old, new)").alias("unchanged_rows"),
         total("greatest(old - new, 0)").alias("removed_rows"),
         total("greatest(new - old, 0)").alias("added_rows"),
-        total("(new - old) * cents").alias("change_cents"),
+        total(as_bigint_sql("(new - old) * cents")).alias("change_cents"),
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.money import cents, rounded_mean, rounded_sum
+from farelake.functions.money import as_bigint_sql, cents_sql, rounded_mean, rounded_sum
 from farelake.schema import PICKUP_MONTH, ROUTE
 
 
@@ -33,8 +33,9 @@ def refund_effect(trips: DataFrame) -> DataFrame:
 
 def revenue_rollup(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips and revenue in all (level 0), by month (1), and district (2), and payment type (3)."""
+    revenue = F.sum(F.expr(as_bigint_sql(cents_sql("total_amount"))))
     by_zone = trips.groupBy(*PICKUP_MONTH, "PULocationID", "payment_type").agg(
-        F.count("*").alias("trips"), F.sum(cents("total_amount")).alias("revenue_cents")
+        F.count("*").alias("trips"), revenue.alias("revenue_cents")
     )
     districts = zones.selectExpr("locationid AS PULocationID", "district")
     located = by_zone.join(districts, "PULocationID", "left").fillna({"district": "Unknown"})

@@ -3,11 +3,15 @@ import random
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 
 from farelake.functions import clock, money
 from farelake.functions.counts import percent, total
 from farelake.functions.quoting import text_sql
-from tests.rows import at, table_of
+from farelake.operators.audits import overcharged_trips, route_quartiles
+from farelake.operators.lineage import reconcile_layers
+from tests.lakes import column
+from tests.rows import at, bronze_of, row, table_of, trips_of
 
 
 def to_cent(amount: Decimal) -> Decimal:
@@ -16,11 +20,21 @@ def to_cent(amount: Decimal) -> Decimal:
 
 def test_cents_round_written_halves_away_from_zero(spark):
     expected = {1.005: 101, -1.005: -101, 2.675: 268, 1.0049: 100, 0.0: 0, 19.99: 1999}
-    expected |= {None: 0, math.inf: 0, 1e300: 0}
+    expected |= {None: 0, math.inf: 0, 1e17: 1e19, -1e300: -1e302}
     amounts = table_of(spark, "x double", *[(amount,) for amount in expected])
     assert dict(amounts.select("x", money.cents("x")).collect()) == expected
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_a_huge_charge_is_flagged_and_never_summed_as_nothing(spark, settings, ansi):
+    settings({"spark.sql.ansi.enabled": ansi})
+    rows = [row(total_amount=amount) for amount in (10.0, 11.0, 12.0, 13.0, 14.0, 15.0, 1e6, 1e17)]
+    trips = trips_of(spark, *rows)
+    assert column(overcharged_trips(trips, route_quartiles(trips))) == [1e6, 1e17]
+    with pytest.raises(PySparkException, match="1.0E19 cents do not fit"):
+        reconcile_layers(bronze_of(spark, *rows)).collect()
+
+
 @pytest.mark.parametrize("decimals", [2, 3])
 def test_rounded_sums_and_means_equal_decimal_arithmetic(spark, decimals):
     draw = random.Random(decimals)
