@@ -3,13 +3,13 @@
 import logging
 import re
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import chain
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,6 +26,7 @@ Layout = tuple[StructType, list[str]]
 
 PERIOD_FOLDER = "year=([0-9]{4})/month=(0?[1-9]|1[0-2])"
 _DATA_FILES = "[^._]*.parquet"
+_ARRIVING_FILES = f"_arriving-*/files/{_DATA_FILES}"
 
 
 @dataclass(frozen=True)
@@ -50,9 +51,12 @@ class LandingZone:
         ``/published/trips_{year}-{month:02d}.parquet``. Executors copy into a hidden folder, and a
         month appears only once it is complete, so a stopped run is never taken for a landed month.
 
-        Files are copied byte for byte. On storage that only Spark can reach they are written anew
-        instead, with the same rows, column names and types.
+        Files are copied byte for byte; one from a subfolder gets a prefix that keeps its name apart.
+        They are written anew instead, with the same rows, column names and types, if only Spark can
+        reach the storage or if some columns exist only in folder names such as ``vendor=1``.
         """
+        for period in periods:
+            _finish_arrivals(self.root / period.folder)
         absent = sorted(set(periods) - {period for period, _ in self._folders(periods)})
         if not absent:
             return []
@@ -60,9 +64,11 @@ class LandingZone:
         incoming = self.root.new_folder("_incoming")
         try:
             places = [incoming, *published.values()]
-            as_bytes = all(file_tasks.can_reach(place.qualified()) for place in places)
-            copy = self._copy_bytes if as_bytes else self._copy_rows
-            copy(published, incoming)
+            reachable = all(file_tasks.can_reach(place.qualified()) for place in places)
+            copies = [(source, incoming / period.folder) for period, source in published.items()]
+            as_rows = [copy for copy in copies if not reachable or copy[0].holds("*=*/*")]
+            self._copy_bytes([copy for copy in copies if copy not in as_rows])
+            concurrently(self.spark, lambda copy: self._copy_rows(*copy), as_rows)
             for period in absent:
                 _move_folder(incoming / period.folder, self.root / period.folder)
         finally:
@@ -119,7 +125,8 @@ class LandingZone:
         return [
             (period, folder)
             for period, folder in folders
-            if period and (periods is None or period in periods) and folder.holds(_DATA_FILES)
+            if period and (periods is None or period in periods)
+            if folder.holds(_DATA_FILES) and not folder.holds(_ARRIVING_FILES)
         ]
 
     def _source_of(self, source_pattern: str, period: Period) -> Location:
@@ -128,25 +135,39 @@ class LandingZone:
             raise FileNotFoundError(f"Nothing is published for {period} at {source.path}")
         return source
 
-    def _copy_bytes(self, published: Mapping[Period, Location], destination: Location) -> None:
-        copies = []
-        for period, source in published.items():
-            folder = F.lit((destination / period.folder).qualified())
-            target = F.concat_ws("/", folder, F.substring_index("path", "/", -1))
-            copies.append(self._list_files([source.pattern]).withColumn("target", target))
-        reduce(DataFrame.unionByName, copies).foreachPartition(file_tasks.copy_files)
-
-    def _copy_rows(self, published: Mapping[Period, Location], destination: Location) -> None:
-        def copy_month(period: Period) -> None:
-            for schema, paths in self._layouts([published[period].pattern]):
-                rows = self.spark.read.schema(schema).parquet(*paths, pathGlobFilter="*.parquet")
-                rows.write.parquet((destination / period.folder).path, mode="append")
-
-        concurrently(self.spark, copy_month, published)
+    def _copy_bytes(self, copies: Sequence[tuple[Location, Location]]) -> None:
+        """Copy each source's files into its folder, and check that all have arrived in full."""
+        if not copies:
+            return
+        files = [
+            self._list_files([source.pattern]).withColumn("target", _target(source, folder))
+            for source, folder in copies
+        ]
+        published = reduce(DataFrame.union, files)
+        published.foreachPartition(file_tasks.copy_files)
+        copied = self._list_files([folder.pattern for _, folder in copies])
+        sizes = published.selectExpr("1 files", "length").union(copied.selectExpr("-1", "-length"))
+        if any(sizes.groupBy().sum().first()):
+            raise OSError(f"The files copied to {self.path} differ from those published")
+
+    def _copy_rows(self, source: Location, folder: Location) -> None:
+        log.warning("%s cannot be copied byte for byte; its rows are written anew", source.path)
+        is_partitioned = source.holds("*=*/*")
+        options = {"basePath": source.path} if is_partitioned else {"recursiveFileLookup": True}
+        for schema, paths in self._layouts([source.pattern]):
+            reader = self.spark.read.schema(schema).options(**options)
+            reader.parquet(*paths, pathGlobFilter="*.parquet").write.parquet(folder.path, "append")
+        if self._count_rows(source) != self._count_rows(folder):
+            raise OSError(f"The rows copied from {source.path} differ from those published")
+
+    def _count_rows(self, place: Location) -> int:
+        return self._files_reader().schema(StructType()).parquet(place.pattern).count()
 
     def _list_files(self, paths: Sequence[str]) -> DataFrame:
-        files = self.spark.read.load(list(paths), "binaryFile", pathGlobFilter="*.parquet")
-        return files.select("path")
+        return self._files_reader().load(list(paths), "binaryFile").select("path", "length")
+
+    def _files_reader(self) -> DataFrameReader:
+        return self.spark.read.options(pathGlobFilter="*.parquet", recursiveFileLookup=True)
 
     def _scan_groups(self, groups: Iterable[list[str]]) -> list[DataFrame]:
         """One scan per distinct schema, so that the plan does not grow with the number of files."""
@@ -164,12 +185,12 @@ class LandingZone:
         except Py4JJavaError as error:
             if "CANNOT_MERGE_SCHEMAS" not in str(error):
                 raise
-        sets = _alike_files(self._list_files(paths))
+        sets = _alike_files(self._list_files(paths).select("path"))
         schemas = concurrently(self.spark, lambda files: self._schema_of(files[0]), sets)
         return _by_schema(zip(schemas, sets))
 
     def _schema_of(self, *paths: str) -> StructType:
-        return self.spark.read.parquet(*paths, mergeSchema=True, pathGlobFilter="*.parquet").schema
+        return self._files_reader().parquet(*paths, mergeSchema=True).schema
 
     def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
         published = StructType([f for f in schema if f.name.lower() not in LINEAGE_COLUMNS])
@@ -209,9 +230,26 @@ def _by_schema(layouts: Iterable[Layout]) -> list[Layout]:
     return list(merged.items())
 
 
+def _target(source: Location, folder: Location) -> Column:
+    """Where each `path` of a source goes. Files of different subfolders may have the same name."""
+    is_nested = F.size(F.split("path", "/+")) > len(re.split("/+", source.qualified())) + 1
+    name = F.substring_index("path", "/", -1)
+    unique = F.when(is_nested, F.concat_ws("-", F.md5("path"), name)).otherwise(name)
+    return F.concat_ws("/", F.lit(folder.qualified()), unique)
+
+
 def _move_folder(source: Location, target: Location) -> None:
+    """Hand all files over in one step, even if the target folder exists already."""
     if not target.exists():
         source.move_to(target)
         return
-    for file in source.glob(_DATA_FILES):
-        file.move_to(target / file.path.rpartition("/")[2])
+    arriving = target.new_folder("_arriving")
+    source.move_to(arriving / "files")
+    _finish_arrivals(target)
+    arriving.remove()
+
+
+def _finish_arrivals(folder: Location) -> None:
+    """Move up the files that were handed over. Until the last has moved, the month has not landed."""
+    for file in folder.glob(_ARRIVING_FILES):
+        file.move_to(folder / file.name)

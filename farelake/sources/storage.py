@@ -30,6 +30,10 @@ class Location:
     def parent(self) -> Location:
         return Location(self.spark, self.path.rstrip("/").rpartition("/")[0])
 
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
     @property
     def pattern(self) -> str:
         """The path as a reader must be given it."""

@@ -4,9 +4,11 @@ from uuid import uuid4
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from farelake.operators import listing
 from farelake.sources import landing
+from farelake.sources.storage import Location
 from tests.comparison import assert_same_rows
 from tests.lakes import column, stop_at
 from tests.rows import FEBRUARY, JANUARY, MARCH, at, land_rows, row, table_of, write_file
@@ -78,6 +80,34 @@ def test_a_stopped_copy_is_not_taken_for_a_landed_month(lake, published):
     assert lake.landing.land(published, [JANUARY, FEBRUARY]) == [FEBRUARY]
 
 
+def test_a_move_that_stopped_between_two_files_is_completed(lake, published):
+    folder = Path(lake.landing_path, FEBRUARY.folder)
+    folder.mkdir(parents=True)
+    with stop_at(Location, "move_to", call=3):
+        lake.landing.land(published, [FEBRUARY])
+    assert len(list(folder.glob("*.parquet"))) == 1
+    assert lake.landing.periods() == []
+    lake.landing.land(published, [FEBRUARY])
+    (scan,) = lake.landing.scan()
+    assert column(scan, "a") == [1.5, 2.5]
+
+
+@pytest.mark.parametrize(("subfolder", "columns"), [("day {}", ["a"]), ("day={}", ["a", "day"])])
+def test_equally_named_files_in_subfolders_all_land(lake, tmp_path, subfolder, columns):
+    for day in (1, 2, 3):
+        write_file(tmp_path / "1" / subfolder.format(day) / "part-0.parquet", pa.table({"a": [day]}))
+    lake.landing.land(f"{tmp_path}/{{month}}", [JANUARY])
+    (scan,) = lake.landing.scan()
+    assert [column(scan, name) for name in columns] == [[1, 2, 3]] * len(columns)
+
+
+def test_a_copy_that_lost_a_file_does_not_land(lake, published, monkeypatch):
+    monkeypatch.setattr(landing, "_target", lambda _, folder: F.lit(f"{folder.path}/a.parquet"))
+    with pytest.raises(OSError, match="differ from those published"):
+        lake.landing.land(published, [FEBRUARY])
+    assert lake.landing.periods() == []
+
+
 def test_the_landing_path_may_have_any_characters(lake, published, tmp_path):
     zone = replace(lake, landing_path=str(tmp_path / "zone {a} [1] 100% é")).landing
     zone.land(published, [FEBRUARY])
