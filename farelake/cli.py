@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake import queries
 from farelake.lake import Lake
+from farelake.operators.conform import UnfitSourceError
 from farelake.operators.expectations import RuleViolationError
 from farelake.operators.rules import Action, QualityRules, Rule
 from farelake.periods import DEFAULT_WINDOW, Period, TimeRange
@@ -52,7 +53,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     size_shuffles(lake.spark, _input_bytes(lake, args))
     try:
         _run(lake, args)
-    except (FileNotFoundError, RuleViolationError, TableNotBuiltError) as refusal:
+    except (FileNotFoundError, RuleViolationError, TableNotBuiltError, UnfitSourceError) as refusal:
         raise SystemExit(str(refusal)) from refusal
 
 

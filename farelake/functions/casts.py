@@ -5,9 +5,11 @@ from pyspark.sql import types as T
 from farelake.functions.quoting import quoted
 
 # Spark's own cast also takes NaN, Infinity, hexadecimal and suffixed numbers such as 1d.
-_DECIMAL_NUMBER = r"^ *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]{1,2})? *\z"
+_DECIMAL_NUMBER = r"^ *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)? *\z"
 
-_INTEGER_TYPES = ("int", "bigint")
+# From the narrowest to the widest.
+_INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
+_NUMBER_TYPES = (*_INTEGER_TYPES, "float", "double")
 _TIME_TYPES = (T.TimestampNTZType, T.TimestampType, T.DateType)
 
 
@@ -22,13 +24,41 @@ def convert_sql(field: T.StructField | None, target: str) -> str:
     value = quoted(field.name)
     if field.dataType.simpleString() == target:
         return value
-    if isinstance(field.dataType, T.StringType) and target in (*_INTEGER_TYPES, "double"):
-        value = f"IF({value} RLIKE r'{_DECIMAL_NUMBER}', {value}, NULL)"
-        if target in _INTEGER_TYPES:
-            value = f"TRY_CAST({value} AS DECIMAL(38, 18))"
+    if isinstance(field.dataType, T.StringType) and target in _NUMBER_TYPES:
+        value = _number_sql(value, exact=target in _INTEGER_TYPES)
     return f"TRY_CAST({value} AS {target})"
 
 
+def is_altered_sql(field: T.StructField, target: str) -> str:
+    """SQL text that is true for the values that `convert_sql` would lose or change."""
+    value = quoted(field.name)
+    if target in ("string", field.dataType.simpleString()):
+        return "FALSE"
+    if not _convertible(field.dataType, target):
+        return f"{value} IS NOT NULL"
+    restored = f"TRY_CAST({convert_sql(field, target)} AS {field.dataType.simpleString()})"
+    return f"NOT {restored} <=> {value}"
+
+
+def wider_type(one: str, other: str) -> str:
+    """A type for the values of two: the wider integer, else a double for numbers, else text."""
+    if one == other:
+        return one
+    if {one, other} <= {*_INTEGER_TYPES}:
+        return max(one, other, key=_INTEGER_TYPES.index)
+    return "double" if {one, other} <= {*_NUMBER_TYPES} else "string"
+
+
+def _number_sql(text: str, exact: bool) -> str:
+    """A finite number from text. Decimals are exact, but must be kept from extreme exponents."""
+    number = f"TRY_CAST({text} AS DOUBLE)"
+    cases = f"WHEN abs({number}) < DOUBLE('Infinity') THEN {number}"
+    if exact:
+        decimal = f"TRY_CAST({text} AS DECIMAL(38, 18))"
+        cases = f"WHEN abs({number}) < 0.5 THEN 0 WHEN abs({number}) < 1E19 THEN {decimal}"
+    return f"IF({text} RLIKE r'{_DECIMAL_NUMBER}', CASE {cases} END, NULL)"
+
+
 def _convertible(source: T.DataType, target: str) -> bool:
     if isinstance(source, T.StringType) or target in ("string", source.simpleString()):
         return True

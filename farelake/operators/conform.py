@@ -1,13 +1,17 @@
 """Bring a source to a declared set of columns, whatever its spelling, order and types."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField
 
-from farelake.functions.casts import convert_sql
+from farelake.functions.casts import convert_sql, is_altered_sql
 from farelake.functions.quoting import quoted
-from farelake.schema import DROPOFF, FLEET_TIME_COLUMNS, PICKUP, REQUIRED_COLUMNS
+from farelake.schema import DROPOFF, FLEET_TIME_COLUMNS, PICKUP, REQUIRED_COLUMNS, UNMETERED_FLEETS
+
+
+class UnfitSourceError(ValueError):
+    """A source lacks columns, or has values, with which a table would silently lose data."""
 
 
 def fields_by_name(rows: DataFrame) -> dict[str, StructField]:
@@ -47,4 +51,27 @@ def missing_columns(rows: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS)
 def require_columns(rows: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> None:
     """Fail if a required column is absent. Call it before `conform`, which would fill it in."""
     if missing := missing_columns(rows, required):
-        raise ValueError(f"The source lacks required columns: {', '.join(missing)}")
+        raise UnfitSourceError(f"The source lacks required columns: {', '.join(missing)}")
+
+
+def require_delivered_columns(scans: Iterable[DataFrame], fleet: str) -> None:
+    """Fail if a required column that the fleet reports is in none of the published files.
+
+    Bronze fills absent columns with nulls, so a later check could not tell.
+    """
+    metered = [name for name in REQUIRED_COLUMNS if name not in (PICKUP, DROPOFF)]
+    missing = [*([] if fleet in UNMETERED_FLEETS else metered), *FLEET_TIME_COLUMNS[fleet]]
+    for scan in scans:
+        missing = missing_columns(scan, missing)
+    if missing:
+        raise UnfitSourceError(f"No landed file has the required columns {', '.join(missing)}")
+
+
+def require_unaltered(rows: DataFrame, columns: Mapping[str, str]) -> None:
+    """Fail if `conform` would change a value. Rows are read only where a column's type differs."""
+    for name, field in fields_by_name(rows).items():
+        if name in columns and not rows.where(is_altered_sql(field, columns[name])).isEmpty():
+            raise UnfitSourceError(
+                f"The column {name} is stored as {columns[name]}, "
+                f"which cannot hold the {field.dataType.simpleString()} values now delivered"
+            )

@@ -7,10 +7,17 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from farelake.functions.casts import wider_type
 from farelake.functions.clock import timestamp
 from farelake.lake import Lake
 from farelake.operators.changes import replacing_files
-from farelake.operators.conform import conform, missing_columns, with_canonical_times
+from farelake.operators.conform import (
+    conform,
+    missing_columns,
+    require_delivered_columns,
+    require_unaltered,
+    with_canonical_times,
+)
 from farelake.operators.frames import union_all
 from farelake.periods import Period
 from farelake.schema import FILE_PERIOD, INGESTED_AT, LINEAGE_COLUMNS, SOURCE_FILE, TRIP_COLUMNS
@@ -19,20 +26,34 @@ from farelake.sources.landing import period_of
 log = logging.getLogger(__name__)
 
 
-def build_bronze(lake: Lake) -> int:
-    """Overwrite bronze with all landed files, and return the number of rows read."""
-    rows, counter = _counted(bronze_rows(lake.landing.scan(), lake.fleet))
+def build_bronze(lake: Lake, for_publishing: bool = False) -> int:
+    """Overwrite bronze with all landed files, and return the number of rows read.
+
+    With `for_publishing`, the files must first pass `require_delivered_columns`.
+    """
+    scans = lake.landing.scan()
+    if for_publishing:
+        require_delivered_columns(scans, lake.fleet)
+    rows, counter = _counted(bronze_rows(scans, lake.fleet))
     lake.bronze.overwrite(rows)
     return _report(lake, counter)
 
 
-def load_periods(lake: Lake, periods: Collection[Period], evolve_schema: bool = False) -> int:
+def load_periods(
+    lake: Lake,
+    periods: Collection[Period],
+    evolve_schema: bool = False,
+    for_publishing: bool = False,
+) -> int:
     """Load periods into bronze, replacing what it holds for them, and return the rows read.
 
     With `evolve_schema`, the table gains the columns that it does not know instead of dropping
-    them. Other periods' files are left as they are either way.
+    them, in a type wide enough for all these files. Other periods' files are left as they are either
+    way, so a later value that a gained column cannot hold stops its load.
     """
     scans, columns = lake.landing.scan(periods), _stored_columns(lake)
+    if for_publishing:
+        require_delivered_columns(scans, lake.fleet)
     if evolve_schema:
         columns = _extended(columns, (with_canonical_times(scan, lake.fleet) for scan in scans))
     rows, counter = _counted(bronze_rows(scans, lake.fleet, columns))
@@ -54,7 +75,6 @@ def load_files(lake: Lake, paths: Sequence[str]) -> None:
         return
     periods = set(map(period_of, paths))
     rows = bronze_rows(lake.landing.scan_files(paths), lake.fleet, _stored_columns(lake))
-    lake.bronze.recover()
     stored = periods.intersection(lake.bronze.partitions())
     change = replacing_files(rows)
     if stored and not change.withdrawn.join(lake.bronze.read(stored), "semi").isEmpty():
@@ -71,6 +91,7 @@ def bronze_rows(
     for scan in scans:
         if missing := missing_columns(scan):
             log.warning("Some landed files lack %s; their rows get nulls", ", ".join(missing))
+        require_unaltered(scan, {name: columns[name] for name in columns.keys() - TRIP_COLUMNS})
     conformed = union_all(conform(scan, columns, [*FILE_PERIOD, SOURCE_FILE]) for scan in scans)
     return conformed.withColumn(INGESTED_AT, timestamp(ingestion_time()))
 
@@ -82,16 +103,16 @@ def ingestion_time() -> datetime:
 
 def _stored_columns(lake: Lake) -> dict[str, str]:
     """The canonical columns, then those that bronze has gained."""
+    lake.bronze.recover()
     return _extended(TRIP_COLUMNS, [lake.bronze.read()] if lake.bronze.exists() else [])
 
 
 def _extended(columns: Mapping[str, str], sources: Iterable[DataFrame]) -> dict[str, str]:
-    extended = dict(columns)
-    for source in sources:
-        for name, kind in source.dtypes:
-            if name not in LINEAGE_COLUMNS:
-                extended.setdefault(name.lower(), kind)
-    return extended
+    gained: dict[str, str] = {}
+    for name, kind in ((name.lower(), kind) for rows in sources for name, kind in rows.dtypes):
+        if name not in LINEAGE_COLUMNS and name not in columns:
+            gained[name] = wider_type(gained.get(name, kind), kind)
+    return {**columns, **gained}
 
 
 def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:

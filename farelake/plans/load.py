@@ -1,5 +1,6 @@
 """Loads that go through both tables: all periods at once, a backfill, or the newest month."""
 
+import logging
 from collections.abc import Collection, Iterable
 from datetime import datetime
 
@@ -16,11 +17,16 @@ from farelake.plans.silver import BuildReport, add_trips, build_silver
 from farelake.schema import FILE_PERIOD
 from farelake.sources.table import Table
 
+log = logging.getLogger(__name__)
+
 
 def load_everything(lake: Lake) -> BuildReport:
-    """Rebuild bronze from the landing zone and then, if that worked, the consumption table."""
+    """Rebuild bronze from the landing zone and then, if that worked, the consumption table.
+
+    If no landed file has one of the required columns, neither table is touched.
+    """
     periods = lake.landing.periods()
-    build_bronze(lake)
+    build_bronze(lake, for_publishing=True)
     report = build_silver(lake)
     _record(lake, periods, _next_attempt(lake), replacing=finished_periods(lake).partitions())
     return report
@@ -37,7 +43,7 @@ def backfill(lake: Lake, periods: Iterable[Period]) -> list[Period]:
         return []
     attempt = _next_attempt(lake)
     for period in pending:
-        load_periods(lake, [period])
+        load_periods(lake, [period], for_publishing=True)
         add_trips(lake, lake.bronze.read([period]))
         _record(lake, [period], attempt)
     return pending
@@ -45,7 +51,10 @@ def backfill(lake: Lake, periods: Iterable[Period]) -> list[Period]:
 
 def load_newest_period(lake: Lake) -> list[Period]:
     """The monthly increment: load the newest landed period, unless it is loaded already."""
-    return backfill(lake, lake.landing.periods()[-1:])
+    landed = lake.landing.periods()
+    if skipped := sorted(set(landed[:-1]) - set(finished_periods(lake).partitions())):
+        log.warning("Still not loaded, and left to a backfill: %s", ", ".join(map(str, skipped)))
+    return backfill(lake, landed[-1:])
 
 
 def finished_periods(lake: Lake) -> Table:

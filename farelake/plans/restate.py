@@ -20,6 +20,7 @@ from farelake.operators.changes import (
     withdrawing,
 )
 from farelake.operators.cleaning import pickup_months
+from farelake.operators.conform import require_delivered_columns
 from farelake.operators.frames import periods_in
 from farelake.periods import Period
 from farelake.plans.bronze import bronze_rows, load_periods
@@ -33,7 +34,9 @@ from farelake.sources.table import Table
 def refresh_republished(lake: Lake, period: Period) -> list[Period]:
     """Replace a period by what has now landed for it; return the pickup months rebuilt."""
     lake.bronze.recover()
-    old, new = lake.bronze.read([period]), bronze_rows(lake.landing.scan([period]), lake.fleet)
+    scans = lake.landing.scan([period])
+    require_delivered_columns(scans, lake.fleet)
+    old, new = lake.bronze.read([period]), bronze_rows(scans, lake.fleet)
     _mark_stale(lake, old.unionByName(new, allowMissingColumns=True))
     load_periods(lake, [period])
     return rebuild_stale_months(lake)

@@ -35,6 +35,9 @@ FLEET_TIME_COLUMNS = {
     "fhv": ("pickup_datetime", "dropoff_datetime"),
 }
 
+# These fleets report no vendor, passengers, distance or money.
+UNMETERED_FLEETS = ("fhv",)
+
 # Where a bronze row came from: its file's period and path, and the run that loaded it.
 LINEAGE_COLUMNS = {
     "year": "int",

@@ -9,6 +9,7 @@ from tests.rows import at, table_of
 
 # Made-up junk of the kinds that turn up in columns that should hold numbers.
 TEXT_AS_NUMBER = {" 2.0 ": 2.0, "-.5": -0.5, "+3.": 3.0, "1e3": 1000.0}
+TEXT_AS_NUMBER |= {"1.5E+002": 150.0, "1e100": 1e100, "1e-999999999999": 0.0}
 NO_NUMBERS = ["", " ", "N/A", "$9.50", "9,50", "1 2", "NaN", "Infinity", "1d", "0x1p3", "1\n", "٣"]
 
 
@@ -29,6 +30,9 @@ def test_values_that_cannot_be_converted_become_null(spark, settings, ansi):
 
     assert converted("string", "double", list(TEXT_AS_NUMBER)) == list(TEXT_AS_NUMBER.values())
     assert set(converted("string", "double", NO_NUMBERS)) == {None}
+    assert converted("string", "double", ["1e309", "-1e999999999999"]) == [None, None]
+    exponents = ["1.5E+002", "1e-999999999", "1e999999999", "9007199254740993"]
+    assert converted("string", "bigint", exponents) == [150, 0, None, 2**53 + 1]
     assert converted("string", "int", [" 2.9", "-1.9", "3000000000"]) == [2, -1, None]
     assert converted("double", "int", [1.9, -1.9, 3e10, math.nan]) == [1, -1, None, None]
     assert converted("bigint", "int", [2**31 - 1, 2**31]) == [2**31 - 1, None]

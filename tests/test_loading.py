@@ -1,4 +1,5 @@
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -7,13 +8,23 @@ import pytest
 from farelake import Period, QualityRules, TimeRange
 from farelake.plans import load
 from farelake.plans.bronze import build_bronze, ingestion_time, load_periods
-from farelake.plans.restate import undo_loads
+from farelake.plans.restate import refresh_republished, undo_loads
 from farelake.plans.silver import BuildReport, build_silver
 from farelake.queries.loading import BRONZE_WITHOUT_ORIGIN_SQL, bronze_ingest
-from farelake.schema import BRONZE_COLUMNS, INGESTED_AT, SOURCE_FILE
+from farelake.schema import BRONZE_COLUMNS, INGESTED_AT, PICKUP, SOURCE_FILE, TRIP_COLUMNS
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.lakes import assert_silver_follows_bronze, column, files_of, fill, stop_at
-from tests.rows import FEBRUARY, JANUARY, MARCH, at, bronze_of, land_rows, row, write_file
+from tests.rows import (
+    FEBRUARY,
+    JANUARY,
+    MARCH,
+    arrow_table,
+    at,
+    bronze_of,
+    land_rows,
+    row,
+    write_file,
+)
 
 
 def land_table(lake, relative_path: str, **columns: list) -> None:
@@ -92,7 +103,9 @@ def test_the_whole_load_reports_its_counts_and_can_be_repeated(lake, storage_for
 def test_other_fleets_are_loaded_by_their_own_time_columns(lake, fleet, prefix):
     lake = replace(lake, fleet=fleet)
     times = {f"{prefix}pickup_datetime": [at("01-05")], f"{prefix}dropOff_datetime": [at("01-06")]}
-    land_table(lake, f"{JANUARY.folder}/a.parquet", PUlocationID=[7], SR_Flag=[1], **times)
+    metered = ["VendorID", "passenger_count", "total_amount"] if fleet == "green" else []
+    blank = dict.fromkeys(metered, pa.nulls(1, pa.int32()))
+    land_table(lake, f"{JANUARY.folder}/a.parquet", PUlocationID=[7], SR_Flag=[1], **times, **blank)
     load.load_everything(lake)
     assert lake.trips().collect() == [
         (None, at("01-05"), at("01-06"), None, None, None, 7, None, None, 2023, 1, 0)
@@ -127,6 +140,20 @@ def test_a_bronze_table_without_required_columns_is_refused(spark, lake):
     assert not lake.silver.exists()
 
 
+@pytest.mark.parametrize(
+    "job",
+    [load.load_everything, load.load_newest_period, partial(refresh_republished, period=JANUARY)],
+)
+def test_files_without_a_pickup_column_are_not_published(lake, job):
+    fill(lake, row())
+    before = files_of(lake.bronze) | files_of(lake.silver)
+    unfit = arrow_table([row()], TRIP_COLUMNS).drop(PICKUP)
+    write_file(Path(lake.landing_path, JANUARY.folder, "a.parquet"), unfit)
+    with pytest.raises(ValueError, match=f"required columns {PICKUP}$"):
+        job(lake)
+    assert files_of(lake.bronze) | files_of(lake.silver) == before
+
+
 def test_reloading_a_period_replaces_only_that_period(spark, lake):
     lake.bronze.overwrite(bronze_of(spark, row("01-05"), row("02-05"), row("02-06")))
     january = files_of(lake.bronze, JANUARY)
@@ -151,6 +178,26 @@ def test_bronze_gains_a_column_only_when_asked_and_then_keeps_it(lake):
     assert files_of(lake.bronze, JANUARY) == january
 
 
+def test_a_gained_column_is_widened_or_refused_but_never_truncated(lake):
+    for period, fee in [(JANUARY, 1), (FEBRUARY, 0.75), (MARCH, 2.0)]:
+        land_table(lake, f"{period.folder}/a.parquet", Fee=[fee])
+    load_periods(lake, [JANUARY], evolve_schema=True)
+    load_periods(lake, [MARCH])
+    with pytest.raises(ValueError, match="fee is stored as bigint"):
+        load_periods(lake, [FEBRUARY], evolve_schema=True)
+    assert column(lake.bronze.read(), "fee") == [1, 2]
+
+    together = replace(lake, bronze_table=f"{lake.bronze_table}_together")
+    load_periods(together, [JANUARY, FEBRUARY], evolve_schema=True)
+    assert column(together.bronze.read(), "fee") == [0.75, 1]
+
+
+def test_the_increment_warns_of_earlier_months_that_it_leaves_out(lake, caplog):
+    land_quarter(lake)
+    assert load.load_newest_period(lake) == [MARCH]
+    assert "left to a backfill: 2023-01, 2023-02" in caplog.text
+
+
 def test_the_increment_reads_only_the_newest_month_and_rewrites_nothing(lake):
     january = land_rows(lake.landing_path, JANUARY, row("01-05"), row("01-06"))
     load.load_everything(lake)
