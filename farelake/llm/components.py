@@ -3,31 +3,30 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.sources.scratch import materialize
+from farelake.llm.tasks import Tasks
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """From links (node, root) with root < node, give each node the least node that it reaches.
+def connected_components(links: DataFrame, tasks: Tasks) -> DataFrame:
+    """From stored links (node, root) with root < node, give each node the least that it reaches.
 
     The result has the same columns, and no row for the least nodes themselves. Each pass points
     every node at its least neighbour's least neighbour and moves the links there (Liu and Tarjan),
     so chains shrink by half or more. Hubs only meet aggregates and joins, which Spark splits. Each
     pass is stored, so a lost executor costs a part of one pass.
     """
-    links = materialize(links)
     while True:
-        parents = links.groupBy("node").agg(F.min("root").alias("root"))
-        pointers = materialize(follow(parents, "root", parents))
-        moved = follow(follow(links, "node", pointers), "root", pointers).where("node != root")
+        parents = tasks.run(links.groupBy("node").agg(F.min("root").alias("root")))
+        pointers = tasks.store(follow(parents, "root", parents, tasks))
+        moved = follow(follow(links, "node", pointers, tasks), "root", pointers, tasks)
         ordered = moved.selectExpr("greatest(node, root) AS node", "least(node, root) AS root")
-        unsettled = materialize(ordered.distinct())
+        unsettled = tasks.store(ordered.where("node != root").distinct())
         if unsettled.isEmpty():
             return pointers
         links = pointers.unionByName(unsettled)
 
 
-def follow(rows: DataFrame, name: str, pointers: DataFrame) -> DataFrame:
+def follow(rows: DataFrame, name: str, pointers: DataFrame, tasks: Tasks) -> DataFrame:
     """Replace the nodes in a column by their roots; those without a pointer are their own."""
     steps = pointers.select(F.col("node").alias(name), F.col("root").alias("pointed_at"))
-    followed = rows.join(steps, name, "left").withColumn(name, F.coalesce("pointed_at", name))
-    return followed.select(*rows.columns)
+    followed = tasks.run(rows.join(steps, name, "left"))
+    return followed.withColumn(name, F.coalesce("pointed_at", name)).select(*rows.columns)

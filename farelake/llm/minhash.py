@@ -59,11 +59,6 @@ class MinHash:
         odds = (comb(size, n) * chance**n * (1 - chance) ** (size - n) for n in range(size))
         return sum(at_most <= self.miss_rate for at_most in accumulate(odds))
 
-    @property
-    def prefix_length(self) -> int:
-        """A candidate pair agrees in at least one of any so many coordinates."""
-        return self.coordinates - self.min_matches + 1
-
     def sketch(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array, pa.Array]:
         """The size, a 128-bit digest and the signature of each text's set."""
         shingles, offsets = self._sets(texts)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from farelake.llm.columns import Carried, annotate, broadcast_if_small, column, per_group
 from farelake.llm.components import connected_components, follow
 from farelake.llm.minhash import MinHash
+from farelake.llm.tasks import Tasks
 from farelake.operators.joins import join_null_safe
 from farelake.sources.scratch import materialize
 
@@ -29,6 +30,8 @@ _ROW_KEY = ["doc_id", "text_hash"]
 # Nodes on a longer posting list go into a second block, which ties their first blocks together.
 _LONG_LIST = 256
 
+_DOCUMENTS_PER_TASK = 10_000
+
 
 def near_duplicate_groups(
     docs: DataFrame,
@@ -48,7 +51,7 @@ def near_duplicate_groups(
     repeated rows get equal results. A null id is never the least, unless its group has no other.
     Other columns are ignored, and an empty table gives no rows.
     """
-    groups = _groups(_keyed(docs, id_col, text_col), minhash, block_values)
+    groups, _ = _groups(_keyed(docs, id_col, text_col), minhash, block_values)
     return groups.select("doc_id", "n_shingles", "component_id", "kept")
 
 
@@ -67,9 +70,10 @@ def drop_near_duplicates(
     """
     carried = Carried(docs, [])
     rows = _keyed(docs, id_col, text_col, *carried.hidden)
-    keys = _groups(rows, minhash, block_values).groupBy("component", "kept", *_ROW_KEY).count()
-    winners = keys.where("kept").groupBy("component").agg(F.min("text_hash").alias("winner"))
-    verdicts = keys.join(winners, "component").selectExpr(
+    groups, tasks = _groups(rows, minhash, block_values)
+    keys = tasks.store(groups.groupBy("component", "kept", *_ROW_KEY).count())
+    winner = F.expr("min(text_hash) FILTER (WHERE kept) AS winner")
+    verdicts = tasks.with_totals(keys, "component", winner).selectExpr(
         *_ROW_KEY, "kept AND text_hash = winner AS stays", "count"
     )
     affected = materialize(verdicts.where("NOT stays OR count > 1"))
@@ -91,49 +95,50 @@ def _keyed(docs: DataFrame, id_col: str, text_col: str, *more: Column) -> DataFr
     )
 
 
-def _groups(rows: DataFrame, minhash: MinHash, block_values: int) -> DataFrame:
+def _groups(rows: DataFrame, minhash: MinHash, block_values: int) -> tuple[DataFrame, Tasks]:
     texts = rows.select(*_ROW_KEY, "text")
     schema = "n_shingles long, digest binary, signature array<long>"
     sketched = annotate(texts, "text", minhash.sketch, schema).drop("text")
     # The row numbers are stable from here on, as they are stored. No result depends on them.
     sketched = materialize(sketched.withColumn("row", F.monotonically_increasing_id()))
+    tasks = Tasks.for_rows(sketched, _DOCUMENTS_PER_TASK)
     nodes = (
         sketched.where("n_shingles > 0")
         .groupBy("digest")
         .agg(F.min("row").alias("node"), F.first("signature").alias("signature"))
     )
-    described = sketched.select(F.col("row").alias("node"), "n_shingles", *_ROW_KEY)
-    posted = _prefixes(nodes, minhash).join(described, "node")
-    posted = materialize(posted.withColumn("weight", F.col("n_shingles") + minhash.coordinates))
-    sets = materialize(_full_sets(texts, posted, minhash))
+    weight = (F.col("n_shingles") + minhash.coordinates).alias("weight")
+    described = sketched.select(F.col("row").alias("node"), weight, *_ROW_KEY)
+    posted = tasks.store(_prefixes(nodes, minhash, tasks).join(described, "node"))
+    sets = materialize(_full_sets(texts, posted, minhash, tasks))
 
     def links(tiles: DataFrame) -> DataFrame:
-        members = tiles.join(sets, "node").select("tile", "block", "component", "shingles")
-        return per_group(minhash.link_tile, "node long, root long", members.groupBy("tile"))
+        members = tasks.run(tiles.join(sets, "node")).drop("node").groupBy("tile")
+        return tasks.store(per_group(minhash.link_tile, "node long, root long", members))
 
-    pointers = connected_components(links(_neighbour_tiles(posted, block_values)))
-    remaining = links(_remaining_tiles(posted, pointers, block_values))
-    pointers = connected_components(pointers.unionByName(remaining))
+    pointers = connected_components(links(_neighbour_tiles(posted, block_values, tasks)), tasks)
+    remaining = links(_remaining_tiles(posted, pointers, block_values, tasks))
+    pointers = connected_components(pointers.unionByName(remaining), tasks)
 
-    placed = sketched.join(nodes.select("digest", "node"), "digest", "left").select(
+    placed = tasks.join(sketched, nodes.select("digest", "node"), "digest", "left").select(
         *_ROW_KEY, "n_shingles", F.coalesce("node", "row").alias("component")
     )
-    placed = materialize(follow(placed, "component", pointers))
-    least_ids = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return placed.join(least_ids, "component").withColumn("kept", F.expr("doc_id <=> component_id"))
+    placed = materialize(follow(placed, "component", pointers, tasks))
+    groups = tasks.with_totals(placed, "component", F.min("doc_id").alias("component_id"))
+    return groups.withColumn("kept", F.expr("doc_id <=> component_id")), tasks
 
 
-def _prefixes(nodes: DataFrame, minhash: MinHash) -> DataFrame:
+def _prefixes(nodes: DataFrame, minhash: MinHash, tasks: Tasks) -> DataFrame:
     """The nodes that may have a match, each with the shared `tokens` of its prefix.
 
     Tokens that no other node has come first in a prefix, and need not be posted. Neighbours mostly
     agree in `anchor`, the least node that has one of these tokens, and those of a large group often
     in `crowd`, one of its long lists.
     """
-    postings = nodes.select("node", F.explode("signature").alias("token"))
-    lists = postings.groupBy("token").agg(F.count("*").alias("length"), F.min("node").alias("head"))
+    postings = tasks.run(nodes).select("node", F.explode("signature").alias("token"))
+    lists = F.count("*").alias("length"), F.min("node").alias("head")
     shared = (
-        postings.join(lists.where("length > 1"), "token")
+        tasks.with_totals(postings, "token", *lists, where="length > 1")
         .groupBy("node")
         .agg(F.collect_list(F.struct("length", "token", "head")).alias("lists"))
         .where(F.size("lists") >= minhash.min_matches)
@@ -148,49 +153,47 @@ def _prefixes(nodes: DataFrame, minhash: MinHash) -> DataFrame:
     )
 
 
-def _full_sets(texts: DataFrame, posted: DataFrame, minhash: MinHash) -> DataFrame:
+def _full_sets(texts: DataFrame, posted: DataFrame, minhash: MinHash, tasks: Tasks) -> DataFrame:
     """Shingle the posted nodes' texts again, which costs less than storing the sets of all."""
     wanted = broadcast_if_small(posted.select("node", *_ROW_KEY))
     found = join_null_safe(texts, wanted, _ROW_KEY).select("node", "text").dropDuplicates(["node"])
-    return annotate(found, "text", minhash.shingles, "shingles binary").drop("text")
+    return annotate(tasks.run(found), "text", minhash.shingles, "shingles binary").drop("text")
 
 
-def _neighbour_tiles(posted: DataFrame, block_values: int) -> DataFrame:
+def _neighbour_tiles(posted: DataFrame, block_values: int, tasks: Tasks) -> DataFrame:
     families = F.explode(F.array_compact(F.array("anchor", "crowd"))).alias("family")
-    blocks = _split_families(posted.select("node", "weight", families), block_values)
+    blocks = _split_families(posted.select("node", "weight", families), block_values, tasks)
     return blocks.where("relatives > 1").selectExpr(
         "node", "node AS component", "block", "block AS tile"
     )
 
 
-def _remaining_tiles(posted: DataFrame, pointers: DataFrame, block_values: int) -> DataFrame:
+def _remaining_tiles(
+    posted: DataFrame, pointers: DataFrame, block_values: int, tasks: Tasks
+) -> DataFrame:
     """Send each node to meet every block in which a node of another component may share a token.
 
     A large component is a family of its own, so that its blocks need not meet each other.
     """
-    nodes = follow(posted.withColumn("component", F.col("node")), "component", pointers)
-    weights = nodes.groupBy("component").agg(F.sum("weight").alias("component_weight"))
-    is_large = F.col("component_weight") > block_values // 2
-    family = F.when(is_large, -1 - F.col("component")).otherwise(F.col("anchor"))
-    nodes = nodes.join(weights, "component").select(
-        "node", "component", "weight", "tokens", family.alias("family")
+    nodes = follow(posted.withColumn("component", F.col("node")), "component", pointers, tasks)
+    is_large = (F.sum("weight") > block_values // 2).alias("is_large")
+    nodes = tasks.with_totals(nodes, "component", is_large).selectExpr(
+        "node", "component", "weight", "tokens", "IF(is_large, -1 - component, anchor) AS family"
     )
-    nodes = materialize(_split_families(nodes, block_values))
+    nodes = materialize(_split_families(materialize(nodes), block_values, tasks))
 
     postings = nodes.withColumn("token", F.explode("tokens"))
-    span = F.min("least").alias("least"), F.max("greatest").alias("greatest")
-    mixed_lists = (
-        postings.withColumns({"least": F.col("component"), "greatest": F.col("component")})
-        .groupBy("token", "family", "pieces")
-        .agg(*span)
-        .groupBy("token")
-        .agg(*span, F.collect_list(F.struct("family", "pieces", "least", "greatest")).alias("on"))
-        .where("least < greatest")
+    families = postings.groupBy("token", "family", "pieces").agg(
+        F.min("component").alias("least"), F.max("component").alias("greatest")
     )
-    foreign = "filter(on, other -> other.least != component OR other.greatest != component)"
+    lists = tasks.run(families).groupBy("token").agg(
+        F.collect_list(F.struct("family", "pieces", "least", "greatest")).alias("families"),
+        (F.min("least") < F.max("greatest")).alias("is_mixed"),
+    )
+    foreign = "filter(families, other -> other.least != component OR other.greatest != component)"
     met = F.expr(f"transform({foreign}, other -> struct(other.family, other.pieces))")
     meetings = (
-        postings.join(mixed_lists.select("token", "on"), "token")
+        tasks.join(postings, lists.where("is_mixed"), "token")
         .groupBy("node", "component", "block")
         .agg(F.array_distinct(F.flatten(F.collect_set(met))).alias("met"))
         .select("node", "component", "block", F.inline("met").alias("family", "pieces"))
@@ -198,13 +201,11 @@ def _remaining_tiles(posted: DataFrame, pointers: DataFrame, block_values: int)
     )
     other = F.xxhash64("family", "piece")
     tile = F.array(F.least("block", other), F.greatest("block", other))
-    return meetings.select("node", "component", "block", tile.alias("tile"))
+    return tasks.run(meetings).select("node", "component", "block", tile.alias("tile"))
 
 
-def _split_families(nodes: DataFrame, block_values: int) -> DataFrame:
+def _split_families(nodes: DataFrame, block_values: int, tasks: Tasks) -> DataFrame:
     """Add each family's number of `relatives` and `pieces`, and the node's piece as its `block`."""
-    sizes = nodes.groupBy("family").agg(
-        F.count("*").alias("relatives"), F.ceil(F.sum("weight") / block_values).alias("pieces")
-    )
-    piece = F.pmod(F.xxhash64("family", "node"), F.col("pieces"))
-    return nodes.join(sizes, "family").withColumn("block", F.xxhash64("family", piece))
+    sizes = F.count("*").alias("relatives"), F.ceil(F.sum("weight") / block_values).alias("pieces")
+    block = F.xxhash64("family", F.pmod(F.xxhash64("family", "node"), F.col("pieces")))
+    return tasks.with_totals(nodes, "family", *sizes).withColumn("block", block)
