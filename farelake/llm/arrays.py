@@ -99,5 +99,5 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def text_slices(texts: pa.Array, limit_bytes: int) -> Iterator[slice]:
-    """Runs of whole texts, so that working memory does not depend on the size of Spark's batches."""
+    """Runs of whole texts, so that working memory does not depend on Spark's batch size."""
     return slices(pc.binary_length(texts).to_numpy().astype(np.int64) + ROW_BYTES, limit_bytes)

@@ -106,7 +106,8 @@ def decode(docs: DataFrame, tokenizer: BpeTokenizer, *, ids_col: str = "token_id
 
     def results(token_ids: pa.Array) -> Iterator[tuple[slice, list[pa.Array]]]:
         sizes = pc.list_value_length(token_ids).fill_null(0).to_numpy() + ROW_BYTES
-        return ((part, [tokenizer.decode(token_ids[part])]) for part in slices(sizes, _SLICE_TOKENS))
+        for part in slices(sizes, _SLICE_TOKENS):
+            yield part, [tokenizer.decode(token_ids[part])]
 
     return _replace(docs, ids_col, column(ids_col), results, "decoded_text string")
 

@@ -107,9 +107,10 @@ def expand_replies(
     is_reply = F.isnotnull("reply_length")
     ends_example = is_reply | (F.col("is_last") & F.lit(keep_unanswered))
     ordered_turns = F.sort_array(F.collect_list(F.struct("n_turns", "written")))
+    cut = F.when(ends_example, F.struct("n_turns", "end", "reply_length"))
     conversations = placed.groupBy("conv_id").agg(
         F.array_join(ordered_turns["written"], "").alias("whole"),
-        F.collect_list(F.when(ends_example, F.struct("n_turns", "end", "reply_length"))).alias("cuts"),
+        F.collect_list(cut).alias("cuts"),
     )
     end = F.col("end")
     reply_end = end - len(template.turn_end)

@@ -43,7 +43,9 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def per_group(kernel: Callable[..., pa.Table], schema: StructType | str, *inputs: GroupedData) -> DataFrame:
+def per_group(
+    kernel: Callable[..., pa.Table], schema: StructType | str, *inputs: GroupedData
+) -> DataFrame:
     """Call `kernel` with each group's rows of one or two inputs. The groups must be bounded.
 
     Unlike `applyInArrow`, this does not mistake a method's `self` for a parameter for the key.

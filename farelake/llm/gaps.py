@@ -1,4 +1,4 @@
-"""Ascending lists of numbers as variable-length gaps, which take a quarter of the room in shuffles."""
+"""Ascending lists of numbers as variable-length gaps, a quarter of their size in a shuffle."""
 
 import numpy as np
 import pyarrow as pa

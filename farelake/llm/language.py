@@ -2,7 +2,7 @@
 
 A text is a unit vector of TF-IDF weights of its hashed character n-grams. Each language's texts
 are clustered by spherical k-means, so that its scripts, genres and short texts need not share one
-centroid. A text that is further from its nearest centroid than the language's own texts is rejected.
+centroid. A text that is further from the nearest one than the language's own texts is rejected.
 """
 
 from collections.abc import Iterable, Iterator
@@ -79,7 +79,8 @@ class NGrams:
         hashes, keys = np.zeros(len(symbols), np.uint32), []
         for extra in range(self.longest):
             size = max(len(symbols) - extra, 0)
-            hashes = (hashes[:size] ^ (hashes[:size] >> 15) ^ symbols[extra:]) * np.uint32(0x9E3779B1)
+            shorter = hashes[:size]
+            hashes = (shorter ^ (shorter >> 15) ^ symbols[extra:]) * np.uint32(0x9E3779B1)
             keys.append((rows[:size] | (hashes >> (32 - self.bits)))[rows[:size] == rows[extra:]])
         keys = np.sort(np.concatenate(keys))
         firsts = np.flatnonzero(run_starts(keys))
@@ -121,7 +122,8 @@ class LanguageModel:
         scores = cosines.max(axis=0).clip(0, 1)
         rejected = scores < np.array([*self.min_scores, np.inf])[nearest]
         names = pa.array([*self.languages, UNDETERMINED])
-        return names.take(np.where(rejected, unknown, nearest)), names.take(nearest), scores, rejected
+        accepted = np.where(rejected, unknown, nearest)
+        return names.take(accepted), names.take(nearest), scores, rejected
 
 
 def train_language_model(
@@ -172,14 +174,16 @@ def train_language_model(
     return replace(model, min_scores=tuple(limits.get(language, 0) for language in languages))
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, *, text_col: str = "text") -> DataFrame:
+def identify_language(
+    docs: DataFrame, model: LanguageModel, *, text_col: str = "text"
+) -> DataFrame:
     """Classify each whole text, without a shuffle.
 
     Adds nearest_language, score (the cosine to its nearest centroid, 0 to 1), rejected (whether
     that is too far), and language, which is `und` if so. Ties go to the first language by name.
 
     A null text, or one without a letter, is rejected with a score of 0, and both its languages are
-    `und`. No other column is read, so repeated rows get equal results. An empty table gives no rows.
+    `und`. No other column is read, so repeated rows get equal results. An empty table gives none.
     """
     return annotate(docs, text_col, model.identify, _RESULTS, _SLICE_BYTES)
 
@@ -215,7 +219,8 @@ def _k_means(model: LanguageModel, texts: pa.ChunkedArray, k: int) -> list[np.nd
     vectors = Vectors(offsets_of(lengths), np.concatenate(features), np.concatenate(values))
 
     def centroids_of(clusters: np.ndarray) -> list[np.ndarray]:
-        return [vectors.centroid(clusters == one, model.ngrams.width) for one in np.unique(clusters)]
+        width = model.ngrams.width
+        return [vectors.centroid(clusters == one, width) for one in np.unique(clusters)]
 
     [typicality] = vectors.cosines(centroids_of(np.zeros(len(lengths))))
     clusters = np.argsort(np.argsort(typicality, kind="stable")) * k // len(lengths)

@@ -55,7 +55,7 @@ class Encoded(NamedTuple):
 
 
 class Merges:
-    """A vocabulary's merges, as (left, right, merged) token ids in the order in which they apply."""
+    """A vocabulary's merges, as (left, right, merged) token ids in their order of rank."""
 
     def __init__(self, merges: list[tuple[int, int, int]], n_tokens: int):
         self.left, self.right, self.merged = np.array(merges, np.int32).reshape(-1, 3).T
@@ -64,7 +64,7 @@ class Merges:
         self.made_at[self.merged] = ranks
         parts_made_at = np.maximum(self.made_at[self.left], self.made_at[self.right])
         if (self.made_at[self.merged] != ranks).any() or (parts_made_at >= ranks).any():
-            raise ValueError("Each token must be made by one merge, which follows those of its parts")
+            raise ValueError("Each token must be made by one merge that follows those of its parts")
         self.ranks = PairTable({merge[:2]: rank for rank, merge in enumerate(merges)})
 
         producible = np.ones(n_tokens, bool)
@@ -158,7 +158,7 @@ class Merges:
     def _merge_together(
         self, words: np.ndarray, tokens: np.ndarray
     ) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Apply each word's first merge until none is left; return words and tokens as they finish."""
+        """Apply each word's first merge until none is left; give words and tokens when done."""
         finished = []
         while len(tokens):
             is_first = run_starts(words)

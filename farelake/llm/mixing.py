@@ -71,8 +71,8 @@ def mix_sources(
     `weights` may be a function of the sources, sorted by code point with null last. Each document
     gets its rate rounded down or up, at most `max_copies`. What rounding gains or loses is carried
     on to the source's smaller documents, so its tokens end up close to its target. Among documents
-    of one size, a hash of id and `seed` picks those rounded up, so reruns agree. Only sources, sizes
-    and these hashes are shuffled for that. More than `MAX_SOURCES` sources raise an error.
+    of one size, a hash of id and `seed` picks those rounded up, so reruns agree. Only sources,
+    sizes and these hashes are shuffled for that. More than `MAX_SOURCES` sources raise an error.
 
     Null is a source of its own. A null or negative size counts as 0, and such a document keeps its
     one copy unless its whole source is left out. Rows with equal id, source and size get equal
@@ -180,7 +180,8 @@ def _with_rates(cells: DataFrame, duals: dict[Source, _Dual], cap: int) -> DataF
             "tilt": pa.array([dual.tilt for dual in duals.values()], pa.float64()),
         }
     )
-    tilted = join_null_safe(cells, F.broadcast(cells.sparkSession.createDataFrame(tilts)), ["source"])
+    by_source = F.broadcast(cells.sparkSession.createDataFrame(tilts))
+    tilted = join_null_safe(cells, by_source, ["source"])
     exponent = F.col("tilt") * F.col("size")
     rate = F.when(F.col("tilt") == -inf, 0.0).when(exponent >= log(cap), cap)
     return tilted.withColumn("rate", rate.otherwise(F.exp(exponent))).drop("tilt")

@@ -45,7 +45,7 @@ class WordSplitter:
         self.settings = settings | no_model
 
     def chunks(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        """Distinct strings that can be encoded on their own, and the texts as a ragged array of them."""
+        """Strings that can be encoded on their own, and the texts as a ragged array of them."""
         if not self._drops_white_space:
             return texts, np.arange(len(texts)), np.arange(len(texts) + 1)
         words = split_words(texts)

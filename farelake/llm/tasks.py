@@ -31,7 +31,7 @@ class Tasks:
     def with_totals(
         self, rows: DataFrame, key: str, *totals: Column, where: str = "TRUE"
     ) -> DataFrame:
-        """Give each row some aggregates of its key, and keep the rows where these meet a condition."""
+        """Give each row some aggregates of its key, if these meet a condition."""
         return self.join(rows, rows.groupBy(key).agg(*totals).where(where), key)
 
     def join(self, rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:

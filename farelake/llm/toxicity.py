@@ -34,7 +34,8 @@ from farelake.operators.frames import union_all
 
 THRESHOLD = 0.5
 
-_SCORES = "score double, predicted int, offending array<struct<start: int, end: int, score: double>>"
+_SENTENCE = "struct<start: int, end: int, score: double>"
+_SCORES = f"score double, predicted int, offending array<{_SENTENCE}>"
 _SENTENCE_END = r"""[.!?…。！？]["'”’»)\]]*$"""
 _NOT_A_LETTER = r"[^\p{L}\p{M}]+"
 _STEM_LENGTHS = (4, 6)
@@ -142,7 +143,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "te
 
 
 def _sample(
-    docs: DataFrame, labels: DataFrame, training: Training, id_col: str, text_col: str, label_col: str
+    docs: DataFrame,
+    labels: DataFrame,
+    training: Training,
+    id_col: str,
+    text_col: str,
+    label_col: str,
 ) -> DataFrame:
     """Distinct texts with their label, and as `weight` how many labelled texts each stands for."""
     text = text_of(text_col)
@@ -293,5 +299,6 @@ def _code_point_spans(
     starts = found.words.starts[found.first_words[sentences]]
     ends = found.words.ends[found.first_words[sentences + 1] - 1]
     origins = bounds[np.searchsorted(bounds, starts, side="right") - 1]
-    starts, ends, origins = (at - np.searchsorted(continuations, at) for at in (starts, ends, origins))
+    in_bytes = np.array([starts, ends, origins])
+    starts, ends, origins = in_bytes - np.searchsorted(continuations, in_bytes)
     return starts - origins, ends - origins

@@ -71,10 +71,18 @@ def likeness(first: Column, second: Column) -> Column:
 
 def shared_positions(first: Column, second: Column) -> Column:
     """Where in the first text the picks lie that the second has too."""
-    return bind(
-        second["hash"],
-        lambda hashes: F.filter(first, lambda pick: F.array_contains(hashes, pick["hash"])),
-    )["position"]
+    halvings = F.lit([1 << bit for bit in reversed(range(31))])
+
+    def is_among(value: Column, ordered: Column) -> Column:
+        def advance(at: Column, step: Column) -> Column:
+            return F.when(F.get(ordered, at + step) <= value, at + step).otherwise(at)
+
+        return F.get(ordered, F.aggregate(halvings, F.lit(-1), advance)) == value
+
+    def shared(ordered: Column) -> Column:
+        return F.filter(first, lambda pick: is_among(pick["hash"], ordered))
+
+    return bind(F.sort_array(second["hash"]), shared)["position"]
 
 
 def as_text(fingerprint: Column) -> Column:

@@ -2,7 +2,7 @@ import json
 import os
 import random
 from hashlib import sha256
-from itertools import product
+from itertools import pairwise, product
 from pathlib import Path
 
 import numpy as np
@@ -43,7 +43,7 @@ def assert_agree(both, texts):
 def merged_one_by_one(word, merges):
     ranks = {(left, right): (rank, merged) for rank, (left, right, merged) in enumerate(merges)}
     word = list(word)
-    while due := [(*ranks[pair], at) for at, pair in enumerate(zip(word, word[1:])) if pair in ranks]:
+    while due := [(*ranks[pair], at) for at, pair in enumerate(pairwise(word)) if pair in ranks]:
         _, merged, at = min(due)
         word[at : at + 2] = [merged]
     return word

@@ -48,7 +48,8 @@ def test_the_whole_text_counts(spark, model):
 def test_only_texts_without_a_letter_have_no_nearest_language(spark, model):
     texts = [*ODD_TEXTS, "́", *ODD_TEXTS]
     result = identify_language(with_clashes(docs_of(spark, texts), "language"), model)
-    for text, (nearest, score) in zip(texts, by_id(result, "nearest_language", "score"), strict=True):
+    found = by_id(result, "nearest_language", "score")
+    for text, (nearest, score) in zip(texts, found, strict=True):
         has_letter = any(character.isalpha() for character in text or "")
         assert (nearest in model.languages) if has_letter else (nearest, score) == ("und", 0)
     assert_clashes_passed_on(result)

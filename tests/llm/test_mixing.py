@@ -59,9 +59,12 @@ def test_tilted_rates_meet_each_target_and_whole_copies_come_close(spark):
 def test_odd_rows_have_defined_results(spark):
     rows = [(1, "a", None), (2, "a", -4), (3, "a", 10**12), (4, "b", 0)]
     rows += [(None, "é", 7)] * 2 + [(5, None, 7)] * 2
-    seen = []
-    mixed = mix_sources(sized(spark, *rows), lambda names: seen.extend(names) or dict.fromkeys(names, 1), 2)
-    assert seen == ["a", "b", "é", None]
+
+    def equal_weights(sources):
+        assert sources == ["a", "b", "é", None]
+        return dict.fromkeys(sources, 1)
+
+    mixed = mix_sources(sized(spark, *rows), equal_weights, epochs=2)
     expected = [(1, 1), (2, 1), (3, 2), (4, 1), (None, 2), (None, 2), (5, 2), (5, 2)]
     assert Counter(mixed.select("doc_id", "copies").collect()) == Counter(expected)
 
@@ -75,7 +78,8 @@ def test_an_empty_table_gives_no_rows_and_too_many_sources_are_refused(spark, mo
 
 def test_the_ready_made_mix_takes_half_as_much_again(spark, ordinary_folder):
     mixed = queries.source_mix(spark, ordinary_folder)
-    sizes = [len(words_of(text)) for text in by_id(queries.read_texts(spark, ordinary_folder), "text")]
+    texts = by_id(queries.read_texts(spark, ordinary_folder), "text")
+    sizes = [len(words_of(text)) for text in texts]
     assert by_id(mixed, "size") == sizes
     groups = by_source(mixed.collect())
     assert sum(group[0].target for group in groups.values()) == pytest.approx(1.5 * sum(sizes))

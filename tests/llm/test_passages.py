@@ -64,7 +64,7 @@ def test_the_sketch_spares_single_windows_and_loses_no_repeat_when_full(counters
     texts = [prose("same start", 10_000), prose("same start", 100)]
     blocks = [pa.table({"block": [number], "text": [text]}) for number, text in enumerate(texts)]
     merged = steps.merge(pa.concat_tables(map(steps.sketch, blocks)))
-    suspects = [steps.suspect(block, merged[number : number + 1]) for number, block in enumerate(blocks)]
+    suspects = [steps.suspect(blocks[0], merged[:1]), steps.suspect(blocks[1], merged[1:])]
     assert least <= len(decode_gaps(suspects[0]["positions"])[0]) <= most
     confirmed = decode_gaps(steps.confirm(pa.concat_tables(suspects))["positions"])[0]
     assert np.array_equal(confirmed, [*range(66), *range(66)])

@@ -51,7 +51,8 @@ def test_pruning_loses_no_pair_above_the_threshold(threshold):
 
 def test_quantizing_rounds_down_and_voids_vectors_that_are_not_finite(spark):
     odd = [[0.5, -0.001], [], None, [1.0, None], [float("nan")], [float("-inf")]]
-    quantized = vectors_of(spark, list(enumerate(odd)), pa.float32()).select(quantize(F.col("embedding")))
+    floats = vectors_of(spark, list(enumerate(odd)), pa.float32())
+    quantized = floats.select(quantize(F.col("embedding")))
     assert [vector for (vector,) in quantized.collect()] == [[128, -1], [], None, None, None, None]
 
 

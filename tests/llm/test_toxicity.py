@@ -38,7 +38,8 @@ def model(spark) -> ToxicityModel:
     marks = [int(number % 5 == 0) for number in range(300)]
     texts = [text_with(number, 2 * mark) for number, mark in enumerate(marks)]
     odd_labels = [(None, 1), (1, None), (2, 0), (2, 0), (300, 0), (301, 0), (9999, 1)]
-    docs, labels = docs_of(spark, texts + ODD_TEXTS), labels_of(spark, *enumerate(marks), *odd_labels)
+    docs = docs_of(spark, texts + ODD_TEXTS)
+    labels = labels_of(spark, *enumerate(marks), *odd_labels)
     return train_toxicity(with_clashes(docs, "toxic"), with_clashes(labels, "text"))
 
 
@@ -50,7 +51,8 @@ def test_unseen_texts_are_told_apart_whatever_their_length(spark, model):
 
 def test_document_labels_are_enough_to_locate_the_offending_sentences(spark, model):
     text = "Ça va 🚕 bien. You (Zworkle)! Fine again\n  so/JÖVYK \nThe end."
-    [_, offending] = by_id(score_toxicity(docs_of(spark, ["é", text]).coalesce(1), model), "offending")
+    in_one_batch = docs_of(spark, ["é", text]).coalesce(1).sortWithinPartitions("doc_id")
+    [_, offending] = by_id(score_toxicity(in_one_batch, model), "offending")
     assert [text[span.start : span.end] for span in offending] == ["You (Zworkle)!", "so/JÖVYK"]
 
 

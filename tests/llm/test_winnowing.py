@@ -5,7 +5,13 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from farelake.llm.winnowing import CHARACTER, Winnowing, add_fingerprints, likeness, shared_positions
+from farelake.llm.winnowing import (
+    CHARACTER,
+    Winnowing,
+    add_fingerprints,
+    likeness,
+    shared_positions,
+)
 from tests.llm.texts import (
     ODD_TEXTS,
     assert_clashes_passed_on,
@@ -67,7 +73,8 @@ def test_characters_can_be_the_units(spark):
 
 
 def test_it_needs_no_shuffle_or_python_and_keeps_other_columns(spark):
-    result = add_fingerprints(with_clashes(spark.range(2).withColumn("text", F.lit("a")), "fingerprint"))
+    docs = spark.range(2).withColumn("text", F.col("id").cast("string"))
+    result = add_fingerprints(with_clashes(docs, "fingerprint"))
     assert shuffles(result) == [] and "Python" not in physical_plan(result)
     assert_clashes_passed_on(result)
     assert add_fingerprints(docs_of(spark, [])).collect() == []

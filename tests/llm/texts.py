@@ -30,7 +30,9 @@ CLASHING_NAMES = (
 ).split()
 
 
-def docs_of(spark: SparkSession, texts: Iterable[str | None], ids: Iterable | None = None) -> DataFrame:
+def docs_of(
+    spark: SparkSession, texts: Iterable[str | None], ids: Iterable | None = None
+) -> DataFrame:
     """Documents in three partitions, numbered from 0 unless their ids are given."""
     texts = list(texts)
     ids = range(len(texts)) if ids is None else ids
