@@ -37,7 +37,8 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Every document stays, even if it is empty now. One that loses no line is unchanged.
     """
     carried = Carried(docs, ["text", "n_chars"])
-    given = docs.select("doc_id", "text", "n_chars", F.isnull("text").alias("absent"), *carried.hidden)
+    absent = F.isnull("text").alias("absent")
+    given = docs.select("doc_id", "text", "n_chars", absent, *carried.hidden)
     n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
     cut = drop_shared_lines(given).select(
         F.when(~F.col("absent"), F.col("text")).alias("text"),
