@@ -1,14 +1,14 @@
 """First looks at the tables: volume, ranges, nulls and the most frequent values."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import month_label
 from farelake.functions.counts import percent, total
 from farelake.functions.quoting import text_sql
-from farelake.operators.frames import as_rows, union_all
+from farelake.operators.frames import as_rows
 from farelake.schema import FILE_PERIOD, MEASURES, PICKUP_MONTH, REQUIRED_COLUMNS, TRIP_COLUMNS
 
 _NUMERIC_TYPES = ("int", "bigint", "double")
@@ -75,19 +75,31 @@ def most_frequent(trips: DataFrame, column: str = "payment_type", top: int = 10)
     return counts.orderBy(F.desc("trips"), F.asc_nulls_last(column)).limit(top)
 
 
-def consumption_profile(bronze: DataFrame, trips: DataFrame) -> DataFrame:
-    """The five overviews above as one table of section, item, metric and value."""
-    column_name = F.col("column_name")
-    payment_type = F.expr("coalesce(STRING(payment_type), 'null')")
-    return union_all(
-        [
-            _section("volume", volume(bronze, trips), F.lit("all"), keys=[]),
-            _section("months", monthly_trips(trips), month_label(*PICKUP_MONTH), PICKUP_MONTH),
-            _section("statistics", statistics(trips), column_name, ["column_name"]),
-            _section("nulls", null_shares(trips), column_name, ["column_name"]),
-            _section("payment", most_frequent(trips), payment_type, ["payment_type"]),
-        ]
+def consumption_profile(bronze: DataFrame, trips: DataFrame, top: int = 10) -> DataFrame:
+    """The five overviews above as one table of section, item, metric and value.
+
+    The trips are scanned once, into mergeable totals per month and payment type. All sections are
+    rolled up from those.
+    """
+    cells = trips.groupBy(*PICKUP_MONTH, "payment_type").agg(*map(F.expr, _cell_totals()))
+    cells = cells.unionByName(bronze.selectExpr("count(*) AS loaded"), allowMissingColumns=True)
+    rollup = cells.groupingSets([[], PICKUP_MONTH, ["payment_type"]], *PICKUP_MONTH, "payment_type")
+    by_month, by_payment = F.grouping("pickup_month") == 0, F.grouping("payment_type") == 0
+    lines = [_line(*map(F.lit, labels), F.expr(sql)) for labels, sql in _overall()]
+    groups = rollup.agg(
+        F.when(by_month, "months").when(by_payment, "payment").alias("section"),
+        F.sum("trips").alias("group_trips"),
+        F.array(*lines).alias("overall"),
+    )
+    by_trips = Window.partitionBy("section").orderBy(
+        F.desc("group_trips"), F.asc_nulls_last("payment_type")
     )
+    shown = groups.withColumn("place", F.row_number().over(by_trips)).where(
+        f"section IS NULL OR group_trips > 0 AND (section = 'months' OR place <= {top})"
+    )
+    item = F.coalesce(month_label(*PICKUP_MONTH), F.expr("STRING(payment_type)"), F.lit("null"))
+    own_line = F.array(_line(F.col("section"), item, F.lit("trips"), F.col("group_trips")))
+    return shown.select(F.inline(F.when(F.isnull("section"), F.col("overall")).otherwise(own_line)))
 
 
 def column_profile(bronze: DataFrame) -> DataFrame:
@@ -121,10 +133,32 @@ def column_profile(bronze: DataFrame) -> DataFrame:
     )
 
 
-def _section(name: str, table: DataFrame, item: Column, keys: Sequence[str]) -> DataFrame:
-    metrics = as_rows(
-        {"metric": text_sql(metric), "value": f"DOUBLE({metric})"}
-        for metric in table.columns
-        if metric not in keys
-    )
-    return table.select(F.lit(name).alias("section"), item.alias("item"), metrics)
+def _cell_totals() -> Iterator[str]:
+    yield "count(*) AS trips"
+    yield from (f"count({name}) AS {name}_n" for name in dict.fromkeys(MEASURES + REQUIRED_COLUMNS))
+    for name in MEASURES:
+        yield from (f"{kind}({name}) AS {name}_{kind}" for kind in ("avg", "var_pop", "min", "max"))
+
+
+def _overall() -> Iterator[tuple[tuple[str, str, str], str]]:
+    """Section, item and metric of each overall figure, and its SQL over `_cell_totals`."""
+    loaded, kept = "sum(loaded)", "coalesce(sum(trips), 0L)"
+    removed = f"({loaded} - {kept})"
+    sizes = {"bronze_rows": loaded, "silver_rows": kept, "removed_rows": removed}
+    sizes["removed_pct"] = f"coalesce(try_divide(100D * {removed}, {loaded}), 0D)"
+    yield from ((("volume", "all", metric), sql) for metric, sql in sizes.items())
+    for name in MEASURES:
+        count, least, most = f"coalesce(sum({name}_n), 0L)", f"min({name}_min)", f"max({name}_max)"
+        mean = f"try_divide(sum({name}_n * {name}_avg), {count})"
+        between = f"sum({name}_n * pow({name}_avg, 2)) - {count} * pow({mean}, 2)"
+        squares = f"sum({name}_n * {name}_var_pop) + IF({least} < {most}, abs({between}), 0D)"
+        stddev = f"sqrt(try_divide({squares}, {count} - 1))"
+        figures = {"count": count, "mean": mean, "stddev": stddev, "min": least, "max": most}
+        yield from ((("statistics", name, metric), sql) for metric, sql in figures.items())
+    for name in REQUIRED_COLUMNS:
+        yield ("nulls", name, "null_pct"), f"100D * sum(trips - {name}_n) / sum(trips)"
+
+
+def _line(section: Column, item: Column, metric: Column, value: Column) -> Column:
+    labels = section.alias("section"), item.alias("item"), metric.alias("metric")
+    return F.struct(*labels, value.cast("double").alias("value"))
