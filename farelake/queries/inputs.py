@@ -12,6 +12,7 @@ from farelake.lake import Lake
 from farelake.operators.cleaning import clean_trips
 from farelake.periods import DEFAULT_WINDOW, Period
 from farelake.plans.silver import build_silver
+from farelake.session import provide_local_scratch
 from farelake.sources.parallel import concurrently
 from farelake.sources.scratch import scratch_folder
 from farelake.sources.storage import escape_glob
@@ -25,6 +26,7 @@ _THROWAWAY = f"lake_{uuid4().hex}"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    provide_local_scratch(spark)
     return spark.read.parquet(escape_glob(f"{data_dir}/{name}.parquet"))
 
 
@@ -61,6 +63,7 @@ def land(lake: Lake, data_dir: str, periods: Sequence[Period] = PUBLISHED_PERIOD
 
 def empty_lake(spark: SparkSession) -> Lake:
     """A lake with a namespace of its own, kept in the shared scratch space."""
+    provide_local_scratch(spark)
     folder, namespace = scratch_folder(spark, "lake"), f"{_THROWAWAY}_{uuid4().hex}"
     spark.sql(f"CREATE NAMESPACE {namespace} LOCATION {text_sql((folder / 'tables').qualified())}")
     return Lake(spark, (folder / "landing").path, f"{namespace}.bronze", f"{namespace}.trips")

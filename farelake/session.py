@@ -1,5 +1,8 @@
 """A Spark session for the command line. Library functions use whichever session they are given."""
 
+import re
+import tempfile
+
 from pyspark.sql import SparkSession
 
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
@@ -25,6 +28,17 @@ def session_builder(app_name: str = "farelake") -> SparkSession.Builder:
     )
 
 
+def provide_local_scratch(spark: SparkSession) -> None:
+    """Give a session that runs in one process a checkpoint folder, unless it has one.
+
+    For the command line and the ready-made runs. A cluster must name a shared folder itself.
+    """
+    context = spark.sparkContext
+    is_set = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not is_set and re.fullmatch(r"local(\[.*\])?", context.master):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="farelake-"))
+
+
 def size_shuffles(spark: SparkSession, file_bytes: int) -> None:
     """Start shuffles with enough partitions for so much input, unless their number is set already.
 

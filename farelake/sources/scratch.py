@@ -1,7 +1,5 @@
 """Working space in the cluster's shared checkpoint folder."""
 
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.sources.storage import Location
@@ -26,8 +24,6 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root
-    if spark.sparkContext.master.startswith("local"):
-        return tempfile.gettempdir()
-    raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    if not root:
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    return root

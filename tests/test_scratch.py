@@ -3,6 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from farelake.session import provide_local_scratch
 from farelake.sources.scratch import materialize, scratch_folder
 from farelake.sources.storage import Location
 
@@ -14,10 +15,15 @@ def test_copies_are_kept_in_the_sessions_checkpoint_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in copy.inputFiles())
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]", "local[8]"])
+def test_only_a_session_in_one_process_is_given_a_local_folder(master):
+    given = []
+    context = SimpleNamespace(master=master, getCheckpointDir=list, setCheckpointDir=given.append)
+    session = SimpleNamespace(conf={}, sparkContext=context)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
+        scratch_folder(session, "test")
+    provide_local_scratch(session)
+    assert len(given) == (master == "local[8]")
 
 
 def test_a_move_never_replaces_anything(spark, tmp_path):
