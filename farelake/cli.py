@@ -23,9 +23,9 @@ from farelake.plans.reports import MONTH_REPORTS, TABLE_REPORTS
 from farelake.plans.summaries import SUMMARIES
 from farelake.queries.inputs import drop_throwaway_lakes
 from farelake.schema import FLEET_TIME_COLUMNS
-from farelake.session import session_builder, size_shuffles
+from farelake.session import provide_local_scratch, session_builder, size_shuffles
 from farelake.sources.storage import Location
-from farelake.sources.table import TableNotBuiltError
+from farelake.sources.table import RewritePendingError, TableNotBuiltError
 from farelake.streaming import monitor
 from farelake.streaming.landing import watch_landing_zone
 from farelake.streaming.runner import bronze_stream
@@ -40,6 +40,20 @@ STREAM_JOBS = {
     "rejects": monitor.quarantine_rejects,
 }
 
+# Measuring the input means listing all its files, which these commands and reports can do without.
+_WITHOUT_LARGE_SHUFFLES = {
+    *("land", "bronze", "reload", "watch", "compact", "cluster", "extract"),
+    *("monthly", "hourly", "fleet-hourly", "profile", "load-status", "load-alerts"),
+}
+
+_REFUSALS = (
+    FileNotFoundError,
+    RewritePendingError,
+    RuleViolationError,
+    TableNotBuiltError,
+    UnfitSourceError,
+)
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
@@ -50,10 +64,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("farelake").setLevel(logging.INFO)
     lake = _lake(session_builder().getOrCreate(), args)
-    size_shuffles(lake.spark, _input_bytes(lake, args))
+    provide_local_scratch(lake.spark)
+    if (args.name if args.command == "report" else args.command) not in _WITHOUT_LARGE_SHUFFLES:
+        size_shuffles(lake.spark, _input_bytes(lake, args))
     try:
         _run(lake, args)
-    except (FileNotFoundError, RuleViolationError, TableNotBuiltError, UnfitSourceError) as refusal:
+    except _REFUSALS as refusal:
         raise SystemExit(str(refusal)) from refusal
 
 

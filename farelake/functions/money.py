@@ -33,10 +33,27 @@ def as_bigint_sql(whole_cents: str) -> str:
     return f"IF(abs({whole_cents}) < {2**63}D, BIGINT({whole_cents}), {refusal})"
 
 
-def _sum_in_cents_sql(amount: str) -> str:
+def partial_sums(amount: str) -> list[Column]:
+    """Aggregates whose results can be stored, and later be combined by `merged_mean`."""
+    whole, millionths = _parts_sql(amount)
+    sums = {"amounts": f"count({amount})", "whole_cents": whole, "cent_millionths": millionths}
+    return [F.expr(sql).alias(name) for name, sql in sums.items()]
+
+
+def merged_mean() -> Column:
+    """Aggregate: the `rounded_mean` of all the amounts behind some `partial_sums`."""
+    in_cents = "sum(whole_cents) + sum(cent_millionths) / 1E6"
+    return F.expr(f"round(try_divide({in_cents}, sum(amounts))) / 100")
+
+
+def _parts_sql(amount: str) -> tuple[str, str]:
     whole = f"rint({amount} * 100D)"
-    millionths = f"nanvl(rint(({amount} * 100D - {whole}) * 1E6), 0D)"
-    return f"(sum({whole}) + sum({millionths}) / 1E6)"
+    return f"sum({whole})", f"sum(nanvl(rint(({amount} * 100D - {whole}) * 1E6), 0D))"
+
+
+def _sum_in_cents_sql(amount: str) -> str:
+    whole, millionths = _parts_sql(amount)
+    return f"({whole} + {millionths} / 1E6)"
 
 
 def rounded_sum_sql(amount: str) -> str:

@@ -1,17 +1,23 @@
 """The settings of one dataset's three layers, which every job takes as its first argument."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farelake.functions.clock import on_days
 from farelake.functions.quoting import quoted
 from farelake.operators.rules import DEFAULT_RULES, QualityRules
+from farelake.periods import Period
 from farelake.schema import (
     BRONZE_COLUMNS,
     CONSUMPTION_COLUMNS,
     FILE_PERIOD,
     FLEET_TIME_COLUMNS,
+    GENERATED_COLUMNS,
+    PICKUP_DATE,
+    PICKUP_DAY,
     PICKUP_MONTH,
 )
 from farelake.sources.landing import LandingZone
@@ -20,10 +26,15 @@ from farelake.sources.table import Table
 
 @dataclass(frozen=True)
 class Summary:
-    """A stored aggregate in which each pickup month depends on that month's trips alone."""
+    """A stored aggregate that is kept current by recomputing only the pickup days that change.
+
+    `per_day` turns trips into rows that each have the columns of one `PICKUP_DAY`, and depend on
+    that day's trips alone. If there is a `per_month`, it merges those rows into the summary.
+    """
 
     name: str
-    summarize: Callable[[DataFrame], DataFrame]
+    per_day: Callable[[DataFrame], DataFrame]
+    per_month: Callable[[DataFrame], DataFrame] | None = None
 
 
 @dataclass(frozen=True)
@@ -64,14 +75,21 @@ class Lake:
 
     @property
     def silver(self) -> Table:
-        return Table(self.spark, self.silver_table, PICKUP_MONTH, self.storage_format)
+        return self.trip_table(self.silver_table, PICKUP_MONTH)
+
+    def trip_table(self, name: str, partition_by: tuple[str, ...]) -> Table:
+        return Table(self.spark, name, partition_by, self.storage_format, GENERATED_COLUMNS)
 
     def side_table(self, suffix: str, partition_by: tuple[str, ...] = ()) -> Table:
         """A table that a job keeps beside the consumption table, named after it."""
         return Table(self.spark, f"{self.silver_table}_{suffix}", partition_by)
 
     def summary_table(self, summary: Summary) -> Table:
-        return self.side_table(summary.name, PICKUP_MONTH)
+        return self.side_table(summary.name, PICKUP_MONTH if summary.per_month else PICKUP_DAY)
+
+    def daily_table(self, summary: Summary) -> Table:
+        """The summary's rows `per_day`; the summary table itself, unless those are merged."""
+        return self.side_table(summary.name + ("_by_day" if summary.per_month else ""), PICKUP_DAY)
 
     def bronze_rows(self) -> DataFrame:
         """Bronze in its declared column order; the catalog would put partition columns last."""
@@ -83,6 +101,11 @@ class Lake:
         """The consumption table in its declared column order."""
         return self.silver.read().select(*CONSUMPTION_COLUMNS)
 
+    def trips_on(self, days: Collection[date]) -> DataFrame:
+        """The trips of some pickup days, skipping the files and pages that hold none of them."""
+        months = self.silver.read({Period.of(day) for day in days})
+        return months.where(on_days(PICKUP_DATE, days)).select(*CONSUMPTION_COLUMNS)
+
     def zones(self) -> DataFrame:
         """The zone list, with locationid, district and zone_name. It is only ever read."""
         return self.spark.table(self.zones_table)

@@ -45,7 +45,7 @@ def reissuing(reissues: DataFrame, known_issues: DataFrame | None = None) -> Bro
     """
     issues = last_loads(reissues)
     if known_issues is not None:
-        newest = last_loads(issues.unionByName(known_issues))
+        newest = last_loads(issues.unionByName(known_issues.select(*FILE_LOAD)))
         issues = issues.join(newest, list(FILE_LOAD), "semi")
     files = Lookup(materialize(issues.withColumnRenamed(INGESTED_AT, "issued_at")), [SOURCE_FILE])
     new_rows = files.join(reissues).where(f"{INGESTED_AT} = issued_at").drop("issued_at")

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.conform import conform, require_columns
 from farelake.operators.rules import DEFAULT_RULES, QualityRules
-from farelake.schema import PICKUP, PICKUP_MONTH, SILVER_COLUMNS
+from farelake.schema import PICKUP, PICKUP_DAY, PICKUP_MONTH, SILVER_COLUMNS
 
 
 def trip_values(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -34,6 +34,29 @@ def with_pickup_parts(rows: DataFrame) -> DataFrame:
     )
 
 
+def pickup_day() -> list[Column]:
+    """The columns of `PICKUP_DAY`."""
+    return [part(PICKUP).alias(name) for part, name in zip((F.year, F.month, F.day), PICKUP_DAY)]
+
+
+def gathered(trips: DataFrame, partition_by: Sequence[str] = PICKUP_MONTH) -> DataFrame:
+    """Bring each partition's trips together, so that files follow their size, not the tasks.
+
+    Spark splits a large month over several tasks, and gives small ones to one task.
+    """
+    return trips.hint("rebalance", *partition_by)
+
+
+def in_pickup_order(trips: DataFrame, partition_by: Sequence[str] = PICKUP_MONTH) -> DataFrame:
+    """Sort the files to be written, so that a day's trips fill few of their pages."""
+    return trips.sortWithinPartitions(*partition_by, PICKUP)
+
+
+def laid_out(trips: DataFrame, partition_by: Sequence[str] = PICKUP_MONTH) -> DataFrame:
+    """Trips as they are to be stored."""
+    return in_pickup_order(gathered(trips, partition_by), partition_by)
+
+
 def clean_trips(bronze: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
     """The rows of the consumption table.
 
@@ -59,9 +82,23 @@ def tally_copies(
     """
     require_columns(bronze)
     rows = conform(bronze.withColumn("reason", rules.reason()), SILVER_COLUMNS, [*within, "reason"])
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return rows.groupBy(*rows.columns).agg(_copies())
+
+
+def tally_trips(
+    bronze: DataFrame, rules: QualityRules = DEFAULT_RULES, within: Sequence[str] = ()
+) -> DataFrame:
+    """Like `tally_copies`, with null values in rejected rows, so that each task merges them."""
+    require_columns(bronze)
+    rows = conform(bronze.withColumn("reason", rules.reason()), SILVER_COLUMNS, [*within, "reason"])
+    values = [F.when(F.isnull("reason"), F.col(name)).alias(name) for name in SILVER_COLUMNS]
+    return rows.select(*values, *within, "reason").groupBy(*rows.columns).agg(_copies())
 
 
 def pickup_months(bronze: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
     """The distinct months of the consumption table to which the rows contribute."""
-    return with_pickup_parts(bronze.where(rules.passes())).select(*PICKUP_MONTH).distinct()
+    return bronze.where(rules.passes()).select(*pickup_day()).select(*PICKUP_MONTH).distinct()
+
+
+def _copies() -> Column:
+    return F.count("*").alias("copies")

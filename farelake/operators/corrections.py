@@ -25,3 +25,10 @@ def upsert_trips(trips: DataFrame, corrections: DataFrame) -> DataFrame:
     winners = join_null_safe(corrections, newest, [*TRIP_KEY, INGESTED_AT], "semi")
     uncorrected = join_null_safe(trips, newest, TRIP_KEY, "anti")
     return uncorrected.unionByName(winners.drop(INGESTED_AT).distinct())
+
+
+def differing_trips(trips: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The trips that `upsert_trips` would take out or put in."""
+    of_these_keys = join_null_safe(trips, corrections.select(*TRIP_KEY), TRIP_KEY, "semi")
+    both = of_these_keys.unionByName(upsert_trips(trips.limit(0), corrections))
+    return both.groupBy(*trips.columns).count().where("count = 1").drop("count")

@@ -13,15 +13,16 @@ from farelake.functions.clock import (
     within,
 )
 from farelake.functions.counts import total
+from farelake.operators.cleaning import pickup_day
 from farelake.operators.frames import as_rows, one_row
 from farelake.periods import DEFAULT_WINDOW, TimeRange
-from farelake.schema import DROPOFF, PICKUP, PICKUP_MONTH
+from farelake.schema import DROPOFF, PICKUP
 
 
 def hourly_zone_totals(trips: DataFrame) -> DataFrame:
     """Trips and passengers per clock hour and pickup zone."""
     hour = hour_start(PICKUP).alias("hour_start")
-    return trips.groupBy(*PICKUP_MONTH, hour, "PULocationID").agg(
+    return trips.groupBy(*pickup_day(), hour, "PULocationID").agg(
         F.count("*").alias("trips"),
         F.count("passenger_count").alias("counted_trips"),
         total("passenger_count").alias("passengers"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.clock import month_label
 from farelake.functions.quoting import text_sql
+from farelake.operators.cleaning import pickup_day
 from farelake.operators.frames import as_rows
 from farelake.schema import PICKUP, PICKUP_MONTH, ROUTE, SILVER_COLUMNS
 
@@ -48,12 +49,11 @@ def daily_route_sketches(rows: DataFrame) -> DataFrame:
     route, route_hour = F.xxhash64(*ROUTE), F.xxhash64(*ROUTE, day, F.hour(PICKUP))
     return (
         rows.dropna(subset=ROUTE)
-        .groupBy(day.alias("pickup_date"))
+        .groupBy(*pickup_day())
         .agg(
             F.hll_sketch_agg(route, _SKETCH_BITS).alias("routes"),
             F.hll_sketch_agg(route_hour, _SKETCH_BITS).alias("route_hours"),
         )
-        .withColumns({"pickup_year": F.year("pickup_date"), "pickup_month": F.month("pickup_date")})
     )
 
 

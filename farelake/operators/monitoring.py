@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from farelake.functions.clock import month_number
 from farelake.functions.counts import percent, rows_where, total
 from farelake.functions.quoting import text_sql
-from farelake.operators.cleaning import tally_copies, with_pickup_parts
+from farelake.operators.cleaning import tally_copies, tally_trips, with_pickup_parts
 from farelake.operators.frames import as_rows
 from farelake.operators.joins import Lookup
 from farelake.operators.rules import DEFAULT_RULES, QualityRules
@@ -49,7 +49,7 @@ def discard_rates(bronze: DataFrame, rules: QualityRules = DEFAULT_RULES) -> Dat
     """Per day of loading, taken alone: rows loaded, trips kept and percent discarded."""
     runs = bronze.withColumn("run_date", F.col(INGESTED_AT).cast("date"))
     return (
-        tally_copies(runs, rules, within=["run_date"])
+        tally_trips(runs, rules, within=["run_date"])
         .groupBy("run_date")
         .agg(total("copies").alias("rows_in"), rows_where("reason IS NULL").alias("rows_kept"))
         .withColumn("discard_pct", percent("rows_in - rows_kept", "rows_in"))
@@ -62,13 +62,14 @@ def discard_alerts(
     min_history: int = 5,
     deviations: float = 3.0,
     min_points: float = 1.0,
+    order_by: str = "run_date",
 ) -> DataFrame:
     """Add to `discard_rates` their recent history, and an `alert` for runs that depart from it.
 
     A run must be off by both so many standard deviations and so many percentage points, so that
-    a very steady history does not turn noise into alerts. The window sees one row per day.
+    a very steady history does not turn noise into alerts. The window sees one row per run.
     """
-    history = Window.orderBy("run_date").rowsBetween(-history_runs, -1)
+    history = Window.orderBy(order_by).rowsBetween(-history_runs, -1)
     departure = F.abs(F.col("discard_pct") - F.col("history_mean"))
     threshold = F.greatest(deviations * F.col("history_stddev"), F.lit(min_points))
     return rates.withColumns(

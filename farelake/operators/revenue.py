@@ -3,15 +3,27 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.money import as_bigint_sql, cents_sql, rounded_mean, rounded_sum
+from farelake.functions.money import (
+    as_bigint_sql,
+    cents_sql,
+    merged_mean,
+    partial_sums,
+    rounded_sum,
+)
+from farelake.operators.cleaning import pickup_day
 from farelake.schema import PICKUP_MONTH, ROUTE
 
 
-def monthly_averages(trips: DataFrame) -> DataFrame:
-    """Trips and their mean amount, to 2 decimals, per pickup month."""
-    return trips.groupBy(*PICKUP_MONTH).agg(
-        F.count("*").alias("trips"), rounded_mean("total_amount").alias("mean_total")
-    )
+def daily_amounts(trips: DataFrame) -> DataFrame:
+    """Per pickup day, the trips and exact sums of their amounts."""
+    totals = F.count("*").alias("trips"), *partial_sums("total_amount")
+    return trips.groupBy(*pickup_day()).agg(*totals)
+
+
+def monthly_averages(days: DataFrame) -> DataFrame:
+    """From `daily_amounts`: trips and their mean amount, to 2 decimals, per pickup month."""
+    totals = F.sum("trips").alias("trips"), merged_mean().alias("mean_total")
+    return days.groupBy(*PICKUP_MONTH).agg(*totals)
 
 
 def refund_effect(trips: DataFrame) -> DataFrame:

@@ -48,8 +48,8 @@ def load_periods(
     """Load periods into bronze, replacing what it holds for them, and return the rows read.
 
     With `evolve_schema`, the table gains the columns that it does not know instead of dropping
-    them, in a type wide enough for all these files. Other periods' files are left as they are either
-    way, so a later value that a gained column cannot hold stops its load.
+    them, in a type wide enough for all these files. Other periods' files are left as they are
+    either way, so a later value that a gained column cannot hold stops its load.
     """
     scans, columns = lake.landing.scan(periods), _stored_columns(lake)
     if for_publishing:

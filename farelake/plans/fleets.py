@@ -1,30 +1,93 @@
-"""One consumption table for several fleets."""
+"""One consumption table for several fleets.
 
-from collections.abc import Mapping
+Once a lake has published its own fleet there, every job that changes its trips passes that on.
+"""
+
+from collections.abc import Collection, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from farelake.functions.clock import on_days
 from farelake.lake import Lake
+from farelake.operators.cleaning import clean_trips, laid_out
+from farelake.operators.differences import compare_months
 from farelake.operators.expectations import require_no_failures
-from farelake.operators.fleets import clean_fleet_trips
-from farelake.schema import PICKUP_MONTH
+from farelake.operators.frames import one_row, periods_in, union_all
+from farelake.operators.joins import join_null_safe
+from farelake.periods import Period
+from farelake.plans.history import corrected
+from farelake.schema import PICKUP_DATE, PICKUP_MONTH, SILVER_COLUMNS
 from farelake.sources.table import Table
 
+_FLEET_MONTH = ("fleet", *PICKUP_MONTH)
+
 
 def fleet_table(lake: Lake) -> Table:
     """The table `all_fleets` in the namespace of the consumption table."""
     namespace, dot, _ = lake.silver_table.rpartition(".")
-    name = f"{namespace}{dot}all_fleets"
-    return Table(lake.spark, name, ("fleet", *PICKUP_MONTH), lake.storage_format)
+    return lake.trip_table(f"{namespace}{dot}all_fleets", _FLEET_MONTH)
 
 
 def build_fleets(lake: Lake, records: Mapping[str, DataFrame]) -> None:
     """Replace the given fleets' trips in `fleet_table`. Other fleets stay as they are.
 
-    `records` has for each fleet its bronze rows, or its published rows `as_trip_records`.
+    `records` has for each fleet its bronze rows, or its published rows `as_trip_records`. The
+    lake's own fleet gets the lake's corrections, and is kept current from now on.
     """
     for rows in records.values():
         require_no_failures(rows, lake.rules)
+    trips = {fleet: clean_trips(rows, lake.rules) for fleet, rows in records.items()}
+    if lake.fleet in trips:
+        trips[lake.fleet] = corrected(lake, trips[lake.fleet])
     table = fleet_table(lake)
     stored = [partition for partition in table.partitions() if partition[0] in records]
-    table.replace_partitions(clean_fleet_trips(records, lake.rules), stored)
+    table.replace_partitions(_as_fleets(trips), stored)
+    if lake.fleet in trips and not _membership(lake).exists():
+        _membership(lake).overwrite(one_row(lake.spark).select(F.lit(lake.fleet).alias("fleet")))
+
+
+def pass_on_months(lake: Lake, months: Collection[Period] | None = None) -> None:
+    """Copy some pickup months, or all, of the consumption table, if its fleet is published."""
+    if not _membership(lake).exists():
+        return
+    table = fleet_table(lake)
+    stored = [
+        (fleet, *month)
+        for fleet, *month in table.partitions()
+        if fleet == lake.fleet and (months is None or tuple(month) in months)
+    ]
+    table.replace_partitions(_as_fleets({lake.fleet: lake.silver.read(months)}), stored)
+
+
+def pass_on_additions(lake: Lake, days: Collection[date]) -> None:
+    """Append what the consumption table has gained on some days, if its fleet is published."""
+    if not _membership(lake).exists():
+        return
+    trip = list(SILVER_COLUMNS)
+    new = join_null_safe(lake.trips_on(days), _published_on(lake, days).select(*trip), trip, "anti")
+    fleet_table(lake).append(_as_fleets({lake.fleet: new}))
+
+
+def pass_on_changes(lake: Lake, days: Collection[date]) -> None:
+    """Like `pass_on_months`, for the months in which the two tables differ on some days."""
+    if not _membership(lake).exists():
+        return
+    compared = compare_months(_published_on(lake, days), lake.trips_on(days))
+    if months := periods_in(compared.where("NOT up_to_date"), PICKUP_MONTH):
+        pass_on_months(lake, months)
+
+
+def _published_on(lake: Lake, days: Collection[date]) -> DataFrame:
+    months = fleet_table(lake).read({(lake.fleet, *Period.of(day)) for day in days})
+    return months.where(on_days(PICKUP_DATE, days))
+
+
+def _membership(lake: Lake) -> Table:
+    return lake.side_table("in_all_fleets")
+
+
+def _as_fleets(trips: Mapping[str, DataFrame]) -> DataFrame:
+    labelled = (rows.withColumn("fleet", F.lit(fleet)) for fleet, rows in trips.items())
+    return laid_out(union_all(labelled), _FLEET_MONTH)

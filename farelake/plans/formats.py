@@ -14,24 +14,20 @@ from farelake.operators.frames import periods_in, union_all
 from farelake.schema import DROPOFF, PICKUP, PICKUP_MONTH
 from farelake.sources.parallel import concurrently
 from farelake.sources.scratch import materialize
-from farelake.sources.table import Table, in_partitions
+from farelake.sources.table import FILE_FORMATS, Table, in_partitions
 
-BUILT_IN_FORMATS = ("parquet", "orc", "json", "csv")
 _ORIGINAL = "original"
 
 
 def publish_copies(
-    lake: Lake, trips: DataFrame, formats: Sequence[str] = BUILT_IN_FORMATS
+    lake: Lake, trips: DataFrame, formats: Sequence[str] = FILE_FORMATS
 ) -> dict[str, Table]:
     """Write the trips to one table per format. The catalog holds the types, so none are guessed.
 
-    The trips are computed once, for the first format, and the other tables are copied from that.
+    Each copy reads the trips, and so does `verify_copies`; they should be stored ones.
     """
     tables = [Table(lake.spark, f"{lake.silver_table}_{f}", PICKUP_MONTH, f) for f in formats]
-    first, *others = tables
-    first.overwrite(trips)
-    stored = first.read()
-    concurrently(lake.spark, lambda table: table.overwrite(stored), others)
+    concurrently(lake.spark, lambda table: table.overwrite(trips), tables)
     return dict(zip(formats, tables))
 
 

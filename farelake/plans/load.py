@@ -1,7 +1,7 @@
 """Loads that go through both tables: all periods at once, a backfill, or the newest month."""
 
 import logging
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from farelake.functions.clock import timestamp
 from farelake.lake import Lake
 from farelake.operators.frames import as_rows, one_row, periods_in
+from farelake.operators.monitoring import discard_alerts
 from farelake.operators.profile import monthly_trips
 from farelake.periods import Period
 from farelake.plans.bronze import build_bronze, ingestion_time, load_periods
-from farelake.plans.silver import BuildReport, add_trips, build_silver
+from farelake.plans.silver import BuildReport, add_trips, build_silver, count_trips
 from farelake.schema import FILE_PERIOD
 from farelake.sources.table import Table
 
@@ -28,6 +29,7 @@ def load_everything(lake: Lake) -> BuildReport:
     periods = lake.landing.periods()
     build_bronze(lake, for_publishing=True)
     report = build_silver(lake)
+    _log_run(lake, periods, report)
     _record(lake, periods, _next_attempt(lake), replacing=finished_periods(lake).partitions())
     return report
 
@@ -44,7 +46,9 @@ def backfill(lake: Lake, periods: Iterable[Period]) -> list[Period]:
     attempt = _next_attempt(lake)
     for period in pending:
         load_periods(lake, [period], for_publishing=True)
-        add_trips(lake, lake.bronze.read([period]))
+        rows = lake.bronze.read([period])
+        add_trips(lake, rows)
+        _log_run(lake, [period], count_trips(lake, rows))
         _record(lake, [period], attempt)
     return pending
 
@@ -62,6 +66,16 @@ def finished_periods(lake: Lake) -> Table:
     return lake.side_table("finished_periods", FILE_PERIOD)
 
 
+def load_metrics(lake: Lake) -> Table:
+    """Per full load and per added period: the rows read, and the trips that they alone give."""
+    return lake.side_table("load_metrics")
+
+
+def load_alerts(lake: Lake) -> DataFrame:
+    """`load_metrics` with an alert where the discarded share leaves its history. Reads no trips."""
+    return discard_alerts(load_metrics(lake).read(), order_by="loaded_at")
+
+
 def reopen_periods(lake: Lake, since: datetime) -> None:
     """Strike the periods finished from a time on off the record, so that they load again."""
     record = finished_periods(lake)
@@ -86,6 +100,18 @@ def _next_attempt(lake: Lake) -> int:
     return record.read().agg(F.max("finished_in_attempt")).first()[0] + 1
 
 
+def _log_run(lake: Lake, periods: Sequence[Period], report: BuildReport) -> None:
+    entry = one_row(lake.spark).select(
+        timestamp(ingestion_time()).alias("loaded_at"),
+        F.lit(str(periods[0])).alias("first_period"),
+        F.lit(str(periods[-1])).alias("last_period"),
+        F.lit(report.rows_read).cast("long").alias("rows_in"),
+        F.lit(report.rows_kept).cast("long").alias("rows_kept"),
+        F.lit(report.removed_pct).alias("discard_pct"),
+    )
+    load_metrics(lake).append(entry)
+
+
 def _record(
     lake: Lake, periods: Collection[Period], attempt: int, replacing: Collection[Period] = ()
 ) -> None:

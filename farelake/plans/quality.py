@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.counts import percent, rows_where, total
 from farelake.lake import Lake
-from farelake.operators.cleaning import rejected_rows, tally_copies
+from farelake.operators.cleaning import rejected_rows, tally_trips
 from farelake.operators.expectations import check_expectations, describe_failures
 from farelake.operators.frames import one_row
 from farelake.operators.rules import QualityRules, Rule
@@ -88,7 +88,7 @@ def run_with_metrics(lake: Lake, period: Period) -> None:
     """
     kept = "reason IS NULL"
     figures = Observation()
-    tally = tally_copies(lake.bronze.read([period]), lake.rules, within=FILE_PERIOD).observe(
+    tally = tally_trips(lake.bronze.read([period]), lake.rules, within=FILE_PERIOD).observe(
         figures,
         total("copies").alias("rows_in"),
         rows_where(kept).alias("rows_out"),

@@ -26,7 +26,7 @@ from farelake.operators import (
 )
 from farelake.periods import Period, TimeRange
 from farelake.plans.fleets import fleet_table
-from farelake.plans.load import load_status
+from farelake.plans.load import load_alerts, load_status
 from farelake.plans.silver import freshness
 from farelake.plans.summaries import ROUTE_SKETCHES
 
@@ -102,6 +102,7 @@ TABLE_REPORTS: dict[str, Callable[[Lake], DataFrame]] = {
     "profile": profile_report,
     "monthly": monthly_report,
     "load-status": load_status,
+    "load-alerts": load_alerts,
     "freshness": freshness,
     "drift": lambda lake: drift.schema_drift(lake.landing.sources()),
     "lost-values": lambda lake: drift.cast_failures(lake.landing.sources()),

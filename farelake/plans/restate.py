@@ -12,18 +12,13 @@ from pyspark.sql import functions as F
 
 from farelake.functions.clock import timestamp
 from farelake.lake import Lake, Summary
-from farelake.operators.changes import (
-    BronzeChange,
-    last_loads,
-    reissuing,
-    superseded_loads,
-    withdrawing,
-)
+from farelake.operators.changes import BronzeChange, reissuing, superseded_loads, withdrawing
 from farelake.operators.cleaning import pickup_months
 from farelake.operators.conform import require_delivered_columns
 from farelake.operators.frames import periods_in
 from farelake.periods import Period
-from farelake.plans.bronze import bronze_rows, load_periods
+from farelake.plans import history
+from farelake.plans.bronze import bronze_rows, ingestion_time, load_periods
 from farelake.plans.load import reopen_periods
 from farelake.plans.silver import corrected_trips, rebuild_months
 from farelake.plans.summaries import store_summary
@@ -32,12 +27,16 @@ from farelake.sources.table import Table
 
 
 def refresh_republished(lake: Lake, period: Period) -> list[Period]:
-    """Replace a period by what has now landed for it; return the pickup months rebuilt."""
+    """Replace a period by what has now landed for it; return the pickup months rebuilt.
+
+    That outdates all corrections and reissues of the period that are dated before now.
+    """
     lake.bronze.recover()
     scans = lake.landing.scan([period])
     require_delivered_columns(scans, lake.fleet)
     old, new = lake.bronze.read([period]), bronze_rows(scans, lake.fleet)
     _mark_stale(lake, old.unionByName(new, allowMissingColumns=True))
+    _log_issues(lake, history.republication(lake, period, ingestion_time()))
     load_periods(lake, [period])
     return rebuild_stale_months(lake)
 
@@ -45,12 +44,13 @@ def refresh_republished(lake: Lake, period: Period) -> list[Period]:
 def apply_reissues(lake: Lake, reissues: DataFrame) -> list[Period]:
     """Replace each reissued file's rows by its newest issue; return the pickup months rebuilt.
 
-    Issues are remembered, so one that arrives after a newer issue of its file is ignored.
+    Issues are remembered, so one that arrives after a newer issue of its file is ignored. An
+    issue outdates the older corrections of its file.
     """
     lake.bronze.recover()
-    known_issues = lake.side_table("issues")
-    known_issues.append(last_loads(reissues))
-    return _carry_out(lake, reissuing(reissues, known_issues.read()))
+    _log_issues(lake, reissues)
+    current = history.since_republication(lake, reissues)
+    return _carry_out(lake, reissuing(current, history.issue_log(lake).read()))
 
 
 def drop_superseded_loads(lake: Lake) -> list[Period]:
@@ -62,9 +62,17 @@ def drop_superseded_loads(lake: Lake) -> list[Period]:
 def undo_loads(lake: Lake, since: datetime) -> list[Period]:
     """Take out the rows that were loaded from a time on; return the pickup months rebuilt.
 
-    Rows that those loads replaced do not come back. A backfill loads their periods anew.
+    Corrections, reissues and republications from then on are forgotten too, so earlier ones apply
+    again. Rows that the loads replaced do not come back by themselves: a backfill loads their
+    periods anew, and an earlier issue of a file can be applied once more.
     """
     reopen_periods(lake, since)
+    corrections, issues = history.corrections_log(lake), history.issue_log(lake)
+    _mark_stale(lake, history.entries_since(corrections, since))
+    if (undone := history.entries_since(issues, since)) is not None:
+        _mark_stale(lake, history.corrections_under(lake, undone))
+    history.forget_since(corrections, since)
+    history.forget_since(issues, since)
     lake.bronze.recover()
     recent = lake.bronze.read().where(F.col(INGESTED_AT) >= timestamp(since))
     return _carry_out(lake, withdrawing(recent))
@@ -104,6 +112,12 @@ def _carry_out(lake: Lake, change: BronzeChange) -> list[Period]:
     return rebuild_stale_months(lake)
 
 
-def _mark_stale(lake: Lake, changing_rows: DataFrame) -> None:
-    months = pickup_months(changing_rows, lake.rules)
-    stale_months(lake).append(months.withColumn("marked_at", F.current_timestamp()))
+def _log_issues(lake: Lake, issues: DataFrame) -> None:
+    _mark_stale(lake, history.corrections_under(lake, issues))
+    history.log_issues(lake, issues)
+
+
+def _mark_stale(lake: Lake, changing_rows: DataFrame | None) -> None:
+    if changing_rows is not None:
+        months = pickup_months(changing_rows, lake.rules)
+        stale_months(lake).append(months.withColumn("marked_at", F.current_timestamp()))

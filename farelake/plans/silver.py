@@ -1,51 +1,53 @@
 """From bronze to the consumption table: in full, by pickup month, or by adding and correcting.
 
-The table holds the clean trips of bronze, overlaid with the corrections that were merged into it.
-Corrections are kept in a log of their own, so that rebuilding the table does not undo them.
+The table holds the clean trips of bronze, overlaid with the corrections in force (see `history`).
 
-Each job first checks its rows against the lake's fail rules, and last refreshes its summaries.
+Each job first checks its rows against the lake's fail rules, and last brings its summaries and the
+table of all fleets up to date. It does that even if it changed nothing, in case an earlier run was
+stopped in between.
 """
 
 import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
-from farelake.functions.clock import within, within_months
+from farelake.functions.clock import on_days, within, within_months
 from farelake.functions.counts import rows_where, total
 from farelake.lake import Lake
 from farelake.operators.cleaning import (
     clean_trips,
-    pickup_months,
-    tally_copies,
+    gathered,
+    in_pickup_order,
+    laid_out,
+    tally_trips,
     valid_rows,
     with_pickup_parts,
 )
-from farelake.operators.conform import conform
-from farelake.operators.corrections import as_corrections, upsert_trips
+from farelake.operators.corrections import differing_trips, upsert_trips
 from farelake.operators.differences import compare_months, rows_per_day, unseen_trips
 from farelake.operators.expectations import require_no_failures
 from farelake.operators.frames import periods_in
 from farelake.operators.joins import join_null_safe
 from farelake.periods import Period, TimeRange
-from farelake.plans.summaries import refresh_summaries
+from farelake.plans.fleets import pass_on_additions, pass_on_changes, pass_on_months
+from farelake.plans.history import corrected, corrections_in_force, log_corrections
+from farelake.plans.summaries import refresh_days, refresh_summaries
 from farelake.schema import (
-    BRONZE_COLUMNS,
     CONSUMPTION_COLUMNS,
     FILE_PERIOD,
     PICKUP,
+    PICKUP_DATE,
     PICKUP_MONTH,
     TRIP_KEY,
 )
-from farelake.sources.table import Table, in_partitions
+from farelake.sources.scratch import materialize
+from farelake.sources.table import in_partitions
 
 log = logging.getLogger(__name__)
 
-# After deduplication every task holds trips of every month, and writes a file for each. Beyond so
-# many months, those files get so small that a second shuffle is the lesser cost.
-MAX_FILES_PER_TASK = 12
-
 
 @dataclass(frozen=True)
 class BuildReport:
@@ -63,26 +65,32 @@ class BuildReport:
 
 
 def build_silver(lake: Lake) -> BuildReport:
-    """Overwrite the consumption table from bronze, in one scan and one shuffle.
+    """Overwrite the consumption table from bronze, in one scan.
 
-    The counts are observed in the stage that writes. Spark adds up that stage's tasks exactly
-    once, so the report stays right when executors are lost and earlier stages run again.
+    Each task merges its repeated and its rejected rows, so only trips are shuffled. The counts are
+    observed in the stage that writes. Spark adds up that stage's tasks exactly once, so the report
+    stays right when executors are lost and earlier stages run again.
     """
     lake.bronze.recover()
     bronze, counts = lake.bronze.read(), Observation()
     require_no_failures(bronze, lake.rules)
-    tally = with_pickup_parts(tally_copies(bronze, lake.rules))
-    counted = _regrouped(tally, lake.rules.window.periods).observe(
-        counts, total("copies").alias("rows_read"), rows_where("reason IS NULL").alias("rows_kept")
-    )
-    trips = counted.where("reason IS NULL").select(*CONSUMPTION_COLUMNS)
-    lake.silver.overwrite(_corrected(lake, trips))
+    tally = gathered(with_pickup_parts(tally_trips(bronze, lake.rules)))
+    trips = tally.observe(counts, *_counts()).where("reason IS NULL").select(*CONSUMPTION_COLUMNS)
+    if (corrections := corrections_in_force(lake)) is not None:
+        trips = gathered(upsert_trips(materialize(trips), corrections))
+    lake.silver.overwrite(in_pickup_order(trips))
     refresh_summaries(lake)
+    pass_on_months(lake)
     report = BuildReport(**counts.get)
     log.info("Built %s: %s", lake.silver_table, report)
     return report
 
 
+def count_trips(lake: Lake, bronze: DataFrame) -> BuildReport:
+    """The report that building a table from just these bronze rows would give."""
+    return BuildReport(*tally_trips(bronze, lake.rules).agg(*_counts()).first())
+
+
 def rebuild_months(lake: Lake, months: Collection[Period]) -> None:
     """Rebuild pickup months from bronze, dropping any that has no trip left.
 
@@ -96,9 +104,10 @@ def rebuild_months(lake: Lake, months: Collection[Period]) -> None:
     periods = periods_in(lake.bronze.read().where(picked_up_then), FILE_PERIOD)
     bronze = lake.bronze.read(periods).where(picked_up_then)
     require_no_failures(bronze, lake.rules)
-    trips = _regrouped(clean_trips(bronze, lake.rules), months)
-    lake.silver.replace_partitions(_corrected(lake, trips, months), months)
+    trips = corrected(lake, clean_trips(bronze, lake.rules), months)
+    lake.silver.replace_partitions(laid_out(trips), months)
     refresh_summaries(lake, months)
+    pass_on_months(lake, months)
     log.info("Rebuilt %s of %s", ", ".join(map(str, months)), lake.silver_table)
 
 
@@ -116,8 +125,8 @@ def align_with_window(lake: Lake) -> list[Period]:
 def add_trips(lake: Lake, bronze: DataFrame) -> list[Period]:
     """Append the trips of some bronze rows that the table lacks; return the rows' pickup months.
 
-    No stored file is rewritten. Adding the same rows again, in full or after a stop, adds nothing
-    twice.
+    Only the stored trips of the rows' pickup days are read, and no file is rewritten. Adding the
+    same rows again, in full or after a stop, adds nothing twice.
     """
     require_no_failures(bronze, lake.rules)
     rows = valid_rows(bronze, lake.rules)
@@ -128,11 +137,12 @@ def add_trips(lake: Lake, bronze: DataFrame) -> list[Period]:
         if not months:
             return []
         lake.silver.recover()
-        new = unseen_trips(rows, lake.silver.read(months), per_day)
-    if (corrections := _logged_corrections(lake, months)) is not None:
+        new = unseen_trips(rows, lake.trips_on(per_day), per_day)
+    if (corrections := corrections_in_force(lake, months)) is not None:
         new = join_null_safe(new, corrections.select(*TRIP_KEY).distinct(), TRIP_KEY, "anti")
-    lake.silver.append(_regrouped(with_pickup_parts(new), months))
-    refresh_summaries(lake, months)
+    lake.silver.append(laid_out(with_pickup_parts(new)))
+    refresh_days(lake, per_day)
+    pass_on_additions(lake, per_day)
     return months
 
 
@@ -140,23 +150,29 @@ def merge_corrections(lake: Lake, corrections: DataFrame) -> list[Period]:
     """Upsert corrected bronze rows by trip key, and return the pickup months that were rewritten.
 
     The newest corrections of a key win among all that were ever merged, so calls may come in any
-    order and may be repeated.
+    order and may be repeated. A month is rewritten only if one of its trips changes.
     """
     require_no_failures(corrections, lake.rules)
-    months = periods_in(pickup_months(corrections, lake.rules), PICKUP_MONTH)
+    days = rows_per_day(valid_rows(corrections, lake.rules))
+    months = {Period.of(day) for day in days}
     if not months:
         return []
-    valid = conform(corrections, BRONZE_COLUMNS).where(lake.rules.passes())
-    corrections_log(lake).append(with_pickup_parts(valid))
-    lake.silver.rewrite_partitions(months, lambda trips: _corrected(lake, trips, months))
-    refresh_summaries(lake, months)
-    log.info("Merged corrections into %s of %s", ", ".join(map(str, months)), lake.silver_table)
-    return months
+    lake.silver.recover()
+    stored = lake.trips_on(days)
+    log_corrections(lake, corrections, months)
+    in_force = corrections_in_force(lake, months).where(on_days(PICKUP, days))
+    changed = periods_in(differing_trips(stored, in_force), PICKUP_MONTH)
+    due = in_force.where(in_partitions(PICKUP_MONTH, changed))
+    lake.silver.rewrite_partitions(changed, lambda trips: upsert_trips(trips, due), laid_out)
+    refresh_days(lake, days)
+    pass_on_changes(lake, days)
+    log.info("Corrections changed %d months of %s", len(changed), lake.silver_table)
+    return changed
 
 
 def corrected_trips(lake: Lake, bronze: DataFrame) -> DataFrame:
     """What the consumption table would hold if it were built from the given bronze rows."""
-    return _corrected(lake, clean_trips(bronze, lake.rules))
+    return corrected(lake, clean_trips(bronze, lake.rules))
 
 
 def freshness(lake: Lake) -> DataFrame:
@@ -165,25 +181,11 @@ def freshness(lake: Lake) -> DataFrame:
 
 
 def read_pickup_range(lake: Lake, span: TimeRange) -> DataFrame:
-    """The trips picked up in a range. A filter on the time alone would read every month."""
-    return lake.trips().where(in_partitions(PICKUP_MONTH, span.periods) & within(PICKUP, span))
-
-
-def corrections_log(lake: Lake) -> Table:
-    return lake.side_table("corrections", PICKUP_MONTH)
-
-
-def _regrouped(trips: DataFrame, months: Collection[Period]) -> DataFrame:
-    """Gather the trips of many months by month. Spark splits a large month over several tasks."""
-    return trips.hint("rebalance", *PICKUP_MONTH) if len(months) > MAX_FILES_PER_TASK else trips
-
-
-def _logged_corrections(lake: Lake, months: Collection[Period] | None) -> DataFrame | None:
-    table = corrections_log(lake)
-    logged = [month for month in table.partitions() if months is None or month in months]
-    return as_corrections(table.read(logged), lake.rules) if logged else None
+    """The trips picked up in a range. A filter on the time alone would read the whole table."""
+    on_its_days = F.col(PICKUP_DATE).between(span.first_day, span.last_day)
+    trips = lake.silver.read(span.periods).where(on_its_days & within(PICKUP, span))
+    return trips.select(*CONSUMPTION_COLUMNS)
 
 
-def _corrected(lake: Lake, trips: DataFrame, months: Collection[Period] | None = None) -> DataFrame:
-    corrections = _logged_corrections(lake, months)
-    return trips if corrections is None else upsert_trips(trips, corrections)
+def _counts() -> tuple[Column, Column]:
+    return total("copies").alias("rows_read"), rows_where("reason IS NULL").alias("rows_kept")

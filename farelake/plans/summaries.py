@@ -1,18 +1,22 @@
-"""Stored aggregates of the consumption table, kept current month by month."""
+"""Stored aggregates of the consumption table, kept current day by day.
+
+Days are recomputed rather than added to, so a refresh can be repeated after a stop.
+"""
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from farelake.lake import Lake, Summary
 from farelake.operators.demand import hourly_zone_totals
 from farelake.operators.estimates import daily_route_sketches
-from farelake.operators.revenue import monthly_averages
+from farelake.operators.revenue import daily_amounts, monthly_averages
 from farelake.periods import Period
-from farelake.schema import PICKUP_MONTH
-from farelake.sources.table import in_partitions
+from farelake.schema import PICKUP_DAY, PICKUP_MONTH
+from farelake.sources.table import Partition, in_partitions
 
-MONTHLY_REPORT = Summary("monthly", monthly_averages)
+MONTHLY_REPORT = Summary("monthly", daily_amounts, monthly_averages)
 HOURLY_TOTALS = Summary("hourly", hourly_zone_totals)
 ROUTE_SKETCHES = Summary("route_sketches", daily_route_sketches)
 
@@ -22,16 +26,39 @@ SUMMARIES = {summary.name: summary for summary in (MONTHLY_REPORT, HOURLY_TOTALS
 def refresh_summaries(lake: Lake, months: Collection[Period] | None = None) -> None:
     """Recompute the given months, or all, of the lake's summaries from the consumption table."""
     for summary in lake.summaries:
-        store_summary(lake, summary, lake.silver.read(), months)
+        store_summary(lake, summary, lake.trips(), months)
+
+
+def refresh_days(lake: Lake, days: Collection[date]) -> None:
+    """Like `refresh_summaries`, reading only the trips of some pickup days."""
+    for summary in lake.summaries:
+        if not lake.summary_table(summary).exists():
+            store_summary(lake, summary, lake.trips())
+        elif days:
+            _replace(lake, summary, lake.trips_on(days), [(d.year, d.month, d.day) for d in days])
 
 
 def store_summary(
     lake: Lake, summary: Summary, trips: DataFrame, months: Collection[Period] | None = None
 ) -> None:
     """Store the summary of all trips; if it is stored already, optionally of some months only."""
-    table = lake.summary_table(summary)
-    if months is None or not table.exists():
-        table.overwrite(summary.summarize(trips))
+    if months is None or not lake.summary_table(summary).exists():
+        daily = lake.daily_table(summary)
+        daily.overwrite(_per_day(summary, trips))
+        if summary.per_month:
+            lake.summary_table(summary).overwrite(summary.per_month(daily.read()))
     elif months:
-        changed = trips.where(in_partitions(PICKUP_MONTH, months))
-        table.replace_partitions(summary.summarize(changed), months)
+        days = [(*month, day) for month in months for day in range(1, 32)]
+        _replace(lake, summary, trips.where(in_partitions(PICKUP_MONTH, months)), days)
+
+
+def _replace(lake: Lake, summary: Summary, trips: DataFrame, days: Collection[Partition]) -> None:
+    daily, months = lake.daily_table(summary), {day[:2] for day in days}
+    daily.replace_partitions(_per_day(summary, trips), days)
+    if summary.per_month:
+        merged = summary.per_month(daily.read().where(in_partitions(PICKUP_MONTH, months)))
+        lake.summary_table(summary).replace_partitions(merged, months)
+
+
+def _per_day(summary: Summary, trips: DataFrame) -> DataFrame:
+    return summary.per_day(trips).hint("rebalance", *PICKUP_DAY)

@@ -24,7 +24,7 @@ from farelake.queries.loading import SILVER_BUILD_SQL
 from farelake.queries.reports import MONTHLY_AVERAGE_TOTAL_SQL
 from farelake.queries.restating import SILVER_MERGE_CORRECTIONS_SQL
 from farelake.queries.sql_parts import CLEAN_TRIPS, REASON, landed
-from farelake.schema import FILE_PERIOD, INGESTED_AT, PICKUP_MONTH, TRIP_COLUMNS
+from farelake.schema import FILE_PERIOD, INGESTED_AT, PICKUP_DAY, PICKUP_MONTH, TRIP_COLUMNS
 from farelake.sources.scratch import scratch_folder
 from farelake.streaming.landing import watch_landing_zone
 from farelake.streaming.monitor import count_outcomes, daily_metrics, quarantine_rejects
@@ -105,7 +105,7 @@ STREAM_MONTHLY_AVERAGE_SQL = MONTHLY_AVERAGE_TOTAL_SQL
 
 def stream_hourly_zone_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the bronze rows while keeping totals per hour and zone current, and return them."""
-    return _streamed_summary(spark, data_dir, HOURLY_TOTALS).drop(*PICKUP_MONTH)
+    return _streamed_summary(spark, data_dir, HOURLY_TOTALS).drop(*PICKUP_DAY)
 
 
 STREAM_HOURLY_ZONE_PASSENGERS_SQL = f"""

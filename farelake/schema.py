@@ -95,5 +95,10 @@ FILE_LOAD = (SOURCE_FILE, INGESTED_AT)
 # Bronze is partitioned by the period of the file, silver by the month of the pickup.
 FILE_PERIOD = ("year", "month")
 PICKUP_MONTH = ("pickup_year", "pickup_month")
+PICKUP_DAY = (*PICKUP_MONTH, "pickup_day")
+
+# Spark skips parquet data by dates but not by wall-clock times, so trip tables store this as well.
+PICKUP_DATE = "pickup_date"
+GENERATED_COLUMNS = {PICKUP_DATE: f"DATE({PICKUP})"}
 
 CONSUMPTION_COLUMNS = (*SILVER_COLUMNS, *PICKUP_MONTH, "pickup_hour")

@@ -4,11 +4,14 @@ import re
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from farelake.sources.storage import Location
 
 _TABLE_NAME = re.compile(r"\w+(\.\w+){0,2}", re.ASCII)
-_SELF_DESCRIBING_FORMATS = ("parquet", "orc")
+
+# Files in these formats do not tell their columns' types.
+TEXT_FORMATS = ("json", "csv")
 
 
 def check_name(name: str) -> None:
@@ -54,8 +57,18 @@ def forgotten_folder(spark: SparkSession, name: str) -> Location | None:
     return folder if folder and folder.holds("_SUCCESS") else None
 
 
+def note_schema(folder: Location, schema: StructType) -> None:
+    """Keep a table's columns beside its files. It only gains columns, so the longest note holds."""
+    note = folder / "_schema" / f"{len(schema):06d}.ddl"
+    if not note.exists():
+        note.write_text(schema.toDDL())
+
+
 def stored_schema(folder: Location, storage_format: str) -> str:
     """The columns of a table's files, as DDL."""
-    if storage_format not in _SELF_DESCRIBING_FORMATS:
-        raise RuntimeError(f"Reopening the {storage_format} table {folder.path} needs a metastore")
-    return folder.spark.read.load(folder.pattern, storage_format, mergeSchema=True).schema.toDDL()
+    if storage_format not in TEXT_FORMATS:
+        files = folder.spark.read.load(folder.pattern, storage_format, mergeSchema=True)
+        return files.schema.toDDL()
+    if not (notes := folder.glob("_schema/*.ddl")):
+        raise RuntimeError(f"The columns of the {storage_format} table {folder.path} are unknown")
+    return notes[-1].read_text()

@@ -51,7 +51,7 @@ class LandingZone:
         ``/published/trips_{year}-{month:02d}.parquet``. Executors copy into a hidden folder, and a
         month appears only once it is complete, so a stopped run is never taken for a landed month.
 
-        Files are copied byte for byte; one from a subfolder gets a prefix that keeps its name apart.
+        Files are copied byte for byte; one from a subfolder gets a prefix to keep its name apart.
         They are written anew instead, with the same rows, column names and types, if only Spark can
         reach the storage or if some columns exist only in folder names such as ``vendor=1``.
         """
@@ -250,6 +250,6 @@ def _move_folder(source: Location, target: Location) -> None:
 
 
 def _finish_arrivals(folder: Location) -> None:
-    """Move up the files that were handed over. Until the last has moved, the month has not landed."""
+    """Move up the files that were handed over. The month has landed once the last has moved."""
     for file in folder.glob(_ARRIVING_FILES):
         file.move_to(folder / file.name)

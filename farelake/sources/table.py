@@ -1,19 +1,18 @@
 """A partitioned catalog table, and the ways in which jobs change one.
 
-Every change is a Spark table statement, so this module never touches a table's data files. A table
-has one writer at a time.
+Data files are only ever removed by Spark's own table statements. A table has one writer at a time.
 """
 
 import json
 import logging
-from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from farelake.functions.quoting import text_sql
+from farelake.functions.quoting import quoted, text_sql
 from farelake.sources import catalog
 from farelake.sources.storage import Location
 
@@ -22,11 +21,17 @@ log = logging.getLogger(__name__)
 Partition = tuple[int | str, ...]
 Transform = Callable[[DataFrame], DataFrame]
 
-_PENDING_REWRITES = "_staging/*/pending.json"
+# A staged rewrite's note is renamed as it advances: pending, then cleared, then applied.
+_PENDING_REWRITES = "_staging/*/{pending,cleared}.json"
+
+# The formats whose tables are plain folders of files.
+FILE_FORMATS = ("parquet", "orc", "json", "csv")
 
 # By default the text formats cut times to milliseconds, and CSV alters padded or empty text.
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _FORMAT_OPTIONS = {
+    # Filters skip whole pages, so small ones let a day be read without much of its neighbours.
+    "parquet": {"parquet.page.row.count.limit": "2000"},
     "json": _MICROSECONDS,
     "csv": {
         **_MICROSECONDS,
@@ -42,6 +47,10 @@ class TableNotBuiltError(LookupError):
     """A job needs a table that no job has written yet."""
 
 
+class RewritePendingError(RuntimeError):
+    """A table is being rewritten, or a rewrite was stopped, so some of its rows may be missing."""
+
+
 def in_partitions(columns: Sequence[str], partitions: Iterable[Partition]) -> Column:
     """A filter on partition columns, in a form that Spark uses to skip the other partitions."""
     tests = [f"({' AND '.join(_assignments(columns, values))})" for values in partitions]
@@ -54,12 +63,16 @@ def _assignments(columns: Sequence[str], values: Partition) -> list[str]:
 
 @dataclass(frozen=True)
 class Table:
-    """A table by name. Its partition values are integers or plain words, never null."""
+    """A table by name. Its partition values are integers or plain words, never null.
+
+    Every write adds the `generated` columns, given as {name: SQL expression}.
+    """
 
     spark: SparkSession
     name: str
     partition_by: tuple[str, ...] = ()
     storage_format: str = "parquet"
+    generated: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         catalog.check_name(self.name)
@@ -68,8 +81,13 @@ class Table:
         return self.spark.catalog.tableExists(self.name) or self._reattach()
 
     def require(self) -> None:
+        """Raise unless the table can be read in full."""
         if not self.exists():
             raise TableNotBuiltError(f"The table {self.name} has not been built yet")
+        if self._pending_rewrites():
+            raise RewritePendingError(
+                f"A rewrite of {self.name} is under way or was stopped; its next job finishes it"
+            )
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """All rows, or those of the given partitions."""
@@ -95,26 +113,24 @@ class Table:
         If the catalog knows the table with the same partitions and columns, the old rows remain
         readable until the new ones are written, and survive if the write fails.
         """
+        rows = self._completed(rows)
         if self.partition_by and self._has_layout_of(rows):
             self.replace_partitions(rows, self.partitions())
             return
         catalog.create_namespace(self.spark, self.name)
-        writer = rows.write.format(self.storage_format).partitionBy(*self.partition_by)
-        writer = writer.options(**_FORMAT_OPTIONS.get(self.storage_format, {}))
-        if self.storage_format == "csv":
-            # Only text can hold line breaks, and allowing for them keeps files from being split.
-            writer = writer.option("multiLine", any(kind == "string" for _, kind in rows.dtypes))
+        writer = self._writer(rows)
         if folder := self._unmanaged_folder():
             writer = writer.options(path=folder.path, partitionOverwriteMode="static")
         writer.saveAsTable(self.name, mode="overwrite")
         self.spark.catalog.refreshTable(self.name)
+        self._note_schema()
 
     def append(self, rows: DataFrame) -> None:
         if not self.exists():
             self.overwrite(rows)
             return
         self.recover()
-        self._insert(f"INTO {self.name}", rows)
+        self._insert(f"INTO {self.name}", self._completed(rows))
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
         """Replace each partition that `rows` fall in; drop those of `partitions` that get none.
@@ -137,31 +153,33 @@ class Table:
         """Replace partitions by a `change` of their own rows, spread over files by `layout`.
 
         The table holds the only copy of these rows, and swapping a partition is not atomic. So the
-        changed rows are staged in full first, and `recover` finishes a swap that was interrupted.
+        new files are written once, into a hidden folder, and then moved into place. Until they all
+        are, the table cannot be read, and `recover` finishes what was interrupted.
         """
         self.recover()
         if not partitions:
             return
+        stored = self.read(partitions)
+        changed = layout(self._completed(change(stored.drop(*self.generated))))
+        if self.storage_format not in FILE_FORMATS:
+            self._swap(changed, partitions)
+            return
         stage = (self.location() / "_staging").new_folder("rewrite")
         try:
-            changed = change(self.read(partitions))
-            changed.write.parquet((stage / "rows").path)
+            written = self._stage(changed, stage / "rows", partitions)
         except Exception:
             stage.remove()
             raise
-        note = {"partitions": list(partitions), "schema": changed.schema.toDDL()}
+        note = {"replaced": list(partitions), "written": written, "schema": stored.schema.toDDL()}
         (stage / "pending.json").write_text(json.dumps(note))
-        self._apply_staged(stage, layout)
+        self._apply_staged(stage / "pending.json")
         stage.remove()
 
     def recover(self) -> None:
         """Finish a rewrite that an earlier run staged but did not complete."""
-        folder = self.exists() and catalog.describe(self.spark, self.name).get("Location")
-        if not folder:
-            return
-        for note in Location(self.spark, folder).glob(_PENDING_REWRITES):
-            self._apply_staged(note.parent, layout=lambda rows: rows)
-            log.warning("Finished an interrupted rewrite; %s is no longer needed", note.parent.path)
+        for note in self._pending_rewrites() if self.exists() else ():
+            self._apply_staged(note)
+            log.warning("Finished an interrupted rewrite of %s", self.name)
 
     def drop_partitions(self, partitions: Collection[Partition]) -> None:
         """Remove partitions and their rows. Those that the table does not have are ignored."""
@@ -171,7 +189,7 @@ class Table:
         # An external table would keep the files, and the rows would return when it is reopened.
         keeps_files = catalog.describe(self.spark, self.name)["Type"] == "EXTERNAL"
         for values in stored:
-            spec = f"PARTITION ({', '.join(_assignments(self.partition_by, values))})"
+            spec = self._spec(values)
             if keeps_files:
                 self._insert(self._overwrite_clause("static") + spec, self._no_rows())
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {spec}")
@@ -180,6 +198,7 @@ class Table:
         """Extend the schema. No file is rewritten; older files read null in the new columns."""
         if fields:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(fields).toDDL()})")
+            self._note_schema()
 
     def _reattach(self) -> bool:
         """Register the table if an earlier application left it behind; tell whether one did."""
@@ -192,24 +211,86 @@ class Table:
             return False
         catalog.create_namespace(self.spark, self.name)
         layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
+        options = self._options(StructType.fromDDL(schema)) | {"path": folder.path}
+        settings = ", ".join(f"{text_sql(key)} {text_sql(value)}" for key, value in options.items())
         self.spark.sql(
-            f"CREATE TABLE {self.name} ({schema}) USING {self.storage_format} {layout} "
-            f"LOCATION {text_sql(folder.path)}"
+            f"CREATE TABLE {self.name} ({schema}) USING {self.storage_format} "
+            f"OPTIONS ({settings}) {layout}"
         )
         if self.partition_by:
             self.spark.catalog.recoverPartitions(self.name)
         return True
 
-    def _apply_staged(self, stage: Location, layout: Transform) -> None:
-        note = json.loads((stage / "pending.json").read_text())
-        staged = self.spark.read.schema(note["schema"]).parquet((stage / "rows").pattern)
-        self._swap(layout(staged), [tuple(values) for values in note["partitions"]])
-        (stage / "pending.json").move_to(stage / "applied.json")
+    def _pending_rewrites(self) -> list[Location]:
+        folder = catalog.describe(self.spark, self.name).get("Location")
+        return Location(self.spark, folder).glob(_PENDING_REWRITES) if folder else []
+
+    def _stage(
+        self, rows: DataFrame, folder: Location, partitions: Collection[Partition]
+    ) -> list[str]:
+        """Write rows as the table would store them, and return their partitions' subfolders."""
+        typed = [F.col(quoted(f.name)).cast(f.dataType).alias(f.name) for f in self._schema()]
+        self._writer(rows.select(*typed)).save(folder.path)
+        levels = len(self.partition_by)
+        paths = [found.path for found in folder.glob("/".join(["*=*"] * levels))]
+        written = ["/".join(path.split("/")[-levels:]) for path in paths]
+        if strays := set(map(_partition_values, written)).difference(partitions):
+            raise ValueError(f"The changed rows would displace other partitions: {sorted(strays)}")
+        return written
+
+    def _apply_staged(self, note: Location) -> None:
+        """Each step can be repeated, and no partition is dropped once new files may be in it."""
+        stage, plan = note.parent, json.loads(note.read_text())
+        written = [_partition_values(folder) for folder in plan["written"]]
+        if note.name == "pending.json":
+            self.drop_partitions([*map(tuple, plan["replaced"]), *written])
+            note.move_to(stage / "cleared.json")
+        self._move_in(stage / "rows", plan["written"])
+        if written:
+            specs = " ".join(map(self._spec, written))
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {specs}")
+        self.spark.catalog.refreshTable(self.name)
+        (stage / "cleared.json").move_to(stage / "applied.json")
+
+    def _move_in(self, staged: Location, folders: Iterable[str]) -> None:
+        home = self.location()
+        for source, target in ((staged / folder, home / folder) for folder in folders):
+            if not target.exists():
+                source.move_to(target)
+            # An object store moves a folder file by file, so a stop may have left some behind.
+            for file in source.glob("[^._]*"):
+                if not (target / file.name).exists():
+                    file.move_to(target / file.name)
+
+    def _completed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: F.expr(sql) for name, sql in self.generated.items()})
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        writer = rows.write.format(self.storage_format).partitionBy(*self.partition_by)
+        return writer.options(**self._options(rows.schema))
+
+    def _options(self, schema: StructType) -> dict[str, str]:
+        options = _FORMAT_OPTIONS.get(self.storage_format, {})
+        if self.storage_format != "csv":
+            return options
+        # Only text can hold line breaks, and allowing for them keeps files from being split.
+        return options | {"multiLine": str(any(f.dataType == StringType() for f in schema))}
+
+    def _note_schema(self) -> None:
+        if self.storage_format in catalog.TEXT_FORMATS:
+            catalog.note_schema(self.location(), self._schema())
+
+    def _schema(self) -> StructType:
+        return self.spark.table(self.name).schema
+
+    def _spec(self, values: Partition) -> str:
+        return f"PARTITION ({', '.join(_assignments(self.partition_by, values))})"
 
     def _swap(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
         """A dynamic overwrite leaves a partition that gets no row as it was, so note which do."""
         seen = Observation()
-        watched = rows.observe(seen, F.collect_set(F.struct(*self.partition_by)).alias("written"))
+        written = F.collect_set(F.struct(*self.partition_by)).alias("written")
+        watched = self._completed(rows).observe(seen, written)
         self._insert(self._overwrite_clause("dynamic"), watched)
         self.drop_partitions(set(partitions) - {tuple(values) for values in seen.get["written"]})
 
@@ -223,7 +304,7 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
 
     def _no_rows(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.read().drop(*self.partition_by).schema)
+        return self.spark.createDataFrame([], self._schema()).drop(*self.partition_by)
 
     def _has_layout_of(self, rows: DataFrame) -> bool:
         if not self.spark.catalog.tableExists(self.name):

@@ -1,8 +1,15 @@
 """Looking at how Spark runs a DataFrame."""
 
+import json
 import re
+import tempfile
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def physical_plan(rows: DataFrame) -> str:
@@ -36,3 +43,43 @@ def rows_shuffled(rows: DataFrame) -> int:
     while step.nodeName() != "Exchange":
         step = step.children().head()
     return step.metrics().apply("shuffleRecordsWritten").value()
+
+
+@dataclass
+class Work:
+    """The rows that some jobs read from and wrote to files, and that each stage shuffled."""
+
+    read: int = 0
+    written: int = 0
+    shuffled: Counter = field(default_factory=Counter)
+
+
+@contextmanager
+def measured(spark: SparkSession, folder: Path) -> Iterator[Work]:
+    """Keep an event log of the jobs in the block, and fill in their work when it ends."""
+    context, jvm, work = spark._jsc.sc(), spark._jvm, Work()
+    logs = Path(tempfile.mkdtemp(dir=folder))
+    conf = context.getConf().set("spark.eventLog.compress", "false")
+    conf.set("spark.eventLog.rolling.enabled", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events",
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(logs.as_uri()),
+        conf,
+        context.hadoopConfiguration(),
+    )
+    context.listenerBus().waitUntilEmpty()
+    listener.start()
+    context.addSparkListener(listener)
+    try:
+        yield work
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(listener)
+        listener.stop()
+    for event in map(json.loads, (logs / "events").read_text().splitlines()):
+        if metrics := event.get("Task Metrics"):
+            work.read += metrics["Input Metrics"]["Records Read"]
+            work.written += metrics["Output Metrics"]["Records Written"]
+            shuffled = metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            work.shuffled[event["Stage ID"]] += shuffled

@@ -95,7 +95,7 @@ def test_a_move_that_stopped_between_two_files_is_completed(lake, published):
 @pytest.mark.parametrize(("subfolder", "columns"), [("day {}", ["a"]), ("day={}", ["a", "day"])])
 def test_equally_named_files_in_subfolders_all_land(lake, tmp_path, subfolder, columns):
     for day in (1, 2, 3):
-        write_file(tmp_path / "1" / subfolder.format(day) / "part-0.parquet", pa.table({"a": [day]}))
+        write_file(tmp_path / "1" / subfolder.format(day) / "part.parquet", pa.table({"a": [day]}))
     lake.landing.land(f"{tmp_path}/{{month}}", [JANUARY])
     (scan,) = lake.landing.scan()
     assert [column(scan, name) for name in columns] == [[1, 2, 3]] * len(columns)

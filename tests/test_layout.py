@@ -1,17 +1,17 @@
 import pytest
-from pyspark.sql import functions as F
 
 from farelake import TimeRange
-from farelake.functions.clock import within
 from farelake.plans import layout
 from farelake.plans.formats import publish_copies, verify_copies
+from farelake.plans.reports import monthly_report
 from farelake.plans.silver import add_trips, read_pickup_range
 from farelake.queries import storage
 from farelake.queries.inputs import read_trips
-from farelake.schema import PICKUP
+from farelake.schema import CONSUMPTION_COLUMNS
+from farelake.sources.table import RewritePendingError
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.lakes import files_of, stop_mid_swap
-from tests.plans import files_read
+from tests.plans import files_read, measured
 from tests.rows import FEBRUARY, JANUARY, MARCH, at, bronze_of, row, trips_of
 
 
@@ -43,23 +43,31 @@ def test_compaction_aims_at_the_target_size_and_skips_compact_months(lake, store
 def test_a_stopped_rewrite_loses_no_rows(lake, stored_trips, job):
     with stop_mid_swap(lake.silver):
         job(lake)
+    with pytest.raises(RewritePendingError, match=lake.silver_table):
+        monthly_report(lake)
     job(lake)
     assert_same_rows(lake.trips().collect(), stored_trips)
 
 
-def test_filters_on_time_or_zone_skip_most_clustered_files(spark, lake, stored_trips):
+def test_date_or_zone_filters_skip_most_of_a_clustered_month(spark, lake, stored_trips, tmp_path):
     january = files_of(lake.silver, JANUARY)
     assert layout.cluster(lake, [MARCH], min_files=25) == [MARCH]
     assert files_of(lake.silver, JANUARY) == january
     assert_same_rows(lake.trips().collect(), stored_trips)
 
     add_trips(lake, bronze_of(spark, row("03-12 02:30", pulocationid=139)))
-    one_day, march = TimeRange(at("03-12"), at("03-13")), TimeRange.months(MARCH, MARCH)
-    for span, zone in [(one_day, None), (march, 139)]:
-        wanted = within(PICKUP, span) & (F.lit(zone is None) | (F.col("PULocationID") == zone))
-        found = layout.read_clustered(lake, span, zone)
-        assert_same_rows(found.collect(), lake.silver.read().where(wanted).collect())
-        assert 0 < files_read(found) < len(files_of(lake.silver, MARCH)) / 2
+    march = lake.trips().where("pickup_month = 3").collect()
+    on_the_day = [trip for trip in march if trip.tpep_pickup_datetime.day == 12]
+    in_the_zone = [trip for trip in march if trip.PULocationID == 139]
+    by_sql = f"SELECT * EXCEPT (pickup_date) FROM {lake.silver_table} WHERE pickup_month = 3 AND "
+    for found, expected in [
+        (read_pickup_range(lake, TimeRange(at("03-12"), at("03-13"))), on_the_day),
+        (spark.sql(by_sql + "pickup_date = '2023-03-12'"), on_the_day),
+        (spark.sql(by_sql + "PULocationID = 139"), in_the_zone),
+    ]:
+        with measured(spark, tmp_path) as work:
+            assert_same_rows(found.select(*CONSUMPTION_COLUMNS).collect(), expected)
+        assert 0 < work.read < len(march) / 2
 
 
 def test_clustering_keeps_awkward_trips_as_they_are(spark, lake, awkward_folder):
@@ -67,7 +75,7 @@ def test_clustering_keeps_awkward_trips_as_they_are(spark, lake, awkward_folder)
     lake.silver.overwrite(trips)
     layout.cluster(lake, min_files=4)
     assert_same_rows(lake.trips().collect(), trips.collect())
-    in_zone = layout.read_clustered(lake, lake.rules.window, zone=-3).select(*trips.columns)
+    in_zone = read_pickup_range(lake, lake.rules.window).where("PULocationID = -3")
     assert_same_rows(in_zone.collect(), trips.where("PULocationID = -3").collect())
 
 

@@ -192,6 +192,22 @@ def test_a_gained_column_is_widened_or_refused_but_never_truncated(lake):
     assert column(together.bronze.read(), "fee") == [0.75, 1]
 
 
+def test_real_loads_store_the_metrics_that_the_alert_reads(lake):
+    months = TimeRange.months(Period(2022, 10), MARCH).periods
+    lake = replace(lake, rules=QualityRules(TimeRange.months(months[0], MARCH)))
+    land_rows(lake.landing_path, months[0], row("2022-10-05"))
+    load.load_everything(lake)
+    for month in months[1:]:
+        land_rows(lake.landing_path, month, row(f"{month}-05"), row("2022-10-05"))
+    land_rows(lake.landing_path, MARCH, row("03-05"), row(None), name="bad.parquet")
+    load.backfill(lake, months[:-1])
+    load.load_newest_period(lake)
+    alerts = load.load_alerts(lake)
+    assert all("load_metrics" in path for path in alerts.inputFiles())
+    figures = alerts.orderBy("loaded_at").select("rows_in", "rows_kept", "alert").collect()
+    assert figures == [(1, 1, False), *[(2, 2, False)] * 4, (4, 2, True)]
+
+
 def test_the_increment_warns_of_earlier_months_that_it_leaves_out(lake, caplog):
     land_quarter(lake)
     assert load.load_newest_period(lake) == [MARCH]

@@ -1,12 +1,16 @@
 from dataclasses import replace
 from datetime import date, timedelta
+from functools import partial
+from itertools import permutations
 
 import pytest
 
 from farelake import QualityRules, TimeRange
 from farelake.operators.reissues import monthly_history
-from farelake.plans import restate, silver
+from farelake.plans import bronze, restate, silver
+from farelake.plans.fleets import build_fleets, fleet_table
 from farelake.plans.summaries import MONTHLY_REPORT, store_summary
+from farelake.schema import SOURCE_FILE
 from tests.comparison import assert_same_rows
 from tests.lakes import assert_silver_follows_bronze, column, files_of, fill, stop_at, stop_mid_swap
 from tests.rows import APRIL, FEBRUARY, JANUARY, MARCH, MAY, at, bronze_of, land_rows, row
@@ -117,7 +121,8 @@ def test_months_that_a_rebuild_would_change_are_reported(spark, lake):
     )
 
 
-def test_the_newest_corrections_of_a_key_replace_all_its_trips(spark, lake):
+@pytest.mark.parametrize(("stop", "left_to_rewrite"), [("logged", [FEBRUARY, MARCH]), ("swap", [])])
+def test_the_newest_corrections_of_a_key_replace_all_its_trips(spark, lake, stop, left_to_rewrite):
     fill(
         lake,
         row("01-05", total_amount=1.0),
@@ -133,10 +138,11 @@ def test_the_newest_corrections_of_a_key_replace_all_its_trips(spark, lake):
         row("03-05", total_amount=8.0),
         row("01-05", minutes=-1),
     )
-    with stop_mid_swap(lake.silver):
+    once_logged = stop_at(silver, "log_corrections", after=True)
+    with once_logged if stop == "logged" else stop_mid_swap(lake.silver):
         silver.merge_corrections(lake, corrections)
-    for _ in range(2):
-        assert silver.merge_corrections(lake, corrections) == [FEBRUARY, MARCH]
+    for rewritten in (left_to_rewrite, []):
+        assert silver.merge_corrections(lake, corrections) == rewritten
         assert column(lake.trips()) == [-7.0, 1.0, 3.0, 7.0, 8.0]
     assert files_of(lake.silver, JANUARY) == january
 
@@ -155,6 +161,66 @@ def test_later_jobs_do_not_undo_a_correction(spark, lake):
         assert column(lake.trips()) == [3.0]
 
 
+@pytest.mark.parametrize(
+    "order", list(permutations(["merge", "reissue", "republish"])), ids="-".join
+)
+@pytest.mark.parametrize("newest", ["first", "last"])
+def test_the_newest_change_wins_in_any_order_of_arrival(spark, lake, monkeypatch, order, newest):
+    amounts = {"merge": 2.0, "reissue": 3.0, "republish": 4.0}
+    land_rows(lake.landing_path, JANUARY, row(total_amount=amounts["republish"]))
+    (file,) = column(lake.landing.scan()[0], SOURCE_FILE)
+    fill(lake, row(file=file, total_amount=1.0))
+    dates = sorted(["07-01", "08-01", "09-01"], reverse=newest == "first")
+    for change, dated in zip(order, dates):
+        sent = bronze_of(spark, row(file=file, total_amount=amounts[change], loaded=dated))
+        if change == "republish":
+            for module in (bronze, restate):
+                monkeypatch.setattr(module, "ingestion_time", partial(at, dated))
+            restate.refresh_republished(lake, JANUARY)
+        else:
+            (silver.merge_corrections if change == "merge" else restate.apply_reissues)(lake, sent)
+        assert column(lake.trips()) == [amounts[order[0] if newest == "first" else change]]
+    assert column(silver.freshness(lake), "up_to_date") == [True]
+
+
+def test_an_undo_forgets_later_corrections_and_issues(spark, lake):
+    def sent(amount: float, dated: str):
+        return bronze_of(spark, row(total_amount=amount, loaded=dated))
+
+    fill(lake, row(total_amount=1.0))
+    restate.apply_reissues(lake, sent(2.0, "07-01"))
+    silver.merge_corrections(lake, sent(3.0, "07-15"))
+    silver.merge_corrections(lake, sent(999.0, "08-01"))
+    assert restate.undo_loads(lake, at("08-01")) == [JANUARY]
+    assert column(lake.trips()) == [3.0]
+
+    restate.apply_reissues(lake, sent(999.0, "08-02"))
+    restate.undo_loads(lake, at("08-01"))
+    assert column(lake.trips()) == [3.0]
+    restate.apply_reissues(lake, sent(2.0, "07-01"))
+    assert (column(lake.bronze.read()), column(lake.trips())) == ([2.0], [3.0])
+
+
+def test_the_table_of_all_fleets_follows_a_lake_that_has_published_there(spark, lake):
+    fill(lake, row("01-05", total_amount=1.0), row("02-05", file="b", total_amount=2.0))
+    silver.merge_corrections(lake, bronze_of(spark, row("01-05", total_amount=3.0)))
+    build_fleets(lake, {"yellow": lake.bronze.read(), "green": bronze_of(spark, row())})
+    unpublished = replace(lake, silver_table=f"{lake.silver_table}_trial")
+    correction = bronze_of(spark, row("01-05", total_amount=5.0, loaded="07-01"))
+    with stop_at(silver, "pass_on_changes"):
+        silver.merge_corrections(lake, correction)
+    assert column(fleet_table(lake).read()) == [2.0, 3.0, 10.0]
+    for job in [
+        lambda: silver.merge_corrections(lake, correction),
+        lambda: silver.build_silver(unpublished),
+        *[lambda: silver.add_trips(lake, bronze_of(spark, row("01-06", total_amount=4.0)))] * 2,
+        lambda: restate.apply_reissues(lake, bronze_of(spark, row("03-05", file="b", month=2))),
+        lambda: silver.build_silver(lake),
+    ]:
+        job()
+        assert column(fleet_table(lake).read()) == [*column(lake.trips()), 10.0]
+
+
 def test_corrections_outlive_the_last_bronze_row(spark, lake):
     fill(lake, row(total_amount=1.0))
     silver.merge_corrections(lake, bronze_of(spark, row(total_amount=3.0)))
@@ -212,12 +278,12 @@ def test_a_summary_can_be_restated_before_the_tables_are(spark, lake):
 
 
 def test_history_follows_the_issues_known_at_each_of_many_cutoffs(spark):
-    bronze = bronze_of(spark, row(total_amount=1.0, loaded="02-01 00:00"))
+    loaded = bronze_of(spark, row(total_amount=1.0, loaded="02-01 00:00"))
     reissues = bronze_of(
         spark, row(total_amount=2.0, loaded="03-01 04:00"), row(minutes=-1, loaded="04-20 04:00")
     )
     cutoffs = [date(2023, 2, 1) + timedelta(days=day) for day in range(90)]
-    history = monthly_history(bronze, reissues, cutoffs).select("as_of", "mean_total")
+    history = monthly_history(loaded, reissues, cutoffs).select("as_of", "mean_total")
     assert dict(history.collect()) == {
         day: 1.0 if day <= date(2023, 3, 1) else 2.0
         for day in cutoffs

@@ -1,3 +1,4 @@
+import shutil
 from dataclasses import replace
 from pathlib import Path
 from uuid import uuid4
@@ -6,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from farelake.sources.table import Table
+from farelake.sources.table import RewritePendingError, Table
 from tests.comparison import assert_same_rows
 from tests.lakes import column, files_of, folder_of, stop_mid_swap
 from tests.rows import at, table_of
@@ -62,6 +63,8 @@ def test_a_failed_write_leaves_the_old_rows(spark, table):
         table.overwrite(failing(spark.range(1, 3).selectExpr("INT(id) value", "INT(id) part")))
     with pytest.raises(PySparkException, match="lost"):
         table.rewrite_partitions([(1,)], failing)
+    with pytest.raises(ValueError, match="displace other partitions"):
+        table.rewrite_partitions([(1,)], lambda rows: rows.replace(1, 2))
     assert column(table.read(), "value") == [10, 20, 30]
     assert files_of(table) == before
 
@@ -75,10 +78,23 @@ def test_a_rewrite_may_read_the_rows_it_replaces(table):
 def test_the_next_write_finishes_an_interrupted_rewrite_once(spark, table):
     with stop_mid_swap(table):
         table.rewrite_partitions([(1,), (2,)], lambda rows: rows.replace(10, 11))
-    assert column(table.read(), "value") == [30]
+    with pytest.raises(RewritePendingError):
+        table.read()
     table.append(table_of(spark, SCHEMA, (12, 1)))
     table.recover()
     assert column(table.read(), "value") == [11, 12, 20, 30]
+    assert list((folder_of(table) / "_staging").rglob("part-*")) == []
+
+
+def test_a_rewrite_that_moved_only_some_of_its_files_is_finished(table):
+    with stop_mid_swap(table):
+        table.rewrite_partitions([(1,), (2,)], lambda rows: rows.union(rows.replace(10, 11)))
+    first, *others = folder_of(table).glob("_staging/*/rows/part=1/part-*")
+    assert others
+    (folder_of(table) / "part=1").mkdir(exist_ok=True)
+    first.rename(folder_of(table) / "part=1" / first.name)
+    table.recover()
+    assert column(table.read(), "value") == [10, 11, 20, 20, 30]
 
 
 @pytest.mark.parametrize("table", ["reattached"], indirect=True)
@@ -110,13 +126,19 @@ def test_every_format_keeps_times_numbers_and_text_exactly(spark, lake, storage_
         (at("2031-11-02 01:30"), -1e-300, "", 1),
         (None, None, None, 2),
     ]
-    table = replace(lake.silver, partition_by=("part",), storage_format=storage_format)
+    table = replace(lake.bronze, partition_by=("part",), storage_format=storage_format)
     table.overwrite(table_of(spark, schema, *rows[:1]))
     table.append(table_of(spark, schema, *rows[1:]))
     table.rewrite_partitions([(1,), (2,)])
     assert set(table.read().collect()) == set(rows)
     assert all(f".{storage_format}" in path.name for path in files_of(table))
 
+    # A copy of the folder is a table that the catalog does not know, as in a later application.
+    reopened = replace(table, name=f"{table.name}_later")
+    shutil.copytree(folder_of(table), warehouse_folder(reopened))
+    reopened.append(table_of(spark, schema, *rows))
+    assert_same_rows(reopened.read().collect(), rows * 2)
+
 
 def test_a_name_may_have_one_two_or_three_parts(spark):
     for name in ("t{}", "n{0}.t", "spark_catalog.n{0}.t"):
