@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.llm.arrays import offsets_of, row_sums, run_starts, text_slices, unpack
-from farelake.llm.columns import annotate, column, text_of
-from farelake.llm.tasks import Tasks
+from farelake.llm.columns import annotate, column, per_group, text_of
 
 UNDETERMINED = "und"
 
@@ -149,24 +148,17 @@ def train_language_model(
     labelled = docs.select(
         column(language_col).cast("string").alias("label"), text_of(text_col).alias("text")
     ).where(F.isnotnull("label") & F.col("text").rlike(r"\p{L}"))
-    hashed = labelled.withColumn("text_hash", F.xxhash64("text"))
-    place = F.row_number().over(Window.partitionBy("label").orderBy("text_hash"))
-    picked = hashed.drop("text").distinct().withColumn("place", place)
-    picked = Tasks.for_rows(docs).store(picked.where(F.col("place") <= sample_per_language))
-    language_bytes = 4 * centroids_per_language * ngrams.width + 64 * sample_per_language
-    if picked.where("place = 1").count() * language_bytes > MAX_MODEL_BYTES:
-        raise ValueError("Too many languages for this number of centroids, bits and sampled texts")
-
+    max_languages = MAX_MODEL_BYTES // (4 * centroids_per_language * ngrams.width)
+    sample = _lowest_hashes(labelled, sample_per_language, max_languages)
     blank = LanguageModel(ngrams, _inverse_frequencies(labelled, ngrams))
 
     def cluster(texts: pa.Table) -> pa.Table:
-        centroids = _k_means(blank, texts.sort_by("place")["text"], centroids_per_language)
+        centroids = _k_means(blank, texts.sort_by("text_hash")["text"], centroids_per_language)
         cells = pa.array([centroid.tobytes() for centroid in centroids], pa.binary())
         return pa.table({"label": pa.repeat(texts["label"][0], len(cells)), "centroid": cells})
 
-    keys = ["label", "text_hash"]
-    sample = hashed.join(F.broadcast(picked), keys).dropDuplicates(keys).groupBy("label")
-    fitted = sorted(sample.applyInArrow(cluster, "label string, centroid binary").collect())
+    clustered = per_group(cluster, "label string, centroid binary", sample.groupBy("label"))
+    fitted = sorted(clustered.collect())
     languages = tuple(row.label for row in fitted)
     centroids = np.array([np.frombuffer(row.centroid, np.float32) for row in fitted])
     model = replace(blank, languages=languages, centroids=centroids, min_scores=(0,) * len(fitted))
@@ -188,6 +180,24 @@ def identify_language(
     return annotate(docs, text_col, model.identify, _RESULTS, _SLICE_BYTES)
 
 
+def _lowest_hashes(labelled: DataFrame, size: int, max_languages: int) -> DataFrame:
+    """Each language's `size` distinct texts with the lowest hashes.
+
+    Hashes are uniform, so an estimate of their number tells where to cut in order to leave about
+    twice as many. Only those are shuffled and ranked, however large the language is.
+    """
+    hashed = labelled.withColumn("text_hash", F.xxhash64("text"))
+    counts = hashed.groupBy("label").agg(F.approx_count_distinct("text_hash").alias("texts"))
+    counts = counts.limit(max_languages + 1).toArrow()
+    if len(counts) > max_languages:
+        raise ValueError("Too many languages for this number of centroids and bits")
+    known = hashed.join(F.broadcast(labelled.sparkSession.createDataFrame(counts)), "label")
+    low = known.where((F.col("text_hash") / 2.0**64 + 0.5) * F.col("texts") <= 2 * size + 100)
+    place = F.row_number().over(Window.partitionBy("label").orderBy("text_hash"))
+    ranked = low.dropDuplicates(["label", "text_hash"]).withColumn("place", place)
+    return ranked.where(F.col("place") <= size)
+
+
 def _inverse_frequencies(labelled: DataFrame, ngrams: NGrams) -> np.ndarray:
     def count_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A partition's number of texts with each feature; one more feature is in all texts."""
