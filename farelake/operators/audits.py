@@ -17,10 +17,11 @@ _SAME_RIDE = ("VendorID", *ROUTE, "total_amount", "trip_distance")
 def match_refunds(trips: DataFrame) -> DataFrame:
     """Each refund with the number of trips that it could reverse: same key, opposite amount.
 
-    Charges are counted per key before they meet the refunds, so no pairs are formed.
+    Refunds are few, and are stored for their two uses. Charges are counted per key before they meet
+    the refunds, so no pairs are formed.
     """
     key = [*TRIP_KEY, "total_amount"]
-    refunds = trips.where("total_amount < 0").select(*SILVER_COLUMNS)
+    refunds = materialize(trips.where("total_amount < 0").select(*SILVER_COLUMNS))
     reversed_charges = trips.where("total_amount > 0").selectExpr(
         *TRIP_KEY, "-total_amount AS total_amount"
     )
@@ -92,8 +93,8 @@ def overcharged_trips(trips: DataFrame, quartiles: DataFrame, spreads: int = 3)
 def longest_silences(trips: DataFrame, top: int = 5) -> DataFrame:
     """Each vendor's `top` longest gaps between consecutive pickups; ties go to the earlier gap.
 
-    There are few vendors, so their pickups are never sorted as a whole. Gaps within a minute are
-    found minute by minute, and those between minutes from each minute's first and last pickup.
+    There are few vendors, so their pickups are never sorted as a whole. Each minute passes on only
+    its longest gaps, and its first and last pickup, which give the gaps between minutes.
     """
     pickups = (
         trips.where("VendorID IS NOT NULL")
@@ -101,21 +102,23 @@ def longest_silences(trips: DataFrame, top: int = 5) -> DataFrame:
         .distinct()
         .withColumn("minute", slot(PICKUP, MINUTE))
     )
-    in_minute = Window.partitionBy("VendorID", "minute").orderBy(PICKUP)
-    within_minutes = pickups.select(
-        "VendorID", F.lag(PICKUP).over(in_minute).alias("gap_start"), F.col(PICKUP).alias("gap_end")
+    in_minute = Window.partitionBy("VendorID", "minute")
+    gaps = pickups.select(
+        "VendorID",
+        "minute",
+        F.lag(PICKUP).over(in_minute.orderBy(PICKUP)).alias("gap_start"),
+        F.col(PICKUP).alias("gap_end"),
+        F.max(PICKUP).over(in_minute).alias("last_pickup"),
     )
-    by_minute = Window.partitionBy("VendorID").orderBy("minute")
-    between_minutes = (
-        pickups.groupBy("VendorID", "minute")
-        .agg(F.min(PICKUP).alias("gap_end"), F.max(PICKUP).alias("last_pickup"))
-        .select("VendorID", F.lag("last_pickup").over(by_minute).alias("gap_start"), "gap_end")
-    )
-    longest_first = Window.partitionBy("VendorID").orderBy(F.desc("length"), "gap_start")
+    length = F.col("gap_end") - F.col("gap_start")
+    place = F.row_number().over(in_minute.orderBy(length.desc_nulls_first(), "gap_start"))
+    first_and_longest = gaps.withColumn("place", place).where(F.col("place") <= top + 1)
+    by_minute = Window.partitionBy("VendorID", "place").orderBy("minute")
+    gap_start = F.coalesce("gap_start", F.lag("last_pickup").over(by_minute))
+    longest_first = Window.partitionBy("VendorID").orderBy(length.desc(), "gap_start")
     return (
-        within_minutes.unionByName(between_minutes)
+        first_and_longest.withColumn("gap_start", gap_start)
         .where("gap_start IS NOT NULL")
-        .withColumn("length", F.col("gap_end") - F.col("gap_start"))
         .withColumn("gap_rank", F.row_number().over(longest_first))
         .where(F.col("gap_rank") <= top)
         .select("VendorID", "gap_rank", "gap_start", "gap_end")

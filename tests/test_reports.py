@@ -1,4 +1,4 @@
-"""The reports on stored tables, under settings other than the default ones."""
+"""The reports on stored tables: against SQL, and under settings other than the default ones."""
 
 from dataclasses import replace
 from datetime import date
@@ -11,11 +11,48 @@ from farelake.plans.fleets import build_fleets
 from farelake.plans.load import load_everything
 from farelake.plans.reports import MONTH_REPORTS, TABLE_REPORTS, demand_outlook, monthly_report
 from farelake.plans.summaries import ROUTE_SKETCHES
+from farelake.queries import audits, distributions, lineage, profiles, quality, reports
+from farelake.queries.inputs import built_lake, read_zones
+from tests.comparison import assert_matches_sql
 from tests.lakes import column
 from tests.rows import bronze_of, land_rows, row, table_of
 
 DECEMBER, JANUARY = Period(2024, 12), Period(2025, 1)
 
+SQL_OF_REPORT = {
+    "funnel": quality.QUALITY_FUNNEL_SQL,
+    "discards": quality.DISCARD_RATE_ALERT_SQL,
+    "late-rows": quality.LATE_ROWS_BY_FILE_MONTH_SQL,
+    "vendors": quality.VENDOR_QUALITY_SCORECARD_SQL,
+    "unlisted-zones": quality.UNLISTED_ZONE_IDS_SQL,
+    "columns": profiles.BRONZE_COLUMN_PROFILE_SQL,
+    "lineage": lineage.ROW_LINEAGE_SQL,
+    "files": lineage.FILE_CONTRIBUTION_SQL,
+    "reloads": lineage.RELOADED_SOURCE_FILES_SQL,
+    "duplicates": lineage.DUPLICATE_TRIP_AUDIT_SQL,
+    "reconciliation": lineage.LAYER_RECONCILIATION_SQL,
+    "completeness": lineage.MONTH_COMPLETENESS_SQL,
+    "refund-effect": reports.REFUND_EFFECT_ON_AVERAGE_SQL,
+    "refunds": audits.REFUND_MATCHING_SQL,
+    "near-duplicates": audits.NEAR_DUPLICATE_TRIPS_SQL,
+    "overcharges": audits.ROUTE_AMOUNT_OUTLIERS_SQL,
+    "outages": audits.VENDOR_REPORTING_GAPS_SQL,
+    "revenue": reports.REVENUE_BY_DISTRICT_AND_PAYMENT_SQL,
+    "top-routes": reports.TOP_ROUTES_PER_MONTH_SQL,
+    "weekly-pattern": reports.WEEKDAY_HOUR_DEMAND_SQL,
+    "zone-trend": reports.DAILY_ZONE_TREND_SQL,
+    "peaks": reports.PEAK_CONCURRENT_TRIPS_SQL,
+    "percentiles": distributions.ZONE_AMOUNT_PERCENTILES_SQL,
+    "shift": distributions.MONTHLY_DISTRIBUTION_SHIFT_SQL,
+}
+
+
+@pytest.fixture(scope="module")
+def awkward_lake(spark, awkward_folder) -> Lake:
+    lake = replace(built_lake(spark, awkward_folder), zones_table=f"zones_{uuid4().hex}")
+    read_zones(spark, awkward_folder).createTempView(lake.zones_table)
+    return lake
+
 
 @pytest.fixture(scope="module")
 def new_year(spark, tmp_path_factory) -> Lake:
@@ -44,6 +81,11 @@ def new_year(spark, tmp_path_factory) -> Lake:
     return lake
 
 
+@pytest.mark.parametrize("name", SQL_OF_REPORT)
+def test_a_report_on_stored_tables_gives_the_result_of_its_sql(awkward_lake, awkward_folder, name):
+    assert_matches_sql(TABLE_REPORTS[name](awkward_lake), awkward_folder, SQL_OF_REPORT[name])
+
+
 @pytest.mark.parametrize("name", TABLE_REPORTS)
 def test_each_report_finds_its_rows(new_year, name):
     assert TABLE_REPORTS[name](new_year).collect()
