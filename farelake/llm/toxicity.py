@@ -50,16 +50,19 @@ class Training:
     """The settings of `train_toxicity`.
 
     The model is fitted on at most `sample_per_label` toxic and as many clean texts, picked by hash.
-    It may use the `max_features` features that lean most to the toxic ones, if they are in
-    `min_texts` of these and the likelihood ratio statistic for their leaning is `min_evidence` or
-    more; the default is the 0.1% level. In each step, `dropout` of the features found in toxic
-    texts are hidden, so that a word is learned even if others always come with it. Each feature is
-    penalised as if it stood alone in `penalty` more clean sentences.
+    It may use the `max_features` features that lean most clearly to the toxic ones. Each must be in
+    `min_texts` of these, be `min_lift` times as common there as in clean ones, and reach a
+    likelihood ratio statistic of `min_evidence`; the default is the 0.1% level.
+
+    In each step, `dropout` of the features found in toxic texts are hidden, so that a word is
+    learned even if others always come with it. Each feature is penalised as if it stood alone in
+    `penalty` more clean sentences.
     """
 
     sample_per_label: int = 20_000
     max_features: int = 5_000
     min_texts: int = 3
+    min_lift: float = 5.0
     min_evidence: float = 10.83
     steps: int = 300
     learning_rate: float = 0.3
@@ -190,7 +193,8 @@ def _candidates(
         F.coalesce(seen * F.log(seen / (texts * expected)), F.lit(0.0))
         for seen, expected in ((toxic, share), (texts - toxic, 1 - share))
     )
-    leaning = counts.where((toxic > texts * share) & (toxic >= training.min_texts))
+    leans = toxic / n_toxic >= training.min_lift * (texts - toxic) / n_clean
+    leaning = counts.where(leans & (toxic >= training.min_texts))
     significant = leaning.where(evidence >= training.min_evidence)
     best = significant.orderBy(evidence.desc(), "feature").limit(training.max_features)
     return tuple(row.feature for row in best.collect())
