@@ -73,10 +73,10 @@ def drop_near_duplicates(
     groups, tasks = _groups(rows, minhash, block_values)
     keys = tasks.store(groups.groupBy("component", "kept", *_ROW_KEY).count())
     winner = F.expr("min(text_hash) FILTER (WHERE kept) AS winner")
-    verdicts = tasks.with_totals(keys, "component", winner).selectExpr(
+    decided = tasks.with_totals(keys, "component", winner).selectExpr(
         *_ROW_KEY, "kept AND text_hash = winner AS stays", "count"
     )
-    affected = materialize(verdicts.where("NOT stays OR count > 1"))
+    affected = materialize(decided.where("NOT stays OR count > 1"))
     repeated = affected.where("stays").select(*_ROW_KEY)
     kept = join_null_safe(rows, broadcast_if_small(affected.select(*_ROW_KEY)), _ROW_KEY, "anti")
     if not repeated.isEmpty():
