@@ -1,7 +1,9 @@
 """From raw documents to a tokenised training mix, with the operators of `farelake.llm`.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of input tables, and works on
-all that the stage before it kept. All but the last return the columns that they were given.
+all that the stage before it kept. All but the last return the columns that they were given, whatever
+these are called. Nulls, long texts and repeated rows are treated as each stage's operator says, and
+no documents give no documents.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,7 @@ from farelake.llm.queries import (
     read_documents,
 )
 from farelake.llm.toxicity import score_toxicity
+from farelake.session import provide_local_scratch
 from farelake.sources.scratch import materialize
 
 
@@ -36,6 +39,7 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every document stays, even if it is empty now. One that loses no line is unchanged.
     """
+    provide_local_scratch(spark)
     carried = Carried(docs, ["text", "n_chars"])
     absent = F.isnull("text").alias("absent")
     given = docs.select("doc_id", "text", "n_chars", absent, *carried.hidden)
@@ -50,11 +54,13 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates. Null and blank texts all stay."""
+    provide_local_scratch(spark)
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document up to twice, or not at all, so that sources have their target weights."""
+    provide_local_scratch(spark)
     carried = Carried(docs, [])
     size = word_count(text_of("text")).alias("size")
     sized = docs.select("doc_id", "source", size, *carried.hidden)
