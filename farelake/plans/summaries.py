@@ -32,7 +32,7 @@ def refresh_summaries(lake: Lake, months: Collection[Period] | None = None) -> N
 def refresh_days(lake: Lake, days: Collection[date]) -> None:
     """Like `refresh_summaries`, reading only the trips of some pickup days."""
     for summary in lake.summaries:
-        if not lake.summary_table(summary).exists():
+        if not _is_stored(lake, summary):
             store_summary(lake, summary, lake.trips())
         elif days:
             _replace(lake, summary, lake.trips_on(days), [(d.year, d.month, d.day) for d in days])
@@ -42,7 +42,7 @@ def store_summary(
     lake: Lake, summary: Summary, trips: DataFrame, months: Collection[Period] | None = None
 ) -> None:
     """Store the summary of all trips; if it is stored already, optionally of some months only."""
-    if months is None or not lake.summary_table(summary).exists():
+    if months is None or not _is_stored(lake, summary):
         daily = lake.daily_table(summary)
         daily.overwrite(_per_day(summary, trips))
         if summary.per_month:
@@ -52,6 +52,10 @@ def store_summary(
         _replace(lake, summary, trips.where(in_partitions(PICKUP_MONTH, months)), days)
 
 
+def _is_stored(lake: Lake, summary: Summary) -> bool:
+    return lake.daily_table(summary).exists() and lake.summary_table(summary).exists()
+
+
 def _replace(lake: Lake, summary: Summary, trips: DataFrame, days: Collection[Partition]) -> None:
     daily, months = lake.daily_table(summary), {day[:2] for day in days}
     daily.replace_partitions(_per_day(summary, trips), days)

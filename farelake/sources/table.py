@@ -115,7 +115,8 @@ class Table:
         """
         rows = self._completed(rows)
         if self.partition_by and self._has_layout_of(rows):
-            self.replace_partitions(rows, self.partitions())
+            self.recover()
+            self._swap(rows, self.partitions())
             return
         catalog.create_namespace(self.spark, self.name)
         writer = self._writer(rows)

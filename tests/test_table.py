@@ -86,6 +86,13 @@ def test_the_next_write_finishes_an_interrupted_rewrite_once(spark, table):
     assert list((folder_of(table) / "_staging").rglob("part-*")) == []
 
 
+def test_an_overwrite_does_not_bring_back_the_rows_of_an_interrupted_rewrite(spark, table):
+    with stop_mid_swap(table):
+        table.rewrite_partitions([(1,)])
+    table.overwrite(table_of(spark, SCHEMA, (40, 4)))
+    assert table.read().collect() == [(40, 4)]
+
+
 def test_a_rewrite_that_moved_only_some_of_its_files_is_finished(table):
     with stop_mid_swap(table):
         table.rewrite_partitions([(1,), (2,)], lambda rows: rows.union(rows.replace(10, 11)))
