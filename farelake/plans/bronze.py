@@ -51,7 +51,7 @@ def load_periods(
     them, in a type wide enough for all these files. Other periods' files are left as they are
     either way, so a later value that a gained column cannot hold stops its load.
     """
-    scans, columns = lake.landing.scan(periods), _stored_columns(lake)
+    scans, columns = lake.landing.scan(periods), stored_columns(lake)
     if for_publishing:
         require_delivered_columns(scans, lake.fleet)
     if evolve_schema:
@@ -74,7 +74,7 @@ def load_files(lake: Lake, paths: Sequence[str]) -> None:
     if not paths:
         return
     periods = set(map(period_of, paths))
-    rows = bronze_rows(lake.landing.scan_files(paths), lake.fleet, _stored_columns(lake))
+    rows = bronze_rows(lake.landing.scan_files(paths), lake.fleet, stored_columns(lake))
     stored = periods.intersection(lake.bronze.partitions())
     change = replacing_files(rows)
     if stored and not change.withdrawn.join(lake.bronze.read(stored), "semi").isEmpty():
@@ -101,7 +101,7 @@ def ingestion_time() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
-def _stored_columns(lake: Lake) -> dict[str, str]:
+def stored_columns(lake: Lake) -> dict[str, str]:
     """The canonical columns, then those that bronze has gained."""
     lake.bronze.recover()
     return _extended(TRIP_COLUMNS, [lake.bronze.read()] if lake.bronze.exists() else [])

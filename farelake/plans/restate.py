@@ -12,17 +12,23 @@ from pyspark.sql import functions as F
 
 from farelake.functions.clock import timestamp
 from farelake.lake import Lake, Summary
-from farelake.operators.changes import BronzeChange, reissuing, superseded_loads, withdrawing
+from farelake.operators.changes import (
+    BronzeChange,
+    reissuing,
+    replacing_files,
+    superseded_loads,
+    withdrawing,
+)
 from farelake.operators.cleaning import pickup_months
 from farelake.operators.conform import require_delivered_columns
 from farelake.operators.frames import periods_in
 from farelake.periods import Period
 from farelake.plans import history
-from farelake.plans.bronze import bronze_rows, ingestion_time, load_periods
+from farelake.plans.bronze import bronze_rows, ingestion_time, load_periods, stored_columns
 from farelake.plans.load import reopen_periods
 from farelake.plans.silver import corrected_trips, rebuild_months
 from farelake.plans.summaries import store_summary
-from farelake.schema import FILE_PERIOD, INGESTED_AT, PICKUP_MONTH
+from farelake.schema import FILE_LOAD, FILE_PERIOD, INGESTED_AT, PICKUP_MONTH
 from farelake.sources.table import Table
 
 
@@ -34,10 +40,16 @@ def refresh_republished(lake: Lake, period: Period) -> list[Period]:
     lake.bronze.recover()
     scans = lake.landing.scan([period])
     require_delivered_columns(scans, lake.fleet)
-    old, new = lake.bronze.read([period]), bronze_rows(scans, lake.fleet)
+    old, new = lake.bronze.read([period]), bronze_rows(scans, lake.fleet, stored_columns(lake))
     _mark_stale(lake, old.unionByName(new, allowMissingColumns=True))
-    _log_issues(lake, history.republication(lake, period, ingestion_time()))
-    load_periods(lake, [period])
+    now = ingestion_time()
+    later_issues = history.entries_since(history.issue_log(lake), now)
+    staying = None if later_issues is None else old.join(later_issues, list(FILE_LOAD), "semi")
+    _log_issues(lake, history.republication(lake, period, now))
+    if staying is None or staying.isEmpty():
+        load_periods(lake, [period])
+    else:
+        lake.bronze.rewrite_partitions([period], lambda _: replacing_files(staying).apply(new))
     return rebuild_stale_months(lake)
 
 

@@ -70,14 +70,21 @@ def stop_at(owner: object, name: str, call: int = 1, after: bool = False) -> Ite
 @contextmanager
 def stop_mid_swap(table: Table) -> Iterator[None]:
     """Expect the job in the block to end at the worst moment: old partitions gone, no new ones."""
-    original = Table._move_in
+    swap, move_in = Table._swap, Table._move_in
 
-    def half_swap(self: Table, *arguments: object) -> None:
+    def half_overwrite(self: Table, rows: DataFrame, partitions: list[Partition]) -> None:
         if self.name != table.name:
-            return original(self, *arguments)
+            return swap(self, rows, partitions)
+        self.drop_partitions(partitions)
+        raise Stopped("Stopped on purpose")
+
+    def half_rewrite(self: Table, *arguments: object) -> None:
+        if self.name != table.name:
+            return move_in(self, *arguments)
         raise Stopped("Stopped on purpose")
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Table, "_move_in", half_swap)
+        patch.setattr(Table, "_swap", half_overwrite)
+        patch.setattr(Table, "_move_in", half_rewrite)
         with pytest.raises((Stopped, StreamingQueryException), match="Stopped on purpose"):
             yield
