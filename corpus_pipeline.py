@@ -1,9 +1,9 @@
 """From raw documents to a tokenised training mix, with the operators of `farelake.llm`.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of input tables, and works on
-all that the stage before it kept. All but the last return the columns that they were given, whatever
-these are called. Nulls, long texts and repeated rows are treated as each stage's operator says, and
-no documents give no documents.
+all that the stage before it kept. All but the last return the columns that they were given. Nulls,
+long texts, repeated rows and other columns are treated as each stage's operator says, and no
+documents give no documents.
 """
 
 from pyspark.sql import DataFrame, SparkSession
