@@ -15,20 +15,26 @@ def as_corrections(bronze: DataFrame, rules: QualityRules = DEFAULT_RULES) -> Da
     return with_pickup_parts(trips.agg(F.max(INGESTED_AT).alias(INGESTED_AT)))
 
 
-def upsert_trips(trips: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Trips in which every corrected key has exactly its newest corrections.
+def newest_corrections(corrections: DataFrame) -> DataFrame:
+    """The trips that each corrected key is to have.
 
     A key may keep several rows, such as a fare and its refund. The newest are found by an aggregate
     and a join, whose skewed partitions Spark can split, rather than by a window, whose it cannot.
     """
     newest = corrections.groupBy(*TRIP_KEY).agg(F.max(INGESTED_AT).alias(INGESTED_AT))
-    winners = join_null_safe(corrections, newest, [*TRIP_KEY, INGESTED_AT], "semi")
-    uncorrected = join_null_safe(trips, newest, TRIP_KEY, "anti")
-    return uncorrected.unionByName(winners.drop(INGESTED_AT).distinct())
+    return join_null_safe(corrections, newest, [*TRIP_KEY, INGESTED_AT], "semi").drop(INGESTED_AT)
 
 
-def differing_trips(trips: DataFrame, corrections: DataFrame) -> DataFrame:
+def upsert_trips(trips: DataFrame, newest: DataFrame) -> DataFrame:
+    """Trips in which every corrected key has exactly its `newest_corrections`."""
+    return join_null_safe(trips, _keys(newest), TRIP_KEY, "anti").unionByName(newest)
+
+
+def differing_trips(trips: DataFrame, newest: DataFrame) -> DataFrame:
     """The trips that `upsert_trips` would take out or put in."""
-    of_these_keys = join_null_safe(trips, corrections.select(*TRIP_KEY), TRIP_KEY, "semi")
-    both = of_these_keys.unionByName(upsert_trips(trips.limit(0), corrections))
+    both = join_null_safe(trips, _keys(newest), TRIP_KEY, "semi").unionByName(newest)
     return both.groupBy(*trips.columns).count().where("count = 1").drop("count")
+
+
+def _keys(trips: DataFrame) -> DataFrame:
+    return trips.select(*TRIP_KEY).distinct()

@@ -17,7 +17,7 @@ from farelake.lake import Lake
 from farelake.operators.changes import last_loads
 from farelake.operators.cleaning import gathered, with_pickup_parts
 from farelake.operators.conform import conform
-from farelake.operators.corrections import as_corrections, upsert_trips
+from farelake.operators.corrections import as_corrections, newest_corrections, upsert_trips
 from farelake.operators.frames import one_row, periods_in
 from farelake.operators.joins import Lookup, join_null_safe
 from farelake.periods import Period
@@ -73,14 +73,14 @@ def since_republication(lake: Lake, rows: DataFrame) -> DataFrame:
 
 
 def corrections_in_force(lake: Lake, months: Collection[Period] | None = None) -> DataFrame | None:
-    """The logged corrections of some pickup months, or all, as trips; None without any."""
+    """The trips that the log puts into some pickup months, or all; None if it has none there."""
     if (logged := _read(corrections_log(lake), months)) is None:
         return None
     if (issues := _read(issue_log(lake))) is not None:
         files = last_loads(issues.dropna()).withColumnRenamed(INGESTED_AT, "replaced_at")
         logged = _not_replaced(Lookup(files, [SOURCE_FILE]).join(logged, "left"))
         logged = since_republication(lake, logged)
-    return as_corrections(logged, lake.rules)
+    return newest_corrections(as_corrections(logged, lake.rules))
 
 
 def corrected(lake: Lake, trips: DataFrame, months: Collection[Period] | None = None) -> DataFrame:

@@ -160,7 +160,7 @@ def merge_corrections(lake: Lake, corrections: DataFrame) -> list[Period]:
     lake.silver.recover()
     stored = lake.trips_on(days)
     log_corrections(lake, corrections, months)
-    in_force = corrections_in_force(lake, months).where(on_days(PICKUP, days))
+    in_force = materialize(corrections_in_force(lake, months).where(on_days(PICKUP, days)))
     changed = periods_in(differing_trips(stored, in_force), PICKUP_MONTH)
     due = in_force.where(in_partitions(PICKUP_MONTH, changed))
     lake.silver.rewrite_partitions(changed, lambda trips: upsert_trips(trips, due), laid_out)
