@@ -24,6 +24,7 @@ from farelake.plans.summaries import SUMMARIES
 from farelake.queries.inputs import drop_throwaway_lakes
 from farelake.schema import FLEET_TIME_COLUMNS
 from farelake.session import provide_local_scratch, session_builder, size_shuffles
+from farelake.sources.catalog import WrongFormatError
 from farelake.sources.storage import Location
 from farelake.sources.table import RewritePendingError, TableNotBuiltError
 from farelake.streaming import monitor
@@ -42,7 +43,7 @@ STREAM_JOBS = {
 
 # Measuring the input means listing all its files, which these commands and reports can do without.
 _WITHOUT_LARGE_SHUFFLES = {
-    *("land", "bronze", "reload", "watch", "compact", "cluster", "extract"),
+    *("land", "bronze", "reload", "reopen", "watch", "compact", "cluster", "extract"),
     *("monthly", "hourly", "fleet-hourly", "profile", "load-status", "load-alerts"),
 }
 
@@ -52,6 +53,7 @@ _REFUSALS = (
     RuleViolationError,
     TableNotBuiltError,
     UnfitSourceError,
+    WrongFormatError,
 )
 
 
@@ -99,6 +101,7 @@ def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
         fleet=args.fleet,
         summaries=tuple(SUMMARIES[name] for name in args.summary),
         zones_table=args.zones,
+        location=args.location,
     )
 
 
@@ -132,6 +135,9 @@ def _run(lake: Lake, args: argparse.Namespace) -> None:
         case "fleets":
             build_fleets(lake, {lake.fleet: lake.bronze.read()})
             print(f"Published {lake.fleet} in {fleet_table(lake).name}")
+        case "reopen":
+            lake.reopen()
+            print(f"Registered {lake.bronze_table} and {lake.silver_table}")
         case "backfill":
             _tell("Loaded", load.backfill(lake, args.months or lake.landing.periods()))
         case "increment":
@@ -205,6 +211,7 @@ def _add_settings(option: Callable[..., object]) -> None:
     option("--silver", metavar="TABLE", help="default: consumo.FLEET_tripdata")
     option("--zones", metavar="TABLE", default=Lake.zones_table, help="default: %(default)s")
     option("--format", default=Lake.storage_format, help="of both tables; default: %(default)s")
+    option("--location", metavar="PATH", help="of the tables' folders; default: the warehouse")
     window = DEFAULT_WINDOW.periods[0], DEFAULT_WINDOW.periods[-1]
     option("--window", nargs=2, default=window, help="first and last pickup month kept", **_MONTH)
     rule = {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "SQL")}
@@ -227,6 +234,7 @@ def _add_loads(command: Callable[..., argparse.ArgumentParser]) -> None:
     rebuild.add_argument("--quarantine", action="store_true", help="keep the rejected rows")
     _add_output(command("check", help="like silver, but count and show every rule's violations"))
     command("fleets", help="publish this fleet's trips in the table of all fleets")
+    command("reopen", help="register both stored tables in a catalog that does not know them")
     backfill = command("backfill", help="load the periods that are not finished yet, one by one")
     backfill.add_argument("months", nargs="*", help="default: all that have landed", **_MONTH)
     command("increment", help="load the newest landed period, if it is new")

@@ -46,7 +46,8 @@ class Lake:
     * silver, the consumption table: the clean trips, partitioned by the month of their pickup.
 
     `fleet` tells what the published files call their times. Every job that changes the consumption
-    table also brings the `summaries` up to date.
+    table also brings the `summaries` up to date. With a `location`, tables are stored there rather
+    than in the catalog's warehouse, and any session can open them with these settings alone.
     """
 
     spark: SparkSession
@@ -58,6 +59,7 @@ class Lake:
     fleet: str = "yellow"
     summaries: tuple[Summary, ...] = ()
     zones_table: str = "taxi_zones"
+    location: str | None = None
 
     def __post_init__(self) -> None:
         if self.fleet not in FLEET_TIME_COLUMNS:
@@ -71,18 +73,22 @@ class Lake:
 
     @property
     def bronze(self) -> Table:
-        return Table(self.spark, self.bronze_table, FILE_PERIOD, self.storage_format)
+        return Table(
+            self.spark, self.bronze_table, FILE_PERIOD, self.storage_format, root=self.location
+        )
 
     @property
     def silver(self) -> Table:
         return self.trip_table(self.silver_table, PICKUP_MONTH)
 
     def trip_table(self, name: str, partition_by: tuple[str, ...]) -> Table:
-        return Table(self.spark, name, partition_by, self.storage_format, GENERATED_COLUMNS)
+        return Table(
+            self.spark, name, partition_by, self.storage_format, GENERATED_COLUMNS, self.location
+        )
 
     def side_table(self, suffix: str, partition_by: tuple[str, ...] = ()) -> Table:
         """A table that a job keeps beside the consumption table, named after it."""
-        return Table(self.spark, f"{self.silver_table}_{suffix}", partition_by)
+        return Table(self.spark, f"{self.silver_table}_{suffix}", partition_by, root=self.location)
 
     def summary_table(self, summary: Summary) -> Table:
         return self.side_table(summary.name, PICKUP_MONTH if summary.per_month else PICKUP_DAY)
@@ -91,6 +97,15 @@ class Lake:
         """The summary's rows `per_day`; the summary table itself, unless those are merged."""
         return self.side_table(summary.name + ("_by_day" if summary.per_month else ""), PICKUP_DAY)
 
+    def reopen(self) -> None:
+        """Register both stored tables for SQL users, if the session's catalog does not know them.
+
+        Jobs do this by themselves. No data file is read or rewritten.
+        """
+        for table in (self.bronze, self.silver):
+            table.recover()
+            table.require()
+
     def bronze_rows(self) -> DataFrame:
         """Bronze in its declared column order; the catalog would put partition columns last."""
         rows = self.bronze.read()

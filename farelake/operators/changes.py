@@ -62,6 +62,13 @@ def last_loads(rows: DataFrame) -> DataFrame:
     return rows.groupBy(SOURCE_FILE).agg(F.max(INGESTED_AT).alias(INGESTED_AT))
 
 
+def first_and_later_issues(reissues: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of each file's oldest issue, and all others."""
+    oldest = reissues.groupBy(SOURCE_FILE).agg(F.min(INGESTED_AT).alias(INGESTED_AT))
+    issues = Lookup(materialize(oldest), FILE_LOAD)
+    return issues.join(reissues, "semi"), issues.join(reissues, "anti")
+
+
 def superseded_loads(bronze: DataFrame) -> DataFrame:
     """The loads after which the same file was loaded again, as happens when one breaks off."""
     loads = materialize(bronze.select(*FILE_LOAD).distinct())

@@ -58,18 +58,20 @@ def discard_rates(bronze: DataFrame, rules: QualityRules = DEFAULT_RULES) -> Dat
 
 def discard_alerts(
     rates: DataFrame,
-    history_runs: int = 14,
+    history_runs: int | None = 14,
     min_history: int = 5,
     deviations: float = 3.0,
     min_points: float = 1.0,
-    order_by: str = "run_date",
+    order_by: tuple[str, ...] = ("run_date",),
 ) -> DataFrame:
     """Add to `discard_rates` their recent history, and an `alert` for runs that depart from it.
 
     A run must be off by both so many standard deviations and so many percentage points, so that
-    a very steady history does not turn noise into alerts. The window sees one row per run.
+    a very steady history does not turn noise into alerts. Without a number of `history_runs`, all
+    earlier runs count. The window sees one row per run.
     """
-    history = Window.orderBy(order_by).rowsBetween(-history_runs, -1)
+    oldest = Window.unboundedPreceding if history_runs is None else -history_runs
+    history = Window.orderBy(*order_by).rowsBetween(oldest, -1)
     departure = F.abs(F.col("discard_pct") - F.col("history_mean"))
     threshold = F.greatest(deviations * F.col("history_stddev"), F.lit(min_points))
     return rates.withColumns(

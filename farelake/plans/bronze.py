@@ -65,17 +65,20 @@ def load_periods(
 
 
 def load_files(lake: Lake, paths: Sequence[str]) -> None:
-    """Add single landed files to bronze. Paths outside the period folders are ignored.
+    """Add single landed files to bronze. Paths outside the period folders are ignored."""
+    if paths := [path for path in paths if period_of(path)]:
+        rows = bronze_rows(lake.landing.scan_files(paths), lake.fleet, stored_columns(lake))
+        store_files(lake, rows, set(map(period_of, paths)))
+
+
+def store_files(lake: Lake, rows: DataFrame, periods: Collection[Period]) -> None:
+    """Add the bronze rows of whole files, which belong to the given periods.
 
     New files are simply appended. If bronze has rows of any of them already, as after a stop in
     the middle of this job, those rows are replaced instead.
     """
-    paths = [path for path in paths if period_of(path)]
-    if not paths:
-        return
-    periods = set(map(period_of, paths))
-    rows = bronze_rows(lake.landing.scan_files(paths), lake.fleet, stored_columns(lake))
-    stored = periods.intersection(lake.bronze.partitions())
+    lake.bronze.recover()
+    stored = set(periods).intersection(lake.bronze.partitions())
     change = replacing_files(rows)
     if stored and not change.withdrawn.join(lake.bronze.read(stored), "semi").isEmpty():
         lake.bronze.rewrite_partitions(periods, change.apply)
@@ -96,6 +99,13 @@ def bronze_rows(
     return conformed.withColumn(INGESTED_AT, timestamp(ingestion_time()))
 
 
+def delivered_rows(published: DataFrame, fleet: str, period: Period, name: str) -> DataFrame:
+    """The bronze rows for a delivery that is no landed file. Its `name` stands in for a path."""
+    require_delivered_columns([published], fleet)
+    origin = zip((*FILE_PERIOD, SOURCE_FILE), map(F.lit, (*period, name)))
+    return bronze_rows([published.withColumns(dict(origin))], fleet)
+
+
 def ingestion_time() -> datetime:
     """Now, in UTC, so that ingestion times keep their order when clocks are put back."""
     return datetime.now(UTC).replace(tzinfo=None)

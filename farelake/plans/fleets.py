@@ -44,21 +44,20 @@ def build_fleets(lake: Lake, records: Mapping[str, DataFrame]) -> None:
     table = fleet_table(lake)
     stored = [partition for partition in table.partitions() if partition[0] in records]
     table.replace_partitions(_as_fleets(trips), stored)
-    if lake.fleet in trips and not _membership(lake).exists():
-        _membership(lake).overwrite(one_row(lake.spark).select(F.lit(lake.fleet).alias("fleet")))
+    if lake.fleet in trips:
+        _enrol(lake)
+
+
+def publish_fleet(lake: Lake) -> None:
+    """Copy the consumption table into `fleet_table`, and keep it current there from now on."""
+    _copy_months(lake, None)
+    _enrol(lake)
 
 
 def pass_on_months(lake: Lake, months: Collection[Period] | None = None) -> None:
     """Copy some pickup months, or all, of the consumption table, if its fleet is published."""
-    if not _membership(lake).exists():
-        return
-    table = fleet_table(lake)
-    stored = [
-        (fleet, *month)
-        for fleet, *month in table.partitions()
-        if fleet == lake.fleet and (months is None or tuple(month) in months)
-    ]
-    table.replace_partitions(_as_fleets({lake.fleet: lake.silver.read(months)}), stored)
+    if _membership(lake).exists():
+        _copy_months(lake, months)
 
 
 def pass_on_additions(lake: Lake, days: Collection[date]) -> None:
@@ -79,6 +78,16 @@ def pass_on_changes(lake: Lake, days: Collection[date]) -> None:
         pass_on_months(lake, months)
 
 
+def _copy_months(lake: Lake, months: Collection[Period] | None) -> None:
+    table = fleet_table(lake)
+    stored = [
+        (fleet, *month)
+        for fleet, *month in table.partitions()
+        if fleet == lake.fleet and (months is None or tuple(month) in months)
+    ]
+    table.replace_partitions(_as_fleets({lake.fleet: lake.silver.read(months)}), stored)
+
+
 def _published_on(lake: Lake, days: Collection[date]) -> DataFrame:
     months = fleet_table(lake).read({(lake.fleet, *Period.of(day)) for day in days})
     return months.where(on_days(PICKUP_DATE, days))
@@ -88,6 +97,11 @@ def _membership(lake: Lake) -> Table:
     return lake.side_table("in_all_fleets")
 
 
+def _enrol(lake: Lake) -> None:
+    if not _membership(lake).exists():
+        _membership(lake).overwrite(one_row(lake.spark).select(F.lit(lake.fleet).alias("fleet")))
+
+
 def _as_fleets(trips: Mapping[str, DataFrame]) -> DataFrame:
     labelled = (rows.withColumn("fleet", F.lit(fleet)) for fleet, rows in trips.items())
     return laid_out(union_all(labelled), _FLEET_MONTH)

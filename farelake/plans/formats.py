@@ -1,6 +1,7 @@
 """Copies of the consumption table in other storage formats, and proof that they are faithful."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ def publish_copies(
 
     Each copy reads the trips, and so does `verify_copies`; they should be stored ones.
     """
-    tables = [Table(lake.spark, f"{lake.silver_table}_{f}", PICKUP_MONTH, f) for f in formats]
+    tables = [replace(lake.side_table(f, PICKUP_MONTH), storage_format=f) for f in formats]
     concurrently(lake.spark, lambda table: table.overwrite(trips), tables)
     return dict(zip(formats, tables))
 

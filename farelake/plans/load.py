@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import timestamp
+from farelake.functions.counts import percent
 from farelake.lake import Lake
 from farelake.operators.frames import as_rows, one_row, periods_in
 from farelake.operators.monitoring import discard_alerts
 from farelake.operators.profile import monthly_trips
 from farelake.periods import Period
-from farelake.plans.bronze import build_bronze, ingestion_time, load_periods
-from farelake.plans.silver import BuildReport, add_trips, build_silver, count_trips
+from farelake.plans.bronze import build_bronze, ingestion_time, load_periods, store_files
+from farelake.plans.silver import Addition, BuildReport, add_trips, build_silver, count_additions
 from farelake.schema import FILE_PERIOD
 from farelake.sources.table import Table
 
@@ -29,7 +30,7 @@ def load_everything(lake: Lake) -> BuildReport:
     periods = lake.landing.periods()
     build_bronze(lake, for_publishing=True)
     report = build_silver(lake)
-    _log_run(lake, periods, report)
+    _log_run(lake, periods, report.rows_read, report.rows_kept)
     _record(lake, periods, _next_attempt(lake), replacing=finished_periods(lake).partitions())
     return report
 
@@ -39,17 +40,24 @@ def backfill(lake: Lake, periods: Iterable[Period]) -> list[Period]:
 
     A period is recorded only when both tables have it. Redoing an interrupted one doubles nothing,
     since its bronze partition is replaced and only missing trips are added.
+
+    The metrics are counted while the tables are written. Only for an interrupted period, some of
+    whose trips may be stored already, is the growth worked out from bronze instead.
     """
     pending = sorted(set(periods) - set(finished_periods(lake).partitions()))
     if not pending:
         return []
-    attempt = _next_attempt(lake)
+    attempt, begun = _next_attempt(lake), set(lake.bronze.partitions())
+    published = begun.difference(pending)
     for period in pending:
-        load_periods(lake, [period], for_publishing=True)
+        rows_in = load_periods(lake, [period], for_publishing=True)
         rows = lake.bronze.read([period])
-        add_trips(lake, rows)
-        _log_run(lake, [period], count_trips(lake, rows))
+        trips_added = add_trips(lake, rows).trips
+        if period in begun:
+            trips_added = count_additions(lake, rows, lake.bronze.read(published))
+        _log_run(lake, [period], rows_in, trips_added)
         _record(lake, [period], attempt)
+        published.add(period)
     return pending
 
 
@@ -61,27 +69,46 @@ def load_newest_period(lake: Lake) -> list[Period]:
     return backfill(lake, landed[-1:])
 
 
+def load_delivery(lake: Lake, rows: DataFrame) -> Addition:
+    """Add the bronze rows of new files to both tables, without going through the landing zone.
+
+    Repeating a delivery completes what a stop has left undone, and changes nothing else.
+    """
+    store_files(lake, rows, periods_in(rows, FILE_PERIOD))
+    return add_trips(lake, rows)
+
+
 def finished_periods(lake: Lake) -> Table:
     """The record of loaded periods, with the attempt that finished each and the time."""
     return lake.side_table("finished_periods", FILE_PERIOD)
 
 
 def load_metrics(lake: Lake) -> Table:
-    """Per full load and per added period: the rows read, and the trips that they alone give."""
-    return lake.side_table("load_metrics")
+    """Per loaded period, the rows read and the trips by which the consumption table grew.
+
+    Trips that were delivered before count as discarded. A full load has one row, which stands under
+    its newest period and covers all from `first_period` on.
+    """
+    return lake.side_table("load_metrics", FILE_PERIOD)
 
 
 def load_alerts(lake: Lake) -> DataFrame:
-    """`load_metrics` with an alert where the discarded share leaves its history. Reads no trips."""
-    return discard_alerts(load_metrics(lake).read(), order_by="loaded_at")
+    """`load_metrics`, with an alert where a discarded share departs from all earlier periods'.
+
+    Two periods must precede an alert. No trips are read.
+    """
+    metrics = load_metrics(lake).read()
+    return discard_alerts(metrics, history_runs=None, min_history=2, order_by=FILE_PERIOD)
 
 
 def reopen_periods(lake: Lake, since: datetime) -> None:
-    """Strike the periods finished from a time on off the record, so that they load again."""
+    """Strike the periods finished from a time on off record and metrics, so they load again."""
     record = finished_periods(lake)
     if record.exists():
         recent = record.read().where(F.col("finished_at") >= timestamp(since))
-        record.drop_partitions(periods_in(recent, FILE_PERIOD))
+        periods = periods_in(recent, FILE_PERIOD)
+        load_metrics(lake).drop_partitions(periods)
+        record.drop_partitions(periods)
 
 
 def load_status(lake: Lake) -> DataFrame:
@@ -100,16 +127,16 @@ def _next_attempt(lake: Lake) -> int:
     return record.read().agg(F.max("finished_in_attempt")).first()[0] + 1
 
 
-def _log_run(lake: Lake, periods: Sequence[Period], report: BuildReport) -> None:
+def _log_run(lake: Lake, periods: Sequence[Period], rows_in: int, trips_added: int) -> None:
     entry = one_row(lake.spark).select(
-        timestamp(ingestion_time()).alias("loaded_at"),
+        *[F.lit(value).alias(name) for name, value in zip(FILE_PERIOD, periods[-1])],
         F.lit(str(periods[0])).alias("first_period"),
-        F.lit(str(periods[-1])).alias("last_period"),
-        F.lit(report.rows_read).cast("long").alias("rows_in"),
-        F.lit(report.rows_kept).cast("long").alias("rows_kept"),
-        F.lit(report.removed_pct).alias("discard_pct"),
+        timestamp(ingestion_time()).alias("loaded_at"),
+        F.lit(rows_in).cast("long").alias("rows_in"),
+        F.lit(trips_added).cast("long").alias("trips_added"),
     )
-    load_metrics(lake).append(entry)
+    discarded = percent("rows_in - trips_added", "rows_in")
+    load_metrics(lake).replace_partitions(entry.withColumn("discard_pct", discarded), periods[-1:])
 
 
 def _record(

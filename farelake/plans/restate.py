@@ -32,20 +32,21 @@ from farelake.schema import FILE_LOAD, FILE_PERIOD, INGESTED_AT, PICKUP_MONTH
 from farelake.sources.table import Table
 
 
-def refresh_republished(lake: Lake, period: Period) -> list[Period]:
+def refresh_republished(lake: Lake, period: Period, dated: datetime | None = None) -> list[Period]:
     """Replace a period by what has now landed for it; return the pickup months rebuilt.
 
-    That outdates all corrections and reissues of the period that are dated before now.
+    That outdates all corrections and reissues of the period from before it is `dated`, by default
+    from before now.
     """
     lake.bronze.recover()
     scans = lake.landing.scan([period])
     require_delivered_columns(scans, lake.fleet)
     old, new = lake.bronze.read([period]), bronze_rows(scans, lake.fleet, stored_columns(lake))
     _mark_stale(lake, old.unionByName(new, allowMissingColumns=True))
-    now = ingestion_time()
-    later_issues = history.entries_since(history.issue_log(lake), now)
+    dated = dated or ingestion_time()
+    later_issues = history.entries_since(history.issue_log(lake), dated)
     staying = None if later_issues is None else old.join(later_issues, list(FILE_LOAD), "semi")
-    _log_issues(lake, history.republication(lake, period, now))
+    _log_issues(lake, history.republication(lake, period, dated))
     if staying is None or staying.isEmpty():
         load_periods(lake, [period])
     else:

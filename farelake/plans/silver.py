@@ -64,6 +64,14 @@ class BuildReport:
         return f"{self.rows_read} rows read, {self.rows_kept} kept, {self.removed_pct:.2f}% removed"
 
 
+@dataclass(frozen=True)
+class Addition:
+    """The pickup months of some bronze rows, and by how many trips they grew the table."""
+
+    months: list[Period]
+    trips: int
+
+
 def build_silver(lake: Lake) -> BuildReport:
     """Overwrite the consumption table from bronze, in one scan.
 
@@ -86,11 +94,6 @@ def build_silver(lake: Lake) -> BuildReport:
     return report
 
 
-def count_trips(lake: Lake, bronze: DataFrame) -> BuildReport:
-    """The report that building a table from just these bronze rows would give."""
-    return BuildReport(*tally_trips(bronze, lake.rules).agg(*_counts()).first())
-
-
 def rebuild_months(lake: Lake, months: Collection[Period]) -> None:
     """Rebuild pickup months from bronze, dropping any that has no trip left.
 
@@ -122,8 +125,8 @@ def align_with_window(lake: Lake) -> list[Period]:
     return months
 
 
-def add_trips(lake: Lake, bronze: DataFrame) -> list[Period]:
-    """Append the trips of some bronze rows that the table lacks; return the rows' pickup months.
+def add_trips(lake: Lake, bronze: DataFrame) -> Addition:
+    """Append the trips of some bronze rows that the table lacks, counting them as they are written.
 
     Only the stored trips of the rows' pickup days are read, and no file is rewritten. Adding the
     same rows again, in full or after a stop, adds nothing twice.
@@ -135,15 +138,22 @@ def add_trips(lake: Lake, bronze: DataFrame) -> list[Period]:
     new = rows.distinct()
     if lake.silver.exists():
         if not months:
-            return []
+            return Addition([], 0)
         lake.silver.recover()
         new = unseen_trips(rows, lake.trips_on(per_day), per_day)
-    if (corrections := corrections_in_force(lake, months)) is not None:
-        new = join_null_safe(new, corrections.select(*TRIP_KEY).distinct(), TRIP_KEY, "anti")
-    lake.silver.append(laid_out(with_pickup_parts(new)))
+    new, written = gathered(with_pickup_parts(_uncorrected(lake, new, months))), Observation()
+    lake.silver.append(in_pickup_order(new.observe(written, F.count("*").alias("trips"))))
     refresh_days(lake, per_day)
     pass_on_additions(lake, per_day)
-    return months
+    return Addition(months, written.get["trips"])
+
+
+def count_additions(lake: Lake, bronze: DataFrame, earlier: DataFrame) -> int:
+    """How many trips some bronze rows add to a table that was built from the `earlier` ones."""
+    rows = valid_rows(bronze, lake.rules)
+    per_day = rows_per_day(rows)
+    new = unseen_trips(rows, valid_rows(earlier, lake.rules), per_day)
+    return _uncorrected(lake, new, {Period.of(day) for day in per_day}).count()
 
 
 def merge_corrections(lake: Lake, corrections: DataFrame) -> list[Period]:
@@ -187,5 +197,11 @@ def read_pickup_range(lake: Lake, span: TimeRange) -> DataFrame:
     return trips.select(*CONSUMPTION_COLUMNS)
 
 
+def _uncorrected(lake: Lake, trips: DataFrame, months: Collection[Period]) -> DataFrame:
+    if (corrections := corrections_in_force(lake, months)) is None:
+        return trips
+    return join_null_safe(trips, corrections.select(*TRIP_KEY).distinct(), TRIP_KEY, "anti")
+
+
 def _counts() -> tuple[Column, Column]:
     return total("copies").alias("rows_read"), rows_where("reason IS NULL").alias("rows_kept")

@@ -1,12 +1,23 @@
 """The yellow, green and for-hire fleets together."""
 
+from dataclasses import replace
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from farelake.functions.clock import timestamp
+from farelake.lake import Lake
 from farelake.operators import fleets
-from farelake.plans.fleets import build_fleets, fleet_table
-from farelake.queries.inputs import MAY, empty_lake, read_tables
+from farelake.plans.bronze import delivered_rows
+from farelake.plans.fleets import build_fleets, fleet_table, publish_fleet
+from farelake.plans.load import load_delivery
+from farelake.plans.silver import build_silver, merge_corrections
+from farelake.queries.inputs import APRIL, MAY, empty_lake, read_reissues, read_table, read_tables
+from farelake.queries.restating import SILVER_MERGE_CORRECTIONS_SQL
 from farelake.queries.sql_parts import CLEAN_TRIPS, cleaned, funnel, rounded_mean
 from farelake.schema import CONSUMPTION_COLUMNS, FLEET_TIME_COLUMNS
+from farelake.sources.parallel import concurrently
 
 _GREEN = """(
     SELECT *, lpep_pickup_datetime AS tpep_pickup_datetime,
@@ -41,6 +52,50 @@ UNION ALL SELECT 'fhv', * FROM {cleaned(_FOR_HIRE)}
 """
 
 
+def all_fleets_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry each fleet's increment, then the yellow corrections, into the table of all fleets.
+
+    Each fleet has a bronze and a consumption table of its own, first loaded up to the end of April.
+    """
+    shared = empty_lake(spark)
+
+    def first_load(fleet: str) -> tuple[Lake, DataFrame]:
+        bronze, silver = f"{shared.bronze_table}_{fleet}", f"{shared.silver_table}_{fleet}"
+        lake = replace(shared, fleet=fleet, bronze_table=bronze, silver_table=silver)
+        first, increment = _deliveries(read_table(spark, data_dir, f"{fleet}_trips"), fleet)
+        lake.bronze.overwrite(first)
+        build_silver(lake)
+        return lake, increment
+
+    loaded = dict(zip(FLEET_TIME_COLUMNS, concurrently(spark, first_load, FLEET_TIME_COLUMNS)))
+    for lake, _ in loaded.values():
+        publish_fleet(lake)
+    for lake, increment in loaded.values():
+        load_delivery(lake, increment)
+    yellow, _ = loaded["yellow"]
+    merge_corrections(yellow, read_reissues(spark, data_dir))
+    return fleet_table(shared).read().select("fleet", *CONSUMPTION_COLUMNS)
+
+
+ALL_FLEETS_REFRESH_SQL = f"""
+SELECT 'yellow' AS fleet, * FROM ({SILVER_MERGE_CORRECTIONS_SQL})
+UNION ALL FROM ({MULTI_FLEET_CONSUMPTION_BUILD_SQL}) WHERE fleet <> 'yellow'
+"""
+
+
+def _deliveries(rows: DataFrame, fleet: str) -> tuple[DataFrame, DataFrame]:
+    """The bronze rows from before May, and all others: by file period, or without it by dropoff."""
+    if fleet == "yellow":
+        early = F.expr(f"year < {MAY.year} OR year = {MAY.year} AND month < {MAY.month}")
+        return rows.where(early), rows.where(~early)
+    _, dropoff = FLEET_TIME_COLUMNS[fleet]
+    early = (F.col(dropoff) < timestamp(datetime(*MAY, 1))).eqNullSafe(True)
+    return (
+        delivered_rows(rows.where(early), fleet, APRIL, "first delivery"),
+        delivered_rows(rows.where(~early), fleet, MAY, "increment"),
+    )
+
+
 def all_fleets_may_hourly_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """May's trips and mean passengers per hour of the day, pooled over the fleets."""
     trips = fleets.clean_fleet_trips(_records(spark, data_dir))

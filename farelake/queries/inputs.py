@@ -69,6 +69,12 @@ def empty_lake(spark: SparkSession) -> Lake:
     return Lake(spark, (folder / "landing").path, f"{namespace}.bronze", f"{namespace}.trips")
 
 
+def portable_lake(spark: SparkSession, landing_path: str, storage_format: str) -> Lake:
+    """An `empty_lake` with a location of its own, where its tables outlive the catalog."""
+    lake = replace(empty_lake(spark), landing_path=landing_path, storage_format=storage_format)
+    return replace(lake, location=scratch_folder(spark, "tables").path)
+
+
 def drop_throwaway_lakes(spark: SparkSession) -> None:
     """Drop the namespaces that `empty_lake` has made in this process, which a metastore keeps."""
     for namespace in spark.catalog.listDatabases(f"{_THROWAWAY}_*"):

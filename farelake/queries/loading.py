@@ -7,7 +7,13 @@ from farelake.functions.counts import rows_where, total
 from farelake.functions.money import rounded_sum
 from farelake.operators.profile import before_and_after, monthly_trips
 from farelake.plans.bronze import build_bronze, load_periods
-from farelake.plans.load import backfill, load_everything, load_newest_period, load_status
+from farelake.plans.load import (
+    backfill,
+    load_alerts,
+    load_everything,
+    load_newest_period,
+    load_status,
+)
 from farelake.queries.inputs import (
     FEBRUARY,
     JANUARY,
@@ -20,7 +26,7 @@ from farelake.queries.inputs import (
     land,
     read_bronze,
 )
-from farelake.queries.sql_parts import AMOUNT_SUM, CLEAN_TRIPS, cleaned, landed
+from farelake.queries.sql_parts import AMOUNT_SUM, CLEAN_TRIPS, PASSES, TRIP_VALUES, cleaned, landed
 from farelake.schema import FILE_PERIOD, PICKUP_MONTH
 from farelake.sources.scratch import materialize
 
@@ -147,3 +153,36 @@ SELECT 2023 AS year, no::INTEGER AS month, IF(no <= 2, 1, 2) AS finished_in_atte
        (SELECT count(*) FROM trips WHERE pickup_month = no) AS silver_rows
 FROM range(1, 6) months(no)
 """
+
+
+def monitored_load_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a full load, a backfill and an increment, and alert from the metrics that they store.
+
+    January comes by the full load, February to April by the backfill, and May by the increment.
+    """
+    lake = empty_lake(spark)
+    land(lake, data_dir, [JANUARY])
+    load_everything(lake)
+    land(lake, data_dir)
+    backfill(lake, PUBLISHED_PERIODS[:-1])
+    load_newest_period(lake)
+    figures = ["rows_in", "trips_added", "discard_pct", "history_mean", "history_stddev", "alert"]
+    return load_alerts(lake).select(*FILE_PERIOD, *figures)
+
+
+MONITORED_LOAD_RUN_SQL = f"""
+WITH bronze AS MATERIALIZED {landed()},
+trips AS (SELECT {TRIP_VALUES}, min(month) AS first_month FROM bronze WHERE {PASSES} GROUP BY ALL),
+loads AS (
+    SELECT 2023 AS year, no::INTEGER AS month,
+           (SELECT count(*) FROM bronze WHERE bronze.month = no) AS rows_in,
+           (SELECT count(*) FROM trips WHERE first_month = no) AS trips_added
+    FROM range(1, 6) months(no)),
+rates AS (
+    SELECT *, IF(rows_in = 0, 0, 100 * (rows_in - trips_added) / rows_in) AS discard_pct FROM loads)
+SELECT *, avg(discard_pct) OVER earlier AS history_mean,
+       stddev_samp(discard_pct) OVER earlier AS history_stddev,
+       month > 2 AND abs(discard_pct - history_mean) > greatest(3 * history_stddev, 1) AS alert
+FROM rates
+WINDOW earlier AS (ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""

@@ -1,7 +1,7 @@
 """Changing tables and reports after the fact: new rules, late rows, reissues and corrections."""
 
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from farelake.functions.clock import timestamp
 from farelake.functions.money import rounded_sum
 from farelake.operators import reissues
+from farelake.operators.changes import first_and_later_issues
 from farelake.operators.cleaning import clean_trips
 from farelake.operators.profile import before_and_after, monthly_trips
 from farelake.operators.rules import QualityRules, Rule
 from farelake.periods import TimeRange
 from farelake.plans import restate
+from farelake.plans.bronze import ingestion_time
 from farelake.plans.silver import align_with_window, build_silver, merge_corrections, rebuild_months
 from farelake.plans.summaries import MONTHLY_REPORT, store_summary
 from farelake.queries.inputs import (
@@ -38,6 +40,7 @@ from farelake.queries.sql_parts import (
     TRIP,
     TRIP_VALUES,
     cleaned,
+    landed,
     rounded_mean,
     same,
 )
@@ -131,14 +134,18 @@ def silver_merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.trips()
 
 
-SILVER_MERGE_CORRECTIONS_SQL = f"""
+def _merged_sql(trips: str, corrections: str) -> str:
+    return f"""
 WITH newest AS (
-    FROM yellow_reissues WHERE {PASSES}
+    FROM {corrections} WHERE {PASSES}
     QUALIFY rank() OVER (PARTITION BY {", ".join(TRIP_KEY)} ORDER BY _ingestion_timestamp DESC) = 1)
-SELECT t.* FROM {CLEAN_TRIPS} t ANTI JOIN newest ON {same(TRIP_KEY, "t", "newest")}
+SELECT t.* FROM {trips} t ANTI JOIN newest ON {same(TRIP_KEY, "t", "newest")}
 UNION ALL FROM {cleaned("newest")}
 """
 
+
+SILVER_MERGE_CORRECTIONS_SQL = _merged_sql(CLEAN_TRIPS, "yellow_reissues")
+
 _LAST_ISSUE = """
     QUALIFY rank() OVER (PARTITION BY _source_file ORDER BY _ingestion_timestamp DESC) = 1"""
 
@@ -161,6 +168,37 @@ def silver_replace_reissued_files(spark: SparkSession, data_dir: str) -> DataFra
 SILVER_REPLACE_REISSUED_FILES_SQL = f"FROM {cleaned(_reissued_bronze_sql())}"
 
 
+def combined_changes_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply corrections, reissues and a republished March in turn; return the consumption table.
+
+    Each file's oldest issue is merged as corrections, and its later ones replace it. A correction
+    lapses when its file is reissued or its period republished; all others stay in force.
+    """
+    lake, issues = stored_lake(spark, data_dir), read_reissues(spark, data_dir)
+    corrections, later_issues = first_and_later_issues(issues)
+    merge_corrections(lake, corrections)
+    restate.apply_reissues(lake, later_issues)
+    land(lake, data_dir, [MARCH])
+    [latest] = issues.agg(F.greatest(F.max(INGESTED_AT), timestamp(ingestion_time()))).first()
+    restate.refresh_republished(lake, MARCH, dated=latest + timedelta.resolution)
+    return lake.trips()
+
+
+COMBINED_CHANGES_REFRESH_SQL = f"""
+WITH issues AS (
+    SELECT *, rank() OVER (PARTITION BY _source_file ORDER BY _ingestion_timestamp) > 1 AS is_later
+    FROM yellow_reissues),
+reissued AS (FROM issues WHERE is_later {_LAST_ISSUE}),
+bronze AS (
+    FROM (FROM yellow_trips ANTI JOIN reissued USING (_source_file) UNION ALL BY NAME FROM reissued)
+    WHERE NOT (year = 2023 AND month = 3)
+    UNION ALL BY NAME FROM {landed([MARCH])}),
+in_force AS (
+    FROM issues ANTI JOIN reissued USING (_source_file) WHERE NOT (year = 2023 AND month = 3))
+FROM ({_merged_sql(cleaned("bronze"), "in_force")})
+"""
+
+
 def monthly_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the monthly report, refresh the months that reissues touch, and show the change."""
     lake = lake_reading(read_bronze(spark, data_dir))

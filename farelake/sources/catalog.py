@@ -11,7 +11,11 @@ from farelake.sources.storage import Location
 _TABLE_NAME = re.compile(r"\w+(\.\w+){0,2}", re.ASCII)
 
 # Files in these formats do not tell their columns' types.
-TEXT_FORMATS = ("json", "csv")
+_TEXT_FORMATS = ("json", "csv")
+
+
+class WrongFormatError(ValueError):
+    """A stored table is opened with another format than it was written in."""
 
 
 def check_name(name: str) -> None:
@@ -57,18 +61,25 @@ def forgotten_folder(spark: SparkSession, name: str) -> Location | None:
     return folder if folder and folder.holds("_SUCCESS") else None
 
 
-def note_schema(folder: Location, schema: StructType) -> None:
+def note_schema(folder: Location, schema: StructType, storage_format: str) -> None:
     """Keep a table's columns beside its files. It only gains columns, so the longest note holds."""
-    note = folder / "_schema" / f"{len(schema):06d}.ddl"
+    note = folder / "_schema" / f"{len(schema):06d}-{storage_format}.ddl"
     if not note.exists():
         note.write_text(schema.toDDL())
 
 
-def stored_schema(folder: Location, storage_format: str) -> str:
-    """The columns of a table's files, as DDL."""
-    if storage_format not in TEXT_FORMATS:
-        files = folder.spark.read.load(folder.pattern, storage_format, mergeSchema=True)
-        return files.schema.toDDL()
+def noted_schema(folder: Location, storage_format: str) -> str | None:
+    """The declared columns as DDL, if they were noted. Raises if the table has another format."""
     if not (notes := folder.glob("_schema/*.ddl")):
-        raise RuntimeError(f"The columns of the {storage_format} table {folder.path} are unknown")
+        return None
+    noted_format = notes[-1].name.removesuffix(".ddl").partition("-")[2] or storage_format
+    if noted_format != storage_format:
+        raise WrongFormatError(f"{folder.path} is stored as {noted_format}, not {storage_format}")
     return notes[-1].read_text()
+
+
+def schema_of_files(folder: Location, storage_format: str) -> str:
+    """The columns of a table that has no note, as DDL. This opens every file."""
+    if storage_format in _TEXT_FORMATS:
+        raise RuntimeError(f"The columns of the {storage_format} table {folder.path} are unknown")
+    return folder.spark.read.load(folder.pattern, storage_format, mergeSchema=True).schema.toDDL()

@@ -65,7 +65,8 @@ def _assignments(columns: Sequence[str], values: Partition) -> list[str]:
 class Table:
     """A table by name. Its partition values are integers or plain words, never null.
 
-    Every write adds the `generated` columns, given as {name: SQL expression}.
+    Every write adds the `generated` columns, given as {name: SQL expression}. With a `root`, a new
+    table gets a folder of its name there, which outlives its entry in the catalog.
     """
 
     spark: SparkSession
@@ -73,6 +74,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     storage_format: str = "parquet"
     generated: Mapping[str, str] = field(default_factory=dict)
+    root: str | None = None
 
     def __post_init__(self) -> None:
         catalog.check_name(self.name)
@@ -203,12 +205,8 @@ class Table:
 
     def _reattach(self) -> bool:
         """Register the table if an earlier application left it behind; tell whether one did."""
-        folder = catalog.forgotten_folder(self.spark, self.name)
-        if folder and folder.holds("*=*/" * len(self.partition_by) + "[^._]*"):
-            schema = catalog.stored_schema(folder, self.storage_format)
-        elif folder and (notes := folder.glob(_PENDING_REWRITES)):
-            schema = json.loads(notes[0].read_text())["schema"]
-        else:
+        folder = self._folder_in_root() or catalog.forgotten_folder(self.spark, self.name)
+        if not folder or not (schema := self._schema_left_in(folder)):
             return False
         catalog.create_namespace(self.spark, self.name)
         layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
@@ -222,6 +220,19 @@ class Table:
             self.spark.catalog.recoverPartitions(self.name)
         return True
 
+    def _folder_in_root(self) -> Location | None:
+        if not self.root:
+            return None
+        return Location(self.spark, Location(self.spark, self.root).qualified()) / self.name.lower()
+
+    def _schema_left_in(self, folder: Location) -> str | None:
+        if schema := catalog.noted_schema(folder, self.storage_format):
+            return schema
+        if folder.holds("_SUCCESS") and folder.holds("*=*/" * len(self.partition_by) + "[^._]*"):
+            return catalog.schema_of_files(folder, self.storage_format)
+        notes = folder.glob(_PENDING_REWRITES)
+        return json.loads(notes[0].read_text())["schema"] if notes else None
+
     def _pending_rewrites(self) -> list[Location]:
         folder = catalog.describe(self.spark, self.name).get("Location")
         return Location(self.spark, folder).glob(_PENDING_REWRITES) if folder else []
@@ -278,8 +289,8 @@ class Table:
         return options | {"multiLine": str(any(f.dataType == StringType() for f in schema))}
 
     def _note_schema(self) -> None:
-        if self.storage_format in catalog.TEXT_FORMATS:
-            catalog.note_schema(self.location(), self._schema())
+        if self.storage_format in FILE_FORMATS:
+            catalog.note_schema(self.location(), self._schema(), self.storage_format)
 
     def _schema(self) -> StructType:
         return self.spark.table(self.name).schema
@@ -320,7 +331,7 @@ class Table:
     def _unmanaged_folder(self) -> Location | None:
         """The table's folder, if the catalog will not make way for a new table by itself."""
         if not self.spark.catalog.tableExists(self.name):
-            return catalog.leftover_folder(self.spark, self.name)
+            return self._folder_in_root() or catalog.leftover_folder(self.spark, self.name)
         is_external = catalog.describe(self.spark, self.name).get("Type") == "EXTERNAL"
         return self.location() if is_external else None
 

@@ -9,11 +9,12 @@ from farelake import Period, QualityRules, TimeRange
 from farelake.plans import load
 from farelake.plans.bronze import build_bronze, ingestion_time, load_periods
 from farelake.plans.restate import refresh_republished, undo_loads
-from farelake.plans.silver import BuildReport, build_silver
+from farelake.plans.silver import BuildReport, add_trips, build_silver
 from farelake.queries.loading import BRONZE_WITHOUT_ORIGIN_SQL, bronze_ingest
 from farelake.schema import BRONZE_COLUMNS, INGESTED_AT, PICKUP, SOURCE_FILE, TRIP_COLUMNS
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.lakes import assert_silver_follows_bronze, column, files_of, fill, stop_at
+from tests.plans import measured
 from tests.rows import (
     FEBRUARY,
     JANUARY,
@@ -195,7 +196,7 @@ def test_a_gained_column_is_widened_or_refused_but_never_truncated(lake):
 def test_real_loads_store_the_metrics_that_the_alert_reads(lake):
     months = TimeRange.months(Period(2022, 10), MARCH).periods
     lake = replace(lake, rules=QualityRules(TimeRange.months(months[0], MARCH)))
-    land_rows(lake.landing_path, months[0], row("2022-10-05"))
+    land_rows(lake.landing_path, months[0], row("2022-10-05"), row("2022-10-05"))
     load.load_everything(lake)
     for month in months[1:]:
         land_rows(lake.landing_path, month, row(f"{month}-05"), row("2022-10-05"))
@@ -204,8 +205,20 @@ def test_real_loads_store_the_metrics_that_the_alert_reads(lake):
     load.load_newest_period(lake)
     alerts = load.load_alerts(lake)
     assert all("load_metrics" in path for path in alerts.inputFiles())
-    figures = alerts.orderBy("loaded_at").select("rows_in", "rows_kept", "alert").collect()
-    assert figures == [(1, 1, False), *[(2, 2, False)] * 4, (4, 2, True)]
+    figures = alerts.orderBy("loaded_at").select("rows_in", "trips_added", "alert").collect()
+    assert figures == [*[(2, 1, False)] * 5, (4, 1, True)]
+
+
+def test_the_metrics_of_an_increment_cost_no_pass_and_no_copy(spark, lake, tmp_path):
+    count = 1000
+    land_rows(lake.landing_path, JANUARY, *[row(trip_distance=float(n)) for n in range(count)])
+    bare = replace(lake, bronze_table=f"{lake.bronze_table}2", silver_table=f"{lake.silver_table}2")
+    with measured(spark, tmp_path) as without_metrics:
+        load_periods(bare, [JANUARY])
+        add_trips(bare, bare.bronze.read())
+    with measured(spark, tmp_path) as work:
+        load.load_newest_period(lake)
+    assert work.read - without_metrics.read < 10 and work.written < 2 * count + 10
 
 
 def test_the_increment_warns_of_earlier_months_that_it_leaves_out(lake, caplog):
@@ -234,10 +247,11 @@ def test_an_increment_that_was_undone_is_loaded_again(lake):
     load.load_newest_period(lake)
     assert undo_loads(lake, before_increment) == [JANUARY, FEBRUARY]
     assert lake.trips().count() == 1
+    assert load.load_metrics(lake).partitions() == [JANUARY]
     assert load.backfill(lake, [JANUARY, FEBRUARY]) == [FEBRUARY]
 
 
-@pytest.mark.parametrize("last_step", ["load_periods", "add_trips"])
+@pytest.mark.parametrize("last_step", ["load_periods", "add_trips", "_log_run"])
 def test_a_backfill_resumes_where_it_stopped(lake, last_step):
     land_quarter(lake)
     quarter = [MARCH, JANUARY, FEBRUARY]
@@ -247,3 +261,5 @@ def test_a_backfill_resumes_where_it_stopped(lake, last_step):
     assert_silver_follows_bronze(lake)
     expected = [(2023, 1, 1, 3, 3), (2023, 2, 2, 3, 2), (2023, 3, 2, 3, 1)]
     assert_same_rows(load.load_status(lake).collect(), expected)
+    metrics = load.load_metrics(lake).read().select("month", "rows_in", "trips_added")
+    assert_same_rows(metrics.collect(), [(1, 3, 2), (2, 3, 2), (3, 3, 2)])

@@ -7,8 +7,8 @@ import pytest
 
 from farelake import QualityRules, TimeRange
 from farelake.operators.reissues import monthly_history
-from farelake.plans import bronze, restate, silver
-from farelake.plans.fleets import build_fleets, fleet_table
+from farelake.plans import bronze, load, restate, silver
+from farelake.plans.fleets import build_fleets, fleet_table, publish_fleet
 from farelake.plans.summaries import MONTHLY_REPORT, store_summary
 from farelake.schema import SOURCE_FILE
 from tests.comparison import assert_same_rows
@@ -221,6 +221,43 @@ def test_the_table_of_all_fleets_follows_a_lake_that_has_published_there(spark,
         assert column(fleet_table(lake).read()) == [*column(lake.trips()), 10.0]
 
 
+@pytest.mark.parametrize(("module", "step"), [(load, "add_trips"), (silver, "pass_on_additions")])
+def test_a_stopped_delivery_reaches_all_fleets_once_and_rewrites_none(spark, lake, module, step):
+    own_tables = {"bronze_table": f"{lake.bronze_table}2", "silver_table": f"{lake.silver_table}2"}
+    green = replace(lake, fleet="green", **own_tables)
+    for fleet in (lake, green):
+        fill(fleet, row("01-05"), row("02-05"))
+        publish_fleet(fleet)
+    before = files_of(fleet_table(lake))
+    days = ["01-05", "01-06", "03-05", None]
+    increment = bronze_of(spark, *[row(day, file="b", month=3) for day in days])
+    with stop_at(module, step):
+        load.load_delivery(green, increment)
+    load.load_delivery(green, increment)
+    assert load.load_delivery(green, increment).trips == 0
+    assert green.bronze.read().count() == 6
+    trips = fleet_table(lake).read().groupBy("fleet").count()
+    assert dict(trips.collect()) == {"yellow": 2, "green": 4}
+    assert before.items() <= files_of(fleet_table(lake)).items()
+
+
+def test_neither_a_rebuild_nor_a_repeated_merge_revives_a_lapsed_correction(spark, lake):
+    def sent(amount: float, dated: str, files: str = "abc") -> list[dict]:
+        days = zip(["01-05", "02-05", "03-05"], files)
+        return [row(day, file=file, total_amount=amount, loaded=dated) for day, file in days]
+
+    fill(lake, *sent(1.0, "06-01"))
+    corrections = bronze_of(spark, *sent(2.0, "2999-07-01"))
+    silver.merge_corrections(lake, corrections)
+    restate.apply_reissues(lake, bronze_of(spark, *sent(3.0, "2999-08-01", files="a")))
+    land_rows(lake.landing_path, MARCH, row("03-05", total_amount=4.0))
+    restate.refresh_republished(lake, MARCH, dated=at("2999-09-01"))
+    assert column(lake.trips()) == [2.0, 3.0, 4.0]
+    assert silver.merge_corrections(lake, corrections) == []
+    silver.build_silver(lake)
+    assert column(lake.trips()) == [2.0, 3.0, 4.0]
+
+
 def test_corrections_outlive_the_last_bronze_row(spark, lake):
     fill(lake, row(total_amount=1.0))
     silver.merge_corrections(lake, bronze_of(spark, row(total_amount=3.0)))
@@ -236,7 +273,7 @@ def test_a_summary_is_refreshed_only_for_the_given_months(spark, lake):
     january = files_of(report, JANUARY)
     added = silver.add_trips(lake, bronze_of(spark, row("02-06", total_amount=10.01)))
     lake.silver.drop_partitions([MARCH])
-    store_summary(lake, MONTHLY_REPORT, lake.trips(), [*added, MARCH])
+    store_summary(lake, MONTHLY_REPORT, lake.trips(), [*added.months, MARCH])
     assert_same_rows(report.read().collect(), [(1, 10.0, 2023, 1), (2, 10.01, 2023, 2)])
     assert files_of(report, JANUARY) == january
 
