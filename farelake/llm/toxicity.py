@@ -38,7 +38,7 @@ _SENTENCE = "struct<start: int, end: int, score: double>"
 _SCORES = f"score double, predicted int, offending array<{_SENTENCE}>"
 _SENTENCE_END = r"""[.!?…。！？]["'”’»)\]]*$"""
 _NOT_A_LETTER = r"[^\p{L}\p{M}]+"
-_STEM_LENGTHS = (4, 6)
+_STEM_LENGTHS = range(3, 9)
 _LONGEST_FEATURE = 32
 
 # The logit of a sentence without evidence: a million of them together stay far below the threshold.
@@ -50,9 +50,12 @@ class Training:
     """The settings of `train_toxicity`.
 
     The model is fitted on at most `sample_per_label` toxic and as many clean texts, picked by hash.
-    It may use the `max_features` features that lean most clearly to the toxic ones. Each must be in
-    `min_texts` of these, be `min_lift` times as common there as in clean ones, and reach a
-    likelihood ratio statistic of `min_evidence`; the default is the 0.1% level.
+    Candidates are the `max_features` features that lean most clearly to the toxic ones. Each must
+    be in `min_texts` of these, be `min_lift` times as common there as in clean ones, and reach a
+    likelihood ratio statistic of `min_evidence`; the default is the 1% level.
+
+    Among so many words, some lean that way by chance. So a candidate is used only if its statistic
+    reaches `sure_evidence`, or `further_evidence` in the toxic texts that no better one explains.
 
     In each step, `dropout` of the features found in toxic texts are hidden, so that a word is
     learned even if others always come with it. Each feature is penalised as if it stood alone in
@@ -61,9 +64,11 @@ class Training:
 
     sample_per_label: int = 20_000
     max_features: int = 5_000
-    min_texts: int = 3
+    min_texts: int = 2
     min_lift: float = 5.0
-    min_evidence: float = 10.83
+    min_evidence: float = 6.63
+    sure_evidence: float = 45.0
+    further_evidence: float = 15.14
     steps: int = 300
     learning_rate: float = 0.3
     dropout: float = 0.25
@@ -120,14 +125,20 @@ def train_toxicity(
     if not features:
         return ToxicityModel()
 
-    def evidence(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+    def describe(texts: pa.Array) -> tuple[pa.Array, pa.Array, np.ndarray]:
         found = _find(texts, features)
         offsets = np.searchsorted(found.sentences, found.offsets)
         sentences = found.sentences - found.offsets[row_numbers(offsets)]
-        return as_lists(sentences, offsets), as_lists(found.features, offsets)
-
-    bags = annotate(sample, "text", evidence, "sentences array<int>, features array<int>")
-    weights = _fit(bags.drop("text").toArrow().sort_by("text_hash"), len(features), training)
+        spellings = np.sort((row_numbers(found.words.offsets) << 32) | found.words.codes)
+        sizes = row_sums(run_starts(spellings), found.words.offsets, np.int64)
+        return as_lists(sentences, offsets), as_lists(found.features, offsets), sizes
+
+    schema = "sentences array<int>, features array<int>, size long"
+    bags = _Bags.of(annotate(sample, "text", describe, schema).drop("text").toArrow())
+    explains = _explaining(bags, len(features), training)
+    if not explains.any():
+        return ToxicityModel()
+    weights = _fit(bags.with_only(explains), len(features), training) * explains
     used = np.flatnonzero(weights > 0)
     return ToxicityModel(tuple(features[at] for at in used), tuple(weights[used].tolist()))
 
@@ -214,13 +225,69 @@ def _count_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([features.dictionary, *counts], ["feature", "toxic", "texts"])
 
 
-def _fit(bags: pa.Table, n_features: int, training: Training) -> np.ndarray:
+class _Bags(NamedTuple):
+    """The sampled texts, and each place in them at which a candidate feature stands."""
+
+    is_toxic: np.ndarray
+    importance: np.ndarray
+    sizes: np.ndarray  # in distinct words
+    texts: np.ndarray
+    sentences: np.ndarray
+    features: np.ndarray
+
+    @classmethod
+    def of(cls, sample: pa.Table) -> "_Bags":
+        sample = sample.sort_by("text_hash")
+        return cls(
+            *(sample[name].to_numpy() for name in ("toxic", "weight", "size")),
+            row_numbers(offsets_of(pc.list_value_length(sample["features"]).to_numpy())),
+            *(pc.list_flatten(sample[name]).to_numpy() for name in ("sentences", "features")),
+        )
+
+    def with_only(self, is_wanted: np.ndarray) -> "_Bags":
+        kept = is_wanted[self.features]
+        return self._replace(
+            texts=self.texts[kept], sentences=self.sentences[kept], features=self.features[kept]
+        )
+
+
+def _explaining(bags: _Bags, n_features: int, training: Training) -> np.ndarray:
+    """Choose the sure features, and then one by one the best for the toxic texts that are left.
+
+    By chance, a feature falls into texts in proportion to their sizes. Its repeats within a text
+    count by their logarithm.
+    """
+    pairs, repeats = np.unique((bags.texts << 32) | bags.features, return_counts=True)
+    (texts, features), counts = np.divmod(pairs, 1 << 32), 1 + np.log(repeats)
+    in_clean = np.bincount(features, counts * ~bags.is_toxic[texts], n_features)
+    mostly_toxic = np.bincount(features, bags.is_toxic[texts] - 0.5, n_features) > 0
+    clean_size = bags.sizes[~bags.is_toxic].sum() + 1
+    chosen, unexplained = np.zeros(n_features, bool), bags.is_toxic.copy()
+    while open_size := bags.sizes[unexplained].sum():
+        in_toxic = np.bincount(features, counts * unexplained[texts], n_features)
+        evidence = _evidence(in_toxic, in_clean, open_size / (open_size + clean_size)) * ~chosen
+        if evidence.max() <= training.further_evidence:
+            break
+        best = evidence > training.sure_evidence
+        best[evidence.argmax()] = True
+        chosen |= best
+        unexplained[texts[(best & mostly_toxic)[features]]] = False
+    return chosen
+
+
+def _evidence(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
+    """The likelihood ratio statistic for toxic counts above their expected share; otherwise 0."""
+    seen = np.array([toxic, clean])
+    expected = np.outer([share, 1 - share], toxic + clean)
+    ratios = np.divide(seen, expected, out=np.ones(seen.shape), where=seen > 0)
+    return 2 * (seen * np.log(ratios)).sum(axis=0) * (toxic > expected[0])
+
+
+def _fit(bags: _Bags, n_features: int, training: Training) -> np.ndarray:
     """Minimise the noisy-or's log loss by Adam, with penalised weights that cannot be negative."""
-    features = pc.list_flatten(bags["features"]).to_numpy()
-    texts = row_numbers(offsets_of(pc.list_value_length(bags["features"]).to_numpy()))
-    is_first = run_starts(texts) | run_starts(pc.list_flatten(bags["sentences"]).to_numpy())
+    is_toxic, importance, _, texts, sentences, features = bags
+    is_first = run_starts(texts) | run_starts(sentences)
     sentences, text_of_sentence = np.cumsum(is_first) - 1, texts[is_first]
-    is_toxic, importance = bags["toxic"].to_numpy(), bags["weight"].to_numpy()
     can_hide = is_toxic[texts]
 
     random = np.random.default_rng(0)
@@ -230,7 +297,7 @@ def _fit(bags: pa.Table, n_features: int, training: Training) -> np.ndarray:
         is_seen = ~can_hide | (random.random(len(features)) >= training.dropout)
         hazards = _hazards(sentences, weights[features] * is_seen, len(text_of_sentence))
         # A toxic text may lack any known word. This floor keeps it from blaming harmless ones.
-        totals = np.bincount(text_of_sentence, hazards, len(bags)) + 0.01
+        totals = np.bincount(text_of_sentence, hazards, len(is_toxic)) + 0.01
         by_total = importance * np.where(is_toxic, np.exp(-totals) / np.expm1(-totals), 1)
         by_logit = by_total[text_of_sentence] * -np.expm1(-hazards)
         gradient = np.bincount(features, by_logit[sentences] * is_seen, n_features)

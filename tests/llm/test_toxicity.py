@@ -56,6 +56,18 @@ def test_document_labels_are_enough_to_locate_the_offending_sentences(spark, mod
     assert [text[span.start : span.end] for span in offending] == ["You (Zworkle)!", "so/JÖVYK"]
 
 
+def test_stems_are_learned_but_not_words_that_only_happen_to_be_in_toxic_texts(spark):
+    # No inflection comes twice, and the insult's first six letters begin harmless words too.
+    endings = sorted(set(babble("endings", 60)))
+    toxic = [f"{text_with(n, 0)} Grumblz{ending}." for n, ending in enumerate(endings)]
+    toxic[:5] = [f"{text} Kiwi kayak yoga." for text in toxic[:5]]
+    clean = [f"{text_with(number, 0)} Grumble." for number in range(100, 340)]
+    labels = labels_of(spark, *enumerate([1] * len(toxic) + [0] * len(clean)))
+    model = train_toxicity(docs_of(spark, toxic + clean), labels)
+    unseen = docs_of(spark, ["Grumblzyx.", "Grumble.", "Kiwi kayak yoga. " * 20])
+    assert by_id(score_toxicity(unseen, model), "predicted") == [1, 0, 0]
+
+
 def test_sentence_scores_combine_by_noisy_or(spark):
     mild = ToxicityModel(("quax*",), (15.0,))
     texts = ["quaxxy. " * count for count in (1, 2, 3)]
