@@ -23,6 +23,7 @@ _FIRST_BLOCK_ROWS = 32
 _BLOCK_ROWS = 1024
 _QUERIES_AT_ONCE = 256
 
+_EXACT_AS_DOUBLE = 1 << 52
 _SCORE_LIMIT = 1 << 61
 _NO_SCORE = -2 * _SCORE_LIMIT
 
@@ -140,7 +141,7 @@ def _beating(
     needed = to_beat[:, None] - can_add
 
     is_essential = np.argsort(weakest_first, axis=1) >= optional[:, None]
-    partial = (weights * is_essential) @ postings
+    partial = _products(weights * is_essential, postings)
     everyone = np.arange(len(weights))
     query, row = np.nonzero(partial > needed[everyone, optional][:, None])
     score = partial[query, row]
@@ -154,6 +155,14 @@ def _beating(
     return query, row, score
 
 
+def _products(weights: np.ndarray, postings: np.ndarray) -> np.ndarray:
+    """The exact matrix product: in doubles, which are much faster, if no sum can be rounded."""
+    left, right = weights.astype(float), postings.astype(float)
+    if np.abs(left).max(axis=0) @ np.abs(right).max(axis=1) < _EXACT_AS_DOUBLE:
+        return (left @ right).astype(np.int64)
+    return weights @ postings
+
+
 def _admit(
     best: np.ndarray, scores: np.ndarray, query: np.ndarray, row: np.ndarray, score: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

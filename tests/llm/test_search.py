@@ -49,6 +49,12 @@ def test_pruning_loses_no_pair_above_the_threshold(threshold):
     assert np.array_equal(score, scores[query, row])
 
 
+@pytest.mark.parametrize("size", [2**25, 2**30])
+def test_scores_stay_exact_beyond_the_precision_of_doubles(size):
+    weights, postings = np.array([[size, 1]]), np.array([[size, size], [1, 2]])
+    assert _beating(weights, postings, np.array([-1]))[2].tolist() == [size**2 + 1, size**2 + 2]
+
+
 def test_quantizing_rounds_down_and_voids_vectors_that_are_not_finite(spark):
     odd = [[0.5, -0.001], [], None, [1.0, None], [float("nan")], [float("-inf")]]
     floats = vectors_of(spark, list(enumerate(odd)), pa.float32())
