@@ -47,11 +47,15 @@ def rows_shuffled(rows: DataFrame) -> int:
 
 @dataclass
 class Work:
-    """The rows that some jobs read from and wrote to files, and that each stage shuffled."""
+    """The rows that some jobs read from and wrote to files, and that each stage shuffled.
+
+    `task_memory` is the most bytes that one task held for sorts, aggregates and joins.
+    """
 
     read: int = 0
     written: int = 0
     shuffled: Counter = field(default_factory=Counter)
+    task_memory: int = 0
 
 
 @contextmanager
@@ -83,3 +87,4 @@ def measured(spark: SparkSession, folder: Path) -> Iterator[Work]:
             work.written += metrics["Output Metrics"]["Records Written"]
             shuffled = metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             work.shuffled[event["Stage ID"]] += shuffled
+            work.task_memory = max(work.task_memory, metrics["Peak Execution Memory"])

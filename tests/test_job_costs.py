@@ -1,18 +1,20 @@
 """What the jobs read, shuffle and write, counted in rows by Spark's own task metrics."""
 
 from dataclasses import replace
+from itertools import groupby
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from farelake import Lake, QualityRules, TimeRange
+from farelake import Lake, QualityRules, TimeRange, clean_trips
 from farelake.plans import layout, silver
 from farelake.plans.fleets import build_fleets, fleet_table
 from farelake.plans.reports import monthly_report, profile_report
 from farelake.plans.summaries import MONTHLY_REPORT, SUMMARIES
 from farelake.queries.inputs import read_bronze, read_trips
 from farelake.queries.storage import table_format_round_trip
-from farelake.schema import DROPOFF, PICKUP
+from farelake.schema import DROPOFF, PICKUP, PICKUP_DATE
 from farelake.streaming.runner import bronze_stream
 from farelake.streaming.trips import follow_bronze
 from tests.comparison import assert_same_rows
@@ -33,6 +35,13 @@ def busy(spark, lake) -> Lake:
     return lake
 
 
+@pytest.fixture
+def default_writers(spark, settings) -> None:
+    """Leave it to Spark how partitions are written, as in a session that is not the library's."""
+    settings({"spark.sql.maxConcurrentOutputFileWriters": "0"})
+    spark.conf.unset("spark.sql.maxConcurrentOutputFileWriters")
+
+
 def test_a_build_shuffles_only_the_rows_that_it_keeps(spark, busy, tmp_path):
     february = replace(busy, rules=QualityRules(TimeRange.months(FEBRUARY, FEBRUARY)))
     with measured(spark, tmp_path) as work:
@@ -83,6 +92,22 @@ def test_a_rewrite_writes_each_row_once_and_a_repeated_merge_no_month(spark, bus
         assert busy.trips().count() == DAYS * PER_DAY + 2
 
 
+def test_compaction_keeps_days_together_without_holding_a_month_in_one_task(
+    spark, lake, default_writers, tmp_path
+):
+    trip = clean_trips(bronze_of(spark, row("01-01 08:00")))
+    later = {time: F.expr(f"timestampadd(DAY, id % 31, {time})") for time in (PICKUP, DROPOFF)}
+    lake.silver.overwrite(spark.range(0, 2_000_000, 1, 8).crossJoin(trip).withColumns(later))
+    with measured(spark, tmp_path) as whole_month:
+        lake.trips().repartition(1).sortWithinPartitions(PICKUP).write.save(None, "noop", "append")
+    with measured(spark, tmp_path) as work:
+        assert layout.compact(lake) == [JANUARY]
+    assert work.task_memory < whole_month.task_memory / 2
+    (file,) = files_of(lake.silver)
+    days = pq.ParquetFile(file).read([PICKUP_DATE])[PICKUP_DATE].to_pylist()
+    assert (len(days), len(list(groupby(days)))) == (2_000_000, 31)
+
+
 def test_the_profile_scans_each_table_once(busy):
     silver.build_silver(busy)
     assert len(scanned_columns(profile_report(busy))) == 2

@@ -1,8 +1,11 @@
+from contextlib import ExitStack
+
 import pytest
 
-from farelake.session import size_shuffles
+from farelake.session import size_shuffles, writing_as_rows_arrive
 
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 @pytest.mark.parametrize(
@@ -15,3 +18,17 @@ def test_shuffles_grow_with_the_input_unless_configured(spark, configured, file_
         session.conf.set(INITIAL_PARTITIONS, configured)
     size_shuffles(session, file_bytes)
     assert session.conf.get(INITIAL_PARTITIONS, None) == expected
+
+
+@pytest.mark.parametrize(("configured", "while_writing"), [(None, "6"), ("0", "0"), ("9", "9")])
+def test_overlapping_writes_leave_the_session_as_it_was(spark, configured, while_writing):
+    session = spark.newSession()
+    session.conf.unset(OPEN_FILES)
+    if configured:
+        session.conf.set(OPEN_FILES, configured)
+    with ExitStack() as first_write:
+        first_write.enter_context(writing_as_rows_arrive(session))
+        with writing_as_rows_arrive(session):
+            first_write.close()
+            assert session.conf.get(OPEN_FILES) == while_writing
+    assert session.conf.get(OPEN_FILES, None) == configured
