@@ -108,6 +108,21 @@ def test_compaction_keeps_days_together_without_holding_a_month_in_one_task(
     assert (len(days), len(list(groupby(days)))) == (2_000_000, 31)
 
 
+def test_trips_are_not_shuffled_to_meet_corrections_of_other_trips(spark, settings, busy, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    silver.build_silver(busy)
+    corrections = bronze_of(spark, *[row(f"01-{day:02d} 09:00") for day in range(1, 32)])
+    january = 31 * PER_DAY
+    # A merge shuffles the month to lay it out, and a rebuild once more to deduplicate it.
+    with measured(spark, tmp_path) as merge:
+        assert silver.merge_corrections(busy, corrections) == [JANUARY]
+    with measured(spark, tmp_path) as rebuild:
+        silver.rebuild_months(busy, [JANUARY])
+    assert merge.shuffled.total() < 1.1 * january
+    assert rebuild.shuffled.total() < 2.1 * january
+    assert busy.trips().count() == DAYS * PER_DAY + 31
+
+
 def test_the_profile_scans_each_table_once(busy):
     silver.build_silver(busy)
     assert len(scanned_columns(profile_report(busy))) == 2
