@@ -123,6 +123,23 @@ def test_trips_are_not_shuffled_to_meet_corrections_of_other_trips(spark, settin
     assert busy.trips().count() == DAYS * PER_DAY + 31
 
 
+@pytest.mark.parametrize("write", ["create", "overwrite", "append", "rewrite"])
+def test_bronze_rows_are_not_held_in_memory_to_be_written(
+    spark, busy, default_writers, tmp_path, write
+):
+    rows, table = busy.bronze.read(), replace(busy.bronze, name=f"{busy.bronze_table}_copy")
+    if write != "create":
+        table.overwrite(rows)
+    with measured(spark, tmp_path) as work:
+        if write == "rewrite":
+            table.rewrite_partitions([JANUARY])
+        elif write == "append":
+            table.append(rows)
+        else:
+            table.overwrite(rows)
+    assert (work.written, work.task_memory) == (DAYS * PER_DAY, 0)
+
+
 def test_the_profile_scans_each_table_once(busy):
     silver.build_silver(busy)
     assert len(scanned_columns(profile_report(busy))) == 2
