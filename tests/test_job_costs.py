@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farelake import Lake, QualityRules, TimeRange, clean_trips
 from farelake.plans import layout, silver
-from farelake.plans.fleets import build_fleets, fleet_table
+from farelake.plans.fleets import build_fleets, fleet_table, publish_fleet
 from farelake.plans.reports import monthly_report, profile_report
 from farelake.plans.summaries import MONTHLY_REPORT, SUMMARIES
 from farelake.queries.inputs import read_bronze, read_trips
@@ -59,6 +59,18 @@ def test_files_do_not_multiply_with_tasks_months_or_fleets(settings, busy):
     assert (len(files_of(busy.silver)), len(files_of(fleet_table(busy)))) == (2, 4)
 
 
+def test_a_fleet_is_published_in_its_stored_layout_without_a_shuffle(spark, busy, tmp_path):
+    silver.build_silver(busy)
+    for _ in range(2):
+        with measured(spark, tmp_path) as work:
+            publish_fleet(busy)
+        assert work.shuffled.total() == 0
+        files = sorted(files_of(fleet_table(busy)))
+        months = [pq.ParquetFile(file).read([PICKUP])[PICKUP].to_pylist() for file in files]
+        assert list(map(len, months)) == [31 * PER_DAY, 28 * PER_DAY]
+        assert all(pickups == sorted(pickups) for pickups in months)
+
+
 def test_each_of_many_small_batches_costs_about_its_day(spark, busy, tmp_path):
     lake = replace(busy, summaries=tuple(SUMMARIES.values()))
     silver.build_silver(lake)
