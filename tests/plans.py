@@ -55,6 +55,7 @@ class Work:
     read: int = 0
     written: int = 0
     shuffled: Counter = field(default_factory=Counter)
+    bytes_written: int = 0
     task_memory: int = 0
 
 
@@ -85,6 +86,7 @@ def measured(spark: SparkSession, folder: Path) -> Iterator[Work]:
         if metrics := event.get("Task Metrics"):
             work.read += metrics["Input Metrics"]["Records Read"]
             work.written += metrics["Output Metrics"]["Records Written"]
+            work.bytes_written += metrics["Output Metrics"]["Bytes Written"]
             shuffled = metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             work.shuffled[event["Stage ID"]] += shuffled
             work.task_memory = max(work.task_memory, metrics["Peak Execution Memory"])

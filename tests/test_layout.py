@@ -112,3 +112,16 @@ def test_a_value_that_slipped_into_the_next_column_is_found_out(spark, lake):
     original = trips_of(spark, row(pulocationid=7, dolocationid=None))
     (month,) = verify_copies(original, copies).collect()
     assert (month.trips, month.differing_rows) == (1, 2)
+
+
+@pytest.mark.parametrize("storage_format", ["json", "csv"])
+def test_a_text_copy_takes_little_more_room_than_parquet(spark, lake, tmp_path, storage_format):
+    rows = [row(minutes=number, total_amount=number / 100) for number in range(3000)]
+    trips = trips_of(spark, *rows).coalesce(1)
+    with measured(spark, tmp_path) as columnar:
+        publish_copies(lake, trips, ["parquet"])
+    with measured(spark, tmp_path) as text:
+        copies = publish_copies(lake, trips, [storage_format])
+    assert text.bytes_written < 2 * columnar.bytes_written
+    (month,) = verify_copies(trips, copies).collect()
+    assert (month.trips, month.differing_rows) == (3000, 0)
