@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from farelake.llm.arrays import ROW_BYTES, as_lists, offsets_of, ranges, slices, text_slices, unpack
-from farelake.llm.columns import Carried, column, text_of
+from farelake.llm.columns import Carried, column, per_batch, text_of
 from farelake.llm.merges import Merges
 from farelake.llm.pretokenize import BYTE_OF_LETTER, WordSplitter, spelled_bytes
 
@@ -131,7 +131,7 @@ def _replace(
                 yield pa.record_batch([*(other[part] for other in others), *columns], names)
 
     given = docs.select(value.alias("value"), *carried.hidden)
-    converted = given.mapInArrow(convert, StructType([*given.schema[1:], *fields]))
+    converted = per_batch(convert, StructType([*given.schema[1:], *fields]), given)
     return converted.select(*carried.restored, *fields.names)
 
 

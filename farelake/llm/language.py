@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.llm.arrays import offsets_of, row_sums, run_starts, text_slices, unpack
-from farelake.llm.columns import annotate, column, per_group, text_of
+from farelake.llm.columns import annotate, column, per_batch, per_group, text_of
 
 UNDETERMINED = "und"
 
@@ -209,7 +209,7 @@ def _inverse_frequencies(labelled: DataFrame, ngrams: NGrams) -> np.ndarray:
                 counts += np.bincount(features, minlength=len(counts))
         yield pa.record_batch({"feature": np.flatnonzero(counts), "texts": counts[counts > 0]})
 
-    partial = labelled.select("text").mapInArrow(count_texts, "feature long, texts long")
+    partial = per_batch(count_texts, "feature long, texts long", labelled.select("text"))
     features, texts = partial.groupBy("feature").sum("texts").toArrow().columns
     counts = np.zeros(ngrams.width + 1)
     counts[features.to_numpy()] = texts.to_numpy()

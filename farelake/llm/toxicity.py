@@ -27,7 +27,7 @@ from farelake.llm.arrays import (
     text_slices,
     unpack,
 )
-from farelake.llm.columns import annotate, column, text_of
+from farelake.llm.columns import annotate, column, per_batch, text_of
 from farelake.llm.tasks import Tasks
 from farelake.llm.words import Words, split_words
 from farelake.operators.frames import union_all
@@ -193,8 +193,8 @@ def _candidates(
     sample: DataFrame, n_toxic: int, n_clean: int, training: Training
 ) -> tuple[str, ...]:
     """The features that are in more toxic texts than their share of the sample explains."""
-    partial = sample.select("text", "toxic").mapInArrow(
-        _count_texts, "feature string, toxic long, texts long"
+    partial = per_batch(
+        _count_texts, "feature string, toxic long, texts long", sample.select("text", "toxic")
     )
     counts = partial.groupBy("feature").agg(
         F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts")
